@@ -1,0 +1,125 @@
+"""Score first-time accesses by how little the address has in common with the host's usual users.
+
+An address's *profile* is the weighted set of hosts it uses, and a host's *audience* is the sum of
+its users' profiles. Both are held as random projections of fixed length, which keep their cosines.
+They are plain sums, so a gateway that everyone uses costs no more than its links, and addresses
+are never compared pair by pair.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripline.functions.text import host_key, is_inside_address
+from tripline.operators.joins import lookup_table
+from tripline.sources.folders import Folder, materialize, save_snapshot, work_folder
+from tripline.sources.messages import parse_logins
+from tripline.sources.tables import each_once, read_tables
+from tripline.sources.topics import ARRIVAL_ORDER
+
+# One sign per bit of a host's 64-bit hash.
+_DIMENSIONS = 64
+
+
+def _inside_entries(logins: DataFrame) -> DataFrame:
+    entries = logins.where(F.col("success") & is_inside_address(F.col("src_ip")))
+    return entries.withColumn("host", host_key("computer_name")).where("host != ''")
+
+
+def _weighted_sum(element: str) -> Column:
+    sums = (f"sum(weight * {element.format(at)})" for at in range(_DIMENSIONS))
+    return F.expr(f"array({', '.join(sums)})").cast("array<float>")
+
+
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+@dataclass(frozen=True)
+class AccessModel:
+    """Who uses what: the known ``links``, the addresses' ``profiles`` and the hosts' ``audiences``."""
+
+    links: DataFrame
+    profiles: DataFrame
+    audiences: DataFrame
+
+    @classmethod
+    def learn(cls, logins: DataFrame, folder: Folder) -> AccessModel:
+        """Learn from the archive's successful inside logins, and store the model in ``folder``.
+
+        A link weighs more the more it is used, and less the more addresses share its host.
+        """
+        entries = each_once(_inside_entries(logins), "src_ip", "host")
+        links = save_snapshot(folder / "links", entries.groupBy("src_ip", "host").count())
+        addresses = links.agg(F.count_distinct("src_ip") + 1).scalar()
+        users = links.groupBy("host").agg(F.count("*").alias("users"))
+        hosts = lookup_table(users.withColumn("host_popularity", F.col("users") / addresses))
+        weighted = links.join(hosts, "host").withColumn(
+            "weight", F.log1p("count") * -F.log("host_popularity")
+        )
+        sign = "(getbit(signature, {}) * 2 - 1)"
+        profiles = save_snapshot(
+            folder / "profiles",
+            weighted.withColumn("signature", F.xxhash64("host"))
+            .groupBy("src_ip")
+            .agg(_weighted_sum(sign).alias("profile")),
+        )
+        # Each user counts with a profile of length one, so that a busy one does not drown the rest.
+        lengths = profiles.withColumn("length", F.sqrt(_dot("profile", "profile")))
+        audiences = (
+            weighted.join(lengths, "src_ip")
+            .withColumn("weight", F.try_divide("weight", "length"))
+            .groupBy("host", "host_popularity")
+            .agg(_weighted_sum("profile[{}]").alias("audience"))
+        )
+        return cls(links, profiles, save_snapshot(folder / "audiences", audiences))
+
+    def score(self, accesses: DataFrame, inventory: DataFrame) -> DataFrame:
+        """Keep the ``(src_ip, host)`` rows that are no known link, and score them from 0 to 1.
+
+        An access scores high if the address has no ``affinity`` with the host's audience and the
+        host is not in general use. An address or host without history has no affinity. An address
+        that enters its own machine, by the inventory, scores 0.
+        """
+        machines = inventory.groupBy(host_key("computer_name").alias("host")).agg(
+            F.collect_set("ip_address").alias("addresses"), F.min("host_role").alias("host_role")
+        )
+        lengths = F.sqrt(_dot("profile", "profile") * _dot("audience", "audience"))
+        likeness = F.least(F.greatest("affinity", F.lit(0.0)), F.lit(1.0))
+        is_own = F.array_contains("addresses", F.col("src_ip"))
+        return (
+            accesses.join(self.links, ["src_ip", "host"], "left_anti")
+            .join(self.profiles, "src_ip", "left")
+            .join(materialize(self.audiences.join(machines, "host", "full")), "host", "left")
+            .withColumn("host_popularity", F.zeroifnull("host_popularity"))
+            .withColumn("affinity", F.try_divide(_dot("profile", "audience"), lengths))
+            .withColumn(
+                "score", F.when(is_own, 0.0).otherwise((1 - likeness) * (1 - F.col("host_popularity")))
+            )
+            .select(*accesses.columns, "host_role", "host_popularity", "affinity", "score")
+        )
+
+
+def first_accesses(records: DataFrame) -> DataFrame:
+    """The first successful login of each inside address to each host in the topic records."""
+    logins = parse_logins(records).withColumnRenamed("ComputerName", "computer_name")
+    return (
+        _inside_entries(logins)
+        .groupBy("src_ip", "host")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "computer_name")).alias("first"))
+        .select("src_ip", "host", "first.computer_name", "first.record_id", "first.arrived_at")
+    )
+
+
+def unusual_access_scores(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Score each first-time access of the live feed by how unlike its peers' accesses it is."""
+    tables = ("login_events", "topic_records", "host_inventory")
+    logins, records, inventory = read_tables(spark, data_dir, *tables)
+    model = AccessModel.learn(logins, work_folder(spark, work_dir) / "access_model")
+    return model.score(first_accesses(records), inventory).drop("host")

@@ -1,0 +1,124 @@
+"""A Parquet table that takes repeatable upserts, for clusters without a table format."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame
+
+from tripline.sources.folders import Folder, Publisher
+
+# Superseded files stay for this many commits, so that running readers can finish.
+_RETAINED_COMMITS = 20
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """One state of the table. Paths are relative to its data folder."""
+
+    number: int = 0
+    applied: list[list[int]] = field(default_factory=list)
+    pending: list[str] = field(default_factory=list)
+    partitions: dict[str, str] = field(default_factory=dict)
+
+    def paths(self) -> list[str]:
+        return [*self.partitions.values(), *self.pending]
+
+
+def _with_number(runs: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to a set held as ``[first, last]`` runs, which stays short for a stream."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*runs, [number, number]]):
+        if merged and first == merged[-1][1] + 1:
+            merged[-1][1] = last
+        else:
+            merged.append([first, last])
+    return merged
+
+
+class MergeTable:
+    """A keyed table that grows by numbered loads, with one writer at a time.
+
+    A load is written beside the table, so it costs as much as the load and not as the table.
+    ``combine`` reduces any rows of the table's schema to one row per key. It is applied on reading
+    while loads are pending, and for good on compaction, which rewrites only the partitions that
+    those loads touch. A change takes effect when its small commit file appears, so a merge that is
+    interrupted leaves the previous state.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partition: Column | None = None,
+        compact_after: int = 8,
+    ) -> None:
+        self._data = Publisher(folder / "data")
+        self._log = Publisher(folder / "commits")
+        self._schema = schema
+        self._combine = combine
+        self._partition = partition
+        self._compact_after = compact_after
+        self._recent: list[_Commit] = []
+
+    def read(self) -> DataFrame:
+        """The table as of its latest commit, one row per key."""
+        commit = self._latest()
+        rows = self._scan(commit.paths())
+        return self._combine(rows) if commit.pending else rows
+
+    def merge(self, rows: DataFrame, load_no: int) -> None:
+        """Merge a load into the table. A load number that was applied before changes nothing."""
+        commit = self._latest()
+        if any(first <= load_no <= last for first, last in commit.applied):
+            return
+        name = f"load-{uuid.uuid4().hex}"
+        self._data.table(name, rows)
+        applied, pending = _with_number(commit.applied, load_no), [*commit.pending, name]
+        self._commit(replace(commit, applied=applied, pending=pending))
+        if len(pending) >= self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending loads in, so that the files hold each key once."""
+        commit = self._latest()
+        if not commit.pending:
+            return
+        name = f"merged-{uuid.uuid4().hex}"
+        if self._partition is None:
+            self._data.table(name, self._combine(self._scan(commit.paths())))
+            written = {"all": name}
+        else:
+            written = self._rewrite_touched_partitions(commit, name)
+        self._commit(replace(commit, pending=[], partitions=commit.partitions | written))
+
+    def _rewrite_touched_partitions(self, commit: _Commit, name: str) -> dict[str, str]:
+        part = self._partition.cast("string").alias("part")
+        touched = [row.part for row in self._scan(commit.pending).select(part).distinct().collect()]
+        stored = [commit.partitions[value] for value in touched if value in commit.partitions]
+        merged = self._combine(self._scan(stored + commit.pending)).select("*", part)
+        self._data.table(name, merged.hint("rebalance", "part"), "part")
+        return {value: f"{name}/part={value}" for value in touched}
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        data = self._data.folder
+        return data.spark.read.schema(self._schema).parquet(*((data / p).path for p in paths))
+
+    def _latest(self) -> _Commit:
+        names = self._log.folder.names()
+        return _Commit(**json.loads(self._log.folder.read_text(names[-1]))) if names else _Commit()
+
+    def _commit(self, changed: _Commit) -> None:
+        commit = replace(changed, number=changed.number + 1)
+        self._log.text(_file_name(commit), json.dumps(asdict(commit)))
+        self._recent = [*self._recent, commit][-_RETAINED_COMMITS:]
+        self._log.retain({_file_name(kept) for kept in self._recent})
+        self._data.retain({path.split("/")[0] for kept in self._recent for path in kept.paths()})
+
+
+def _file_name(commit: _Commit) -> str:
+    return f"{commit.number:012d}.json"
