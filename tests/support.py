@@ -77,7 +77,8 @@ def deliver(data_dir, rows):
     """Add one file to the recorded topics of a folder, as if the records had just arrived."""
     folder = Path(table_path(data_dir, "topic_records"))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table("topic_records", rows), folder / f"{len([*folder.iterdir()])}.parquet")
+    pq.write_table(arrow_table("topic_records", rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{len([*folder.iterdir()])}.parquet")
 
 
 def dicts(frame):
@@ -98,6 +99,7 @@ def column(frame, name):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return database.sql(statement).to_arrow_table()

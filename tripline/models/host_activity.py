@@ -45,7 +45,8 @@ def _point() -> list[Column]:
 def _fit_once(hosts: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, list[Row]]:
     """Hosts with a ``cluster_no``, and per cluster its size, mean point and sum of squares."""
     points = hosts.withColumn("features", array_to_vector(F.array(*_point())))
-    learner = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, predictionCol="cluster_no")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, tol=0.01, maxIter=30, solver="row", predictionCol="cluster_no")
     assigned = learner.fit(points).transform(points).drop("features")
     summary = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("hosts"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.config import PROCESS_TOPIC
 from tripline.functions.text import program_name
 from tripline.operators.joins import lookup_table
-from tripline.sources.folders import save_snapshot
+from tripline.sources.folders import load_snapshot, save_snapshot
 from tripline.sources.messages import parse_processes
 from tripline.sources.tables import each_once, having, read_table
 from tripline.streaming.context import StreamContext, await_all
@@ -53,8 +53,17 @@ def score_surprise(processes: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def start_surprise_scoring(context: StreamContext, counts: DataFrame) -> StreamingQuery:
-    """Append every live process start with its surprise to the table ``process_surprise``."""
+def start_surprise_scoring(context: StreamContext, data_dir: str) -> StreamingQuery:
+    """Append every live process start with its surprise to the table ``process_surprise``.
+
+    The first start learns ``launch_counts`` from the archive in ``data_dir``. Restarts use the latest
+    stored version, so scores stay comparable until a new one is saved there.
+    """
+    folder = context.outputs / "launch_counts"
+    if folder.names():
+        counts = load_snapshot(folder)
+    else:
+        counts = save_snapshot(folder, launch_counts(read_table(context.spark, data_dir, "process_events")))
     processes = parse_processes(context.subscribe(PROCESS_TOPIC))
     return context.append("process_surprise", score_surprise(processes, counts))
 
@@ -64,7 +73,5 @@ def process_surprise_stream(
 ) -> DataFrame:
     """Learn which children each parent starts, and score live starts by how surprising they are."""
     context = StreamContext.recorded(spark, data_dir, work_dir)
-    learned = launch_counts(read_table(spark, data_dir, "process_events"))
-    counts = save_snapshot(context.outputs / "launch_counts", learned)
-    await_all([start_surprise_scoring(context, counts)])
+    await_all([start_surprise_scoring(context, data_dir)])
     return context.read("process_surprise", SURPRISE_SCHEMA)

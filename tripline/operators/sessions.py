@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.times import micros, time_slot
+from tripline.functions.times import micros, round_down, time_slot
 from tripline.operators.joins import join_null_safe
 
 _DAWN_OF_TIME = -(2**62)
@@ -64,22 +64,25 @@ def spaced_instants(
         .agg(F.sort_array(F.collect_list(F.struct("at", "next_index"))).alias("_instants"))
     )
     entries = (
-        _ways_through(slices, in_slice, steps_per_slice)
+        _ways_through(slices, keys, steps_per_slice)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("enter", "leave"))).alias("_ways"))
-        .select(*keys, F.explode(_walk(F.col("_ways"), F.lit(_DAWN_OF_TIME), gap)).alias("_entry"))
-        .withColumn("_slice", time_slot(F.timestamp_micros("_entry"), spacing * steps_per_slice))
+        .select(*keys, F.inline(_walk(F.col("_ways"), F.lit(_DAWN_OF_TIME), gap)))
+        .select(*keys, round_down(F.col("enter"), gap * steps_per_slice).alias("_slice"), "ready")
     )
     steps = F.transform("_instants.at", lambda at: F.struct(at.alias("enter"), at.alias("leave")))
     return (
         join_null_safe(slices, entries, in_slice)
-        .select(*keys, F.explode(_walk(steps, F.col("_entry"), gap)).alias("at"))
-        .select(*keys, F.timestamp_micros("at").alias(time))
+        .select(*keys, F.inline(_walk(steps, F.col("ready"), gap)))
+        .select(*keys, F.timestamp_micros("enter").alias(time))
     )
 
 
-def _ways_through(slices: DataFrame, in_slice: Sequence[str], most_steps: int) -> DataFrame:
-    """For each instant at which a walk can ``leave`` a slice, the latest ``enter`` leading to it."""
+def _ways_through(slices: DataFrame, keys: Sequence[str], most_steps: int) -> DataFrame:
+    """The instants at which a walk can ``enter`` each slice, with those at which it would ``leave``.
+
+    Of neighbouring entries that lead to the same instant, the last one stands for all.
+    """
     instants = F.col("_instants")
 
     def advance(index: Column, _: Column) -> Column:
@@ -92,22 +95,24 @@ def _ways_through(slices: DataFrame, in_slice: Sequence[str], most_steps: int) -
         return F.struct(enter.alias("enter"), leave.alias("leave"))
 
     last_entry = F.least(instants[0]["next_index"], F.size(instants) - 1)
-    return (
-        slices.select(*in_slice, F.inline(F.transform(F.sequence(F.lit(0), last_entry), way)))
-        .groupBy(*in_slice, "leave")
-        .agg(F.max("enter").alias("enter"))
-    )
+    ways = slices.select(*keys, F.transform(F.sequence(F.lit(0), last_entry), way).alias("_ways"))
+    needed = F.filter("_ways", lambda one, at: ~one["leave"].eqNullSafe(F.get("_ways", at + 1)["leave"]))
+    return ways.select(*keys, F.inline(needed))
 
 
 def _walk(steps: Column, ready: Column, gap: int) -> Column:
-    """``enter`` of every step taken: the first from ``ready`` on, and again ``gap`` after leaving."""
+    """Take the first step from ``ready`` on, and be ready again ``gap`` after leaving it.
+
+    Returns, for each step taken, when the walk was ``ready`` and the step's ``enter``.
+    """
 
     def state(ready_at: Column, taken: Column) -> Column:
         return F.struct(ready_at.alias("ready"), taken.alias("taken"))
 
     def visit(walk: Column, step: Column) -> Column:
-        onward = state(step["leave"] + gap, F.array_append(walk["taken"], step["enter"]))
+        note = F.struct(walk["ready"].alias("ready"), step["enter"].alias("enter"))
+        onward = state(step["leave"] + gap, F.array_append(walk["taken"], note))
         return F.when(step["enter"] >= walk["ready"], onward).otherwise(walk)
 
-    start = state(ready, F.array().cast("array<bigint>"))
+    start = state(ready, F.array().cast("array<struct<ready: bigint, enter: bigint>>"))
     return F.aggregate(steps, start, visit, lambda walk: walk["taken"])

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.sources.folders import Folder
+
 _LANDED = "event_id bigint, arrived_at timestamp, event_code string"
 _TIMED = f"{_LANDED}, event_time timestamp, event_type string"
 
@@ -58,6 +60,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream: all of it in the first batch, and later whatever files are added."""
+    return Folder(spark, table_path(data_dir, name)).stream(TABLE_SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

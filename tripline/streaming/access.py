@@ -13,9 +13,8 @@ from tripline.config import DEFAULT_POLICY, LOGIN_TOPIC, LOGON_CODE, PRIVILEGE_T
 from tripline.functions.times import HOUR, interval, micros, micros_between, time_slot
 from tripline.operators.joins import lookup_table, union_all
 from tripline.operators.ordered import join_as_of
-from tripline.sources.folders import Folder
 from tripline.sources.messages import parse_logins, parse_privileges
-from tripline.sources.tables import TABLE_SCHEMAS, having, read_table, table_path
+from tripline.sources.tables import having, read_table, stream_table
 from tripline.sources.topics import ARRIVAL_ORDER
 from tripline.streaming.context import StreamContext, await_all
 from tripline.streaming.folds import start_fold
@@ -27,37 +26,43 @@ NEW_SOURCE_SCHEMA = (
 ORPHAN_SCHEMA = "record_id bigint, computer_name string, priv_time timestamp, privilege_name string"
 
 
-def start_new_sources(
-    context: StreamContext, archive: DataFrame, inventory: DataFrame
-) -> StreamingQuery:
-    """Append the first successful login of each new host and address pair to ``new_sources``.
+def first_entries(logins: DataFrame, archive: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The first successful login of each host and address pair that the archive does not know.
 
-    ``archive`` is the login archive as a stream. Its pairs enter the state with the first batch and
-    rank before any live record, so later batches look up only their own pairs and never rescan it.
+    Both inputs are streams, to be run in update mode. The archive's pairs enter the state with the
+    first batch and rank before any live record, so later batches look up only their own pairs.
     """
     pair = ["computer_name", "src_ip"]
-    live = parse_logins(context.subscribe(LOGIN_TOPIC)).selectExpr(
+    live = logins.selectExpr(
         "ComputerName AS computer_name", "src_ip", "success", "true AS is_live", "geo", *ARRIVAL_ORDER
     )
     known = archive.selectExpr(*pair, "success", "false AS is_live")
-    first_entries = (
+    return (
         having(union_all([live, known]).where("success"), *pair)
         .groupBy(*pair)
         .agg(F.min(F.struct("is_live", *ARRIVAL_ORDER, "geo")).alias("first"))
         .where("first.is_live")
         .dropDuplicates(pair)
         .select(*pair, "first.record_id", "first.arrived_at", "first.geo")
+        .join(lookup_table(inventory.select("computer_name", "host_role")), "computer_name", "left")
+    )
+
+
+def start_new_sources(context: StreamContext, data_dir: str) -> StreamingQuery:
+    """Append first entries, judged by the archive in ``data_dir``, to the table ``new_sources``."""
+    alerts = first_entries(
+        parse_logins(context.subscribe(LOGIN_TOPIC)),
+        stream_table(context.spark, data_dir, "login_events"),
+        read_table(context.spark, data_dir, "host_inventory"),
     )
-    roles = lookup_table(inventory.select("computer_name", "host_role"))
-    writer = first_entries.join(roles, "computer_name", "left").writeStream.outputMode("update")
-    return context.start("new_sources", writer.foreachBatch(context.batch_appender("new_sources")))
+    writer = alerts.writeStream.outputMode("update").foreachBatch(context.batch_appender("new_sources"))
+    return context.start("new_sources", writer)
 
 
 def new_source_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Alert the first time an address logs in to a host that it has never entered before."""
     context = StreamContext.recorded(spark, data_dir, work_dir)
-    archive = Folder(spark, table_path(data_dir, "login_events")).stream(TABLE_SCHEMAS["login_events"])
-    await_all([start_new_sources(context, archive, read_table(spark, data_dir, "host_inventory"))])
+    await_all([start_new_sources(context, data_dir)])
     return context.read("new_sources", NEW_SOURCE_SCHEMA)
 
 

@@ -40,9 +40,14 @@ class StreamContext:
         source = RecordedTopics(table_path(data_dir, "topic_records"))
         return cls.in_folder(source, work_folder(spark, work_dir))
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the streams run in."""
+        return self.outputs.spark
+
     def subscribe(self, *topics: str) -> DataFrame:
         """Stream the records of the topics, or of all topics if none is named."""
-        return self.source.subscribe(self.outputs.spark, topics)
+        return self.source.subscribe(self.spark, topics)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query, resuming from the checkpoint of that name if there is one."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,16 @@ def start_detection(
     return context.start(alert_topic, sink.writer(alerts, alert_topic))
 
 
+def start_detections(
+    context: StreamContext, sink: AlertSink, policy: Policy = DEFAULT_POLICY
+) -> Iterator[StreamingQuery]:
+    """Start all detections, one by one as the result is iterated."""
+    return (start_detection(context, sink, topic, policy) for topic in DETECTIONS)
+
+
 def run_detections(context: StreamContext, sink: AlertSink, policy: Policy = DEFAULT_POLICY) -> None:
     """Run all detections side by side and wait for them. If one fails, stop all and raise."""
-    await_all(start_detection(context, sink, topic, policy) for topic in DETECTIONS)
+    await_all(start_detections(context, sink, policy))
 
 
 def _drain_detection(context: StreamContext, alert_topic: str, policy: Policy) -> DataFrame:
