@@ -38,11 +38,14 @@ def assert_is_pagerank(result, outlets, links):
     assert [row[3] for row in found] == pytest.approx(scores, rel=1e-7)
 
 
-def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_per_chunk", [1, 40, 10_000])
+def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, configure, edges_per_chunk):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_chunk)
     dice = random.Random(1)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(5000, 5000)]
     edges += [(dice.randrange(2000, 2400), dice.randrange(2000, 2400)) for _ in range(200)]
-    labels = tuples(connected_components(spark.createDataFrame(edges, "a int, b int")))
+    dice.shuffle(edges)
+    labels = tuples(connected_components(spark.createDataFrame(edges, "a int, b int"), batches_per_chunk=1))
     assert grouped(labels) == naive_components(edges)
     assert len(labels) == len({node for edge in edges for node in edge})
 

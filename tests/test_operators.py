@@ -79,14 +79,16 @@ def test_as_of_finds_the_latest_row_however_old(spark, strictly_before):
 def test_nearby_events_are_counted_exactly_once(spark, start, end, width):
     anchors, events = scattered(5), scattered(6)
     nearby = Nearby(["key"], start, end, time="time", width=width)
-    frames = [spark.createDataFrame(rows, SCHEMA) for rows in (anchors, events)]
-    result = nearby.measure(*frames, even=nearby.count(F.col("id") % 2 == 0), first=nearby.earliest())
+    anchor_frame, event_frame = (spark.createDataFrame(rows, SCHEMA) for rows in (anchors, events))
+    asked = {"even": nearby.count(F.col("id") % 2 == 0), "first": nearby.earliest()}
 
     def measures(key, time):
         near = [(t, n) for k, t, n in events if k == key and time + start <= t <= time + end]
         return (sum(n % 2 == 0 for _, n in near), near[0][0] if near else None) if key else (None, None)
 
-    assert tuples(result, "id", "even", "first") == sorted((n, *measures(k, t)) for k, t, n in anchors)
+    expected = sorted((n, *measures(key, time)) for key, time, n in anchors)
+    for given in (event_frame, nearby.narrow(event_frame, anchor_frame)):
+        assert tuples(nearby.measure(anchor_frame, given, **asked), "id", *asked) == expected
 
 
 def test_range_join_finds_every_pair_once(spark):

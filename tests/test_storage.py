@@ -12,7 +12,7 @@ from tripline import catalog, config
 from tripline.plans import alerts, landing, upkeep
 from tripline.sources import folders
 from tripline.sources.folders import Folder, Publisher
-from tripline.sources.merge_table import MergeTable
+from tripline.sources.versioned import MergeTable, Partitioning
 
 STATEMENTS = catalog.sql_statements()
 SCHEMA = "key bigint, total bigint"
@@ -57,7 +57,8 @@ def test_an_interrupted_merge_or_compaction_leaves_the_table_as_it_was(spark, tm
 
 
 def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path):
-    table = MergeTable(Folder(spark, tmp_path), SCHEMA, add_up, F.expr("key div 10"), compact_after=1)
+    by_tens = Partitioning("part", F.expr("string(key div 10)"))
+    table = MergeTable(Folder(spark, tmp_path), SCHEMA, add_up, by_tens, compact_after=1)
     table.merge(ones(spark, -15, 1, 11, 12), 0)
     before = set(table.read().inputFiles())
     table.merge(ones(spark, 11), 1)
@@ -76,6 +77,7 @@ def test_a_long_run_removes_its_own_superseded_files_and_no_others(spark, tmp_pa
     assert tuples(table.read()) == [(1, 20)]
     assert from_earlier_run <= files_in(tmp_path)
     assert from_this_run.isdisjoint(files_in(tmp_path))
+    assert {str(file.parent) for file in from_earlier_run} <= set(table.superseded())
 
 
 def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
@@ -109,7 +111,9 @@ def test_a_day_run_again_replaces_only_that_day_even_by_nothing(spark, tmp_path)
     alerts.AlertTable(Folder(spark, tmp_path)).backfill(*logs)
     relaxed = alerts.AlertTable(Folder(spark, tmp_path), config.Policy(allowed_countries=("Oskuria",)))
     relaxed.rerun_day(date(2026, 3, 30), *logs)
-    assert tuples(relaxed.read(), "event_id", "alert_day") == [(2, date(2026, 3, 31)), (3, None)]
+    assert tuples(relaxed.read(), "event_id", "alert_time") == [(2, at(86400)), (3, None)]
+    days = {Path(file).parent.name for file in relaxed.read().inputFiles()}
+    assert days == {"alert_day=2026-03-31", "alert_day=undated"}
 
 
 def test_every_checked_record_is_either_quarantined_or_accepted(spark, dense_logs, tmp_path):

@@ -208,6 +208,16 @@ def test_resends_extend_the_horizon_and_old_payloads_are_forgotten(spark, feed,
     assert tuples(latest_state(spark, tmp_path, "kept_records")) == [("t", "same", at(900.000001))]
 
 
+def test_the_throttle_holds_back_a_violation_that_is_read_out_of_order(feed):
+    def violation(second):
+        return config.LOGIN_TOPIC, {"src_ip": "a", "geo": "Oskuria"}, second
+
+    job = attacks.geo_alert_throttle_stream
+    feed(job, violation(100), violation(101))
+    published = feed(job, violation(99), violation(699.999), violation(700))
+    assert tuples(published, "arrived_at", "suppressed_before") == [(at(100), 0), (at(700), 3)]
+
+
 def test_a_straggler_joins_two_open_sessions_which_close_to_the_microsecond(spark, feed, tmp_path):
     job = attacks.attack_session_stream
     feed(job, failure("a", 0), failure("a", 10, "WKS-2"), failure("a", 250), failure("a", 250.0005, None))

@@ -176,7 +176,7 @@ def _detect_locations(read: TopicReader, policy: Policy) -> DataFrame:
 
 
 def _detect_brute_force(read: TopicReader, policy: Policy) -> DataFrame:
-    return brute_force(parse_logins(read(config.LOGIN_TOPIC)), policy)
+    return brute_force(parse_logins(read(config.LOGIN_TOPIC), mentioning="false"), policy)
 
 
 def _detect_processes(read: TopicReader, policy: Policy) -> DataFrame:
@@ -185,7 +185,8 @@ def _detect_processes(read: TopicReader, policy: Policy) -> DataFrame:
 
 def _detect_escalations(read: TopicReader, policy: Policy) -> DataFrame:
     privileges = parse_privileges(read(policy.correlated_topic), policy.correlated_topic)
-    return rdp_privilege(parse_logins(read(config.LOGIN_TOPIC)), privileges, policy)
+    logons = parse_logins(read(config.LOGIN_TOPIC), mentioning=config.LOGON_CODE)
+    return rdp_privilege(logons, privileges, policy)
 
 
 # Each alert topic with the detection that leads to it from raw records.

@@ -106,7 +106,7 @@ class AccessModel:
 
 def first_accesses(records: DataFrame) -> DataFrame:
     """The first successful login of each inside address to each host in the topic records."""
-    logins = parse_logins(records).withColumnRenamed("ComputerName", "computer_name")
+    logins = parse_logins(records, mentioning="true").withColumnRenamed("ComputerName", "computer_name")
     return (
         _inside_entries(logins)
         .groupBy("src_ip", "host")

@@ -106,4 +106,4 @@ def command_line_templates(
     lines = materialize(masked_lines(read_table(spark, data_dir, "process_events")))
     folder = work_folder(spark, work_dir) / "template_model"
     model = save_snapshot(folder, learn_variable_positions(lines))
-    return with_rarity(assign_templates(lines, model))
+    return with_rarity(materialize(assign_templates(lines, model)))

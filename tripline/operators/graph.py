@@ -7,6 +7,11 @@ partition of a hub. Only a convergence measure reaches the calling process.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,32 +19,46 @@ from tripline.operators.joins import lookup_table, union_all
 from tripline.sources.folders import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _local_stars(edges: DataFrame, batches_per_chunk: int) -> DataFrame:
+    """Replace each chunk of edges by links from each ``node`` to one ``hub`` per connected part.
+
+    This is the map-side combine of connectivity. A chunk is a bounded number of Arrow batches.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_chunk)):
+            ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in chunk]).dictionary_encode()
+            pairs, hub = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
+            while pairs.size:
+                np.minimum.at(hub, pairs.max(axis=0), pairs.min(axis=0))
+                while (hub != hub[hub]).any():
+                    hub = hub[hub]
+                pairs = hub[pairs][:, hub[pairs[0]] != hub[pairs[1]]]
+            yield pa.record_batch([ends.dictionary, ends.dictionary.take(hub)], ["node", "hub"])
+
+    return edges.mapInArrow(combine, edges.toDF("node", "hub").schema)
+
+
+def connected_components(edges: DataFrame, batches_per_chunk: int = 100) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into that of its hubs
     with the lowest hash. The graph shrinks by a constant factor per pass, long chains included.
     """
-    edges, remaining = materialize_measured(edges.select("a", "b"))
+    stars, remaining = materialize_measured(_local_stars(edges.select("a", "b"), batches_per_chunk))
     merges: list[DataFrame] = []
     while remaining or not merges:
-        seed = F.lit(len(merges))
-        lowest = F.least(
-            *(F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-        )
-        merge = lookup_table(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["node"].alias("into"))
-        )
+        lowest = F.min_by("hub", F.xxhash64(F.lit(len(merges)), "hub"))
+        merge = lookup_table(stars.groupBy("node").agg(lowest.alias("into")))
         merges.append(merge)
-        edges, remaining = materialize_measured(
-            edges.join(merge.toDF("a", "x"), "a")
-            .join(merge.toDF("b", "y"), "b")
-            .where("x != y")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        contracted = (
+            stars.join(merge.toDF("node", "a"), "node")
+            .join(merge.toDF("hub", "b"), "hub")
+            .where("a != b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+        stars, remaining = materialize_measured(_local_stars(contracted, batches_per_chunk))
     # Composed from the smallest table up, so that only the last join is as large as the graph.
     labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):

@@ -49,7 +49,7 @@ def join_within(
     left = causes.withColumn("_slot", F.explode(F.array(slot, slot + micros(reach))))
     right = effects.withColumn("_slot", time_slot(effect_time, reach))
     in_range = F.col(effect_time).between(F.col(cause_time), F.col(cause_time) + interval(reach))
-    return left.join(right, [*keys, "_slot"]).where(in_range).drop("_slot")
+    return left.join(right, ["_slot", *keys]).where(in_range).drop("_slot")
 
 
 def _store_and_weigh(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:

@@ -41,7 +41,7 @@ class Nearby:
     def count(self, where: Column | None = None, same: Sequence[str] = ()) -> Column:
         """How many nearby events satisfy ``where`` and agree with the anchor in ``same``."""
         hits = F.count(F.when(_is_event(where), 1))
-        ascending = Window.partitionBy(*self._keys, "_slice", *same).orderBy("_at")
+        ascending = Window.partitionBy("_slice", *self._keys, *same).orderBy("_at")
         up_to_end = ascending.rangeBetween(Window.unboundedPreceding, self._end)
         before_start = ascending.rangeBetween(Window.unboundedPreceding, self._start - 1)
         return hits.over(up_to_end) - hits.over(before_start)
@@ -49,7 +49,7 @@ class Nearby:
     def first(self, where: Column | None = None, *columns: str) -> Column:
         """The first nearby event that satisfies ``where``: a struct of its time and ``columns``."""
         from_start = (
-            Window.partitionBy(*self._keys, "_slice")
+            Window.partitionBy("_slice", *self._keys)
             .orderBy(F.desc("_at"))
             .rangeBetween(Window.unboundedPreceding, -self._start)
         )
@@ -60,6 +60,16 @@ class Nearby:
         """The time of the first nearby event that satisfies ``where``."""
         return self.first(where)[self._time]
 
+    def narrow(self, events: DataFrame, anchors: DataFrame) -> DataFrame:
+        """Drop the events in slices that no anchor reaches, which pays where anchors are sparse."""
+        at = F.unix_micros(self._time)
+        reached = F.explode(self._slices(at + self._start, at + self._end)).alias("_slice")
+        return (
+            events.withColumn("_slice", round_down(at, self._width))
+            .join(anchors.select(*self._keys, reached), ["_slice", *self._keys], "left_semi")
+            .select(*events.columns)
+        )
+
     def measure(self, anchors: DataFrame, events: DataFrame, /, **measures: Column) -> DataFrame:
         """Add the measures to the anchors. They are null for anchors that lack a key or a time.
 
@@ -67,11 +77,6 @@ class Nearby:
         """
         at = F.col("_at")
         placed = all_present(*self._keys, self._time)
-        visible_from = F.sequence(
-            round_down(at - self._end, self._width),
-            round_down(at - self._start, self._width),
-            F.lit(self._width),
-        )
 
         def sliced(rows: DataFrame, is_anchor: bool, slices: Column) -> DataFrame:
             marks = {"_at": F.unix_micros(self._time), "_is_anchor": F.lit(is_anchor)}
@@ -80,7 +85,7 @@ class Nearby:
         mixed = union_all(
             [
                 sliced(anchors, True, round_down(at, self._width)),
-                sliced(events, False, F.explode(visible_from)),
+                sliced(events, False, F.explode(self._slices(at - self._end, at - self._start))),
             ]
         )
         for name, measure in measures.items():
@@ -88,6 +93,9 @@ class Nearby:
         measured = mixed.where("_is_anchor").select(*anchors.columns, *measures)
         return union_all([measured, anchors.where(~placed)])
 
+    def _slices(self, first: Column, last: Column) -> Column:
+        return F.sequence(round_down(first, self._width), round_down(last, self._width), F.lit(self._width))
+
 
 def _is_event(where: Column | None) -> Column:
     is_event = ~F.col("_is_anchor")

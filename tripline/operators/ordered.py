@@ -58,13 +58,13 @@ def with_running(
     )
     # What precedes a slice enters it as one extra row, which sorts first as its order is null.
     carried = (
-        sliced.groupBy(*along.keys, "_slice")
+        sliced.groupBy("_slice", *along.keys)
         .agg(*(total.alias(name) for name, total in combined.items()))
         .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
         .dropna(how="all", subset=list(totals))
     )
     so_far = (
-        Window.partitionBy(*along.keys, "_slice")
+        Window.partitionBy("_slice", *along.keys)
         .orderBy(*along.order)
         .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
     )
@@ -91,7 +91,7 @@ def with_neighbour(
     toward, away = (F.lead, F.lag) if following else (F.lag, F.lead)
     keep = F.lit(True) if keep is None else keep
     value, at_edge = F.struct(*columns), F.col("_at_edge")
-    in_slice = Window.partitionBy(*along.keys, "_slice").orderBy(*along.order)
+    in_slice = Window.partitionBy("_slice", *along.keys).orderBy(*along.order)
     # The first and last rows of a group's slices meet again in one extra slice, named null.
     return (
         rows.withColumn("_slice", along.slice)

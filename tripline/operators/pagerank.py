@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.joins import lookup_table, union_all
+from tripline.operators.joins import lookup_table
 from tripline.sources.folders import materialize, materialize_measured
 
-_STEPS_PER_PASS = 10
+_STEPS_PER_PASS = 6
 _LINKS_PER_TASK = 5_000_000
 
 
@@ -34,14 +34,16 @@ def pagerank(
     )
     nodes, widest = materialize_measured(_degrees(nodes, links, damping), F.max("out_degree"))
     senders = nodes.where("out_degree > 0")
-    transfers = links.join(senders.select("node", "share"), "node").select(
-        "outlet", "onward", (damping * F.col("share")).alias("share")
+    own_flow = lookup_table(senders.groupBy("outlet").agg(F.sum("share").alias("own_flow")))
+    deliveries = materialize(
+        links.join(own_flow, "outlet")
+        .join(senders.select("node", (damping * F.col("share")).alias("share")), "node", "left")
+        .select("outlet", "own_flow", "node", "share", "onward")
     )
     # Spark splits a skewed join only if it reads stored tables, so a vast hub needs single steps.
     steps = _STEPS_PER_PASS if (widest or 0) <= _LINKS_PER_TASK else 1
-    own_flow = senders.select("outlet", F.col("share").alias("flow"))
-    flow = _settle(own_flow, lookup_table(transfers), steps, tolerance)
-    inflow = links.join(flow, "outlet").groupBy("node").agg(F.sum("flow").alias("inflow"))
+    relayed = _settle(deliveries.where("share IS NOT NULL"), steps, tolerance)
+    inflow = _with_flow(deliveries, relayed).groupBy("node").agg(F.sum("flow").alias("inflow"))
     weight = (1 + damping * F.zeroifnull("inflow")) / F.col("echo")
     weighted, total = materialize_measured(
         nodes.join(inflow, "node", "left").select(
@@ -74,19 +76,26 @@ def _degrees(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _settle(own_flow: DataFrame, transfers: DataFrame, steps: int, tolerance: float) -> DataFrame:
-    """Pass flow on between outlets until what is still to come is within ``tolerance`` of the sum.
+def _with_flow(deliveries: DataFrame, relayed: DataFrame) -> DataFrame:
+    """Add the ``flow`` per edge of each outlet: what its owners send of their own, and pass on."""
+    # One row per outlet spreads evenly, so that side can be hashed and the links need no sorting.
+    joined = deliveries.join(relayed.hint("shuffle_hash"), "outlet", "left")
+    return joined.withColumn("flow", F.col("own_flow") + F.zeroifnull("relayed"))
+
+
+def _settle(deliveries: DataFrame, steps: int, tolerance: float) -> DataFrame:
+    """The flow ``relayed`` by each outlet, once less than ``tolerance`` of it is still to come.
 
     Flows only grow, so the growth of their sum is the distance between two passes, and that falls
     geometrically.
     """
-    flow, total, growth = own_flow, 0.0, 0.0
+    relayed, total, growth = deliveries.selectExpr("outlet", "0D AS relayed").limit(0), 0.0, 0.0
     while True:
         for _ in range(steps):
-            passed_on = flow.join(transfers, "outlet").selectExpr("onward", "flow * share")
-            flow = own_flow.union(passed_on).groupBy("outlet").agg(F.sum("flow").alias("flow"))
-        flow, new_total = materialize_measured(flow, F.zeroifnull(F.sum("flow")))
+            onward = _with_flow(deliveries, relayed).groupBy(F.col("onward").alias("outlet"))
+            relayed = onward.agg(F.expr("sum(flow * share) AS relayed"))
+        relayed, new_total = materialize_measured(relayed, F.zeroifnull(F.sum("relayed")))
         earlier_growth, growth, total = growth, new_total - total, new_total
         # The rest of the series is growth * q / (1 - q), where q = growth / earlier_growth.
         if growth <= 0 or growth**2 <= tolerance * total * (earlier_growth - growth):
-            return flow
+            return relayed

@@ -23,6 +23,7 @@ from tripline.plans.archive import (
 )
 from tripline.sources.folders import Folder, materialize, work_folder
 from tripline.sources.tables import each_once, having, on_hosts, read_tables
+from tripline.sources.versioned import Partitioning, VersionedTable
 
 ALERT_SCHEMA = (
     "alert_type string, severity string, alert_time timestamp, event_id bigint, "
@@ -69,18 +70,16 @@ def archive_alerts(
 
 
 class AlertTable:
-    """Archive alerts as a Parquet table partitioned by ``alert_day``, undated ones included."""
+    """Archive alerts, stored by ``alert_day``; those without a time lie in ``alert_day=undated``."""
 
     def __init__(self, folder: Folder, policy: Policy = DEFAULT_POLICY) -> None:
-        self._folder = folder
+        day = F.coalesce(utc_day("alert_time").cast("string"), F.lit("undated"))
+        self._table = VersionedTable(folder, ALERT_SCHEMA, Partitioning("alert_day", day))
         self._policy = policy
 
     def backfill(self, logins: DataFrame, processes: DataFrame, privileges: DataFrame) -> None:
-        """Store the alerts of these events, replacing the days on which they fall and no other."""
-        alerts = archive_alerts(logins, processes, privileges, self._policy)
-        dated = alerts.withColumn("alert_day", utc_day("alert_time")).hint("rebalance", "alert_day")
-        writer = dated.write.partitionBy("alert_day").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._folder.path)
+        """Replace all stored alerts by those of these events."""
+        self._table.replace(archive_alerts(logins, processes, privileges, self._policy))
 
     def rerun_day(
         self, day: date, logins: DataFrame, processes: DataFrame, privileges: DataFrame
@@ -91,13 +90,11 @@ class AlertTable:
         relevant = F.col("event_time").between(start - lead_in, start + DAY)
         logs = (log.where(relevant) for log in (logins, processes, privileges))
         alerts = archive_alerts(*logs, self._policy).where(utc_day("alert_time") == day)
-        # Computed first, so that the old alerts are not lost to a run that fails.
-        fresh = materialize(alerts)
-        fresh.write.mode("overwrite").parquet((self._folder / f"alert_day={day}").path)
+        self._table.replace(alerts, only=[day.isoformat()])
 
     def read(self) -> DataFrame:
-        """The stored alerts with their ``alert_day``."""
-        return self._folder.read(f"{ALERT_SCHEMA}, alert_day date")
+        """The stored alerts."""
+        return self._table.read()
 
 
 def alert_backfill(
@@ -114,7 +111,7 @@ def alert_backfill(
         table.backfill(*logs)
     else:
         table.rerun_day(day, *logs)
-    return table.read().drop("alert_day")
+    return table.read()
 
 
 def _counted_correlations(logins: DataFrame, privileges: DataFrame, policy: Policy) -> DataFrame:
@@ -285,7 +282,8 @@ def critical_alert_context(
     tallies = ("failed_logins", "successful_logins", "privilege_count", "other_processes")
     counts = {name: around.count(F.col("tally") == name) for name in tallies}
     counts["other_processes"] -= 1
-    return around.measure(alerts, events.distinct(), **counts).fillna(0, list(tallies))
+    context = around.narrow(events, alerts).distinct()
+    return around.measure(alerts, context, **counts).fillna(0, list(tallies))
 
 
 def alert_context(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -240,7 +240,7 @@ def attacker_histories(
 ) -> DataFrame:
     """For each address that brute-forces in the topic records, its past in the login archive."""
     attackers = materialize(
-        detections.brute_force(having(parse_logins(records), "src_ip"), policy)
+        detections.brute_force(having(parse_logins(records, mentioning="false"), "src_ip"), policy)
         .groupBy("src_ip")
         .agg(F.min("start_time").alias("first_alert"))
     )

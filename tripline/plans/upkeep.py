@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tripline.functions.times import WEEK, micros, time_slot, utc_day
 from tripline.sources.folders import Folder, save_snapshot, work_folder
-from tripline.sources.merge_table import MergeTable
 from tripline.sources.tables import TABLE_SCHEMAS, all_present, each_once, having, read_table
+from tripline.sources.versioned import MergeTable, Partitioning
 
 # What the sender said, as opposed to what landing added.
 _LOGIN_CONTENT = (
@@ -67,9 +67,9 @@ class CompactLogins:
     """
 
     def __init__(self, folder: Folder) -> None:
-        day = F.unix_date(utc_day(F.coalesce("event_time", "arrived_at")))
+        by_day = Partitioning("event_day", utc_day(F.coalesce("event_time", "arrived_at")).cast("string"))
         schema = f"{TABLE_SCHEMAS['login_events']}, copies bigint"
-        self.table = MergeTable(folder, schema, _merge_copies, partition=day)
+        self.table = MergeTable(folder, schema, _merge_copies, by_day)
 
     def merge(self, logins: DataFrame, load_no: int) -> None:
         """Merge one load of the login archive; applying it again changes nothing."""

@@ -27,18 +27,14 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _locate(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def exists(self) -> bool:
         """Whether there is anything at this path."""
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         return file_system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without unfinished and hidden entries."""
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         if not file_system.exists(path):
             return []
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
@@ -46,7 +42,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
-        file_system, path = (self / name)._locate()
+        file_system, path = _locate(self / name)
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -63,13 +59,19 @@ class Folder:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         # The file source refuses a single file unless it is named by a pattern.
         if file_system.exists(path) and file_system.getFileStatus(path).isFile():
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
         return reader.parquet(self.path)
 
 
+def _locate(folder: Folder) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for a folder, with the cluster's own credentials."""
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
+    return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path
+
+
 class Publisher:
     """Adds entries to a folder so that each appears whole or not at all, and only once.
 
@@ -95,7 +97,7 @@ class Publisher:
     def text(self, name: str, content: str) -> None:
         """Write a small file; it is an error if the name is taken."""
         draft = self._draft()
-        file_system, path = draft._locate()
+        file_system, path = _locate(draft)
         stream = file_system.create(path, False)
         try:
             stream.write(content.encode())
@@ -106,7 +108,7 @@ class Publisher:
     def retain(self, names: set[str]) -> None:
         """Remove what this very object has published, except ``names``. Nothing else is touched."""
         for name in self._published - names:
-            file_system, path = (self.folder / name)._locate()
+            file_system, path = _locate(self.folder / name)
             file_system.delete(path, True)
         self._published &= names
 
@@ -114,8 +116,8 @@ class Publisher:
         return self.folder / f"_draft-{uuid.uuid4().hex}"
 
     def _reveal(self, draft: Folder, name: str) -> None:
-        file_system, target = (self.folder / name)._locate()
-        if file_system.exists(target) or not file_system.rename(draft._locate()[1], target):
+        file_system, target = _locate(self.folder / name)
+        if file_system.exists(target) or not file_system.rename(_locate(draft)[1], target):
             raise FileExistsError(f"another writer has published {name} in {self.folder.path}")
         self._published.add(name)
 
@@ -140,11 +142,15 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, by way of a table in the shared root."""
-    spark = rows.sparkSession
-    path = work_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once and cut their lineage, by way of a new table in the shared root.
+
+    That table is removed when the application ends.
+    """
+    folder = work_folder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    file_system, path = _locate(folder)
+    file_system.deleteOnExit(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:

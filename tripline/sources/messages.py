@@ -96,8 +96,14 @@ def parse_topic(records: DataFrame, topic: str, schema: StructType | None = None
     return with_event_time(messages) if "timestamp" in schema.names else messages
 
 
-def parse_logins(records: DataFrame) -> DataFrame:
-    """Logons, failed logons and logoffs."""
+def parse_logins(records: DataFrame, mentioning: str | None = None) -> DataFrame:
+    """Logons, failed logons and logoffs.
+
+    A caller that needs only messages with some number or word, such as ``false``, can say so with
+    ``mentioning``. Payloads that hold it neither plainly nor behind an escape are then not parsed.
+    """
+    if mentioning is not None:
+        records = records.where(F.col("payload").contains(mentioning) | F.col("payload").contains("\\u00"))
     return parse_topic(records, config.LOGIN_TOPIC)
 
 

@@ -17,7 +17,7 @@ from tripline.sources.messages import parse_logins, parse_privileges
 from tripline.sources.tables import having, read_table, stream_table
 from tripline.sources.topics import ARRIVAL_ORDER
 from tripline.streaming.context import StreamContext, await_all
-from tripline.streaming.folds import start_fold
+from tripline.streaming.folds import Fold, start_fold
 
 NEW_SOURCE_SCHEMA = (
     "computer_name string, src_ip string, record_id bigint, arrived_at timestamp, geo string, "
@@ -51,7 +51,7 @@ def first_entries(logins: DataFrame, archive: DataFrame, inventory: DataFrame) -
 def start_new_sources(context: StreamContext, data_dir: str) -> StreamingQuery:
     """Append first entries, judged by the archive in ``data_dir``, to the table ``new_sources``."""
     alerts = first_entries(
-        parse_logins(context.subscribe(LOGIN_TOPIC)),
+        parse_logins(context.subscribe(LOGIN_TOPIC), mentioning="true"),
         stream_table(context.spark, data_dir, "login_events"),
         read_table(context.spark, data_dir, "host_inventory"),
     )
@@ -67,7 +67,7 @@ def new_source_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 @dataclass(frozen=True)
-class OrphanPrivileges:
+class OrphanPrivileges(Fold):
     """Reports privilege events with no logon on their host in the ``look_back`` before them.
 
     An event waits until both logs have moved more than ``lateness`` past it, since its logon may
@@ -120,7 +120,8 @@ def start_orphan_privileges(
 ) -> StreamingQuery:
     """Append each privilege event without a logon to ``orphan_privileges``, once it is decided."""
     place = ("ComputerName AS computer_name", "event_time")
-    logons = parse_logins(context.subscribe(LOGIN_TOPIC)).where(F.col("EventCode") == LOGON_CODE)
+    logins = parse_logins(context.subscribe(LOGIN_TOPIC), mentioning=LOGON_CODE)
+    logons = logins.where(F.col("EventCode") == LOGON_CODE)
     privileges = parse_privileges(context.subscribe(PRIVILEGE_TOPIC)).selectExpr(
         "false AS is_logon", *place, "record_id", "Privilege AS privilege_name"
     )

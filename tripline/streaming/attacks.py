@@ -18,7 +18,7 @@ from tripline.sources.messages import parse_logins
 from tripline.sources.tables import having
 from tripline.sources.topics import ARRIVAL_ORDER
 from tripline.streaming.context import StreamContext, await_all
-from tripline.streaming.folds import start_fold
+from tripline.streaming.folds import Fold, start_fold
 
 THROTTLED_ALERT_SCHEMA = (
     "record_id bigint, src_ip string, geo string, arrived_at timestamp, suppressed_before bigint"
@@ -34,39 +34,32 @@ DISTRIBUTED_ATTACK_SCHEMA = (
 
 
 @dataclass(frozen=True)
-class Throttle:
+class Throttle(Fold):
     """Publishes a source's violation only if the last published one is at least ``wait`` ago.
 
     A remembered source re-enters each batch as one violation at its last publication, which stands
-    for that one and all held back since. It comes first, so the wait carries over.
+    for that one and all held back since. It comes first, so the wait carries over. Time is
+    kept by a ``clock`` that follows arrival but never runs back behind an earlier batch's publication.
     """
 
     wait: timedelta
-    state_schema = "src_ip string, arrived_at timestamp, violations bigint"
+    state_schema = "src_ip string, clock timestamp, violations bigint"
 
     def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
         """Each publication with the number of ``violations`` from it up to the next one."""
-        violations = union_all([batch.withColumn("violations", F.lit(1)), state])
-        published = spaced_instants(violations, ["src_ip"], "arrived_at", self.wait).select(
-            "src_ip",
-            F.col("arrived_at").alias("published_at"),
-            time_slot("arrived_at", self.wait).alias("slot"),
-        )
-        arrived, weight = F.col("arrived_at"), F.col("violations")
-        is_earlier, is_due = arrived < F.col("published_at"), arrived == F.col("published_at")
+        now = F.greatest("arrived_at", state.agg(F.max("clock")).scalar())
+        violations = union_all([batch.withColumns({"clock": now, "violations": F.lit(1)}), state])
+        clock, weight, slot = F.col("clock"), F.col("violations"), time_slot("clock", self.wait).alias("slot")
+        due = spaced_instants(violations, ["src_ip"], "clock", self.wait).select("src_ip", slot, clock.alias("due"))
+        is_earlier, is_due = clock < F.col("due"), clock == F.col("due")
         # A slot as long as the wait holds one publication at most.
         slots = (
-            join_null_safe(
-                violations.withColumn("slot", time_slot(arrived, self.wait)),
-                published,
-                ["src_ip", "slot"],
-                "left",
-            )
+            join_null_safe(violations.select("*", slot), due, ["src_ip", "slot"], "left")
             .groupBy("src_ip", "slot")
             .agg(
                 F.sum(weight).alias("in_slot"),
                 F.sum(F.when(is_earlier, weight).otherwise(0)).alias("ahead"),
-                F.min(F.when(is_due, F.struct(*ARRIVAL_ORDER, "geo"))).alias("alert"),
+                F.min(F.when(is_due, F.struct(*ARRIVAL_ORDER, "geo", clock))).alias("alert"),
             )
         )
         backwards = Window.partitionBy("src_ip").orderBy(F.desc("slot"))
@@ -79,6 +72,7 @@ class Throttle:
                 "src_ip",
                 "alert.geo",
                 "alert.arrived_at",
+                "alert.clock",
                 (F.lead(onward).over(backwards) - onward - 1).alias("suppressed_before"),
                 (onward - F.lag(onward, default=0).over(backwards)).alias("violations"),
             )
@@ -86,17 +80,14 @@ class Throttle:
 
     def output(self, ledger: DataFrame) -> DataFrame:
         """The new publications."""
-        return having(ledger, "record_id").drop("violations").fillna(0, ["suppressed_before"])
+        return having(ledger, "record_id").drop("clock", "violations").fillna(0, ["suppressed_before"])
 
     def state(self, ledger: DataFrame) -> DataFrame:
         """The sources that are still waiting, or that have suppressed violations to report."""
-        age = micros_between("arrived_at", ledger.agg(F.max("arrived_at")).scalar())
+        age = micros_between("clock", ledger.agg(F.max("clock")).scalar())
         return (
             ledger.groupBy("src_ip")
-            .agg(
-                F.max("arrived_at").alias("arrived_at"),
-                F.max_by("violations", "arrived_at").alias("violations"),
-            )
+            .agg(F.max("clock").alias("clock"), F.max_by("violations", "clock").alias("violations"))
             .where((F.col("violations") > 1) | (age < micros(self.wait)))
         )
 
@@ -121,7 +112,7 @@ def geo_alert_throttle_stream(
 
 
 @dataclass(frozen=True)
-class AttackSessions:
+class AttackSessions(Fold):
     """Reports a source's run of failures once no further one can extend it.
 
     A pause longer than the policy's window ends a run. Open runs are held as one row per attacked
@@ -174,7 +165,8 @@ class AttackSessions:
 
 def start_attack_sessions(context: StreamContext, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
     """Append each finished run of failed logins to the table ``attack_sessions``."""
-    failures = detections.timed_failures(parse_logins(context.subscribe(LOGIN_TOPIC))).selectExpr(
+    logins = parse_logins(context.subscribe(LOGIN_TOPIC), mentioning="false")
+    failures = detections.timed_failures(logins).selectExpr(
         "src_ip",
         "event_time AS first_failure",
         "event_time AS last_failure",
@@ -224,7 +216,7 @@ def start_distributed_attacks(
     context: StreamContext, policy: Policy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Append each closed window of a distributed attack to the table ``distributed_attacks``."""
-    logins = parse_logins(context.subscribe(LOGIN_TOPIC))
+    logins = parse_logins(context.subscribe(LOGIN_TOPIC), mentioning="false")
     return context.append("distributed_attacks", distributed_brute_force(logins, policy=policy))
 
 

@@ -7,7 +7,10 @@ boundaries, or a busy key spread over many tasks.
 
 from __future__ import annotations
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,21 +19,38 @@ from tripline.sources.folders import Publisher
 from tripline.streaming.context import StreamContext
 
 
-class Fold(Protocol):
-    """One step of a stateful stream."""
+class Fold(ABC):
+    """One step of a stateful stream.
 
-    state_schema: str
+    Attributes:
+        state_schema: the columns of what is remembered between batches.
+        worth_caching: whether a batch and its ledger cost more to compute again than to keep.
+    """
+
+    state_schema: ClassVar[str]
+    worth_caching: ClassVar[bool] = True
 
+    @abstractmethod
     def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        """Combine a batch with the state before it. The result is computed once for both uses."""
+        """Combine a batch with the state before it into what both output and new state derive from."""
 
+    @abstractmethod
     def output(self, ledger: DataFrame) -> DataFrame:
         """The rows to append to the output."""
 
+    @abstractmethod
     def state(self, ledger: DataFrame) -> DataFrame:
         """The rows to remember; everything else is forgotten."""
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start_fold(context: StreamContext, name: str, rows: DataFrame, fold: Fold) -> StreamingQuery:
     """Run a fold over a stream, exactly once.
 
@@ -39,18 +59,15 @@ def start_fold(context: StreamContext, name: str, rows: DataFrame, fold: Fold) -
     """
     append = context.batch_appender(name)
     states = Publisher(context.checkpoints / name / "fold")
+    held = _cached if fold.worth_caching else nullcontext
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         before, after = str(batch_id - 1), str(batch_id)
         earlier = [(states.folder / before).path] if batch_id else []
         state = batch.sparkSession.read.schema(fold.state_schema).parquet(*earlier)
-        ledger = fold.ledger(batch.persist(), state).persist()
-        try:
+        with held(batch), held(fold.ledger(batch, state)) as ledger:
             append(fold.output(ledger), batch_id)
             states.table(after, fold.state(ledger))
-        finally:
-            ledger.unpersist()
-            batch.unpersist()
         states.retain({before, after})
 
     return context.start(name, rows.writeStream.foreachBatch(advance))

@@ -18,7 +18,7 @@ from tripline.sources import messages
 from tripline.sources.tables import having
 from tripline.sources.topics import ARRIVAL_ORDER
 from tripline.streaming.context import StreamContext, await_all
-from tripline.streaming.folds import start_fold
+from tripline.streaming.folds import Fold, start_fold
 
 LANDED_LOGIN_SCHEMA = (
     "record_id bigint, event_code string, time_text string, event_type string, "
@@ -121,7 +121,7 @@ def normalize_all_events(
 
 
 @dataclass(frozen=True)
-class ResendFilter:
+class ResendFilter(Fold):
     """Drops a record if its topic had the very same payload at most ``horizon`` before it.
 
     A resend extends the horizon for the next one. Within a slot as long as the horizon only the
@@ -130,6 +130,7 @@ class ResendFilter:
 
     horizon: timedelta = 5 * MINUTE
     state_schema = "topic string, payload string, arrived_at timestamp"
+    worth_caching = False
 
     def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
         """New records together with remembered payloads, which have no record id."""

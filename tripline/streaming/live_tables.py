@@ -17,9 +17,9 @@ from tripline.functions.payloads import is_json
 from tripline.functions.times import utc_hour
 from tripline.sources import messages
 from tripline.sources.folders import Folder
-from tripline.sources.merge_table import MergeTable
 from tripline.sources.tables import having
 from tripline.sources.topics import RECORD_SCHEMA
+from tripline.sources.versioned import MergeTable
 from tripline.streaming.context import StreamContext, await_all
 
 _HOST_TOPICS = (config.LOGIN_TOPIC, config.PROCESS_TOPIC, config.PRIVILEGE_TOPIC)
