@@ -66,28 +66,31 @@ def topic_summary(flagged: DataFrame, topics: Collection[str]) -> DataFrame:
     )
 
 
-def _grand_totals() -> dict[str, Column]:
-    return {
-        "topic_count": F.count("*"),
-        "grand_total": F.sum("total"),
-        "grand_suspicious": F.sum("suspicious"),
-    }
+def _grand_totals() -> list[Column]:
+    return [
+        F.count("*").cast("int").alias("topic_count"),
+        F.sum("total").alias("grand_total"),
+        F.sum("suspicious").alias("grand_suspicious"),
+    ]
 
 
 def overall_summary(summary: DataFrame) -> DataFrame:
     """One row with the number of topics in a summary and its grand totals."""
-    totals = summary.agg(*(total.alias(name) for name, total in _grand_totals().items()))
-    return totals.withColumn("topic_count", F.col("topic_count").cast("int"))
+    return summary.agg(*_grand_totals())
 
 
-def recent_summary(
-    records: DataFrame,
-    topics: Collection[str] = config.DASHBOARD_TOPICS,
-    size: int = config.RECENT_RECORDS,
-) -> DataFrame:
-    """The topic summary of the records that the dashboard shows."""
-    recent = recent_logs(records.where(F.col("topic").isin(*topics)), size)
-    return topic_summary(flag_suspicious(recent), topics)
+def shown_logs(records: DataFrame, topics: Collection[str], size: int = config.RECENT_RECORDS) -> DataFrame:
+    """The recent records of the listed topics, flagged, without reading all of their payloads.
+
+    Arrival times alone tell how far back each topic's page reaches. That one instant per topic goes
+    to the scan as a filter, which skips the older parts of a stored table.
+    """
+    arrivals = records.where(F.col("topic").isin(*topics)).select("topic", "arrived_at")
+    newest = top_per_group(arrivals, ["topic"], [F.desc("arrived_at")], size, "entry_no")
+    on_page = F.lit(False)
+    for topic, oldest in newest.groupBy("topic").agg(F.unix_micros(F.min("arrived_at"))).collect():
+        on_page |= (F.col("topic") == topic) & (F.col("arrived_at") >= F.timestamp_micros(F.lit(oldest)))
+    return flag_suspicious(recent_logs(records.where(on_page), size))
 
 
 def overview_page(
@@ -97,14 +100,10 @@ def overview_page(
 ) -> DataFrame:
     """The front page: one row per topic, each repeating the grand totals."""
     title_of = F.create_map(*(F.lit(text) for entry in titles.items() for text in entry))
-    # The page has one row per configured topic.
-    page = Window.partitionBy()
-    return (
-        recent_summary(records, titles, size)
-        .select("topic", title_of[F.col("topic")].alias("display_name"), "total", "suspicious")
-        .withColumns({name: total.over(page) for name, total in _grand_totals().items()})
-        .withColumn("topic_count", F.col("topic_count").cast("int"))
-    )
+    row = F.struct("topic", title_of[F.col("topic")].alias("display_name"), "total", "suspicious")
+    summary = topic_summary(shown_logs(records, titles, size), titles)
+    page = summary.agg(F.collect_list(row).alias("rows"), *_grand_totals())
+    return page.select(F.inline(F.sort_array("rows")), *page.columns[1:])
 
 
 def topic_feed(
@@ -118,7 +117,7 @@ def topic_feed(
         raise ValueError(f"unknown topic {topic!r}; the dashboard shows {', '.join(topics)}")
     page = Window.partitionBy("topic")
     return (
-        flag_suspicious(recent_logs(records.where(F.col("topic") == topic), size))
+        shown_logs(records, [topic], size)
         .select(
             "entry_no",
             "record_id",

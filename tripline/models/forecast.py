@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripline.config import DEFAULT_CUTOFF, DEFAULT_POLICY, Policy
 from tripline.functions.times import HOUR, WEEK, micros, micros_between
 from tripline.operators.joins import union_all
+from tripline.sources.folders import materialize
 from tripline.sources.tables import each_once, read_table
 
 _WEEK_HOURS = WEEK // HOUR
@@ -41,6 +42,25 @@ def _weekly_grid(
     )
 
 
+def _with_pooled_rate(grid: DataFrame) -> DataFrame:
+    """Add the ``pooled`` logins per hour, and on how many past ``days`` that hour was observed."""
+    weekday, day_hour = F.floor(F.col("week_hour") / 24), F.col("week_hour") % 24
+    days_seen = F.collect_list("past_days")
+
+    def distinct(listed_days: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(listed_days)))
+
+    def past_by(key: Column | str) -> Column:
+        return F.sum("past").over(Window.partitionBy(key))
+
+    everything = grid.agg(F.sum("past")).scalar()
+    average_day = grid.agg(F.try_divide(F.sum("past"), distinct(days_seen))).scalar()
+    volume = F.coalesce(F.try_divide(past_by(weekday), "days"), average_day)
+    shares = F.try_divide(past_by("geo"), everything) * F.try_divide(past_by(day_hour), everything)
+    observed = grid.withColumn("days", distinct(days_seen.over(Window.partitionBy(weekday))))
+    return observed.withColumn("pooled", F.zeroifnull(volume * shares))
+
+
 def forecast_week(
     logins: DataFrame, countries: Sequence[str], cutoff: datetime, history_weeks: int = 8
 ) -> DataFrame:
@@ -50,42 +70,14 @@ def forecast_week(
     weekday's volume, times the country's share, times the share of that hour of the day. It moves
     towards the hour's own history as far as the history strays more than Poisson noise explains.
     """
-    grid = _weekly_grid(logins, countries, cutoff, history_weeks).selectExpr(
-        "*", "week_hour div 24 AS weekday", "week_hour % 24 AS day_hour"
-    )
-
-    # From here on there are only 168 rows per country.
-    def total(value: Column, *keys: str) -> Column:
-        return F.sum(value).over(Window.partitionBy(*keys))
-
-    past, days, pooled = F.col("past"), F.col("days"), F.col("pooled")
-
-    def observed_days(*keys: str) -> Column:
-        listed = F.collect_list("past_days").over(Window.partitionBy(*keys))
-        return F.size(F.array_distinct(F.flatten(listed)))
-
-    def share(key: str) -> Column:
-        return F.try_divide(total(past, key), total(past))
-
-    volume = F.coalesce(
-        F.try_divide(total(past, "weekday"), days), F.try_divide(total(past), observed_days())
-    )
-    expected = pooled * days
-    excess_variance = F.try_divide(total((past - expected) ** 2 - past), total(expected**2))
-    trust = F.greatest(excess_variance, F.lit(0.0))
-    return (
-        grid.repartition(1)
-        .withColumn("days", observed_days("weekday"))
-        .withColumn("pooled", F.zeroifnull(volume * share("geo") * share("day_hour")))
-        .withColumn("trust", trust)
-        .select(
-            "geo",
-            F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.col("week_hour") * micros(HOUR)),
-            "actual",
-            pooled * (1 + F.col("trust") * past) / (1 + F.col("trust") * expected),
-        )
-        .toDF("geo", "hour_start", "actual", "forecast")
-    )
+    cells = _with_pooled_rate(materialize(_weekly_grid(logins, countries, cutoff, history_weeks)))
+    past, pooled = F.col("past"), F.col("pooled")
+    expected = pooled * F.col("days")
+    excess_variance = F.try_divide(F.sum((past - expected) ** 2 - past), F.sum(expected**2))
+    (trust,) = cells.agg(F.greatest(excess_variance, F.lit(0.0))).first()
+    start = F.timestamp_micros(F.unix_micros(F.lit(cutoff)) + F.col("week_hour") * micros(HOUR))
+    forecast = pooled * (1 + trust * past) / (1 + trust * expected)
+    return cells.select("geo", start.alias("hour_start"), "actual", forecast.alias("forecast"))
 
 
 def login_volume_forecast(

@@ -23,7 +23,8 @@ _MASKS = (
     (r"\b\d{1,3}(?:\.\d{1,3}){3}\b", "<IP>"),
     (r"\b(?:0x[0-9a-f]++|\d++)\b", "<NUM>"),
 )
-_OPTION_OR_MASK = r"\A(?:[-/]|<[A-Z]+>\z)"
+_MASK = r"<[A-Z]+>"
+_OPTION_OR_MASK = rf"\A(?:[-/]|{_MASK}\z)"
 _EXTENSION = r"\.[a-z][a-z0-9]{0,3}\z"
 EMPTY_TEMPLATE = "<EMPTY>"
 
@@ -37,7 +38,7 @@ def _masked(line: Column) -> Column:
 
 def _wildcard(token: Column) -> Column:
     """What is left of a token if it is variable: an option's name or a file's extension."""
-    return F.when(token.rlike(_OPTION_OR_MASK), F.regexp_replace(token, r"=.+", "=<*>")).otherwise(
+    return F.when(token.rlike(_OPTION_OR_MASK), F.regexp_replace(token, r"([=:]).+", "$1<*>")).otherwise(
         F.concat(F.lit("<*>"), F.regexp_extract(token, _EXTENSION, 0))
     )
 
@@ -57,13 +58,18 @@ def masked_lines(processes: DataFrame) -> DataFrame:
 
 
 def learn_variable_positions(lines: DataFrame, min_values: int = 8) -> DataFrame:
-    """The model: per ``shape``, which positions are ``variable``, having ``min_values`` or more."""
+    """The model: per ``shape``, which positions are ``variable``, having ``min_values`` or more.
+
+    A partly masked token such as ``wks-<NUM>`` already stands for many values, so two of those suffice.
+    """
+    varies = (F.count("*") >= min_values) | (F.count_if(F.col("token").rlike(_MASK)) >= 2)
     positions = F.sort_array(F.collect_list(F.struct("position", "varies")))
     return (
         _with_shape(lines.select("masked").distinct())
         .select("shape", F.posexplode("tokens").alias("position", "token"))
+        .distinct()
         .groupBy("shape", "position")
-        .agg((F.count_distinct("token") >= min_values).alias("varies"))
+        .agg(varies.alias("varies"))
         .groupBy("shape")
         .agg(positions["varies"].alias("variable"))
         .where(F.array_contains("variable", True))

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.times import HOUR, micros, round_down
+from tripline.functions.times import MINUTE, micros, round_down
 from tripline.operators.joins import union_all
 from tripline.sources.tables import all_present
 
@@ -32,7 +32,7 @@ class Nearby:
         start: timedelta,
         end: timedelta,
         time: str = "event_time",
-        width: timedelta = HOUR,
+        width: timedelta = 30 * MINUTE,
     ) -> None:
         self._keys = list(keys)
         self._time = time

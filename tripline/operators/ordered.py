@@ -14,10 +14,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.times import HOUR, time_slot
+from tripline.functions.times import MINUTE, time_slot
 from tripline.operators.joins import union_all
 from tripline.sources.tables import all_present
 
+# Cuts a month into some 4,000 slices: enough to occupy a large cluster, few enough to bring together.
+SLICE_WIDTH = 10 * MINUTE
+
 
 @dataclass(frozen=True)
 class SlicedOrder:
@@ -34,7 +37,7 @@ class SlicedOrder:
     slice: Column
 
 
-def by_time(keys: Sequence[str], time: str, *ties: str, width: timedelta = HOUR) -> SlicedOrder:
+def by_time(keys: Sequence[str], time: str, *ties: str, width: timedelta = SLICE_WIDTH) -> SlicedOrder:
     """Order each group by a timestamp and tie-breakers, in slices of ``width``."""
     return SlicedOrder(keys, (time, *ties), time_slot(time, width))
 
@@ -114,7 +117,7 @@ def join_as_of(
     time: str,
     name: str,
     strictly_before: bool = False,
-    width: timedelta = HOUR,
+    width: timedelta = SLICE_WIDTH,
 ) -> DataFrame:
     """Add to each row, as a struct, the latest row of ``history`` with its keys, however old.
 

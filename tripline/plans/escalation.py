@@ -12,7 +12,7 @@ from tripline.functions.text import host_key
 from tripline.functions.times import DAY, HOUR, micros, micros_between, round_down, time_slot
 from tripline.operators.joins import join_within, lookup_table, union_all
 from tripline.operators.nearby import Nearby
-from tripline.operators.ordered import SlicedOrder, join_as_of, with_running
+from tripline.operators.ordered import SLICE_WIDTH, SlicedOrder, join_as_of, with_running
 from tripline.plans.archive import DETECTION_TABLES, from_abroad, remote_logons, rule_hits
 from tripline.sources.tables import each_once, having, on_hosts, read_tables
 
@@ -161,7 +161,7 @@ def admin_account_uses(
     )
     totals = with_running(
         union_all([uses, readings]),
-        SlicedOrder(keys, ["ago"], round_down(F.col("ago"), micros(HOUR))),
+        SlicedOrder(keys, ["ago"], round_down(F.col("ago"), micros(SLICE_WIDTH))),
         later_uses=(F.sum, F.isnull("sign").cast("bigint")),
         next_use=(F.min, F.col("event_time")),
     )
@@ -206,7 +206,7 @@ def attack_chains(
         on_hosts(log).select(*place, F.lit(name).alias("stage")) for name, log in stage_events.items()
     )
     stage = F.col("stage")
-    after = Nearby(["computer_name"], timedelta(0), within)
+    after = Nearby(["computer_name"], timedelta(0), within, width=within)
     chains = after.measure(
         each_once(remote_logons(logins), *place),
         events.distinct(),

@@ -15,7 +15,7 @@ from tripline.operators.ordered import SlicedOrder, with_neighbour
 from tripline.sources.folders import materialize
 from tripline.sources.tables import read_table, read_tables
 
-OFFSETS_PER_SLICE = 1_000_000
+OFFSETS_PER_SLICE = 100_000
 
 
 def offset_gaps(records: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE) -> DataFrame:

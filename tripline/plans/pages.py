@@ -33,8 +33,8 @@ def dashboard_totals(
     spark: SparkSession, data_dir: str, size: int = config.RECENT_RECORDS
 ) -> DataFrame:
     """The front page's header alone: the number of topics and the grand totals."""
-    records = read_table(spark, data_dir, "topic_records")
-    return dashboard.overall_summary(dashboard.recent_summary(records, size=size))
+    shown = dashboard.shown_logs(read_table(spark, data_dir, "topic_records"), config.DASHBOARD_TOPICS, size)
+    return dashboard.overall_summary(dashboard.topic_summary(shown, config.DASHBOARD_TOPICS))
 
 
 def dashboard_topic_feed(

@@ -14,22 +14,31 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of each column expression triples the time to build a plan.
+    # Recording the Python call site makes each column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ON_A_CLUSTER = {
+    # Stream state grows with the number of hosts, so it is kept off the heap and saved by increments.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_ON_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # On a local disk, the default manager starts several shell commands for every file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
-def build_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores here."""
-    options = dict(_EVERYWHERE)
-    if local_cores is not None:
-        options |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    options |= settings or {}
-    return SparkSession.builder.appName("tripline").config(map=options).getOrCreate()
+    if local_cores is None:
+        options = _EVERYWHERE | _ON_A_CLUSTER
+    else:
+        cores = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
+        options = _EVERYWHERE | _ON_ONE_MACHINE | cores
+    return SparkSession.builder.appName("tripline").config(map={**options, **(settings or {})}).getOrCreate()
