@@ -5,6 +5,7 @@ import pytest
 
 from tests.dense_logs import write_dense_logs
 from tests.support import write_tables
+from tripline.operators import slicing
 from tripline.session import build_session
 
 
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with a clock change during the data's weeks: results must not depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session(os.cpu_count(), settings)
+    session = build_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -38,6 +39,12 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def sliced(monkeypatch):
+    """Draw from all rows, so that even small inputs have hot groups that get sliced."""
+    monkeypatch.setattr(slicing, "SAMPLE_EVERY", 1)
+
+
 @pytest.fixture(scope="session")
 def company_logs():
     """Five weeks of logs of a few hundred hosts."""

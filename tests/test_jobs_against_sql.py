@@ -14,6 +14,8 @@ STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, request, name, logs):
     data_dir = request.getfixturevalue(logs)
+    if logs == "dense_logs":
+        request.getfixturevalue("sliced")
     expected = run_sql(data_dir, STATEMENTS[name])
     assert expected.num_rows > 0 or logs == "empty_logs"
     assert_same_rows(JOBS[name](spark, data_dir), expected)

@@ -126,7 +126,8 @@ def test_the_forecast_learns_each_countrys_own_hours_from_the_past_alone(spark):
     def logins(geo, hour, count):
         return [{"geo": geo, "success": True, "arrived_at": DEFAULT_CUTOFF + timedelta(hours=hour)}] * count
 
-    past = [row for day in range(-14, 0) for row in logins("East", 24 * day + 2, 50) + logins("West", 24 * day + 14, 50)]
+    midnights = range(-14 * 24, 0, 24)
+    past = [row for hour in midnights for row in logins("East", hour + 2, 50) + logins("West", hour + 14, 50)]
     blind, informed = (
         tuples(forecast.forecast_week(events(spark, "login_events", *rows), ["East", "West"], DEFAULT_CUTOFF))
         for rows in (past, past + logins("East", 0, 500))
@@ -179,7 +180,8 @@ def test_held_out_accesses_within_a_team_score_below_those_across_teams(spark, t
             past += [(address, host) for host in [*servers[1:], "GATE"] if host != "GATE" or team + member]
             held_out.append((address, servers[0]))
             intruding.append((address, f"SRV-{(team + dice.randrange(1, 30)) % 30}x0"))
-    special = [("10.0.0.0", "GATE"), ("10.0.0.0", "OWN-1"), ("10.9.9.9", "NEW"), ("10.0.0.1", "gate"), ("8.0.0.1", "NEW")]
+    special = [("10.0.0.0", "GATE"), ("10.0.0.0", "OWN-1"), ("10.9.9.9", "NEW")]
+    ignored = [("10.0.0.1", "gate"), ("240.0.0.1", "NEW")]
     logs = write_tables(
         tmp_path,
         login_events=[
@@ -188,12 +190,12 @@ def test_held_out_accesses_within_a_team_score_below_those_across_teams(spark, t
         ],
         topic_records=[
             record(number, config.LOGIN_TOPIC, {"src_ip": ip, "ComputerName": host, "success": True})
-            for number, (ip, host) in enumerate((past + held_out + intruding + special) * 2)
+            for number, (ip, host) in enumerate((past + held_out + intruding + special + ignored) * 2)
         ],
         host_inventory=[{"computer_name": "OWN-1", "ip_address": "10.0.0.0"}],
     )
     rows = tuples(peers.unusual_access_scores(spark, logs), "src_ip", "computer_name", "score")
     scores = {row[:2]: row[2] for row in rows}
-    assert [row[:2] for row in rows] == sorted(held_out + intruding + special[:3])
+    assert [row[:2] for row in rows] == sorted(held_out + intruding + special)
     assert area_under_curve([scores[pair] for pair in intruding], [scores[pair] for pair in held_out]) > 0.99
-    assert [scores[pair] for pair in special[:3]] == pytest.approx([0, 0, 1], abs=0.02)
+    assert [scores[pair] for pair in special] == pytest.approx([0, 0, 1], abs=0.02)

@@ -8,15 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, tuples
-from tripline.functions.times import HOUR, MICROSECOND, MINUTE, time_slot
+from tripline.functions.times import MICROSECOND, MINUTE, time_slot
 from tripline.operators.joins import join_within, lookup_table, prefilter
-from tripline.operators.nearby import Nearby
-from tripline.operators.ordered import by_time, join_as_of, top_per_group, with_neighbour, with_running
+from tripline.operators.nearby import summarize_nearby, within_reach
+from tripline.operators.ordered import join_as_of, top_per_group, with_neighbour, with_running
 from tripline.operators.sessions import session_slots, spaced_instants
 from tripline.operators.similarity import similar_sets
+from tripline.operators.slicing import slice_number
 
 SCHEMA = "key string, time timestamp, id int"
-WIDTHS = [MINUTE, 7 * MINUTE, 100 * HOUR]
+
+
+@pytest.fixture(params=["whole", "sliced"])
+def both_ways(request):
+    if request.param == "sliced":
+        request.getfixturevalue("sliced")
 
 
 def scattered(seed, count=300, keys=("hot", "hot", "hot", "hot", "a", "b", None)):
@@ -30,12 +36,26 @@ def groups(rows):
     return [[row for row in rows if row[0] == key] for key in {row[0] for row in rows}]
 
 
-@pytest.mark.parametrize("width", WIDTHS)
-def test_running_totals_carry_across_slices(spark, width):
+def test_a_hot_group_is_cut_evenly_even_if_it_sits_on_one_instant(spark):
+    rows = spark.range(300_000).selectExpr(
+        "IF(id % 3 = 0, NULL, string(id % 1000)) AS key", "timestamp_micros(1234567) AS time", "id"
+    )
+    slices = rows.groupBy(slice_number(rows, ["key"], ["time", "id"]).alias("slice"))
+    (_, cold, _, _), *hot = tuples(slices.agg(F.count("*"), F.min("id"), F.max("id")))
+    assert cold == 200_000
+    assert max(size for _, size, _, _ in hot) < 300_000 / 12
+    assert all(earlier[3] < later[2] for earlier, later in zip(hot, hot[1:]))
+    assert slice_number(rows.where("key IS NOT NULL"), ["key"], ["time", "id"]) is None
+
+
+def test_the_scattered_rows_do_get_sliced(spark, sliced):
+    assert slice_number(spark.createDataFrame(scattered(1), SCHEMA), ["key"], ["time", "id"]) is not None
+
+
+def test_running_totals_carry_across_slices(spark, both_ways):
     rows = scattered(1)
-    along = by_time(["key"], "time", "id", width=width)
     totals = {"number": (F.sum, F.lit(1)), "peak": (F.max, F.col("id"))}
-    result = with_running(spark.createDataFrame(rows, SCHEMA), along, **totals)
+    result = with_running(spark.createDataFrame(rows, SCHEMA), ["key"], ["time", "id"], **totals)
     assert tuples(result, "id", "number", "peak") == sorted(
         (row[2], number, max(earlier[2] for earlier in group[:number]))
         for group in groups(rows)
@@ -44,24 +64,21 @@ def test_running_totals_carry_across_slices(spark, width):
 
 
 @pytest.mark.parametrize("following", [False, True])
-@pytest.mark.parametrize("width", WIDTHS)
-def test_neighbours_are_found_across_slices(spark, width, following):
+def test_neighbours_are_found_across_slices(spark, both_ways, following):
     rows = scattered(2)
-    along = by_time(["key"], "time", "id", width=width)
-    keep = F.col("id") % 3 != 0
-    result = with_neighbour(spark.createDataFrame(rows, SCHEMA), along, "other", ["id"], following, keep)
+    result = with_neighbour(spark.createDataFrame(rows, SCHEMA), ["key"], ["time", "id"], "other", following=following)
     expected = []
     for group in groups(rows):
         ids = [row[2] for row in (reversed(group) if following else group)]
-        expected += [pair for pair in zip(ids, [None, *ids]) if pair[0] % 3]
+        expected += zip(ids, [None, *ids])
     assert tuples(result.selectExpr("id", "other.id AS other")) == sorted(expected)
 
 
 @pytest.mark.parametrize("strictly_before", [False, True])
-def test_as_of_finds_the_latest_row_however_old(spark, strictly_before):
+def test_as_of_finds_the_latest_row_however_old(spark, both_ways, strictly_before):
     asking, history = scattered(3) + [("hot", None, -1), ("new", at(0), -2)], scattered(4, 120)
     frames = [spark.createDataFrame(rows, SCHEMA) for rows in (asking, history)]
-    result = join_as_of(*frames, ["key"], "time", "match", strictly_before, width=MINUTE)
+    result = join_as_of(*frames, ["key"], "time", "match", strictly_before)
 
     def latest(key, time):
         if key is None or time is None:
@@ -72,23 +89,24 @@ def test_as_of_finds_the_latest_row_however_old(spark, strictly_before):
     assert tuples(result.selectExpr("id", "match.id AS match")) == sorted((n, latest(k, t)) for k, t, n in asking)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
 @pytest.mark.parametrize(
     ("start", "end"), [(-10 * MINUTE, -MICROSECOND), (timedelta(0), 10 * MINUTE), (-2 * MINUTE, 3 * MINUTE)]
 )
-def test_nearby_events_are_counted_exactly_once(spark, start, end, width):
-    anchors, events = scattered(5), scattered(6)
-    nearby = Nearby(["key"], start, end, time="time", width=width)
+def test_nearby_events_are_counted_exactly_once(spark, both_ways, start, end):
+    anchors, events = scattered(5) + [("hot", None, -1)], scattered(6) + [("hot", None, -2)]
     anchor_frame, event_frame = (spark.createDataFrame(rows, SCHEMA) for rows in (anchors, events))
-    asked = {"even": nearby.count(F.col("id") % 2 == 0), "first": nearby.earliest()}
+    reach, even = (["key"], start, end), {"even": F.col("id") % 2 == 0}
 
     def measures(key, time):
-        near = [(t, n) for k, t, n in events if k == key and time + start <= t <= time + end]
-        return (sum(n % 2 == 0 for _, n in near), near[0][0] if near else None) if key else (None, None)
+        near = [(t, n) for k, t, n in events if key and time and t and k == key and time + start <= t <= time + end]
+        return sum(n % 2 == 0 for _, n in near), near[0][0] if near else None
 
     expected = sorted((n, *measures(key, time)) for key, time, n in anchors)
-    for given in (event_frame, nearby.narrow(event_frame, anchor_frame)):
-        assert tuples(nearby.measure(anchor_frame, given, **asked), "id", *asked) == expected
+    for given in (event_frame, within_reach(event_frame, anchor_frame, *reach, time="time")):
+        summary = summarize_nearby(anchor_frame, given, *reach, even, "first", time="time")
+        assert tuples(summary, "id", "even", "first") == expected
+    firsts = summarize_nearby(anchor_frame, event_frame, *reach, earliest="first", time="time")
+    assert tuples(firsts, "id", "first") == [(n, first) for n, _, first in expected]
 
 
 def test_range_join_finds_every_pair_once(spark):

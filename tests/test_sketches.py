@@ -67,7 +67,10 @@ def assert_frequent_values(reported, counts):
 
 def test_noisiest_values(spark, data_dir):
     reported = tuples(sketches.approx_noisiest_values(spark, data_dir))
-    fields = {"login_events": ("src_ip", "computer_name"), "process_events": ("new_process_name", "process_command_line")}
+    fields = {
+        "login_events": ("src_ip", "computer_name"),
+        "process_events": ("new_process_name", "process_command_line"),
+    }
     for table, names in fields.items():
         for name in names:
             counts = Counter(row[name] for row in table_rows(data_dir, table) if row[name] is not None)
@@ -79,4 +82,5 @@ def test_frequent_values_stand_out_from_far_more_values_than_a_sketch_holds(spar
         "CASE WHEN id % 500 = 0 THEN 'Ü' WHEN id % 1002 = 1 THEN 'too rare' WHEN id % 3 = 2 THEN '' "
         "ELSE string(id) END AS text"
     )
-    assert_frequent_values(tuples(sketches.frequent_values(rows, ["text"])), Counter(rows.toArrow()["text"].to_pylist()))
+    exact = Counter(rows.toArrow()["text"].to_pylist())
+    assert_frequent_values(tuples(sketches.frequent_values(rows, ["text"])), exact)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tripline.config import DEFAULT_CUTOFF, DEFAULT_POLICY, Policy
 from tripline.detections import is_disallowed
 from tripline.functions.text import folder_name, is_inside_address, program_name
-from tripline.functions.times import HOUR, MICROSECOND, MINUTE
-from tripline.operators.nearby import Nearby
+from tripline.functions.times import MICROSECOND, MINUTE
+from tripline.operators.nearby import summarize_nearby
 from tripline.plans.archive import event_labels
 from tripline.sources.folders import (
     Folder,
@@ -111,9 +111,10 @@ def login_tokens(logins: DataFrame, history: DataFrame, policy: Policy = DEFAULT
     described = each_once(logins, *columns, "event_code", "logon_type", "geo")
     failed = ~F.col("success")
     for party in ("src_ip", "computer_name"):
-        before = Nearby([party], -_LOOK_BACK, -MICROSECOND, time="arrived_at", width=HOUR)
-        counts = {f"{party}_failures": before.count(failed), f"{party}_entries": before.count(~failed)}
-        described = before.measure(described, attempts, **counts)
+        counts = {f"{party}_failures": failed, f"{party}_entries": ~failed}
+        described = materialize(
+            summarize_nearby(described, attempts, [party], -_LOOK_BACK, -MICROSECOND, counts, time="arrived_at")
+        )
     inside, foreign = is_inside_address(F.trim("src_ip")), is_disallowed(F.trim("geo"), policy)
     tokens = F.array(
         _token("outcome", "event_code", "success"),
@@ -166,5 +167,5 @@ def login_risk_classifier(
     """Learn from verdicts and recent behaviour which logins are hostile, and score the new ones."""
     logins, verdicts = read_tables(spark, data_dir, "login_events", "analyst_verdicts")
     labels = event_labels(verdicts, "login")
-    described = materialize(login_tokens(_labelled_or_new(logins, labels, cutoff), logins, policy))
+    described = login_tokens(_labelled_or_new(logins, labels, cutoff), logins, policy)
     return _learn_then_score(described, labels, cutoff, work_folder(spark, work_dir) / "login_model")

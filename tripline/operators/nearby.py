@@ -2,101 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.times import MINUTE, micros, round_down
+from tripline.functions.times import interval, micros, micros_between, time_slot
 from tripline.operators.joins import union_all
-from tripline.sources.tables import all_present
-
-
-class Nearby:
-    """The events with an anchor's keys from ``start`` to ``end`` after its time, both included.
-
-    A range join would produce anchors times events for a busy key. Instead, both are sorted
-    together in time slices, with events near the edge of a slice copied into the next one, and
-    every measure is read off a frame that only grows. That takes one shuffle and linear work.
-
-    Example::
-
-        before = Nearby(["src_ip"], -10 * MINUTE, timedelta(0))
-        before.measure(successes, failures, failures=before.count(), first=before.earliest())
+from tripline.operators.ordered import with_running
+from tripline.sources.tables import having
+
+
+def summarize_nearby(
+    anchors: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    start: timedelta,
+    end: timedelta,
+    counts: Mapping[str, Column] | str | None = None,
+    earliest: str | None = None,
+    time: str = "event_time",
+) -> DataFrame:
+    """Summarise the events with an anchor's keys from ``start`` to ``end`` after it, both included.
+
+    A range join would produce anchors times events for a busy key. Instead, events are totalled
+    backwards in time and each anchor reads that total at both ends of its range, which is linear work.
+
+    Args:
+        anchors: distinct rows. All are returned; null keys and times match no event.
+        counts: the name for the number of events, or names with the conditions that they count.
+        earliest: the name for the time of the first event, which is null without one.
     """
-
-    def __init__(
-        self,
-        keys: Sequence[str],
-        start: timedelta,
-        end: timedelta,
-        time: str = "event_time",
-        width: timedelta = 30 * MINUTE,
-    ) -> None:
-        self._keys = list(keys)
-        self._time = time
-        self._start, self._end, self._width = micros(start), micros(end), micros(width)
-
-    def count(self, where: Column | None = None, same: Sequence[str] = ()) -> Column:
-        """How many nearby events satisfy ``where`` and agree with the anchor in ``same``."""
-        hits = F.count(F.when(_is_event(where), 1))
-        ascending = Window.partitionBy("_slice", *self._keys, *same).orderBy("_at")
-        up_to_end = ascending.rangeBetween(Window.unboundedPreceding, self._end)
-        before_start = ascending.rangeBetween(Window.unboundedPreceding, self._start - 1)
-        return hits.over(up_to_end) - hits.over(before_start)
-
-    def first(self, where: Column | None = None, *columns: str) -> Column:
-        """The first nearby event that satisfies ``where``: a struct of its time and ``columns``."""
-        from_start = (
-            Window.partitionBy("_slice", *self._keys)
-            .orderBy(F.desc("_at"))
-            .rangeBetween(Window.unboundedPreceding, -self._start)
-        )
-        found = F.min(F.when(_is_event(where), F.struct(self._time, *columns))).over(from_start)
-        return F.when(F.unix_micros(found[self._time]) <= F.col("_at") + self._end, found)
-
-    def earliest(self, where: Column | None = None) -> Column:
-        """The time of the first nearby event that satisfies ``where``."""
-        return self.first(where)[self._time]
-
-    def narrow(self, events: DataFrame, anchors: DataFrame) -> DataFrame:
-        """Drop the events in slices that no anchor reaches, which pays where anchors are sparse."""
-        at = F.unix_micros(self._time)
-        reached = F.explode(self._slices(at + self._start, at + self._end)).alias("_slice")
-        return (
-            events.withColumn("_slice", round_down(at, self._width))
-            .join(anchors.select(*self._keys, reached), ["_slice", *self._keys], "left_semi")
-            .select(*events.columns)
-        )
-
-    def measure(self, anchors: DataFrame, events: DataFrame, /, **measures: Column) -> DataFrame:
-        """Add the measures to the anchors. They are null for anchors that lack a key or a time.
-
-        Measures are taken in order, and around the events too, so one can refer to an earlier one.
-        """
-        at = F.col("_at")
-        placed = all_present(*self._keys, self._time)
-
-        def sliced(rows: DataFrame, is_anchor: bool, slices: Column) -> DataFrame:
-            marks = {"_at": F.unix_micros(self._time), "_is_anchor": F.lit(is_anchor)}
-            return rows.where(placed).withColumns(marks).withColumn("_slice", slices)
-
-        mixed = union_all(
-            [
-                sliced(anchors, True, round_down(at, self._width)),
-                sliced(events, False, F.explode(self._slices(at - self._end, at - self._start))),
-            ]
-        )
-        for name, measure in measures.items():
-            mixed = mixed.withColumn(name, measure)
-        measured = mixed.where("_is_anchor").select(*anchors.columns, *measures)
-        return union_all([measured, anchors.where(~placed)])
-
-    def _slices(self, first: Column, last: Column) -> Column:
-        return F.sequence(round_down(first, self._width), round_down(last, self._width), F.lit(self._width))
-
-
-def _is_event(where: Column | None) -> Column:
-    is_event = ~F.col("_is_anchor")
-    return is_event if where is None else is_event & where
+    counts = {counts: F.lit(True)} if isinstance(counts, str) else dict(counts or {})
+
+    def placed(rows: DataFrame, offset: int, sign: int | None, *values: Column) -> DataFrame:
+        # Events have no sign, so they sort before the readings of the same instant.
+        ago, turn = -F.unix_micros(time) - offset, F.lit(sign).cast("int")
+        tie = F.xxhash64(*rows.columns)
+        return rows.select(*keys, ago.alias("_ago"), turn.alias("_sign"), tie.alias("_tie"), *values)
+
+    values = {name: condition.cast("int") for name, condition in counts.items()}
+    totals = {name: (F.sum, F.col(name)) for name in counts}
+    if earliest is not None:
+        values[earliest], totals[earliest] = F.col(time), (F.min, F.col(earliest))
+    details = [F.col(name) for name in anchors.columns if name not in keys]
+    parts = [
+        placed(having(events, *keys, time), 0, None, *(value.alias(name) for name, value in values.items())),
+        placed(anchors, micros(start), 1, *details),
+    ]
+    if counts:
+        parts.append(placed(anchors, micros(end) + 1, -1, *details))
+    readings = with_running(union_all(parts), keys, ["_ago", "_sign", "_tie"], **totals).where("_sign IS NOT NULL")
+    if counts:
+        differences = (F.zeroifnull(F.sum(F.col("_sign") * F.col(name))).alias(name) for name in counts)
+        firsts = (F.min(name).alias(name) for name in totals if name not in counts)
+        readings = readings.groupBy(*anchors.columns).agg(*differences, *firsts)
+    if earliest is not None:
+        readings = readings.withColumn(earliest, F.when(micros_between(time, earliest) <= micros(end), F.col(earliest)))
+    return readings.select(*anchors.columns, *totals)
+
+
+def within_reach(
+    events: DataFrame,
+    anchors: DataFrame,
+    keys: Sequence[str],
+    start: timedelta,
+    end: timedelta,
+    time: str = "event_time",
+) -> DataFrame:
+    """Drop the events in time slots that no anchor's range touches, which pays where anchors are sparse."""
+    width = end - start
+    first_slot = time_slot(F.col(time) + interval(start), width)
+    touched = anchors.select(*keys, F.explode(F.array(first_slot, first_slot + micros(width))).alias("_slot"))
+    slotted = events.withColumn("_slot", time_slot(time, width))
+    return slotted.join(touched, ["_slot", *keys], "left_semi").select(*events.columns)

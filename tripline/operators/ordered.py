@@ -1,139 +1,102 @@
 """Running totals, neighbours and as-of lookups over ordered groups of any size.
 
-A window partitioned by host sends all rows of the busiest host through one task. Here a group is
-cut into consecutive *slices* that are processed in parallel, and only one or two rows per slice
-are brought together to pass results from each slice on to the next.
+A window partitioned by host sends all rows of the busiest host through one task. Here a group that
+is too large is cut into consecutive slices, which are processed in parallel. What precedes a slice
+is summed up separately and enters it as one extra row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripline.functions.times import MINUTE, time_slot
 from tripline.operators.joins import union_all
-from tripline.sources.tables import all_present
+from tripline.operators.slicing import slice_number
+from tripline.sources.tables import having
 
-# Cuts a month into some 4,000 slices: enough to occupy a large cluster, few enough to bring together.
-SLICE_WIDTH = 10 * MINUTE
 
-
-@dataclass(frozen=True)
-class SlicedOrder:
-    """An ascending order within groups, and how to cut it.
-
-    Attributes:
-        keys: columns that identify a group; none for one order over all rows.
-        order: columns to sort by. The first must not be null.
-        slice: any expression that never decreases along that order.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[str]
-    slice: Column
-
-
-def by_time(keys: Sequence[str], time: str, *ties: str, width: timedelta = SLICE_WIDTH) -> SlicedOrder:
-    """Order each group by a timestamp and tie-breakers, in slices of ``width``."""
-    return SlicedOrder(keys, (time, *ties), time_slot(time, width))
+def _over_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    summaries: Mapping[str, Column],
+    results: Callable[[WindowSpec], dict[str, Column]],
+    direction: Callable[[str], Column] = F.asc,
+) -> DataFrame:
+    """Add window ``results`` that need to know of earlier rows only what the ``summaries`` aggregate."""
+    number = slice_number(rows, keys, order)
+    if number is None:
+        return rows.withColumns(results(Window.partitionBy(*keys).orderBy(*map(direction, order))))
+    sliced = rows.withColumn("_slice", number)
+    earlier = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        having(sliced, "_slice")
+        .groupBy("_slice", *keys)
+        .agg(*(summary.alias(name) for name, summary in summaries.items()))
+        .withColumns({name: summary.over(earlier) for name, summary in summaries.items()})
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first("_is_row"), *map(direction, order))
+    mixed = union_all([sliced.withColumn("_is_row", F.lit(True)), carried])
+    return mixed.withColumns(results(in_slice)).where("_is_row").drop("_slice", "_is_row")
 
 
 def with_running(
-    rows: DataFrame,
-    along: SlicedOrder,
-    strictly_before: bool = False,
-    **totals: tuple[Callable[[str], Column], Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: tuple[Callable[[str], Column], Column]
 ) -> DataFrame:
-    """Add running totals, each named and given as ``(F.sum, F.min or F.max, value)``.
+    """Add totals of each group up to and including the row, given as ``name=(F.sum, F.min or F.max, value)``.
 
-    The row itself and its ties count, unless ``strictly_before`` is set, which needs an order of
-    one integer column.
+    Only rows that ``order`` tells apart can be divided among tasks, so it should end in an id.
     """
-    values = {name: value for name, (_, value) in totals.items()}
     combined = {name: combine(name) for name, (combine, _) in totals.items()}
-    sliced = rows.withColumns({"_slice": along.slice, **values})
-    earlier_slices = (
-        Window.partitionBy(*along.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # What precedes a slice enters it as one extra row, which sorts first as its order is null.
-    carried = (
-        sliced.groupBy("_slice", *along.keys)
-        .agg(*(total.alias(name) for name, total in combined.items()))
-        .withColumns({name: total.over(earlier_slices) for name, total in combined.items()})
-        .dropna(how="all", subset=list(totals))
-    )
-    so_far = (
-        Window.partitionBy("_slice", *along.keys)
-        .orderBy(*along.order)
-        .rangeBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow)
-    )
-    return (
-        union_all([sliced, carried])
-        .withColumns({name: total.over(so_far) for name, total in combined.items()})
-        .where(F.col(along.order[0]).isNotNull())
-        .drop("_slice")
-    )
+
+    def so_far(in_order: WindowSpec) -> dict[str, Column]:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: total.over(frame) for name, total in combined.items()}
+
+    values = {name: value for name, (_, value) in totals.items()}
+    return _over_groups(rows.withColumns(values), keys, order, combined, so_far)
 
 
 def with_neighbour(
     rows: DataFrame,
-    along: SlicedOrder,
+    keys: Sequence[str],
+    order: Sequence[str],
     name: str,
-    columns: Sequence[str],
+    columns: Sequence[str] = (),
     following: bool = False,
-    keep: Column | None = None,
 ) -> DataFrame:
-    """Add ``columns`` of the previous (or following) row as a struct; null at the group's end.
-
-    ``keep`` filters the result. Rows inside a slice that fail it are not shuffled a second time.
-    """
-    toward, away = (F.lead, F.lag) if following else (F.lag, F.lead)
-    keep = F.lit(True) if keep is None else keep
-    value, at_edge = F.struct(*columns), F.col("_at_edge")
-    in_slice = Window.partitionBy("_slice", *along.keys).orderBy(*along.order)
-    # The first and last rows of a group's slices meet again in one extra slice, named null.
-    return (
-        rows.withColumn("_slice", along.slice)
-        .withColumns(
-            {name: toward(value).over(in_slice), "_opposite": away("_slice").over(in_slice)}
-        )
-        .withColumn("_at_edge", F.col(name).isNull() | F.col("_opposite").isNull())
-        .where(at_edge | keep)
-        .withColumn("_slice", F.when(~at_edge, F.col("_slice")))
-        .withColumn(name, F.coalesce(name, toward(value).over(in_slice)))
-        .where(keep)
-        .drop("_slice", "_opposite", "_at_edge")
+    """Add ``order`` and further ``columns`` of the previous or following row as a struct; null without one."""
+    nearest, direction = (F.min, F.desc) if following else (F.max, F.asc)
+    return _over_groups(
+        rows.withColumn(name, F.struct(*order, *columns)),
+        keys,
+        order,
+        {name: nearest(name)},
+        lambda in_order: {name: F.lag(name).over(in_order)},
+        direction,
     )
 
 
 def join_as_of(
-    rows: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    name: str,
-    strictly_before: bool = False,
-    width: timedelta = SLICE_WIDTH,
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, name: str, strictly_before: bool = False
 ) -> DataFrame:
     """Add to each row, as a struct, the latest row of ``history`` with its keys, however old.
 
     Ties in time go to the greatest values of the other columns of ``history``, in their order.
     Null keys and times match nothing, but every row of ``rows`` is returned.
     """
-    details = [column for column in history.columns if column not in (*keys, time)]
-    placed = all_present(*keys, time)
+
+    def taking_turn(side: DataFrame, turn: int) -> DataFrame:
+        return side.withColumns({"_turn": F.lit(turn), "_tie": F.xxhash64(*side.columns)})
+
     asking, offering = (0, 1) if strictly_before else (1, 0)
-    offers = history.where(placed).select(
-        *keys, time, F.lit(offering).alias("_turn"), F.struct(time, *details).alias(name)
-    )
-    mixed = union_all([rows.where(placed).withColumn("_turn", F.lit(asking)), offers])
-    along = by_time(keys, time, "_turn", width=width)
-    matched = with_running(mixed, along, **{name: (F.max, F.col(name))})
-    return union_all([matched.where(F.col("_turn") == asking).drop("_turn"), rows.where(~placed)])
+    order = [time, "_turn", "_tie"]
+    offer = F.struct(time, *(column for column in history.columns if column not in (*keys, time)))
+    offers = taking_turn(having(history, *keys, time), offering).select(*keys, *order, offer.alias(name))
+    matched = with_running(union_all([taking_turn(rows, asking), offers]), keys, order, **{name: (F.max, F.col(name))})
+    return matched.where(F.col("_turn") == asking).drop("_turn", "_tie")
 
 
 def top_per_group(

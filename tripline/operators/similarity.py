@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import lookup_table
-from tripline.operators.ordered import SlicedOrder, with_running
+from tripline.operators.ordered import with_running
 from tripline.sources.folders import materialize
 
-_BANDS_PER_CLASS = 256
-
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs of sets, given as ``(owner, item)`` rows, at least ``threshold`` alike.
@@ -26,7 +24,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(str(threshold))
-    ranked = materialize(_rank_items(members.distinct(), min_size))
+    ranked = materialize(_rank_items(materialize(members.distinct()), min_size))
     small = ranked.selectExpr("item", "owner AS small", "size AS small_size", "rest AS small_rest")
     large = ranked.selectExpr("item", "owner AS large", "size AS large_size", "rest AS large_rest")
     small_size, large_size = F.col("small_size"), F.col("large_size")
@@ -67,10 +65,6 @@ def _rank_items(members: DataFrame, min_size: int) -> DataFrame:
     """Add the ``size`` of each set and the ``rest`` of it from each item on, rarest items first."""
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     members = members.join(lookup_table(sizes.where(F.col("size") >= min_size)), "owner")
-    # Items of like popularity are spread over hash bands, which are the slices of a huge set.
-    popularity_class = F.floor(F.log2(F.count("*")))
-    band = popularity_class * _BANDS_PER_CLASS + F.pmod(F.xxhash64("item"), F.lit(_BANDS_PER_CLASS))
-    banded = members.join(lookup_table(members.groupBy("item").agg(band.alias("band"))), "item")
-    rare_first = SlicedOrder(["owner"], ["band", "item"], F.col("band"))
-    placed = with_running(banded, rare_first, place=(F.sum, F.lit(1)))
+    popularity = lookup_table(members.groupBy("item").agg(F.count("*").alias("popularity")))
+    placed = with_running(members.join(popularity, "item"), ["owner"], ["popularity", "item"], place=(F.sum, F.lit(1)))
     return placed.selectExpr("owner", "item", "size", "size - place + 1 AS rest")

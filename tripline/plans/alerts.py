@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tripline import detections
 from tripline.config import DEFAULT_POLICY, Policy
-from tripline.functions.times import DAY, MINUTE, interval, utc_day
+from tripline.functions.times import DAY, MINUTE, interval, micros, micros_between, utc_day
 from tripline.operators.joins import join_within, lookup_table, union_all
-from tripline.operators.nearby import Nearby
-from tripline.operators.ordered import SlicedOrder, with_running
+from tripline.operators.nearby import summarize_nearby, within_reach
+from tripline.operators.ordered import join_as_of, with_running
 from tripline.operators.sessions import session_slots
 from tripline.plans.archive import (
     DETECTION_TABLES,
@@ -120,11 +120,13 @@ def _counted_correlations(logins: DataFrame, privileges: DataFrame, policy: Poli
     days_in_reach = F.sequence(utc_day(time), utc_day(time + interval(reach)))
     logons = each_once(remote_logons(logins), "computer_name", "src_ip", time)
     granted = each_once(on_hosts(privileges), "computer_name", time)
-    after = Nearby(["computer_name", "alert_day"], timedelta(0), reach)
-    counted = after.measure(
+    counted = summarize_nearby(
         logons.withColumn("alert_day", F.explode(days_in_reach)),
         granted.withColumn("alert_day", utc_day(time)),
-        alerts=after.count(),
+        ["computer_name", "alert_day"],
+        timedelta(0),
+        reach,
+        counts="alerts",
     )
     return detections.with_labels(counted.where("alerts > 0"), detections.RDP_LABELS)
 
@@ -184,12 +186,13 @@ def host_alerts(
     A privilege event is one alert, however many remote logons precede it.
     """
     place = ("computer_name", "event_time")
-    before = Nearby(["computer_name"], -policy.correlation_range, timedelta(0))
-    escalations = before.measure(
+    escalations = join_as_of(
         each_once(on_hosts(privileges), *place),
         remote_logons(logins).select(*place).distinct(),
-        logons=before.count(),
-    ).where("logons > 0")
+        ["computer_name"],
+        "event_time",
+        "logon",
+    ).where(micros_between("logon.event_time", "event_time") <= micros(policy.correlation_range))
     located = each_once(from_abroad(on_hosts(logins), policy), *place)
     by_kind = (
         detections.with_labels(located, detections.GEO_LABELS),
@@ -223,8 +226,7 @@ def rank_hosts(alerts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("tied"))
         .selectExpr("*", "-critical_alerts AS major", "-high_alerts AS minor")
     )
-    worst_first = SlicedOrder([], ["major", "minor"], F.col("major"))
-    counted = with_running(histogram, worst_first, so_far=(F.sum, F.col("tied")))
+    counted = with_running(histogram, [], ["major", "minor"], so_far=(F.sum, F.col("tied")))
     ranks = counted.selectExpr(*score, "so_far - tied + 1 AS risk_rank")
     return hosts.join(lookup_table(ranks), score).select(*hosts.columns, "risk_rank")
 
@@ -277,13 +279,13 @@ def critical_alert_context(
     events = union_all(
         on_hosts(log).select("event_id", *place, tally.alias("tally")) for log, tally in logs
     )
-    alerts = each_once(rule_hits(processes, policy).where("severity = 'critical'"), *place)
-    around = Nearby(["computer_name"], -reach, reach)
+    alerts = materialize(each_once(rule_hits(processes, policy).where("severity = 'critical'"), *place))
+    around = (["computer_name"], -reach, reach)
     tallies = ("failed_logins", "successful_logins", "privilege_count", "other_processes")
-    counts = {name: around.count(F.col("tally") == name) for name in tallies}
-    counts["other_processes"] -= 1
-    context = around.narrow(events, alerts).distinct()
-    return around.measure(alerts, context, **counts).fillna(0, list(tallies))
+    counts = {name: F.col("tally") == name for name in tallies}
+    counted = summarize_nearby(alerts, materialize(within_reach(events, alerts, *around).distinct()), *around, counts)
+    # An alert that has a host and a time has counted itself.
+    return counted.withColumn("other_processes", F.greatest(F.col("other_processes") - 1, F.lit(0)))
 
 
 def alert_context(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

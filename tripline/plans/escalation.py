@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tripline.config import DEFAULT_POLICY, LOGON_CODE, Policy
 from tripline.functions.text import host_key
-from tripline.functions.times import DAY, HOUR, micros, micros_between, round_down, time_slot
-from tripline.operators.joins import join_within, lookup_table, union_all
-from tripline.operators.nearby import Nearby
-from tripline.operators.ordered import SLICE_WIDTH, SlicedOrder, join_as_of, with_running
+from tripline.functions.times import DAY, HOUR, micros, micros_between, time_slot
+from tripline.operators.joins import join_within, lookup_table
+from tripline.operators.nearby import summarize_nearby
+from tripline.operators.ordered import join_as_of
 from tripline.plans.archive import DETECTION_TABLES, from_abroad, remote_logons, rule_hits
-from tripline.sources.tables import each_once, having, on_hosts, read_tables
+from tripline.sources.folders import materialize
+from tripline.sources.tables import each_once, on_hosts, read_tables
 
 # The privileges of an account that was created as a local administrator.
 LOCAL_ADMIN = "Local Admin"
@@ -29,15 +30,14 @@ def foreign_escalations(
     it holds the name's first or last mention in some slot, so only those mentions are joined.
     """
     reach = policy.correlation_range
-    place = ("computer_name", "event_time")
-    after = Nearby(["computer_name"], timedelta(0), reach)
-    escalations = after.measure(
-        each_once(
-            from_abroad(remote_logons(logins), policy), "computer_name", "src_ip", "geo", "event_time"
-        ),
-        each_once(on_hosts(privileges), *place),
-        privilege_count=after.count(),
-        first_priv_time=after.earliest(),
+    escalations = summarize_nearby(
+        each_once(from_abroad(remote_logons(logins), policy), "computer_name", "src_ip", "geo", "event_time"),
+        each_once(privileges, "computer_name", "event_time"),
+        ["computer_name"],
+        timedelta(0),
+        reach,
+        counts="privilege_count",
+        earliest="first_priv_time",
     ).where("privilege_count > 0")
     mentions = (
         on_hosts(privileges)
@@ -140,42 +140,19 @@ def _new_admins(accounts: DataFrame) -> DataFrame:
 def admin_account_uses(
     accounts: DataFrame, privileges: DataFrame, within: timedelta = DAY
 ) -> DataFrame:
-    """Every new local administrator with the number and the first of its early privilege events.
-
-    Uses are totalled backwards in time per host and account, and a creation reads that total at
-    both ends of its period. So an account that is created over and over is not joined to its uses.
-    """
-    keys = ["computer_name", "account"]
+    """Every new local administrator with the number and the first of its early privilege events."""
     admins = each_once(_new_admins(accounts), "computer_name", "new_account_name", "event_time")
-    named = F.array_distinct(F.array_compact(F.transform("account_names", lambda n: F.lower(n))))
-    ago = (-F.unix_micros("event_time")).alias("ago")
-    uses = each_once(
-        on_hosts(privileges).withColumn("account", F.explode(named)), *keys, ago, "event_time"
-    )
-    creations = having(on_hosts(admins), "new_account_name").withColumn(
-        "account", F.lower("new_account_name")
-    )
-    # Uses from the creation on count for it, and uses after the period count against it.
-    readings = creations.select("event_id", *keys, ago).selectExpr(
-        "event_id", *keys, f"stack(2, ago, 1, ago - {micros(within) + 1}, -1) AS (ago, sign)"
-    )
-    totals = with_running(
-        union_all([uses, readings]),
-        SlicedOrder(keys, ["ago"], round_down(F.col("ago"), micros(SLICE_WIDTH))),
-        later_uses=(F.sum, F.isnull("sign").cast("bigint")),
-        next_use=(F.min, F.col("event_time")),
-    )
-    counted = (
-        having(totals, "sign")
-        .groupBy("event_id")
-        .agg(F.expr("sum(sign * later_uses) AS uses"), F.min("next_use").alias("first_use"))
-        .where("uses > 0")
-    )
-    return (
-        admins.withColumnRenamed("event_time", "created_at")
-        .join(counted, "event_id", "left")
-        .fillna(0, ["uses"])
+    named = privileges.withColumn("name", F.explode("account_names"))
+    summarized = summarize_nearby(
+        admins.withColumn("account", F.lower("new_account_name")),
+        each_once(named, "computer_name", "event_time", F.lower("name").alias("account")),
+        ["computer_name", "account"],
+        timedelta(0),
+        within,
+        counts="uses",
+        earliest="first_use",
     )
+    return summarized.drop("account").withColumnRenamed("event_time", "created_at")
 
 
 def new_admin_account_use(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,41 +170,22 @@ def attack_chains(
 ) -> DataFrame:
     """Follow each remote logon to the next privilege, suspicious process and new administrator.
 
-    Each stage must not precede the one before it, and all lie ``within`` the logon's reach. Stages
-    are resolved from the last to the first, each carrying its successors, in a single shuffle.
+    Each stage must not precede the one before it, and all lie ``within`` the logon's reach.
     """
-    place = ("computer_name", "event_time")
-    stage_events = {
-        "privilege": privileges,
-        "process": rule_hits(processes, policy),
-        "account": _new_admins(accounts),
-    }
-    events = union_all(
-        on_hosts(log).select(*place, F.lit(name).alias("stage")) for name, log in stage_events.items()
-    )
-    stage = F.col("stage")
-    after = Nearby(["computer_name"], timedelta(0), within, width=within)
-    chains = after.measure(
-        each_once(remote_logons(logins), *place),
-        events.distinct(),
-        account=after.first(stage == "account"),
-        process=after.first(stage == "process", "account"),
-        privilege=after.first(stage == "privilege", "process"),
-    )
-    times = {
-        "priv_time": F.col("privilege.event_time"),
-        "process_time": F.col("privilege.process.event_time"),
-        "account_time": F.col("privilege.process.account.event_time"),
-    }
-    in_reach = (
-        F.when(micros_between("event_time", time) <= micros(within), time).alias(name)
-        for name, time in times.items()
-    )
-    return (
-        having(chains, "privilege")
-        .select("event_id", "computer_name", F.col("event_time").alias("rdp_time"), *in_reach)
-        .withColumn("stages", 1 + sum(F.isnotnull(name).cast("int") for name in times))
-    )
+
+    def advance(chains: DataFrame, since: str, log: DataFrame, stage: str) -> DataFrame:
+        waiting = chains.withColumn("event_time", F.col(since))
+        instants = log.select("computer_name", "event_time").distinct()
+        found = summarize_nearby(waiting, instants, ["computer_name"], timedelta(0), within, earliest=stage)
+        in_reach = micros_between("rdp_time", stage) <= micros(within)
+        return found.withColumn(stage, F.when(in_reach, F.col(stage))).drop("event_time")
+
+    chains = each_once(remote_logons(logins), "computer_name", F.col("event_time").alias("rdp_time"))
+    chains = advance(chains, "rdp_time", privileges, "priv_time").where("priv_time IS NOT NULL")
+    chains = advance(materialize(chains), "priv_time", rule_hits(processes, policy), "process_time")
+    chains = advance(materialize(chains), "process_time", _new_admins(accounts), "account_time")
+    stages = F.when(F.isnull("process_time"), 2).when(F.isnull("account_time"), 3).otherwise(4)
+    return chains.withColumn("stages", stages)
 
 
 def attack_chain(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -20,8 +20,8 @@ from tripline.functions.times import (
     utc_day,
     utc_hour,
 )
-from tripline.operators.joins import join_null_safe, prefilter
-from tripline.operators.nearby import Nearby
+from tripline.operators.joins import join_null_safe, lookup_table, prefilter
+from tripline.operators.nearby import summarize_nearby
 from tripline.operators.ordered import top_per_group
 from tripline.operators.sessions import session_slots
 from tripline.plans.archive import unique_failures
@@ -79,17 +79,28 @@ def brute_force_episodes(
 def guessed_passwords(
     logins: DataFrame, min_failures: int = 5, look_back: timedelta = 10 * MINUTE
 ) -> DataFrame:
-    """Successful logins whose address failed repeatedly, on any host, strictly before them."""
-    attempts = having(logins, "src_ip", "event_time")
-    columns = ("src_ip", "computer_name", "event_time")
-    before = Nearby(["src_ip"], -look_back, -MICROSECOND)
-    return before.measure(
-        each_once(attempts.where("success"), *columns),
-        each_once(detections.failed_logins(attempts), *columns),
-        failures=before.count(),
-        first_failure=before.earliest(),
-        same_host_failures=before.count(F.isnotnull("computer_name"), same=["computer_name"]),
-    ).where(F.col("failures") >= min_failures)
+    """Successful logins whose address failed repeatedly, on any host, strictly before them.
+
+    Such a run lies within two neighbouring time slots, so only pairs of slots with enough failures
+    are examined event by event.
+    """
+    attempts = having(logins, "src_ip", "event_time", "success").withColumn("slot", time_slot("event_time", look_back))
+    slot, step = F.col("slot"), micros(look_back)
+    busy_slots = (
+        detections.failed_logins(attempts)
+        .select("src_ip", F.explode(F.array(slot - step, slot)).alias("slot"))
+        .groupBy("slot", "src_ip")
+        .count()
+        .where(F.col("count") >= min_failures)
+        .select("src_ip", F.explode(F.array(slot, slot + step)).alias("slot"))
+    )
+    examined = attempts.join(lookup_table(busy_slots), ["slot", "src_ip"], "left_semi")
+    examined = materialize(each_once(examined, "src_ip", "computer_name", "event_time", "success"))
+    successes, failures = examined.where("success").drop("success"), detections.failed_logins(examined)
+    before = (-look_back, -MICROSECOND)
+    counted = summarize_nearby(successes, failures, ["src_ip"], *before, counts="failures", earliest="first_failure")
+    guessed = materialize(counted.where(F.col("failures") >= min_failures))
+    return summarize_nearby(guessed, failures, ["src_ip", "computer_name"], *before, counts="same_host_failures")
 
 
 def brute_force_then_success(spark: SparkSession, data_dir: str) -> DataFrame:

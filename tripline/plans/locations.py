@@ -12,7 +12,7 @@ from tripline.detections import is_disallowed
 from tripline.functions.text import ipv4_number
 from tripline.functions.times import HOUR, micros, micros_between
 from tripline.operators.joins import lookup_table
-from tripline.operators.ordered import by_time, with_neighbour
+from tripline.operators.ordered import with_neighbour
 from tripline.sources.tables import each_once, having, on_hosts, read_table, read_tables
 
 _BLOCK_BITS = 16
@@ -33,14 +33,8 @@ def country_switches(logins: DataFrame, within: timedelta = HOUR) -> DataFrame:
     is_switch = (F.col("country") != F.col("previous.country")) & (
         micros_between("previous.event_time", "event_time") <= micros(within)
     )
-    switches = with_neighbour(
-        successes,
-        by_time(["computer_name"], "event_time", "event_id"),
-        "previous",
-        ["event_id", "event_time", "country"],
-        keep=is_switch,
-    )
-    return switches.selectExpr(
+    pairs = with_neighbour(successes, ["computer_name"], ["event_time", "event_id"], "previous", ["country"])
+    return pairs.where(is_switch).selectExpr(
         *successes.columns,
         "previous.event_id AS previous_event_id",
         "previous.event_time AS previous_time",
@@ -81,7 +75,7 @@ def with_address_range(rows: DataFrame, ranges: DataFrame, address: str = "src_i
 
 
 def locate_logins(logins: DataFrame, ranges: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Judge each login by its own country or, where that is missing, by its address range's."""
+    """Check each login by its own country or, where that is missing, by its address range's."""
     located = with_address_range(each_once(having(logins, "src_ip"), "src_ip", "geo"), ranges)
     return located.withColumn("violation", is_disallowed(F.coalesce("geo", "range_country"), policy))
 

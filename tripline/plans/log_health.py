@@ -9,29 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.payloads import explode_fields
-from tripline.functions.times import DAY, micros, micros_between, round_down, time_slot
+from tripline.functions.times import DAY, micros, micros_between, time_slot
 from tripline.operators.joins import union_all
-from tripline.operators.ordered import SlicedOrder, with_neighbour
+from tripline.operators.ordered import with_neighbour
 from tripline.sources.folders import materialize
 from tripline.sources.tables import read_table, read_tables
 
-OFFSETS_PER_SLICE = 100_000
 
-
-def offset_gaps(records: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE) -> DataFrame:
+def offset_gaps(records: DataFrame) -> DataFrame:
     """Each run of offsets missing between two records of a partition, and when those arrived."""
-    offset = F.col("offset_no")
-    by_offset = SlicedOrder(
-        ["topic", "partition_no"], ["offset_no", "arrived_at"], round_down(offset, offsets_per_slice)
-    )
-    after_gap = with_neighbour(
-        records.select(*by_offset.keys, *by_offset.order),
-        by_offset,
-        "lower",
-        by_offset.order,
-        keep=offset - F.col("lower.offset_no") > 1,
-    )
-    return after_gap.selectExpr(
+    neighbours = with_neighbour(records, ["topic", "partition_no"], ["offset_no", "arrived_at"], "lower")
+    return neighbours.where("offset_no > lower.offset_no + 1").selectExpr(
         "topic",
         "partition_no",
         "lower.offset_no + 1 AS first_missing",

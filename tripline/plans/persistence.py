@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripline.config import INSTALL_TOPIC
 from tripline.functions.text import has_path_part, program_name
 from tripline.functions.times import SECOND, micros, micros_between
-from tripline.operators.ordered import by_time, with_neighbour
+from tripline.operators.ordered import with_neighbour
 from tripline.sources.messages import parse_topic
 from tripline.sources.tables import each_once, having, on_hosts, read_table, read_tables
 from tripline.sources.topics import ARRIVAL_ORDER
@@ -29,7 +29,7 @@ def periodic_programs(
         .distinct()
     )
     histogram = (
-        with_neighbour(launches, by_time(keys, "event_time"), "previous", ["event_time"])
+        with_neighbour(launches, keys, ["event_time"], "previous")
         .where("previous IS NOT NULL")
         .groupBy(*keys, micros_between("previous.event_time", "event_time").alias("gap"))
         .count()

@@ -12,7 +12,7 @@ from tripline.functions.text import program_name
 from tripline.functions.times import seconds_between
 from tripline.operators.graph import trace_roots
 from tripline.operators.joins import union_all
-from tripline.operators.ordered import by_time, join_as_of, with_neighbour, with_running
+from tripline.operators.ordered import join_as_of, with_neighbour, with_running
 from tripline.plans.archive import TIMED_TABLES
 from tripline.sources.folders import save_snapshot, work_folder
 from tripline.sources.tables import each_once, having, on_hosts, read_table
@@ -43,17 +43,13 @@ def interactive_sessions(logins: DataFrame) -> DataFrame:
         F.col("event_time").alias("start_time"),
         F.when(is_logon, "logon").otherwise("logoff").alias("mark"),
     )
-    in_time = by_time(["computer_name"], "start_time", "event_id")
-    sessions = with_neighbour(
-        marks, in_time, "next", ["start_time", "mark"], following=True, keep=F.col("mark") == "logon"
+    pairs = with_neighbour(marks, ["computer_name"], ["start_time", "event_id"], "next", ["mark"], following=True)
+    return pairs.where("mark = 'logon'").select(
+        *marks.drop("mark").columns,
+        F.col("next.start_time").alias("end_time"),
+        F.col("next.mark").alias("ended_by"),
+        seconds_between("start_time", "next.start_time").alias("duration_seconds"),
     )
-    return sessions.withColumns(
-        {
-            "end_time": F.col("next.start_time"),
-            "ended_by": F.col("next.mark"),
-            "duration_seconds": seconds_between("start_time", "next.start_time"),
-        }
-    ).drop("mark", "next")
 
 
 def logon_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +74,8 @@ def timelines(logs: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     events = union_all(entries(kind, log) for kind, log in logs.items()).distinct()
-    in_time = by_time(["computer_name"], "happened_at", "event_kind", "event_id")
-    return with_running(events, in_time, seq_no=(F.sum, F.lit(1))).select(
+    in_time = ["happened_at", "event_kind", "event_id"]
+    return with_running(events, ["computer_name"], in_time, seq_no=(F.sum, F.lit(1))).select(
         "computer_name", "seq_no", "event_kind", "event_id", "happened_at", "detail"
     )
 

@@ -12,7 +12,7 @@ from tripline.config import DEFAULT_POLICY, Policy
 from tripline.detections import failure_window
 from tripline.functions.times import MINUTE, micros, micros_between, time_slot
 from tripline.operators.joins import union_all
-from tripline.operators.ordered import SlicedOrder, with_running
+from tripline.operators.ordered import with_running
 from tripline.plans.archive import unique_failures
 from tripline.sources.tables import literal_table, read_table
 
@@ -98,11 +98,9 @@ def lateness_losses(
 
     A failure is late if it lies more than the allowance behind the newest one that arrived before it.
     """
-    failures = unique_failures(logins, "arrived_at").withColumn("at", F.unix_micros("arrived_at"))
-    by_arrival = SlicedOrder([], ["at"], time_slot("arrived_at", MINUTE))
-    seen = with_running(
-        failures, by_arrival, strictly_before=True, newest=(F.max, F.col("event_time"))
-    )
+    # Of failures that arrive together the older come first, so none of them makes another late.
+    by_arrival = ["arrived_at", "event_time", "event_id"]
+    seen = with_running(unique_failures(logins, "arrived_at"), [], by_arrival, newest=(F.max, F.col("event_time")))
     behind = micros_between("event_time", "newest")
     is_late = {delay: behind > micros(delay * MINUTE) for delay in delay_minutes}
     # A failure lies in several windows, and is tallied in the last of them only.
