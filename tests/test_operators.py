@@ -14,7 +14,7 @@ from tripline.operators.nearby import summarize_nearby, within_reach
 from tripline.operators.ordered import join_as_of, top_per_group, with_neighbour, with_running
 from tripline.operators.sessions import session_slots, spaced_instants
 from tripline.operators.similarity import similar_sets
-from tripline.operators.slicing import slice_number
+from tripline.operators.slicing import find_slices
 
 SCHEMA = "key string, time timestamp, id int"
 
@@ -40,16 +40,23 @@ def test_a_hot_group_is_cut_evenly_even_if_it_sits_on_one_instant(spark):
     rows = spark.range(300_000).selectExpr(
         "IF(id % 3 = 0, NULL, string(id % 1000)) AS key", "timestamp_micros(1234567) AS time", "id"
     )
-    slices = rows.groupBy(slice_number(rows, ["key"], ["time", "id"]).alias("slice"))
+    slices = find_slices(rows, ["key"], ["time", "id"]).assign(rows, "slice").groupBy("slice")
     (_, cold, _, _), *hot = tuples(slices.agg(F.count("*"), F.min("id"), F.max("id")))
     assert cold == 200_000
     assert max(size for _, size, _, _ in hot) < 300_000 / 12
     assert all(earlier[3] < later[2] for earlier, later in zip(hot, hot[1:]))
-    assert slice_number(rows.where("key IS NOT NULL"), ["key"], ["time", "id"]) is None
+    assert find_slices(rows.where("key IS NOT NULL"), ["key"], ["time", "id"]) is None
+
+
+def test_thousands_of_slices_still_number_every_row(spark, configure, sliced):
+    configure("spark.sql.shuffle.partitions", 1000)
+    rows = spark.range(100_000)
+    assert find_slices(rows, [], ["id"]).size > 2000
+    assert with_running(rows, [], ["id"], number=(F.sum, F.lit(1))).where("number = id + 1").count() == 100_000
 
 
 def test_the_scattered_rows_do_get_sliced(spark, sliced):
-    assert slice_number(spark.createDataFrame(scattered(1), SCHEMA), ["key"], ["time", "id"]) is not None
+    assert find_slices(spark.createDataFrame(scattered(1), SCHEMA), ["key"], ["time", "id"]) is not None
 
 
 def test_running_totals_carry_across_slices(spark, both_ways):

@@ -18,6 +18,7 @@ from tripline.config import DEFAULT_CUTOFF, DEFAULT_POLICY, Policy
 from tripline.detections import is_disallowed
 from tripline.functions.text import folder_name, is_inside_address, program_name
 from tripline.functions.times import MICROSECOND, MINUTE
+from tripline.operators.joins import lookup_table
 from tripline.operators.nearby import summarize_nearby
 from tripline.plans.archive import event_labels
 from tripline.sources.folders import (
@@ -30,7 +31,7 @@ from tripline.sources.folders import (
 )
 from tripline.sources.tables import each_once, literal_table, read_tables
 
-_FEATURES = 2**16
+_FEATURES = 2**14
 _REGULARISATION = 0.001
 _LOOK_BACK = 30 * MINUTE
 
@@ -108,7 +109,7 @@ def login_tokens(logins: DataFrame, history: DataFrame, policy: Policy = DEFAULT
     """
     columns = ("arrived_at", "src_ip", "computer_name", "success")
     attempts = each_once(history.where("success IS NOT NULL"), *columns)
-    described = each_once(logins, *columns, "event_code", "logon_type", "geo")
+    described = materialize(each_once(logins, *columns, "event_code", "logon_type", "geo"))
     failed = ~F.col("success")
     for party in ("src_ip", "computer_name"):
         counts = {f"{party}_failures": failed, f"{party}_entries": ~failed}
@@ -143,8 +144,8 @@ def _learn_then_score(
 
 def _labelled_or_new(events: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
     """Past events without a verdict are neither learned from nor scored, and need no tokens."""
-    is_past = F.col("arrived_at") < cutoff
-    return events.where(is_past).join(labels, "event_id", "left_semi").union(events.where(~is_past))
+    is_needed = F.isnotnull("label") | (F.col("arrived_at") >= cutoff)
+    return events.join(labels, "event_id", "left").where(is_needed).drop("label")
 
 
 def malicious_process_classifier(
@@ -152,7 +153,7 @@ def malicious_process_classifier(
 ) -> DataFrame:
     """Learn from verdicts which process starts are malicious, and score those after the cutoff."""
     processes, verdicts = read_tables(spark, data_dir, "process_events", "analyst_verdicts")
-    labels = event_labels(verdicts, "process")
+    labels = lookup_table(event_labels(verdicts, "process"))
     described = process_tokens(_labelled_or_new(processes, labels, cutoff))
     return _learn_then_score(described, labels, cutoff, work_folder(spark, work_dir) / "process_model")
 
@@ -166,6 +167,6 @@ def login_risk_classifier(
 ) -> DataFrame:
     """Learn from verdicts and recent behaviour which logins are hostile, and score the new ones."""
     logins, verdicts = read_tables(spark, data_dir, "login_events", "analyst_verdicts")
-    labels = event_labels(verdicts, "login")
+    labels = lookup_table(event_labels(verdicts, "login"))
     described = login_tokens(_labelled_or_new(logins, labels, cutoff), logins, policy)
     return _learn_then_score(described, labels, cutoff, work_folder(spark, work_dir) / "login_model")

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tripline.operators.joins import lookup_table, union_all
 from tripline.sources.folders import materialize, materialize_measured
 
+# This many unfinished nodes of a forest are a few megabytes, and are sent to their ancestors unshuffled.
+_FEW_NODES = 200_000
+
 
 def _local_stars(edges: DataFrame, batches_per_chunk: int) -> DataFrame:
     """Replace each chunk of edges by links from each ``node`` to one ``hub`` per connected part.
@@ -95,6 +98,7 @@ def trace_roots(forest: DataFrame) -> DataFrame:
         finished.append(state.where("done"))
         jumped = (
             state.where("NOT done")
+            .hint("broadcast" if remaining <= _FEW_NODES else "merge")
             .join(ancestors, "root")
             .selectExpr(
                 "node",

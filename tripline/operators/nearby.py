@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.times import interval, micros, micros_between, time_slot
-from tripline.operators.joins import union_all
+from tripline.operators.joins import lookup_table, union_all
 from tripline.operators.ordered import with_running
 from tripline.sources.tables import having
 
@@ -76,4 +76,4 @@ def within_reach(
     first_slot = time_slot(F.col(time) + interval(start), width)
     touched = anchors.select(*keys, F.explode(F.array(first_slot, first_slot + micros(width))).alias("_slot"))
     slotted = events.withColumn("_slot", time_slot(time, width))
-    return slotted.join(touched, ["_slot", *keys], "left_semi").select(*events.columns)
+    return slotted.join(lookup_table(touched.distinct()), ["_slot", *keys], "left_semi").select(*events.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import union_all
-from tripline.operators.slicing import slice_number
+from tripline.operators.slicing import find_slices
 from tripline.sources.tables import having
 
 
@@ -26,19 +26,18 @@ def _over_groups(
     direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
     """Add window ``results`` that need to know of earlier rows only what the ``summaries`` aggregate."""
-    number = slice_number(rows, keys, order)
-    if number is None:
+    slices = find_slices(rows, keys, order)
+    if slices is None:
         return rows.withColumns(results(Window.partitionBy(*keys).orderBy(*map(direction, order))))
-    sliced = rows.withColumn("_slice", number)
     earlier = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        having(sliced, "_slice")
+        slices.assign(rows.where(slices.is_hot), "_slice")
         .groupBy("_slice", *keys)
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
         .withColumns({name: summary.over(earlier) for name, summary in summaries.items()})
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first("_is_row"), *map(direction, order))
-    mixed = union_all([sliced.withColumn("_is_row", F.lit(True)), carried])
+    mixed = union_all([slices.assign(rows, "_slice").withColumn("_is_row", F.lit(True)), carried])
     return mixed.withColumns(results(in_slice)).where("_is_row").drop("_slice", "_is_row")
 
 

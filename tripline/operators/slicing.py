@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +14,51 @@ from tripline.functions.payloads import MICROSECOND_TIMES
 
 # Only one row in this many takes part in the draw, which keeps it cheap and leaves small inputs whole.
 SAMPLE_EVERY = 64
-# How many draws stand for one task's fair share of the rows, and how many for a slice.
-_DRAWS_PER_SHARE = 32
-_DRAWS_PER_SLICE = 8
-# Bounds what is collected at 65,536 cuts.
-_MOST_SHARES = 16_384
+# One task's fair share of the rows is represented by this many draws, and cut into this many slices.
+_DRAWS_PER_SHARE = 64
+_SLICES_PER_SHARE = 4
+# Cuts are collected and become part of the plan, so there are never more than this.
+_MOST_CUTS = 4096
 
 _EXACT_JSON = {"timestampFormat": MICROSECOND_TIMES, "timeZone": "UTC"}
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of each hot group in ``order``; None if no group is hot.
+@dataclass(frozen=True)
+class Slices:
+    """Where the hot groups are cut: ``cuts`` is a sorted array of ``size`` values of ``position``."""
 
-    A group is hot if it exceeds one task's fair share of the rows. Other groups get null. The cuts come
-    from a sample, so slices are of like size whether a group is spread over weeks or piled on a single
-    instant. The sample decides only how work is divided, never a result. Drawing it runs one job, whose
-    filter Spark pushes below any deduplication.
+    is_hot: Column
+    position: Column
+    cuts: Column
+    size: int
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice number, which rises along its group; null if that is not hot."""
+        number = F.col(name)
+        rows = rows.withColumns({name: F.when(self.is_hot, 0), "_position": F.when(self.is_hot, self.position)})
+        # A binary search with one projection per step, so that it stays in generated code.
+        for level in reversed(range(self.size.bit_length())):
+            further = number + 2**level
+            is_passed = F.get(self.cuts, further - 1) <= F.col("_position")
+            rows = rows.withColumn(name, F.when(is_passed, further).otherwise(number))
+        return rows.drop("_position")
+
+
+def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
+    """Cut every group that exceeds one task's fair share of the rows; None if there is no such group.
+
+    The cuts come from a sample, so slices are of like size whether a group is spread over weeks or
+    piled on a single instant. The sample decides only how work is divided, never a result. Drawing it
+    runs one job, whose filter Spark pushes below any deduplication.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    draws = min(tasks, _MOST_SHARES) * _DRAWS_PER_SHARE
+    draws = min(tasks, _MOST_CUTS) * _DRAWS_PER_SHARE
+    draws_per_slice = max(_DRAWS_PER_SHARE // _SLICES_PER_SHARE, math.ceil(draws / _MOST_CUTS))
     group, lot = F.xxhash64(F.lit(0), *keys), F.xxhash64(*keys, *order)
     position = F.struct(group.alias("_group"), *order)
-    spaced = F.filter("drawn", lambda _, index: (index + 1) % _DRAWS_PER_SLICE == 0)
-    hot_groups = (
+    spaced = F.filter("drawn", lambda _, index: (index + 1) % draws_per_slice == 0)
+    cuts = (
         rows.where(lot % SAMPLE_EVERY == 0)
         .groupBy(F.pmod(F.hash(lot), F.lit(draws)))
         .agg(F.min_by(position, lot).alias("position"))
@@ -44,20 +67,10 @@ def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .where(F.size("drawn") > _DRAWS_PER_SHARE)
         .select("_group", F.explode(spaced).alias("cut"))
     )
-    cuts = hot_groups.select("_group", F.to_json("cut", _EXACT_JSON)).collect()
-    if not cuts:
+    found = cuts.select("_group", F.to_json("cut", _EXACT_JSON)).collect()
+    if not found:
         return None
     # Sent back as text, the cuts make one constant of the plan instead of thousands.
-    groups, positions = zip(*cuts)
-    listed = F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(hot_groups.schema["cut"].dataType), _EXACT_JSON)
-    return F.when(group.isin(sorted(set(groups))), _count_up_to(F.sort_array(listed), len(cuts), position))
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    steps = [2**level for level in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    groups, texts = zip(*found)
+    listed = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(cuts.schema["cut"].dataType), _EXACT_JSON)
+    return Slices(group.isin(sorted(set(groups))), position, F.sort_array(listed), len(found))
