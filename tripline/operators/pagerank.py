@@ -13,7 +13,7 @@ _LINKS_PER_TASK = 5_000_000
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8
 ) -> DataFrame:
     """``in_degree``, ``out_degree`` and converged ``score`` of every node; scores sum to 1.
 
@@ -23,6 +23,7 @@ def pagerank(
 
     Teleporting and dead ends feed all nodes alike, so the scores are proportional to the solution of
     ``x = 1 + damping * inflow(x)``. That needs no global sum per step, and is normalised at the end.
+    ``tolerance`` is relative and holds for each score, not just for their sum.
     """
     owners = nodes.where("outlet IS NOT NULL").groupBy("outlet").agg(F.count("*").alias("owners"))
     links = materialize(
@@ -42,7 +43,9 @@ def pagerank(
     )
     # Spark splits a skewed join only if it reads stored tables, so a vast hub needs single steps.
     steps = _STEPS_PER_PASS if (widest or 0) <= _LINKS_PER_TASK else 1
-    relayed = _settle(deliveries.where("share IS NOT NULL"), steps, tolerance)
+    # Changes fall geometrically, so all later passes add at most q / (1 - q) of the last one.
+    q = damping**steps
+    relayed = _settle(deliveries.where("share IS NOT NULL"), steps, tolerance * (1 - q) / q)
     inflow = _with_flow(deliveries, relayed).groupBy("node").agg(F.sum("flow").alias("inflow"))
     weight = (1 + damping * F.zeroifnull("inflow")) / F.col("echo")
     weighted, total = materialize_measured(
@@ -83,19 +86,16 @@ def _with_flow(deliveries: DataFrame, relayed: DataFrame) -> DataFrame:
     return joined.withColumn("flow", F.col("own_flow") + F.zeroifnull("relayed"))
 
 
-def _settle(deliveries: DataFrame, steps: int, tolerance: float) -> DataFrame:
-    """The flow ``relayed`` by each outlet, once less than ``tolerance`` of it is still to come.
-
-    Flows only grow, so the growth of their sum is the distance between two passes, and that falls
-    geometrically.
-    """
-    relayed, total, growth = deliveries.selectExpr("outlet", "0D AS relayed").limit(0), 0.0, 0.0
-    while True:
+def _settle(deliveries: DataFrame, steps: int, settled: float) -> DataFrame:
+    """The flow ``relayed`` by each outlet, once a pass changes none by more than the share ``settled``."""
+    relayed, change = deliveries.selectExpr("outlet", "0D AS relayed").limit(0), 1.0
+    while change > settled:
+        before = relayed.toDF("outlet", "before").hint("shuffle_hash")
         for _ in range(steps):
             onward = _with_flow(deliveries, relayed).groupBy(F.col("onward").alias("outlet"))
             relayed = onward.agg(F.expr("sum(flow * share) AS relayed"))
-        relayed, new_total = materialize_measured(relayed, F.zeroifnull(F.sum("relayed")))
-        earlier_growth, growth, total = growth, new_total - total, new_total
-        # The rest of the series is growth * q / (1 - q), where q = growth / earlier_growth.
-        if growth <= 0 or growth**2 <= tolerance * total * (earlier_growth - growth):
-            return relayed
+        compared, change = materialize_measured(
+            relayed.join(before, "outlet", "left"), F.expr("zeroifnull(max(1 - zeroifnull(before) / relayed))")
+        )
+        relayed = compared.drop("before")
+    return relayed

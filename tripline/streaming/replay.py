@@ -18,6 +18,7 @@ from tripline.sources.tables import read_table
 from tripline.sources.topics import RecordedTopics
 from tripline.streaming.context import StreamContext, await_all
 
+# When the subscriber first starts and when the outage begins, unless a job is given other instants.
 SUBSCRIBED_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)
 STOPPED_AT = datetime(2026, 4, 3, tzinfo=timezone.utc)
 
