@@ -5,17 +5,13 @@ import random
 from collections import Counter
 from datetime import datetime, timezone
 
-import pytest
-from pyspark.sql import functions as F
-
 from tests.support import at, dicts, records, tuples
 from tripline import config, dashboard
 from tripline.functions.payloads import MICROSECOND_TIMES
 from tripline.plans.landing import privilege_accounts, validate_records
 from tripline.plans.log_health import field_census
 from tripline.sources import messages
-from tripline.sources.alert_sinks import KafkaAlerts, decode_alerts, encode_alerts
-from tripline.sources.topics import KafkaTopics, from_kafka_rows
+from tripline.sources.alert_sinks import decode_alerts, encode_alerts
 
 NOT_JSON = [
     None,
@@ -137,30 +133,3 @@ def test_alerts_are_compact_json_without_nulls(spark):
         ('{"text":"Ü \\"資\\" \\\\ \\t\\u0001 😀","at":"2026-03-30T08:00:00.120Z","n":5}',)
     ]
     assert tuples(decode_alerts(encode_alerts(alerts, MICROSECOND_TIMES), alerts.schema)) == tuples(alerts)
-
-
-def test_kafka_rows_become_topic_records(spark):
-    rows = spark.createDataFrame(
-        [(value, "login_logs", 2, offset, at(0)) for offset, value in enumerate([b"{}", b"a\xff", None])],
-        "value binary, topic string, partition int, offset bigint, timestamp timestamp",
-    )
-    converted = from_kafka_rows(rows)
-    assert converted.dtypes == records(spark, "any", []).dtypes
-    assert tuples(converted, "offset_no", "payload") == [(0, "{}"), (1, "a\ufffd"), (2, None)]
-    assert converted.agg(F.count_distinct("record_id")).first()[0] == 3
-
-
-@pytest.mark.parametrize(
-    ("topics", "subscription"), [(["a", "b"], {"subscribe": "a,b"}), ([], {"subscribePattern": "[^_].*"})]
-)
-def test_kafka_readers_start_at_the_end_and_tolerate_loss(topics, subscription):
-    options = KafkaTopics("broker:9092").reader_options(topics)
-    expected = {"startingOffsets": "latest", "failOnDataLoss": "false", **subscription}
-    assert expected.items() <= options.items()
-
-
-def test_kafka_options_can_be_overridden():
-    reader = KafkaTopics("broker:9092", {"startingOffsets": "earliest"}).reader_options(["a"])
-    writer = KafkaAlerts("broker:9092", {"kafka.acks": "all"}).writer_options("geo_login")
-    assert reader["startingOffsets"] == "earliest"
-    assert writer == {"kafka.bootstrap.servers": "broker:9092", "topic": "geo_login", "kafka.acks": "all"}

@@ -4,6 +4,7 @@ import json
 import time
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
 )
 from tripline import catalog, config
 from tripline.plans import recorded
+from tripline.session import CLUSTER_SETTINGS
 from tripline.sources.alert_sinks import FileAlerts
 from tripline.sources.folders import Folder, Publisher
 from tripline.sources.tables import table_path
@@ -98,8 +100,22 @@ def test_live_tables_ignore_the_reading_order(spark, dense_logs, tmp_path, name)
     assert_same_rows(result, run_sql(dense_logs, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("surviving_writes", [1, 2])
-@pytest.mark.parametrize("name", ["dedupe_resent_stream", "topic_counters_stream", "host_state_upsert_stream"])
+@pytest.mark.parametrize(
+    "name", ["brute_force_restart", "rdp_privilege_alert_stream", "distributed_brute_force_stream", "new_source_stream"]
+)
+def test_stateful_streams_work_with_the_state_store_used_on_clusters(spark, configure, dense_logs, name):
+    for key, value in CLUSTER_SETTINGS.items():
+        configure(key, value)
+    assert_same_rows(JOBS[name](spark, dense_logs), run_sql(dense_logs, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize(
+    ("name", "surviving_writes"),
+    [
+        *product(["dedupe_resent_stream", "topic_counters_stream", "host_state_upsert_stream"], [1, 2]),
+        ("new_source_stream", 1),
+    ],
+)
 def test_a_batch_that_crashes_after_writing_counts_once(
     spark, dense_logs, tmp_path, monkeypatch, name, surviving_writes
 ):

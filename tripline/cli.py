@@ -69,8 +69,7 @@ def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in catalog.jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in catalog.jobs().items()))
 
 
 def _run_job(args: argparse.Namespace) -> None:
@@ -78,8 +77,8 @@ def _run_job(args: argparse.Namespace) -> None:
     if job is None:
         raise SystemExit(f"unknown job {args.job!r}; see 'tripline jobs'")
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} takes no --{name.replace('_', '-')}")
+    if unsupported := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no --{min(unsupported).replace('_', '-')}")
     _emit(job(build_session(args.local), args.data_dir, **options), args)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_EVERYWHERE = {
+COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,14 +17,14 @@ _EVERYWHERE = {
     # Recording the Python call site makes each column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_ON_A_CLUSTER = {
+CLUSTER_SETTINGS = {
     # Stream state grows with the number of hosts, so it is kept off the heap and saved by increments.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_ON_ONE_MACHINE = {
+LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # On a local disk, the default manager starts several shell commands for every file it renames.
@@ -37,8 +37,8 @@ _ON_ONE_MACHINE = {
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``local_cores`` cores here."""
     if local_cores is None:
-        options = _EVERYWHERE | _ON_A_CLUSTER
+        options = COMMON_SETTINGS | CLUSTER_SETTINGS
     else:
         cores = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
-        options = _EVERYWHERE | _ON_ONE_MACHINE | cores
+        options = COMMON_SETTINGS | LOCAL_SETTINGS | cores
     return SparkSession.builder.appName("tripline").config(map={**options, **(settings or {})}).getOrCreate()

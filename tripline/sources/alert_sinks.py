@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripline.functions.payloads import MILLISECOND_TIMES, row_as_json
+from tripline.sources.topics import KAFKA_FORMAT
 
 
 def encode_alerts(alerts: DataFrame, time_format: str = MILLISECOND_TIMES) -> DataFrame:
@@ -46,7 +47,7 @@ class KafkaAlerts:
     def writer(self, alerts: DataFrame, topic: str) -> DataStreamWriter:
         """A writer, not yet started, that appends the alerts to ``topic``."""
         messages = encode_alerts(alerts, self.time_format)
-        return messages.writeStream.format("kafka").options(**self.writer_options(topic))
+        return messages.writeStream.format(KAFKA_FORMAT).options(**self.writer_options(topic))
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripline.sources.folders import Folder
 from tripline.sources.tables import TABLE_SCHEMAS
 
+KAFKA_FORMAT = "kafka"
 RECORD_SCHEMA = TABLE_SCHEMAS["topic_records"]
 
 # Partitions have no common order, so broker time decides, and the position breaks ties.
@@ -54,7 +55,7 @@ class KafkaTopics:
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Stream the records of the topics, or of all topics if none is named."""
-        reader = spark.readStream.format("kafka").options(**self.reader_options(topics))
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options(topics))
         return from_kafka_rows(reader.load())
 
 

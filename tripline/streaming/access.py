@@ -42,7 +42,9 @@ def first_entries(logins: DataFrame, archive: DataFrame, inventory: DataFrame) -
         .groupBy(*pair)
         .agg(F.min(F.struct("is_live", *ARRIVAL_ORDER, "geo")).alias("first"))
         .where("first.is_live")
-        .dropDuplicates(pair)
+        # Keyed by a struct, this gets a stage of its own: RocksDB refuses a second state store in a task.
+        .withColumn("pair", F.struct(*pair))
+        .dropDuplicates(["pair"])
         .select(*pair, "first.record_id", "first.arrived_at", "first.geo")
         .join(lookup_table(inventory.select("computer_name", "host_role")), "computer_name", "left")
     )

@@ -66,7 +66,16 @@ class StreamContext:
     def batch_appender(self, name: str) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function that appends to a table and skips a batch it already has."""
         output = Publisher(self.outputs / name)
-        return lambda rows, batch_id: output.table(f"batch={batch_id}", rows)
+
+        def append(rows: DataFrame, batch_id: int) -> None:
+            entry = f"batch={batch_id}"
+            if (output.folder / entry).exists():
+                # Stateful operators upstream save their state only if the batch is computed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                output.table(entry, rows)
+
+        return append
 
     def read(self, name: str, schema: str) -> DataFrame:
         """Everything that has been appended to the table so far."""
