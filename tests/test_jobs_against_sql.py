@@ -1,24 +1,37 @@
 """Every job that SQL can state returns exactly what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tripline import catalog
+from tripline.operators import slicing
 
 JOBS = catalog.jobs()
 STATEMENTS = catalog.sql_statements()
-STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
-
-
-@pytest.mark.parametrize("logs", ["company_logs", "dense_logs", "empty_logs"])
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, logs):
-    data_dir = request.getfixturevalue(logs)
-    if logs == "dense_logs":
-        request.getfixturevalue("sliced")
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert expected.num_rows > 0 or logs == "empty_logs"
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module", params=["company_logs", "dense_logs", "empty_logs"])
+def comparisons(spark, request):
+    """The outcome of each selected comparison on one set of tables. They run side by side to save time."""
+    logs, data_dir = request.param, request.getfixturevalue(request.param)
+
+    def compare(name):
+        expected = run_sql(data_dir, STATEMENTS[name])
+        assert expected.num_rows > 0 or logs == "empty_logs"
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+    cases = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if logs == "dense_logs":
+            patch.setattr(slicing, "SAMPLE_EVERY", 1)
+        return {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == logs}
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])

@@ -85,8 +85,8 @@ class OrphanPrivileges(Fold):
 
     def _is_settled(self, seen: DataFrame, margin: timedelta = timedelta(0)) -> Column:
         # The newest event of either log is always kept, so the state never loses track of the time.
-        newest = seen.groupBy("is_logon").agg(F.max("event_time").alias("time"))
-        both_reached = newest.agg(F.when(F.count("*") == 2, F.min("time"))).scalar()
+        logon, privilege = (F.max(F.when(F.col("is_logon") == which, F.col("event_time"))) for which in (True, False))
+        both_reached = seen.agg(F.when(logon.isNotNull() & privilege.isNotNull(), F.least(logon, privilege))).scalar()
         return (F.col("event_time") < both_reached - interval(self.lateness + margin)).eqNullSafe(True)
 
     def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
