@@ -79,11 +79,12 @@ def _logins(dice):
         success=[True, False, False, False, None],
         logon_type=["2", "3", "3", "10", None],
     )
-    # Twenty failures just inside a day, twenty that span exactly a day, and a path of remote hops.
+    # Twenty failures just inside a day, twenty that span exactly a day, a reset clock and a path of remote hops.
     day, failure = timedelta(days=1), {"success": False, "computer_name": "SRV-9"}
     logins += _series(100_000, 25, day / 20, src_ip="240.0.0.20", **failure)
     logins += _series(100_100, 19, day / 20, src_ip="240.0.0.21", **failure)
     logins += _series(100_200, 2, day, src_ip="240.0.0.21", **failure)[1:]
+    logins += _series(100_400, 2, day, computer_name="SRV-9", event_time=datetime(1969, 7, 1, tzinfo=timezone.utc))
     hops = {"src_ip": lambda n: f"10.0.0.{n + 3}", "computer_name": lambda n: f"JMP-{n + 4}"}
     return logins + _series(100_300, 5, day / 4, event_code="4624", logon_type="10", success=True, **hops)[1:]
 

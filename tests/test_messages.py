@@ -67,6 +67,11 @@ def test_fields_are_read_one_by_one(spark):
     assert [(row["EventCode"], row["success"], row["geo"]) for row in rows] == list(cases.values())
 
 
+def test_skipping_payloads_unread_misses_no_escaped_value(spark):
+    given = records(spark, config.LOGIN_TOPIC, [{"EventCode": 4624}, '{"EventCode": "462\\u0034"}', {"EventCode": 1}])
+    assert tuples(messages.parse_logins(given, mentioning="4624"), "EventCode") == [("4624",)] * 2
+
+
 def test_event_time_is_strict_iso_in_utc(spark):
     cases = {
         "2026-03-30T08:00:00": at(0),

@@ -66,6 +66,13 @@ def test_compaction_rewrites_only_the_partitions_that_changed(spark, tmp_path):
     assert {Path(file).parent.name for file in set(table.read().inputFiles()) - before} == {"part=1"}
 
 
+def test_replacing_a_partition_keeps_pending_loads_of_the_others(spark, tmp_path):
+    table = MergeTable(Folder(spark, tmp_path), SCHEMA, add_up, Partitioning("part", F.expr("string(key div 10)")))
+    table.merge(ones(spark, 1, 11), 0)
+    table.replace(ones(spark, 12), only=["1"])
+    assert tuples(table.read()) == [(1, 1), (12, 1)]
+
+
 def test_a_long_run_removes_its_own_superseded_files_and_no_others(spark, tmp_path):
     MergeTable(Folder(spark, tmp_path), SCHEMA, add_up).merge(ones(spark, 1), 0)
     from_earlier_run = files_in(tmp_path)

@@ -4,6 +4,7 @@ import json
 import time
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -203,6 +204,13 @@ def test_open_windows_survive_a_restart_and_closed_ones_stay_closed(feed):
     assert column(feed(job, *[failure("late", 1)] * 5, failure("clock", 9000)), "src_ip") == ["a"]
 
 
+def test_a_clock_far_ahead_need_not_blind_the_detector(feed):
+    job = partial(service.brute_force_alert_stream, policy=config.Policy(max_clock_lead=timedelta(minutes=2)))
+    feed(job, (*failure("ahead", 10**8), 0))
+    alerts = feed(job, *[(*failure("a", 120), 0)] * 5, (*failure("clock", 9000), 9000))
+    assert column(alerts, "src_ip") == ["a"] * 4
+
+
 def test_the_correlation_waits_across_a_restart_and_then_forgets(spark, feed, tmp_path):
     job = service.rdp_privilege_alert_stream
     assert feed(job, logon("a", 0), logon("b", 899), privilege("c", 899)).count() == 0

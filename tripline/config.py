@@ -96,7 +96,7 @@ PROCESS_RULES = (
 )
 HARMLESS_SEVERITY = "low"
 
-_DURATIONS = ("failure_window", "failure_slide", "correlation_range", "lateness")
+_DURATIONS = ("failure_window", "failure_slide", "correlation_range", "lateness", "max_clock_lead")
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,8 @@ class Policy:
         correlated_topic: the topic whose events are paired with remote desktop logons.
         correlation_range: how long after the logon such an event alerts.
         lateness: how long streams wait for stragglers before they close a window.
+        max_clock_lead: if set, streams that wait by event time ignore events dated further than this
+            after their arrival. One such event would otherwise make all later ones look late.
     """
 
     allowed_countries: tuple[str, ...] = ALLOWED_COUNTRIES
@@ -124,6 +126,7 @@ class Policy:
     correlated_topic: str = PRIVILEGE_TOPIC
     correlation_range: timedelta = timedelta(minutes=10)
     lateness: timedelta = timedelta(minutes=5)
+    max_clock_lead: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.failure_threshold < 1:
@@ -138,7 +141,7 @@ class Policy:
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Policy:
         """Build a policy from parsed JSON: durations are seconds, rules are objects."""
-        values = dict(settings)
+        values = {name: value for name, value in settings.items() if value is not None}
         for name in values.keys() & _DURATIONS:
             values[name] = timedelta(seconds=values[name])
         if "allowed_countries" in values:

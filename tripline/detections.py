@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripline import config
 from tripline.config import DEFAULT_POLICY, Policy, ProcessRule
-from tripline.functions.times import interval_text
+from tripline.functions.times import interval, interval_text
 from tripline.operators.joins import join_within
 from tripline.sources.messages import (
     PROCESS_SCHEMA,
@@ -43,6 +43,13 @@ def with_lateness(events: DataFrame, delay: timedelta, time: str = "event_time")
     return events.withWatermark(time, interval_text(delay)) if events.isStreaming else events
 
 
+def without_future_events(messages: DataFrame, policy: Policy) -> DataFrame:
+    """Keep a sender whose clock is too far ahead from moving a stream's watermark."""
+    if policy.max_clock_lead is None or not messages.isStreaming:
+        return messages
+    return messages.where(F.col("event_time") <= F.col("arrived_at") + interval(policy.max_clock_lead))
+
+
 def is_disallowed(country: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether a country is off the allow-list, by exact spelling; null if it is unknown."""
     return F.when(country.isNotNull(), ~country.isin(*policy.allowed_countries))
@@ -77,8 +84,9 @@ def brute_force(logins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     A stream publishes a window once, when it closes. Counts are combined on the map side and the
     window is part of the shuffle key, so a scanning address is no hot spot.
     """
+    failures = timed_failures(without_future_events(logins, policy))
     windows = (
-        with_lateness(timed_failures(logins).select("src_ip", "event_time"), policy.lateness)
+        with_lateness(failures.select("src_ip", "event_time"), policy.lateness)
         .groupBy("src_ip", failure_window(policy))
         .agg(F.count("*").alias("failed_count"))
         .where(F.col("failed_count") >= policy.failure_threshold)
@@ -152,7 +160,7 @@ def rdp_privilege(
     """
 
     def timeline(messages: DataFrame, time: str) -> DataFrame:
-        placed = having(messages, "ComputerName", "event_time")
+        placed = having(without_future_events(messages, policy), "ComputerName", "event_time")
         events = placed.select("ComputerName", F.col("event_time").alias(time))
         return with_lateness(events, policy.lateness, time)
 

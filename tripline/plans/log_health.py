@@ -1,19 +1,20 @@
-"""Is the logging itself sound? Lost offsets, drifting fields and hosts that fell silent."""
+"""Is the logging itself sound? Lost offsets, drifting fields, wrong clocks and silent hosts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.payloads import explode_fields
-from tripline.functions.times import DAY, micros, micros_between, time_slot
+from tripline.functions.times import DAY, micros, micros_between, seconds_between, time_slot
 from tripline.operators.joins import union_all
 from tripline.operators.ordered import with_neighbour
+from tripline.plans.archive import DETECTION_TABLES
 from tripline.sources.folders import materialize
-from tripline.sources.tables import read_table, read_tables
+from tripline.sources.tables import on_hosts, read_table, read_tables
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
@@ -53,6 +54,37 @@ def topic_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(read_table(spark, data_dir, "topic_records"))
 
 
+def wrong_clocks(logs: Mapping[str, DataFrame], reset_beyond: timedelta = 365 * DAY) -> DataFrame:
+    """Hosts with events dated after their arrival, or so long before it that the clock was reset.
+
+    Such events miss their correlations, and a clock that is ahead closes windows early for everyone.
+    ``max_lead_seconds`` shows what ``Policy.max_clock_lead`` has to allow.
+    """
+    events = union_all(
+        on_hosts(log).select(F.lit(name).alias("log"), "event_id", "computer_name", "event_time", "arrived_at")
+        for name, log in logs.items()
+    )
+    lead = seconds_between("arrived_at", "event_time")
+    is_ahead, is_reset = lead > 0, lead < -reset_beyond.total_seconds()
+    return (
+        events.where(is_ahead | is_reset)
+        .distinct()
+        .groupBy("computer_name")
+        .agg(
+            F.count_if(is_ahead).alias("events_ahead"),
+            F.max(F.when(is_ahead, lead)).alias("max_lead_seconds"),
+            F.count_if(is_reset).alias("events_reset"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
+
+
+def clock_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find hosts whose clocks run ahead or were reset, which misleads every rule that uses time."""
+    return wrong_clocks({name: read_table(spark, data_dir, name) for name in DETECTION_TABLES})
+
+
 def silences(
     inventory: DataFrame, logs: Sequence[DataFrame], longer_than: timedelta = DAY
 ) -> DataFrame:

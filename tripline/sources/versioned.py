@@ -68,12 +68,13 @@ class VersionedTable:
         commit = self._latest()
         replaced = commit.partitions if only is None else only
         kept = {value: path for value, path in commit.partitions.items() if value not in replaced}
-        self._commit(replace(commit, partitions=kept | self._write(rows), pending_loads=[]))
+        self._commit(replace(commit, partitions=kept | self._write(rows)))
 
     def superseded(self) -> list[str]:
-        """Data folders that the table no longer uses. Those of earlier runs are left to retention."""
-        data, in_use = self._data.folder, self._latest().entries
-        return [(data / name).path for name in data.names() if name not in in_use]
+        """Paths that the table no longer uses. Those of earlier runs are left to the site's retention."""
+        data, log, commit = self._data.folder, self._log.folder, self._latest()
+        unused = [data / name for name in data.names() if name not in commit.entries]
+        return [entry.path for entry in unused + [log / name for name in log.names() if name < commit.file_name]]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         entry = f"rows-{uuid.uuid4().hex}"
@@ -128,6 +129,11 @@ class MergeTable(VersionedTable):
         rows = self._scan(commit.paths)
         return self._combine(rows) if commit.pending_loads else rows
 
+    def replace(self, rows: DataFrame, only: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of the table or of some partitions, whatever was merged into them."""
+        self.compact()
+        super().replace(rows, only)
+
     def merge(self, rows: DataFrame, load_no: int) -> None:
         """Merge a load into the table. A load number that was applied before changes nothing."""
         commit = self._latest()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.config import DEFAULT_POLICY, LOGIN_TOPIC, LOGON_CODE, PRIVILEGE_TOPIC, Policy
+from tripline.detections import without_future_events
 from tripline.functions.times import HOUR, interval, micros, micros_between, time_slot
 from tripline.operators.joins import lookup_table, union_all
 from tripline.operators.ordered import join_as_of
@@ -121,14 +122,14 @@ def start_orphan_privileges(
     context: StreamContext, policy: Policy = DEFAULT_POLICY, look_back: timedelta = 8 * HOUR
 ) -> StreamingQuery:
     """Append each privilege event without a logon to ``orphan_privileges``, once it is decided."""
-    place = ("ComputerName AS computer_name", "event_time")
+    common = ("ComputerName AS computer_name", "event_time", "arrived_at")
     logins = parse_logins(context.subscribe(LOGIN_TOPIC), mentioning=LOGON_CODE)
-    logons = logins.where(F.col("EventCode") == LOGON_CODE)
+    logons = logins.where(F.col("EventCode") == LOGON_CODE).selectExpr("true AS is_logon", *common)
     privileges = parse_privileges(context.subscribe(PRIVILEGE_TOPIC)).selectExpr(
-        "false AS is_logon", *place, "record_id", "Privilege AS privilege_name"
+        "false AS is_logon", *common, "record_id", "Privilege AS privilege_name"
     )
-    events = union_all([privileges, logons.selectExpr("true AS is_logon", *place)])
-    placed = having(events, "computer_name", "event_time")
+    events = without_future_events(union_all([privileges, logons]), policy)
+    placed = having(events, "computer_name", "event_time").drop("arrived_at")
     return start_fold(context, "orphan_privileges", placed, OrphanPrivileges(look_back, policy.lateness))
 
 

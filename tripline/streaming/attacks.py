@@ -166,7 +166,7 @@ class AttackSessions(Fold):
 def start_attack_sessions(context: StreamContext, policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
     """Append each finished run of failed logins to the table ``attack_sessions``."""
     logins = parse_logins(context.subscribe(LOGIN_TOPIC), mentioning="false")
-    failures = detections.timed_failures(logins).selectExpr(
+    failures = detections.timed_failures(detections.without_future_events(logins, policy)).selectExpr(
         "src_ip",
         "event_time AS first_failure",
         "event_time AS last_failure",
@@ -192,7 +192,8 @@ def distributed_brute_force(
 
     Two chained aggregations count the addresses exactly without holding a set of them per host.
     """
-    failures = having(detections.timed_failures(logins), "ComputerName", "src_ip").selectExpr(
+    timed = detections.timed_failures(detections.without_future_events(logins, policy))
+    failures = having(timed, "ComputerName", "src_ip").selectExpr(
         "ComputerName AS computer_name", "src_ip", "event_time"
     )
     return (
