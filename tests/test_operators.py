@@ -172,6 +172,15 @@ def test_lookup_tables_are_broadcast_only_while_small(spark, limit, strategy):
     assert strategy in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_hot_key_is_split_when_the_lookup_table_is_too_large_to_broadcast(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("IF(id < 1000, id, 0) AS key", "id")
+    joined = rows.join(lookup_table(rows.groupBy("key").count(), limit=0), "key")
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_prefilter_passes_everything_once_the_wanted_keys_are_many(spark):
     assert prefilter(spark.range(100), spark.range(5)).count() == 5
     assert prefilter(spark.range(100), spark.range(5), limit=1).count() == 100

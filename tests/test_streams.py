@@ -223,6 +223,15 @@ def test_the_correlation_waits_across_a_restart_and_then_forgets(spark, feed, tm
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_an_unconfigured_local_session_gets_one_state_store_per_core(spark, configure, dense_logs):
+    configure("spark.sql.shuffle.partitions", 200)
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    query = attacks.start_distributed_attacks(StreamContext.recorded(spark, dense_logs, None))
+    await_all([query])
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_resends_extend_the_horizon_and_old_payloads_are_forgotten(spark, feed, tmp_path):
     job = ingest.dedupe_resent_stream
     feed(job, ("t", "same", 0), ("t", "old", 0), ("other", "same", 1), ("t", None, 2), ("t", None, 2))

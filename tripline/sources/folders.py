@@ -122,12 +122,17 @@ class Publisher:
         self._published.add(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on one machine."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def shared_root(spark: SparkSession) -> Folder:
     """The folder that all executors share. Only a local session may fall back on its own disk."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-"))
         root = context.getCheckpointDir()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,10 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripline.functions.times import interval_text
-from tripline.sources.folders import Folder, Publisher, work_folder
+from tripline.sources.folders import Folder, Publisher, is_local, work_folder
 from tripline.sources.tables import table_path
 from tripline.sources.topics import RecordedTopics, TopicSource
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _fitted_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start streams with a partition per core unless the session names a number.
+
+    A stream copies the session's settings when it starts, and never merges small partitions. With
+    Spark's default it would save 200 state stores per operator in every batch.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 @dataclass(frozen=True)
 class StreamContext:
@@ -56,7 +76,8 @@ class StreamContext:
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         writer = writer.option("checkpointLocation", (self.checkpoints / name).path)
-        return writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}").start()
+        with _fitted_partitions(self.spark):
+            return writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}").start()
 
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append a stream to a Parquet table, exactly once."""
