@@ -11,11 +11,15 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Where the frames that ``materialize`` has returned are stored.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder on any file system that Spark can reach; it need not exist yet."""
@@ -149,13 +153,22 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a new table in the shared root.
 
-    That table is removed when the application ends.
+    That table is removed by ``release``, or else when the application ends.
     """
     folder = work_folder(rows.sparkSession)
     rows.write.parquet(folder.path)
     file_system, path = _locate(folder)
     file_system.deleteOnExit(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the tables behind frames that ``materialize`` returned. Nothing may read them again."""
+    for frame in stored:
+        file_system, path = _locate(_MATERIALIZED.pop(frame))
+        file_system.delete(path, True)
 
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
