@@ -8,7 +8,7 @@ set aside.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -88,20 +88,13 @@ def _best_threshold(features: Mapping[str, np.ndarray], target: np.ndarray, amon
     return best
 
 
-def _grow_and_prune(
-    features: Mapping[str, np.ndarray], good: np.ndarray, keep: bool, growing: np.ndarray, pruning: np.ndarray
-) -> Rule | None:
-    """Add tests while they gain, then keep the shortest prefix that does best on the pruning examples."""
-    target, thresholds = good == keep, []
-    while threshold := _best_threshold(features, target, growing):
-        thresholds.append(threshold)
-        growing = growing & threshold.holds(features)
-
-    def worth(rule: Rule) -> float:
-        outcomes = target[pruning & rule.covers(features)]
-        return (outcomes.sum() + 1) / (len(outcomes) + 2)
-
-    return max((Rule(tuple(thresholds[: n + 1]), keep) for n in range(len(thresholds))), key=worth, default=None)
+def _grow(features: Mapping[str, np.ndarray], good: np.ndarray, keep: bool, among: np.ndarray) -> Iterator[Rule]:
+    """A rule at each stage of its growth, which goes on while another test gains anything."""
+    thresholds = ()
+    while threshold := _best_threshold(features, good == keep, among):
+        thresholds += (threshold,)
+        among = among & threshold.holds(features)
+        yield Rule(thresholds, keep)
 
 
 def learn_decision_list(
@@ -115,19 +108,20 @@ def learn_decision_list(
     rules, remaining = [], np.ones(len(good), bool)
     held_out = np.arange(len(good)) % 3 == 2
 
-    def qualifies(rule: Rule | None) -> bool:
-        if rule is None:
-            return False
-        outcomes = good[remaining & rule.covers(features)] == rule.keep
-        return outcomes.sum() >= min_support and outcomes.mean() >= min_precision
-
-    while (remaining & ~good).any():
-        offers = (
-            _grow_and_prune(features, good, keep, remaining & ~held_out, remaining & held_out) for keep in (False, True)
-        )
-        rule = next(filter(qualifies, offers), None)
-        if rule is None:
-            break
+    def outcomes(rule: Rule, among: np.ndarray) -> np.ndarray:
+        return good[among & rule.covers(features)] == rule.keep
+
+    def held_out_worth(rule: Rule) -> float:
+        return (outcomes(rule, remaining & held_out) - min_precision).sum()
+
+    def next_rule(keep: bool) -> Rule | None:
+        pruned = max(_grow(features, good, keep, remaining & ~held_out), key=held_out_worth, default=None)
+        if pruned is None:
+            return None
+        right = outcomes(pruned, remaining)
+        return pruned if right.sum() >= min_support and right.mean() >= min_precision else None
+
+    while rule := next_rule(keep=False) or next_rule(keep=True):
         rules.append(rule)
         remaining &= ~rule.covers(features)
     while rules and rules[-1].keep:

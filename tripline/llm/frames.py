@@ -81,8 +81,10 @@ def store_measured(rows: DataFrame, measure: Column | None = None) -> tuple[Data
 
 
 def distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """A stored table of ``text_id, digest, text, copies`` with each text once, and its bytes of text."""
-    texts = docs.groupBy(or_empty("text").alias("text")).agg(F.count("*").alias("copies"))
+    """A stored table of ``text_id, digest, text, copies, first_id`` with each text once, and its bytes of text."""
+    texts = docs.groupBy(or_empty("text").alias("text")).agg(
+        F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
+    )
     numbered = texts.withColumns({"text_id": F.monotonically_increasing_id(), "digest": digest_of(F.col("text"))})
     return store_measured(numbered, F.coalesce(F.sum(F.octet_length("text")), F.lit(0)))
 

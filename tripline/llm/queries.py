@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.exact_dedup import mark_exact_copies
+from tripline.llm.frames import or_empty
+from tripline.llm.html_extraction import extract_main_text
+from tripline.llm.jaccard_join import jaccard_join
 from tripline.llm.license_scan import scan_licenses
+from tripline.llm.mixing import mix_sources
 from tripline.llm.quality import apply_quality_rules, learn_quality_rules
 from tripline.llm.secret_scan import BASE_RULES, find_secrets
+from tripline.llm.substring_dedup import remove_repeated_passages
 from tripline.llm.tables import read_corpus
+from tripline.llm.tokenization import encode_texts
 
 
 def sql_statement(name: str) -> str:
@@ -29,16 +35,45 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, learn_quality_rules(docs, read_corpus(spark, data_dir, "labels"))).drop("text")
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
+    return encode_texts(_texts(spark, data_dir)).drop("text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even out the sources in a mix as large as the corpus, using no document more than twice."""
+    return mix_sources(read_corpus(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one that stays among those with its text."""
     return mark_exact_copies(_texts(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of every document lies in passages that occur twice, with a checksum of the rest."""
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences whose notices each document contains."""
     return scan_licenses(_texts(spark, data_dir))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "neighbour_url", "n_shared_lines"
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document, with a checksum of what the base rules find."""
 
@@ -55,3 +90,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for every document the group of near copies that it belongs to."""
+    return jaccard_join(_texts(spark, data_dir)).groups

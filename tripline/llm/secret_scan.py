@@ -40,11 +40,11 @@ BASE_RULES = (
 # The published shapes of common tokens and keys.
 TOKEN_RULES = (
     SecretRule("private_key", "-----BEGIN [A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"),
-    SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
-    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    SecretRule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("jwt", r"(?<![\w-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("url_password", r"://[^\s/:@]+:([^\s/:@]+)(?=@)", 1, 3),
 )
 RULES = (*BASE_RULES, *TOKEN_RULES)
