@@ -136,6 +136,12 @@ def test_the_forecast_learns_each_countrys_own_hours_from_the_past_alone(spark):
     assert (blind[2][3], blind[14][3]) == pytest.approx((50, 0), abs=1)
 
 
+def test_the_forecast_uses_history_of_any_age(spark):
+    old = [{"geo": "East", "success": True, "arrived_at": DEFAULT_CUTOFF - timedelta(weeks=60)}] * 50
+    first_hour = tuples(forecast.forecast_week(events(spark, "login_events", *old), ["East"], DEFAULT_CUTOFF))[0]
+    assert first_hour[3] == pytest.approx(50)
+
+
 def test_templates_mask_what_varies_and_keep_what_does_not(spark, tmp_path):
     # Made-up command lines.
     dice = random.Random(1)

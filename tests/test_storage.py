@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column, events, run_sql, table_rows, tuples
+from tests.support import assert_same_rows, at, column, events, run_sql, table_rows, tuples, write_tables
 from tripline import catalog, config
 from tripline.plans import alerts, landing, upkeep
 from tripline.sources import folders
@@ -102,6 +102,41 @@ def test_daily_loads_applied_twice_equal_one_load(spark, dense_logs, tmp_path, j
         assert_same_rows(result, run_sql(dense_logs, STATEMENTS[job.__name__]))
 
 
+def logins_at(*hours):
+    return [
+        {"event_id": number, "arrived_at": at(3600 * hour), "event_time": at(number // 2), "src_ip": f"a{number % 3}"}
+        for number, hour in enumerate(hours)
+    ]
+
+
+@pytest.mark.parametrize("job", [upkeep.compact_login_archive, upkeep.source_profile_upsert])
+def test_an_archive_that_grows_even_within_a_day_equals_one_fresh_run(spark, tmp_path_factory, tmp_path, job):
+    rows = logins_at(0, 1, 1.5, 2, 30, 31, -48)
+    for count in (2, 3, 5, 7):
+        data_dir = write_tables(tmp_path_factory.mktemp("grown"), login_events=rows[:count] * 2)
+        assert_same_rows(job(spark, data_dir, str(tmp_path)), run_sql(data_dir, STATEMENTS[job.__name__]))
+
+
+def test_changes_to_merged_rows_or_to_the_load_span_are_refused(spark, tmp_path):
+    archive = upkeep.CompactLogins(Folder(spark, tmp_path))
+    archive.catch_up(events(spark, "login_events", *logins_at(0, 2)))
+    with pytest.raises(ValueError, match="2026-03-30 00:00.* changed"):
+        archive.catch_up(events(spark, "login_events", *logins_at(0, 2, 1, -30)))
+    with pytest.raises(ValueError, match="loads of 1 day"):
+        archive.catch_up(events(spark, "login_events", *logins_at(0, 2)), timedelta(hours=1))
+    assert column(archive.table.read(), "event_id") == [0, 1]
+
+
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = MergeTable(Folder(spark, tmp_path), SCHEMA, add_up, compact_after=3)
+    table.replace(spark.range(100_000).selectExpr("id AS key", "1L AS total"))
+    large = set(table.read().inputFiles())
+    for load_no in range(7):
+        table.merge(ones(spark, 5), load_no)
+    assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) < len(large) + 4
+    assert tuples(table.read().where("total > 1")) == [(5, 8)]
+
+
 @pytest.mark.parametrize("job", [landing.land_privilege_accounts, alerts.alert_backfill])
 def test_a_second_run_leaves_the_table_the_same(spark, dense_logs, tmp_path, job):
     assert tuples(job(spark, dense_logs, str(tmp_path))) == tuples(job(spark, dense_logs, str(tmp_path)))
@@ -130,6 +165,15 @@ def test_every_checked_record_is_either_quarantined_or_accepted(spark, dense_log
     assert sorted(quarantined + column(accepted, "record_id")) == sorted(row["record_id"] for row in checked)
 
 
+def test_only_materialized_tables_can_be_released(spark):
+    stored = folders.materialize(spark.range(1))
+    place = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        folders.release(spark.read.parquet(str(place)))
+    folders.release(stored)
+    assert not place.exists()
+
+
 def session_stub(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

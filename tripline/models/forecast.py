@@ -17,14 +17,11 @@ from tripline.sources.tables import each_once, read_table
 _WEEK_HOURS = WEEK // HOUR
 
 
-def _weekly_grid(
-    logins: DataFrame, countries: Sequence[str], cutoff: datetime, history_weeks: int
-) -> DataFrame:
-    """Per country and hour of the coming week: its logins, and those of that hour in past weeks."""
+def _weekly_grid(logins: DataFrame, countries: Sequence[str], cutoff: datetime) -> DataFrame:
+    """Per country and hour of the coming week: its logins, and those of that hour in all past weeks."""
     arrived, hour = F.col("arrived_at"), F.col("hour")
-    in_span = (arrived >= cutoff - history_weeks * WEEK) & (arrived < cutoff + WEEK)
     hours = each_once(
-        logins.where(F.col("success") & F.col("geo").isin(*countries) & in_span),
+        logins.where(F.col("success") & F.col("geo").isin(*countries) & (arrived < cutoff + WEEK)),
         "geo",
         F.floor(micros_between(F.lit(cutoff), arrived) / micros(HOUR)).alias("hour"),
     )
@@ -61,16 +58,14 @@ def _with_pooled_rate(grid: DataFrame) -> DataFrame:
     return observed.withColumn("pooled", F.zeroifnull(volume * shares))
 
 
-def forecast_week(
-    logins: DataFrame, countries: Sequence[str], cutoff: datetime, history_weeks: int = 8
-) -> DataFrame:
+def forecast_week(logins: DataFrame, countries: Sequence[str], cutoff: datetime) -> DataFrame:
     """Forecast the 168 hours from ``cutoff`` from earlier arrivals alone, next to the ``actual``.
 
     A single hour of a single country is noisy, so the forecast starts from a pooled rate: the
     weekday's volume, times the country's share, times the share of that hour of the day. It moves
     towards the hour's own history as far as the history strays more than Poisson noise explains.
     """
-    cells = _with_pooled_rate(materialize(_weekly_grid(logins, countries, cutoff, history_weeks)))
+    cells = _with_pooled_rate(materialize(_weekly_grid(logins, countries, cutoff)))
     past, pooled = F.col("past"), F.col("pooled")
     expected = pooled * F.col("days")
     excess_variance = F.try_divide(F.sum((past - expected) ** 2 - past), F.sum(expected**2))

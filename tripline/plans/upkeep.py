@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.times import WEEK, micros, time_slot, utc_day
+from tripline.functions.times import DAY, micros, time_slot, utc_day
 from tripline.sources.folders import Folder, save_snapshot, work_folder
 from tripline.sources.tables import TABLE_SCHEMAS, all_present, each_once, having, read_table
 from tripline.sources.versioned import MergeTable, Partitioning
@@ -31,17 +32,32 @@ _CONTACT_SCHEMA = (
 )
 
 
-def loads_by_arrival(events: DataFrame, span: timedelta) -> Iterator[tuple[int, DataFrame]]:
-    """Cut an archive table into numbered loads, one per ``span`` of arrival time that has rows.
+def new_loads(events: DataFrame, span: timedelta, bookmark: dict | None) -> Iterator[tuple[DataFrame, dict]]:
+    """Cut the rows that ``bookmark`` does not cover into one load per ``span`` of arrival time.
 
-    Copies of a row arrived together, so they share a load. A load's number stands for its span, so
-    always feed a table with the same span, and only with spans that are complete.
+    Each load comes with the bookmark that includes it, which holds every span's last arrival and
+    number of rows. A span may thus grow between runs, and whole spans may be added or removed. If
+    rows have changed up to a span's last merged arrival, that is an error, raised before any load.
+    Copies of a row arrived together, so they share a load.
     """
-    starts = events.select(time_slot("arrived_at", span).alias("start")).distinct().collect()
-    arrived = F.col("arrived_at")
-    for start in sorted(row.start for row in starts):
-        first, end = (F.timestamp_micros(F.lit(at)) for at in (start, start + micros(span)))
-        yield start // micros(span), events.where((arrived >= first) & (arrived < end))
+    bookmark = bookmark or {"span": micros(span), "merged": []}
+    if bookmark["span"] != micros(span):
+        raise ValueError(f"the table is fed in loads of {timedelta(microseconds=bookmark['span'])}, not {span}")
+    merged = {start: (last, count) for start, last, count in bookmark["merged"]}
+    arrived, start = F.col("arrived_at"), time_slot("arrived_at", span)
+    last_merged = F.from_json(F.lit(json.dumps({at: last for at, (last, _) in merged.items()})), "map<string, bigint>")
+    is_merged = F.unix_micros(arrived) <= last_merged[start.cast("string")]
+    measures = F.unix_micros(F.max(arrived)), F.count("*"), F.count_if(is_merged)
+    spans = sorted(events.groupBy(start).agg(*measures).collect())
+    for at, _, _, n_merged in spans:
+        if at in merged and merged[at][1] != n_merged:
+            raise ValueError(f"merged rows of the load from {datetime.fromtimestamp(at / 1e6, UTC)} have changed")
+    for at, last, count, n_merged in spans:
+        if count > n_merged:
+            first = merged[at][0] + 1 if at in merged else at
+            merged[at] = last, count
+            load = events.where(arrived.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+            yield load, bookmark | {"merged": [[begin, *reached] for begin, reached in merged.items()]}
 
 
 def _merge_copies(logins: DataFrame) -> DataFrame:
@@ -71,22 +87,38 @@ class CompactLogins:
         schema = f"{TABLE_SCHEMAS['login_events']}, copies bigint"
         self.table = MergeTable(folder, schema, _merge_copies, by_day)
 
-    def merge(self, logins: DataFrame, load_no: int) -> None:
-        """Merge one load of the login archive; applying it again changes nothing."""
-        self.table.merge(logins.withColumn("copies", F.lit(1).cast("bigint")), load_no)
+    def catch_up(self, logins: DataFrame, load_span: timedelta = DAY) -> None:
+        """Merge, load by load, whatever the table does not yet have of the login archive."""
+        for load, bookmark in new_loads(logins, load_span, self.table.bookmark()):
+            self.table.merge_up_to(load.withColumn("copies", F.lit(1).cast("bigint")), bookmark)
 
 
 def compact_login_archive(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_span: timedelta = WEEK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_span: timedelta = DAY
 ) -> DataFrame:
     """Merge the login archive, load by load, into a table that holds each event once."""
     archive = CompactLogins(work_folder(spark, work_dir) / "compact_logins")
-    for load_no, load in loads_by_arrival(read_table(spark, data_dir, "login_events"), load_span):
-        archive.merge(load, load_no)
+    archive.catch_up(read_table(spark, data_dir, "login_events"), load_span)
     archive.table.compact()
     return archive.table.read()
 
 
+def _contacts(logins: DataFrame) -> DataFrame:
+    location = F.struct("event_time", "event_id", "geo")
+    return (
+        each_once(having(logins, "src_ip"), "src_ip", "computer_name", "success", "event_time", "geo")
+        .groupBy("src_ip", "computer_name")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(~F.col("success")).alias("failures"),
+            F.count_if("success").alias("successes"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.max(F.when(all_present("event_time", "geo"), location)).alias("last_located"),
+        )
+    )
+
+
 def _add_up_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.groupBy("src_ip", "computer_name").agg(
         *(F.sum(count).alias(count) for count in ("events", "failures", "successes")),
@@ -106,23 +138,10 @@ class SourceProfiles:
     def __init__(self, folder: Folder) -> None:
         self.table = MergeTable(folder, _CONTACT_SCHEMA, _add_up_contacts)
 
-    def upsert(self, logins: DataFrame, load_no: int) -> None:
-        """Add one load of the login archive; applying it again changes nothing."""
-        columns = ("src_ip", "computer_name", "success", "event_time", "geo")
-        location = F.struct("event_time", "event_id", "geo")
-        contacts = (
-            each_once(having(logins, "src_ip"), *columns)
-            .groupBy("src_ip", "computer_name")
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if(~F.col("success")).alias("failures"),
-                F.count_if("success").alias("successes"),
-                F.min("event_time").alias("first_seen"),
-                F.max("event_time").alias("last_seen"),
-                F.max(F.when(all_present("event_time", "geo"), location)).alias("last_located"),
-            )
-        )
-        self.table.merge(contacts, load_no)
+    def catch_up(self, logins: DataFrame, load_span: timedelta = DAY) -> None:
+        """Add, load by load, whatever the profiles do not yet have of the login archive."""
+        for load, bookmark in new_loads(logins, load_span, self.table.bookmark()):
+            self.table.merge_up_to(_contacts(load), bookmark)
 
     def profiles(self) -> DataFrame:
         """One row per address. Event time decides ``last_geo``, so a late event cannot undo it."""
@@ -140,11 +159,10 @@ class SourceProfiles:
 
 
 def source_profile_upsert(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_span: timedelta = WEEK
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, load_span: timedelta = DAY
 ) -> DataFrame:
     """Maintain a stored profile of every source address, updated load by load."""
     work = work_folder(spark, work_dir)
     sources = SourceProfiles(work / "source_contacts")
-    for load_no, load in loads_by_arrival(read_table(spark, data_dir, "login_events"), load_span):
-        sources.upsert(load, load_no)
+    sources.catch_up(read_table(spark, data_dir, "login_events"), load_span)
     return save_snapshot(work / "source_profiles", sources.profiles())

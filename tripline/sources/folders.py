@@ -44,6 +44,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        file_system, path = _locate(self)
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         file_system, path = _locate(self / name)
@@ -98,6 +103,16 @@ class Publisher:
         """Write ``rows`` as the Parquet table ``name``, unless that is already there."""
         self.entry(name, rows.write.partitionBy(*partition_by).parquet)
 
+    def table_unless_empty(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the new Parquet table ``name``, but leave nothing behind if there are none."""
+        draft = self._draft()
+        rows.write.parquet(draft.path)
+        if draft.read(rows.schema).isEmpty():
+            file_system, path = _locate(draft)
+            file_system.delete(path, True)
+        else:
+            self._reveal(draft, name)
+
     def text(self, name: str, content: str) -> None:
         """Write a small file; it is an error if the name is taken."""
         draft = self._draft()

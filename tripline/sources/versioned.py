@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
@@ -17,6 +18,8 @@ from tripline.sources.folders import Folder, Publisher
 
 # Superseded files stay for this many commits, so that running readers can finish.
 _RETAINED_COMMITS = 20
+# Older files are rewritten only together with newer ones that have at least this share of their bytes.
+_WORTH_REWRITING = 0.5
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,7 @@ class _Commit:
     partitions: dict[str, str] = field(default_factory=dict)
     pending_loads: list[str] = field(default_factory=list)
     applied_loads: list[list[int]] = field(default_factory=list)
+    bookmark: Any = None
 
     @property
     def file_name(self) -> str:
@@ -103,12 +107,13 @@ class VersionedTable:
 
 
 class MergeTable(VersionedTable):
-    """A keyed table that takes repeatable upserts in the form of numbered loads.
+    """A keyed table that takes repeatable upserts in the form of loads.
 
     A load is written beside the table, so it costs as much as the load and not as the table.
     ``combine`` reduces any rows of the table's schema to one row per key. It is applied on reading
     while loads are pending, and for good on compaction, which rewrites only the partitions that
-    those loads touch. Rows of one key must share a partition.
+    those loads touch. Loads that are small beside those partitions are first combined with one
+    another. Rows of one key must share a partition.
     """
 
     def __init__(
@@ -134,30 +139,71 @@ class MergeTable(VersionedTable):
         self.compact()
         super().replace(rows, only)
 
+    def read_uncombined(self) -> DataFrame:
+        """The rows as they are stored, perhaps several per key. Unlike ``read`` this never shuffles."""
+        return super().read()
+
+    def has_applied(self, load_no: int) -> bool:
+        """Whether the load of that number is in the table."""
+        return any(first <= load_no <= last for first, last in self._latest().applied_loads)
+
     def merge(self, rows: DataFrame, load_no: int) -> None:
         """Merge a load into the table. A load number that was applied before changes nothing."""
-        commit = self._latest()
-        if any(first <= load_no <= last for first, last in commit.applied_loads):
-            return
-        entry = f"load-{uuid.uuid4().hex}"
-        self._data.table(entry, rows)
-        pending, applied = [*commit.pending_loads, entry], _with_number(commit.applied_loads, load_no)
-        self._commit(replace(commit, pending_loads=pending, applied_loads=applied))
-        if len(pending) >= self._compact_after:
-            self.compact()
+        if not self.has_applied(load_no):
+            commit = self._latest()
+            self._add_load(rows, replace(commit, applied_loads=_with_number(commit.applied_loads, load_no)))
+
+    def bookmark(self) -> Any:
+        """How far its feeder has come, as last told to ``merge_up_to``; at first None."""
+        return self._latest().bookmark
+
+    def merge_up_to(self, rows: DataFrame, bookmark: Any) -> None:
+        """Merge a load and store a new bookmark, any JSON value, both or neither."""
+        self._add_load(rows, replace(self._latest(), bookmark=bookmark))
 
     def compact(self) -> None:
         """Fold the pending loads in, so that the files hold each key once."""
         commit = self._latest()
-        if not commit.pending_loads:
-            return
+        if commit.pending_loads:
+            self._fold_in(commit, self._touched_paths(commit))
+
+    def _add_load(self, rows: DataFrame, commit: _Commit) -> None:
+        self._commit(replace(commit, pending_loads=[*commit.pending_loads, self._write_load(rows)]))
+        if len(commit.pending_loads) + 1 >= self._compact_after:
+            self._tidy(self._latest())
+
+    def _write_load(self, rows: DataFrame) -> str:
+        entry = f"load-{uuid.uuid4().hex}"
+        self._data.table(entry, rows)
+        return entry
+
+    def _touched_paths(self, commit: _Commit) -> list[str]:
         touched = commit.partitions.keys()
         if touched and self._partitioning is not None:
             values = self._scan(commit.pending_loads).select(self._partitioning.value).distinct()
             touched &= {value for (value,) in values.collect()}
-        rows = self._scan([commit.partitions[value] for value in touched] + commit.pending_loads)
-        partitions = commit.partitions | self._write(self._combine(rows))
-        self._commit(replace(commit, partitions=partitions, pending_loads=[]))
+        return [commit.partitions[value] for value in touched]
+
+    def _fold_in(self, commit: _Commit, touched: list[str]) -> None:
+        rewritten = self._write(self._combine(self._scan(touched + commit.pending_loads)))
+        self._commit(replace(commit, partitions=commit.partitions | rewritten, pending_loads=[]))
+
+    def _tidy(self, commit: _Commit) -> None:
+        """Shorten the list of pending loads at a cost in proportion to them, however large the table is."""
+        loads, touched = commit.pending_loads, self._touched_paths(commit)
+        sizes = {path: (self._data.folder / path).size() for path in loads + touched}
+
+        def outweigh(newer: list[str], older: list[str]) -> bool:
+            return sum(map(sizes.get, newer)) >= _WORTH_REWRITING * sum(map(sizes.get, older))
+
+        if len(loads) == 1 or outweigh(loads, touched):
+            self._fold_in(commit, touched)
+            return
+        spared = len(loads) - 2
+        while spared and outweigh(loads[spared:], [loads[spared - 1]]):
+            spared -= 1
+        combined = self._write_load(self._combine(self._scan(loads[spared:])))
+        self._commit(replace(commit, pending_loads=[*loads[:spared], combined]))
 
 
 def _with_number(runs: list[list[int]], number: int) -> list[list[int]]:
