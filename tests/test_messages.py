@@ -27,6 +27,9 @@ NOT_JSON = [
     '{"geo": "Oskuria"}]}',
     '{"geo": "Oskuria"},null]}',
     '{"geo": "Oskuria"}], "more": [1',
+    '{"geo":"X"},null],"x":[2',
+    '{}],"_enclosed":[{"geo":"X"}',
+    '{"geo":"X"},null],"_sealed":true}junk',
     "{'geo': 'Oskuria'}",
     '{geo: "Oskuria"}',
     '{"geo": "Oskuria\n}',
@@ -67,6 +70,38 @@ def test_fields_are_read_one_by_one(spark):
     assert [(row["EventCode"], row["success"], row["geo"]) for row in rows] == list(cases.values())
 
 
+def test_no_value_of_one_field_spoils_another(spark):
+    twice, deep = '{"a":1,"a":2}', "[" * 1100 + "]" * 1100
+    fields = [f'"success":{twice}', f'"severity":{twice}', f'"AccountName":["x",{twice}]', f'"other":{deep}']
+    fields += [f'"other":{"7" * 5000}']
+    payloads = [f'{{"geo":"Oskuria",{field},"ComputerName":"WKS-1"}}' for field in fields]
+    assert {(row["geo"], row["success"], row["ComputerName"]) for row in parsed_logins(spark, payloads)} == {
+        ("Oskuria", None, "WKS-1")
+    }
+    given = records(spark, config.PRIVILEGE_TOPIC, payloads)
+    assert set(tuples(dashboard.decode_logs(given), "payload_kind", "severity")) == {("object", None)}
+    assert tuples(privilege_accounts(given).where("account_no > 0"), "account_name") == [("x",), (twice,)]
+
+
+def test_a_declared_field_nested_beyond_what_spark_can_copy_is_quarantined(spark):
+    payloads = [f'{{"geo":"Oskuria","success":{"[" * depth}{"]" * depth}}}' for depth in (1000, 1001)]
+    assert [row["geo"] for row in parsed_logins(spark, payloads)] == ["Oskuria", None]
+    checked = validate_records(records(spark, config.LOGIN_TOPIC, payloads))
+    assert tuples(checked, "record_id", "reason") == [(0, "bad_code"), (1, "not_json")]
+
+
+def test_strings_are_told_from_booleans_however_they_are_spelt(spark):
+    cases = {
+        '{"succ\\u0065ss" :\n"true"}': (None, None),
+        '{"succ\\u0065ss": true}': (True, None),
+        '{"success": "tru\\u0065"}': (None, None),
+        '{"success": "true", "success": false}': (False, None),
+        '{"success": true, "geo": {"success": "false"}}': (True, '{"success":"false"}'),
+        '{"success": true, "geo": "\\"success\\": \\"x"}': (True, '"success": "x'),
+    }
+    assert [(row["success"], row["geo"]) for row in parsed_logins(spark, cases)] == list(cases.values())
+
+
 def test_skipping_payloads_unread_misses_no_escaped_value(spark):
     given = records(spark, config.LOGIN_TOPIC, [{"EventCode": 4624}, '{"EventCode": "462\\u0034"}', {"EventCode": 1}])
     assert tuples(messages.parse_logins(given, mentioning="4624"), "EventCode") == [("4624",)] * 2

@@ -6,10 +6,9 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
 
 from tripline import config
-from tripline.functions.payloads import is_json, json_string, with_json
+from tripline.functions.payloads import is_json, json_string, with_fields
 from tripline.operators.joins import union_all
 from tripline.operators.ordered import top_per_group
 from tripline.sources.tables import literal_table
@@ -22,13 +21,10 @@ def decode_logs(records: DataFrame) -> DataFrame:
     The kind is ``object``, ``value`` for other well-formed JSON, or ``text`` for everything else.
     The severity is that of an object's top level, if it is a string.
     """
-    payload, message = F.col("payload"), F.col("_message")
-    kind = F.when(message.isNotNull(), "object").when(is_json(payload), "value").otherwise("text")
-    return (
-        with_json(records, "_message", payload, StructType().add("severity", VariantType()))
-        .withColumns({"payload_kind": kind, "severity": json_string(message["severity"])})
-        .drop("_message")
-    )
+    payload = F.col("payload")
+    kind = F.when(F.col("is_object"), "object").when(is_json(payload), "value").otherwise("text")
+    parsed = with_fields(records, payload, ["severity"], typed=["severity"])
+    return parsed.select(*records.columns, kind.alias("payload_kind"), json_string(F.col("severity")).alias("severity"))
 
 
 def flag_suspicious(

@@ -2,44 +2,51 @@
 
 Spark's JSON readers stop after the first value and ignore whatever follows it, so two messages
 glued together or a message with trailing text would pass as well-formed. A payload is therefore
-parsed inside an envelope, which only closes properly around exactly one complete value.
+parsed inside an envelope, which only closes properly around exactly one complete value. The envelope
+is sealed with a random word, so that a sender cannot close it from within.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructField, StructType
 
 MILLISECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MICROSECOND_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A field of any JSON type: the string itself or the JSON text of another value, and which of the two it is.
+JSON_VALUE = StructType().add("text", StringType()).add("is_string", BooleanType())
+
+_SEAL = f"_{secrets.token_hex(8)}"
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
+    "columnNameOfCorruptRecord": f"{_SEAL}_unreadable",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
 }
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 
 
 def _open_envelope(payload: Column, value_type: DataType) -> Column:
-    layout = (
-        StructType()
-        .add("_enclosed", ArrayType(value_type))
-        .add("_sealed", BooleanType())
-        .add("_unreadable", StringType())
-    )
-    text = F.concat(F.lit('{"_enclosed":['), payload, F.lit(',null],"_sealed":true}'))
-    return F.from_json(text, layout, _STRICT)
+    if isinstance(value_type, StructType):
+        value_type = StructType([*value_type, StructField(_SEAL, StringType())])
+    layout = StructType().add(_SEAL, ArrayType(value_type)).add(_STRICT["columnNameOfCorruptRecord"], StringType())
+    return F.from_json(F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":"-"}}]}}')), layout, _STRICT)
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    enclosed = envelope["_enclosed"]
-    intact = envelope["_sealed"] & envelope["_unreadable"].isNull()
-    return intact & (F.size(enclosed) == 2) & F.get(enclosed, 1).isNull()
+def _holds_one_value(envelope: Column, value_type: DataType) -> Column:
+    last = F.get(envelope[_SEAL], 1)
+    is_sealed = last == f'{{"{_SEAL}":"-"}}' if value_type == StringType() else last[_SEAL].isNotNull()
+    return envelope[_STRICT["columnNameOfCorruptRecord"]].isNull() & is_sealed
 
 
-def with_json(rows: DataFrame, name: str, payload: Column, value_type: DataType) -> DataFrame:
+def _with_json(rows: DataFrame, name: str, payload: Column, value_type: DataType) -> DataFrame:
     """Add the parsed payload: null unless it is one well-formed JSON value of ``value_type``.
 
     The one-element ``explode`` keeps later filters above the parse. Without it the optimizer
@@ -48,29 +55,54 @@ def with_json(rows: DataFrame, name: str, payload: Column, value_type: DataType)
     envelope = F.col("_envelope")
     return (
         rows.withColumn("_envelope", F.explode(F.array(_open_envelope(payload, value_type))))
-        .withColumn(name, F.when(_holds_one_value(envelope), envelope["_enclosed"][0]))
+        .withColumn(name, F.when(_holds_one_value(envelope, value_type), envelope[_SEAL][0]))
         .drop("_envelope")
     )
 
 
+def _seal_strings(payload: Column, names: Collection[str]) -> Column:
+    """Put the seal at the start of the named fields' string values, however the names are escaped."""
+    spellings = ("".join(rf"(?:\x{{{ord(c):x}}}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return F.regexp_replace(payload, rf'"(?:{"|".join(spellings)})"\s*+:\s*+"', f"$0{_SEAL}")
+
+
+def with_fields(rows: DataFrame, payload: Column, names: Collection[str], typed: Collection[str] = ()) -> DataFrame:
+    """Add ``is_object`` and the named top-level fields, as text or, if among ``typed``, as a ``JSON_VALUE``.
+
+    All fields are parsed as text, which any value can be, so no field's content can spoil another.
+    """
+    layout = StructType([StructField(name, StringType()) for name in names])
+    message = F.col("_message")
+
+    def field(name: str) -> Column:
+        text = F.replace(message[name], F.lit(_SEAL)) if typed else message[name]
+        is_string = message[name].startswith(_SEAL)
+        return F.struct(text.alias("text"), is_string.alias("is_string")) if name in typed else text
+
+    parsed = _with_json(rows, "_message", _seal_strings(payload, typed) if typed else payload, layout)
+    fields = {"is_object": message.isNotNull()} | {name: field(name) for name in names}
+    return parsed.withColumns(fields).drop("_message")
+
+
 def is_json(payload: Column) -> Column:
     """Whether the payload is one well-formed JSON value of any kind; never null."""
-    return F.coalesce(_holds_one_value(_open_envelope(payload, StringType())), F.lit(False))
+    return F.coalesce(_holds_one_value(_open_envelope(payload, StringType()), StringType()), F.lit(False))
 
 
 def json_boolean(value: Column) -> Column:
-    """A variant's value if it is a JSON boolean, else null: ``"false"`` and ``0`` are not."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    """A ``JSON_VALUE`` if it is a boolean, else null: ``"false"`` and ``0`` are not."""
+    return F.when(~value["is_string"] & value["text"].isin("true", "false"), value["text"] == "true")
 
 
 def json_string(value: Column) -> Column:
-    """A variant's value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A ``JSON_VALUE`` if it is a string, else null."""
+    return F.when(value["is_string"], value["text"])
 
 
 def json_elements(value: Column) -> Column:
-    """A variant's elements as text if it is a JSON array, else null."""
-    return value.try_cast("array<string>")
+    """The elements of a ``JSON_VALUE`` as text if it is an array, else null."""
+    is_array = ~value["is_string"] & value["text"].startswith("[")
+    return F.when(is_array, F.from_json(value["text"], ArrayType(StringType()), _STRICT))
 
 
 def explode_fields(rows: DataFrame, payload: Column) -> DataFrame:
@@ -81,7 +113,7 @@ def explode_fields(rows: DataFrame, payload: Column) -> DataFrame:
     last value counts.
     """
     marked = F.regexp_replace(payload, _STRING_LITERAL, '"s$1')
-    parsed = with_json(rows, "_fields", marked, MapType(StringType(), StringType()))
+    parsed = _with_json(rows, "_fields", marked, MapType(StringType(), StringType()))
     names, entries = F.map_keys("_fields"), F.map_entries("_fields")
     final_entries = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
         F.filter(

@@ -14,8 +14,6 @@ from tripline.sources import messages
 from tripline.sources.folders import save_snapshot, work_folder
 from tripline.sources.tables import read_table
 
-_CHECKED_FIELDS = ("EventCode", "timestamp", "ComputerName")
-
 
 def privilege_accounts(records: DataFrame) -> DataFrame:
     """One row per privilege message and named account, numbered from 1 in ``account_no``.
@@ -66,7 +64,9 @@ def validate_records(records: DataFrame) -> DataFrame:
         .when(F.isnull("ComputerName") & topic.isin(topics_with("ComputerName")), "no_host")
     )
     events = records.where(topic.isin(*config.EVENT_TOPICS))
-    parsed = messages.parse_messages(events, messages.message_schema(*_CHECKED_FIELDS))
+    # All declared fields are read, so that whatever a detection cannot parse is caught here.
+    declared = messages.combined_schema(*config.EVENT_TOPICS).names
+    parsed = messages.parse_messages(events, messages.message_schema(*declared))
     return messages.with_event_time(parsed).select(*records.columns, reason.alias("reason"))
 
 

@@ -37,7 +37,7 @@ def privilege_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the privilege topic as its six fields, all text, and its event time."""
     return (
         messages.parse_privileges(_records(spark, data_dir))
-        .withColumn("AccountName", F.col("AccountName").cast("string"))
+        .withColumn("AccountName", F.col("AccountName.text"))
         .select("record_id", *messages.PRIVILEGE_SCHEMA.names, "event_time")
     )
 

@@ -8,17 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 from tripline import config
-from tripline.functions.payloads import json_boolean, with_json
+from tripline.functions.payloads import JSON_VALUE, json_boolean, with_fields
 from tripline.functions.times import iso_time
 
 
@@ -36,7 +29,7 @@ PROCESS_SCHEMA = message_schema(
     *_HEADER, "ComputerName", "NewProcessName", "ProcessCreator", "ProcessCommandLine"
 )
 PRIVILEGE_SCHEMA = message_schema(
-    *_HEADER, "ComputerName", "AccountName", "Privilege", AccountName=VariantType()
+    *_HEADER, "ComputerName", "AccountName", "Privilege", AccountName=JSON_VALUE
 )
 ACCOUNT_SCHEMA = message_schema(*_HEADER, "ComputerName", "new_account_name", "Privileges")
 INSTALL_SCHEMA = message_schema(*_HEADER, "Security ID", "AccountName", "ServiceName")
@@ -59,7 +52,7 @@ def combined_schema(*topics: str) -> StructType:
     fields: dict[str, StructField] = {}
     for topic in topics:
         for field in TOPIC_SCHEMAS[topic]:
-            if field.name not in fields or field.dataType == VariantType():
+            if field.name not in fields or field.dataType == JSON_VALUE:
                 fields[field.name] = field
     return StructType(list(fields.values()))
 
@@ -70,18 +63,9 @@ def parse_messages(records: DataFrame, schema: StructType) -> DataFrame:
     A text field holds a JSON string as it is and any other value as its JSON text. A boolean field
     is null unless it holds a JSON boolean. One bad field does not spoil the others.
     """
-    booleans = {field.name for field in schema if field.dataType == BooleanType()}
-    lenient = StructType(
-        [StructField(f.name, VariantType()) if f.name in booleans else f for f in schema]
-    )
-    message = F.col("_message")
-    fields = [
-        (json_boolean(message[name]) if name in booleans else message[name]).alias(name)
-        for name in schema.names
-    ]
-    return with_json(records, "_message", F.col("payload"), lenient).select(
-        *records.columns, message.isNotNull().alias("is_object"), *fields
-    )
+    typed = [field.name for field in schema if field.dataType != StringType()]
+    booleans = {field.name: json_boolean(F.col(field.name)) for field in schema if field.dataType == BooleanType()}
+    return with_fields(records, F.col("payload"), schema.names, typed).withColumns(booleans)
 
 
 def with_event_time(messages: DataFrame) -> DataFrame:
@@ -113,5 +97,5 @@ def parse_processes(records: DataFrame) -> DataFrame:
 
 
 def parse_privileges(records: DataFrame, topic: str = config.PRIVILEGE_TOPIC) -> DataFrame:
-    """Privilege assignments. ``AccountName`` is a variant: senders write an array or a string."""
+    """Privilege assignments. ``AccountName`` is a ``JSON_VALUE``: senders write an array or a string."""
     return parse_topic(records, topic, PRIVILEGE_SCHEMA)
