@@ -70,6 +70,16 @@ def test_running_totals_carry_across_slices(spark, both_ways):
     )
 
 
+def test_slices_and_their_carries_share_one_scan_and_one_shuffle(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 2 = 0, NULL, string(id)) AS key", "id", "-id AS other")
+    numbered = with_running(rows, ["key"], ["id"], number=(F.sum, F.lit(1))).where("number = 150000").select("other")
+    assert numbered.collect() == [(-299_998,)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Range (") == plan.count("ReusedExchange") == 1
+    # The other exchanges move one row per slice.
+    assert plan.count("- Exchange ") == 4
+
+
 @pytest.mark.parametrize("following", [False, True])
 def test_neighbours_are_found_across_slices(spark, both_ways, following):
     rows = scattered(2)
@@ -144,8 +154,7 @@ def test_sessions_split_only_at_longer_gaps(spark):
 
 
 @pytest.mark.parametrize("count", [40, 400, 4000])
-@pytest.mark.parametrize("steps_per_slice", [1, 2, 12])
-def test_spaced_instants_equal_one_sequential_walk(spark, count, steps_per_slice):
+def test_spaced_instants_equal_one_sequential_walk(spark, count, both_ways):
     rows = scattered(count, count)
     expected = set()
     for group in groups(rows):
@@ -154,7 +163,7 @@ def test_spaced_instants_equal_one_sequential_walk(spark, count, steps_per_slice
             if time >= ready:
                 expected.add((key, time))
                 ready = time + 4 * MINUTE
-    picked = tuples(spaced_instants(spark.createDataFrame(rows, SCHEMA), ["key"], "time", 4 * MINUTE, steps_per_slice))
+    picked = tuples(spaced_instants(spark.createDataFrame(rows, SCHEMA), ["key"], "time", 4 * MINUTE))
     assert (set(picked), len(picked)) == (expected, len(expected))
 
 

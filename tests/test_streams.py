@@ -5,9 +5,11 @@ import time
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
+from hashlib import sha256
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -27,11 +29,12 @@ from tripline import catalog, config
 from tripline.plans import recorded
 from tripline.session import CLUSTER_SETTINGS
 from tripline.sources.alert_sinks import FileAlerts
-from tripline.sources.folders import Folder, Publisher
+from tripline.sources.folders import Folder, Publisher, work_folder
 from tripline.sources.tables import table_path
 from tripline.sources.topics import ARRIVAL_ORDER, RecordedTopics
 from tripline.streaming import access, attacks, ingest, live_tables, service
 from tripline.streaming.context import StreamContext, await_all
+from tripline.streaming.folds import notes_table
 
 JOBS = catalog.jobs()
 STATEMENTS = catalog.sql_statements()
@@ -66,6 +69,10 @@ def latest_state(spark, tmp_path, name):
     return spark.read.parquet(str(max(states, key=lambda state: int(state.name))))
 
 
+def notes(spark, tmp_path, name, memory):
+    return notes_table(StreamContext.recorded(spark, str(tmp_path / "data"), str(tmp_path / "work")), name, memory)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -219,8 +226,36 @@ def test_the_correlation_waits_across_a_restart_and_then_forgets(spark, feed, tm
     context = StreamContext.recorded(spark, str(tmp_path / "data"), str(tmp_path / "work"))
     query = service.start_detection(context, FileAlerts(context.outputs.path), config.RDP_ALERTS)
     await_all([query])
-    # Only the last logon, in its two slots, and the last privilege event are still held.
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    # Only the last logon, in its two slots of each lane, and the last privilege event are still held.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * config.DEFAULT_POLICY.correlation_lanes + 1
+
+
+def test_one_busy_host_in_one_slot_is_paired_by_all_tasks(spark, feed, tmp_path):
+    busy = [privilege("gate", second // 2) for second in range(120)]
+    pairs = feed(service.rdp_privilege_alert_stream, logon("gate", 0), *busy)
+    assert tuples(pairs, "rdp_time", "priv_time") == [(at(0), at(second // 2)) for second in range(120)]
+    checkpoint = str(tmp_path / "work" / "checkpoints" / config.RDP_ALERTS)
+    held = spark.read.format("statestore").option("joinSide", "right").load(checkpoint)
+    assert set(column(held, "partition_id")) == set(range(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+@pytest.mark.parametrize(
+    ("name", "time", "per_attack"),
+    [
+        ("brute_force_alert_stream", "end_time", 4),
+        ("brute_force_restart", "end_time", 4),
+        ("distributed_brute_force_stream", "end_time", 4),
+        ("rdp_privilege_alert_stream", "rdp_time", 1),
+        ("rdp_process_alert_stream", "priv_time", 1),
+    ],
+)
+def test_a_backlog_keeps_the_events_of_zeroed_clocks(feed, name, time, per_attack):
+    attack = [failure(address, 0) for address in "aaaaabcde"] + [logon("a", 0), privilege("a", 0)]
+    attack.append((config.PROCESS_TOPIC, {"ComputerName": "a"}))
+    years = (1601, 1969, 1970, 2000)
+    dated = [(topic, fields | {"timestamp": f"{year}-01-01T00:00:00"}) for year in years for topic, fields in attack]
+    alerts = feed(JOBS[name], *dated, failure("clock", 0))
+    assert Counter(moment.year for moment in column(alerts, time)) == dict.fromkeys(years, per_attack)
 
 
 def test_an_unconfigured_local_session_gets_one_state_store_per_core(spark, configure, dense_logs):
@@ -238,7 +273,22 @@ def test_resends_extend_the_horizon_and_old_payloads_are_forgotten(spark, feed,
     feed(job, ("t", "same", 300))
     kept = feed(job, ("t", "same", 600), ("t", "same", 900.000001))
     assert column(kept, "record_id") == [0, 1, 2, 3, 4, 7]
-    assert tuples(latest_state(spark, tmp_path, "kept_records")) == [("t", "same", at(900.000001))]
+    remembered = notes(spark, tmp_path, "kept_records", ingest.ResendFilter()).read()
+    assert tuples(remembered) == [("t", sha256(b"same").digest(), at(900.000001))]
+
+
+@pytest.mark.parametrize("job", [ingest.dedupe_resent_stream, access.orphan_privilege_stream])
+def test_a_tiny_batch_beside_a_large_state_writes_little_and_no_empty_output(spark, feed, tmp_path, job):
+    def files():
+        shared = Path(work_folder(spark).path.removeprefix("file:")).parent
+        return {*(tmp_path / "work").rglob("*.parquet"), *shared.rglob("*.parquet")}
+
+    feed(job, *(logon(f"WKS-{number}", 0) for number in range(2000)))
+    before = files()
+    feed(job, logon("WKS-7", 0))
+    written = files() - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+    assert all("notes" in file.parts for file in written)
 
 
 def test_the_throttle_holds_back_a_violation_that_is_read_out_of_order(feed):
@@ -275,7 +325,8 @@ def test_privileges_wait_for_their_logon_until_both_logs_have_passed(spark, feed
     assert feed(job, *waiting, privilege("clock", 9000), logon("clock", 300)).count() == 0
     assert column(feed(job, logon("straggler", 0), logon("clock", 300.000001)), "computer_name") == ["expired"]
     assert column(feed(job, privilege("late", -5), logon("clock", 8000)), "computer_name") == ["expired"]
-    remembered = column(latest_state(spark, tmp_path, "orphan_privileges"), "computer_name")
+    memory = access.OrphanPrivileges(timedelta(seconds=shift), config.DEFAULT_POLICY.lateness)
+    remembered = column(notes(spark, tmp_path, "orphan_privileges", memory).read(), "computer_name")
     assert set(remembered) == {"clock", "straggler"}
 
 

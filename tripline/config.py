@@ -112,6 +112,8 @@ class Policy:
         failure_slide: distance between the starts of two windows.
         correlated_topic: the topic whose events are paired with remote desktop logons.
         correlation_range: how long after the logon such an event alerts.
+        correlation_lanes: over how many tasks a stream spreads the pairing of one busy host. Each
+            lane holds a copy of the logons. Keep it unchanged for the life of a checkpoint.
         lateness: how long streams wait for stragglers before they close a window.
         max_clock_lead: if set, streams that wait by event time ignore events dated further than this
             after their arrival. One such event would otherwise make all later ones look late.
@@ -125,6 +127,7 @@ class Policy:
     failure_slide: timedelta = timedelta(seconds=30)
     correlated_topic: str = PRIVILEGE_TOPIC
     correlation_range: timedelta = timedelta(minutes=10)
+    correlation_lanes: int = 16
     lateness: timedelta = timedelta(minutes=5)
     max_clock_lead: timedelta | None = None
 
@@ -135,6 +138,8 @@ class Policy:
             raise ValueError("failure_slide must be positive and at most failure_window")
         if self.correlation_range <= timedelta(0):
             raise ValueError("correlation_range must be positive")
+        if self.correlation_lanes < 1:
+            raise ValueError("correlation_lanes must be at least 1")
         if self.lateness < timedelta(0):
             raise ValueError("lateness must not be negative")
 

@@ -5,6 +5,7 @@ The conditions are also exposed as column expressions, so that archive jobs appl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripline import config
 from tripline.config import DEFAULT_POLICY, Policy, ProcessRule
-from tripline.functions.times import interval, interval_text
+from tripline.functions.times import SECOND, interval, interval_text, micros
 from tripline.operators.joins import join_within
 from tripline.sources.messages import (
     PROCESS_SCHEMA,
@@ -32,15 +33,38 @@ RDP_LABELS = {
     "mitre_technique": "T1078",
 }
 
+_TWO_MILLENNIA = timedelta(days=2000 * 365)
+
 
 def with_labels(alerts: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Append constant columns."""
     return alerts.withColumns({name: F.lit(value) for name, value in labels.items()})
 
 
-def with_lateness(events: DataFrame, delay: timedelta, time: str = "event_time") -> DataFrame:
-    """Let a stream close windows and forget state ``delay`` behind its greatest event time."""
-    return events.withWatermark(time, interval_text(delay)) if events.isStreaming else events
+def _stream_shift(policy: Policy) -> int:
+    """Microseconds that take the year 1 past 1970 and leave the edges of windows where they are."""
+    step = math.lcm(micros(policy.failure_slide), micros(SECOND))
+    return -(-micros(_TWO_MILLENNIA) // step) * step
+
+
+def with_lateness(events: DataFrame, policy: Policy = DEFAULT_POLICY, time: str = "event_time") -> DataFrame:
+    """Let a stream close windows and forget state the policy's lateness behind its greatest event time.
+
+    Spark's first watermark is the start of 1970, which would drop the events of zeroed clocks. A
+    stream's time is therefore moved ahead, and ``with_true_times`` has to move its results back.
+    """
+    if not events.isStreaming:
+        return events
+    shifted = events.withColumn(time, F.timestamp_micros(F.unix_micros(time) + _stream_shift(policy)))
+    return shifted.withWatermark(time, interval_text(policy.lateness))
+
+
+def with_true_times(results: DataFrame, policy: Policy, *times: str) -> DataFrame:
+    """Undo, in the named columns, the shift that ``with_lateness`` gave a stream."""
+    if not results.isStreaming:
+        return results
+    shift = _stream_shift(policy)
+    return results.withColumns({time: F.timestamp_micros(F.unix_micros(time) - shift) for time in times})
 
 
 def without_future_events(messages: DataFrame, policy: Policy) -> DataFrame:
@@ -86,13 +110,13 @@ def brute_force(logins: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     """
     failures = timed_failures(without_future_events(logins, policy))
     windows = (
-        with_lateness(failures.select("src_ip", "event_time"), policy.lateness)
+        with_lateness(failures.select("src_ip", "event_time"), policy)
         .groupBy("src_ip", failure_window(policy))
         .agg(F.count("*").alias("failed_count"))
         .where(F.col("failed_count") >= policy.failure_threshold)
         .selectExpr("src_ip", "window.start AS start_time", "window.end AS end_time", "failed_count")
     )
-    return with_labels(windows, BRUTE_FORCE_LABELS)
+    return with_labels(with_true_times(windows, policy, "start_time", "end_time"), BRUTE_FORCE_LABELS)
 
 
 def rule_matches(rule: ProcessRule, parent: Column, child: Column, match_child: bool) -> Column:
@@ -156,23 +180,26 @@ def rdp_privilege(
 ) -> DataFrame:
     """An alert for every privilege event that closely follows a remote desktop logon on its host.
 
-    Hosts must be spelt alike. Both streams carry a watermark, so state stays bounded.
+    Hosts must be spelt alike. Both streams carry a watermark, so state stays bounded. Live events all
+    lie in the current time slot, and Spark never splits a stateful join. So a stream deals each
+    host's privilege events over several lanes, and copies the rarer logons into all of them.
     """
+    lanes = policy.correlation_lanes if logins.isStreaming else 1
 
-    def timeline(messages: DataFrame, time: str) -> DataFrame:
+    def timeline(messages: DataFrame, time: str, lane: Column) -> DataFrame:
         placed = having(without_future_events(messages, policy), "ComputerName", "event_time")
-        events = placed.select("ComputerName", F.col("event_time").alias(time))
-        return with_lateness(events, policy.lateness, time)
+        events = placed.select("ComputerName", lane.alias("lane"), F.col("event_time").alias(time))
+        return with_lateness(events, policy, time)
 
     pairs = join_within(
-        timeline(rdp_logons(logins), "rdp_time"),
-        timeline(privileges, "priv_time"),
-        ["ComputerName"],
+        timeline(rdp_logons(logins), "rdp_time", F.explode(F.lit([*range(lanes)]))),
+        timeline(privileges, "priv_time", F.pmod(F.hash("record_id"), F.lit(lanes))),
+        ["ComputerName", "lane"],
         "rdp_time",
         "priv_time",
         policy.correlation_range,
     )
-    return with_labels(pairs, RDP_LABELS)
+    return with_labels(with_true_times(pairs.drop("lane"), policy, "rdp_time", "priv_time"), RDP_LABELS)
 
 
 # A function that gives records, batch or streaming, among which are all those of a topic.

@@ -108,7 +108,7 @@ def login_tokens(logins: DataFrame, history: DataFrame, policy: Policy = DEFAULT
     Only events of ``history`` that arrived strictly earlier are used, as in live scoring.
     """
     columns = ("arrived_at", "src_ip", "computer_name", "success")
-    attempts = each_once(history.where("success IS NOT NULL"), *columns)
+    attempts = materialize(each_once(history.where("success IS NOT NULL"), *columns))
     described = materialize(each_once(logins, *columns, "event_code", "logon_type", "geo"))
     failed = ~F.col("success")
     for party in ("src_ip", "computer_name"):

@@ -2,7 +2,7 @@
 
 A window partitioned by host sends all rows of the busiest host through one task. Here a group that
 is too large is cut into consecutive slices, which are processed in parallel. What precedes a slice
-is summed up separately and enters it as one extra row.
+is summed up from the same shuffle, and joined to it as one row.
 """
 
 from __future__ import annotations
@@ -17,28 +17,52 @@ from tripline.operators.slicing import find_slices
 from tripline.sources.tables import having
 
 
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+# How two partial results of an aggregate combine, if either may be null.
+_PAIRWISE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
+
+
+def _pinned(rows: DataFrame, passing: Sequence[str] = ()) -> DataFrame:
+    """The same rows behind a generator, which pruning and filters pass only for the ``passing`` columns."""
+    pinned = F.struct(*(name for name in rows.columns if name not in passing))
+    return rows.select(*passing, F.inline(F.array(pinned)))
+
+
 def _over_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     summaries: Mapping[str, Column],
-    results: Callable[[WindowSpec], dict[str, Column]],
+    results: Callable[[WindowSpec, Mapping[str, Column]], dict[str, Column]],
     direction: Callable[[str], Column] = F.asc,
 ) -> DataFrame:
-    """Add window ``results`` that need to know of earlier rows only what the ``summaries`` aggregate."""
+    """Add window ``results`` that need to know of earlier slices only what the ``summaries`` aggregate."""
     slices = find_slices(rows, keys, order)
     if slices is None:
-        return rows.withColumns(results(Window.partitionBy(*keys).orderBy(*map(direction, order))))
+        whole = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        return rows.withColumns(results(whole, dict.fromkeys(summaries, F.lit(None))))
+    part = F.struct("_slice", *keys)
+    # Pinned, both readers ask for the very same shuffle, so Spark computes the input once.
+    dealt = slices.assign(rows, "_slice").repartition(part)
     earlier = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(summary.over(earlier).alias(name) for name, summary in summaries.items()))
     carried = (
-        slices.assign(rows.where(slices.is_hot), "_slice")
+        having(_pinned(dealt), "_slice")
         .groupBy("_slice", *keys)
         .agg(*(summary.alias(name) for name, summary in summaries.items()))
-        .withColumns({name: summary.over(earlier) for name, summary in summaries.items()})
+        .select(part.alias("_part"), before.alias("_carried"))
+    )
+    # The hash leads only to make sorting cheap.
+    in_slice = Window.partitionBy(F.xxhash64(part), part).orderBy(*map(direction, order))
+    return (
+        _pinned(dealt, ["_slice", *keys])
+        .join(carried.hint("shuffle_hash"), part == F.col("_part"), "left")
+        .withColumns(results(in_slice, {name: F.col("_carried")[name] for name in summaries}))
+        .select(*rows.columns)
     )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first("_is_row"), *map(direction, order))
-    mixed = union_all([slices.assign(rows, "_slice").withColumn("_is_row", F.lit(True)), carried])
-    return mixed.withColumns(results(in_slice)).where("_is_row").drop("_slice", "_is_row")
 
 
 def with_running(
@@ -48,14 +72,14 @@ def with_running(
 
     Only rows that ``order`` tells apart can be divided among tasks, so it should end in an id.
     """
-    combined = {name: combine(name) for name, (combine, _) in totals.items()}
 
-    def so_far(in_order: WindowSpec) -> dict[str, Column]:
+    def so_far(in_order: WindowSpec, carried: Mapping[str, Column]) -> dict[str, Column]:
         frame = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: total.over(frame) for name, total in combined.items()}
+        return {name: _PAIRWISE[total](total(name).over(frame), carried[name]) for name, (total, _) in totals.items()}
 
     values = {name: value for name, (_, value) in totals.items()}
-    return _over_groups(rows.withColumns(values), keys, order, combined, so_far)
+    summaries = {name: total(name) for name, (total, _) in totals.items()}
+    return _over_groups(rows.withColumns(values), keys, order, summaries, so_far)
 
 
 def with_neighbour(
@@ -73,7 +97,7 @@ def with_neighbour(
         keys,
         order,
         {name: nearest(name)},
-        lambda in_order: {name: F.lag(name).over(in_order)},
+        lambda in_order, carried: {name: F.coalesce(F.lag(name).over(in_order), carried[name])},
         direction,
     )
 

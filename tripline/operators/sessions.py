@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import micros, round_down, time_slot
-from tripline.operators.joins import join_null_safe
-
-_DAWN_OF_TIME = -(2**62)
+from tripline.operators.joins import union_all
+from tripline.operators.ordered import join_as_of
+from tripline.sources.folders import materialize, materialize_measured, release
 
 
 def session_slots(
@@ -37,82 +37,49 @@ def session_slots(
     )
 
 
-def spaced_instants(
-    rows: DataFrame, keys: Sequence[str], time: str, spacing: timedelta, steps_per_slice: int = 12
-) -> DataFrame:
+def spaced_instants(rows: DataFrame, keys: Sequence[str], time: str, spacing: timedelta) -> DataFrame:
     """Per key, pick the first instant, then always the next one at least ``spacing`` later.
 
-    Each pick depends on the one before, yet a busy key is not walked by a single task. Its time is
-    cut into slices, and each slice works out where the walk would leave it for every instant at
-    which the walk could enter. Only those ways through are brought together to find the true entry
-    of each slice, and the slices then make their picks in parallel. Null keys form a group.
+    Each pick depends on the one before, yet a busy key is not walked by a single task. An instant
+    after a quiet spell is picked for certain. Every instant points to the one that would be picked
+    after it, and each pass follows these pointers twice as far as the last, so passes grow with the
+    logarithm of the picks in the longest unbroken flood. Null keys form a group.
     """
-    gap = micros(spacing)
-    in_slice = [*keys, "_slice"]
-    too_soon = (
-        Window.partitionBy(*in_slice).orderBy("at").rangeBetween(Window.unboundedPreceding, gap - 1)
-    )
-    slices = (
-        rows.select(
-            *keys,
-            time_slot(time, spacing * steps_per_slice).alias("_slice"),
-            F.unix_micros(time).alias("at"),
-        )
-        .distinct()
-        .withColumn("next_index", F.count("*").over(too_soon).cast("int"))
-        .groupBy(*in_slice)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "next_index"))).alias("_instants"))
-    )
-    entries = (
-        _ways_through(slices, keys, steps_per_slice)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("enter", "leave"))).alias("_ways"))
-        .select(*keys, F.inline(_walk(F.col("_ways"), F.lit(_DAWN_OF_TIME), gap)))
-        .select(*keys, round_down(F.col("enter"), gap * steps_per_slice).alias("_slice"), "ready")
-    )
-    steps = F.transform("_instants.at", lambda at: F.struct(at.alias("enter"), at.alias("leave")))
+    unfinished = F.count_if(F.col("picked") & F.isnotnull("next"))
+    instants = materialize(rows.select(F.struct(*keys).alias("key"), F.unix_micros(time).alias("at")).distinct())
+    walk, remaining = materialize_measured(_pointers(instants, micros(spacing)), unfinished)
+    release(instants)
+    while remaining:
+        further, remaining = materialize_measured(_jump(walk), unfinished)
+        release(walk)
+        walk = further
+    return walk.where("picked").select("key.*", F.timestamp_micros("at").alias(time))
+
+
+def _pointers(instants: DataFrame, gap: int) -> DataFrame:
+    """Whether each instant is ``picked`` for certain, and the ``next`` after it, unless that one is too."""
+    at = F.col("at")
+    slots = instants.groupBy("key", round_down(at, gap)).agg(F.min(at).alias("at"), F.max(at).alias("until"))
+    quiet = at - F.lag("until").over(Window.partitionBy("key").orderBy(at))
+    firsts = slots.select("key", "at", (quiet.isNull() | (quiet >= gap)).alias("picked"))
+    marked = union_all([instants.withColumn("picked", F.lit(False)), materialize(firsts.where("picked"))])
+    # With time running backwards, the as-of lookup finds the earliest later instant, and prefers its picked row.
+    asking, offered = marked.withColumn("ago", -at - gap), marked.withColumn("ago", -at)
     return (
-        join_null_safe(slices, entries, in_slice)
-        .select(*keys, F.inline(_walk(steps, F.col("ready"), gap)))
-        .select(*keys, F.timestamp_micros("enter").alias(time))
+        join_as_of(asking, offered, ["key"], "ago", "successor")
+        .groupBy("key", "at")
+        .agg(F.max("picked").alias("picked"), F.expr("max(IF(successor.picked, NULL, successor.at)) AS next"))
     )
 
 
-def _ways_through(slices: DataFrame, keys: Sequence[str], most_steps: int) -> DataFrame:
-    """The instants at which a walk can ``enter`` each slice, with those at which it would ``leave``.
-
-    Of neighbouring entries that lead to the same instant, the last one stands for all.
-    """
-    instants = F.col("_instants")
-
-    def advance(index: Column, _: Column) -> Column:
-        following = instants[index]["next_index"]
-        return F.when(following < F.size(instants), following).otherwise(index)
-
-    def way(index: Column) -> Column:
-        last_pick = F.aggregate(F.sequence(F.lit(1), F.lit(most_steps)), index, advance)
-        enter, leave = instants[index]["at"], instants[last_pick]["at"]
-        return F.struct(enter.alias("enter"), leave.alias("leave"))
-
-    last_entry = F.least(instants[0]["next_index"], F.size(instants) - 1)
-    ways = slices.select(*keys, F.transform(F.sequence(F.lit(0), last_entry), way).alias("_ways"))
-    needed = F.filter("_ways", lambda one, at: ~one["leave"].eqNullSafe(F.get("_ways", at + 1)["leave"]))
-    return ways.select(*keys, F.inline(needed))
-
-
-def _walk(steps: Column, ready: Column, gap: int) -> Column:
-    """Take the first step from ``ready`` on, and be ready again ``gap`` after leaving it.
-
-    Returns, for each step taken, when the walk was ``ready`` and the step's ``enter``.
-    """
-
-    def state(ready_at: Column, taken: Column) -> Column:
-        return F.struct(ready_at.alias("ready"), taken.alias("taken"))
-
-    def visit(walk: Column, step: Column) -> Column:
-        note = F.struct(walk["ready"].alias("ready"), step["enter"].alias("enter"))
-        onward = state(step["leave"] + gap, F.array_append(walk["taken"], note))
-        return F.when(step["enter"] >= walk["ready"], onward).otherwise(walk)
-
-    start = state(ready, F.array().cast("array<struct<ready: bigint, enter: bigint>>"))
-    return F.aggregate(steps, start, visit, lambda walk: walk["taken"])
+def _jump(walk: DataFrame) -> DataFrame:
+    """Pick what the picks point to, and double all pointers. An instant that nothing points to is dropped."""
+    targets = walk.where("next IS NOT NULL").selectExpr("key", "next AS at", "picked", "true AS is_target")
+    onward = walk.join(walk.selectExpr("key", "at AS next", "next AS beyond"), ["key", "next"])
+    return (
+        union_all([walk.where("picked").drop("next"), targets, onward.selectExpr("key", "at", "beyond AS next")])
+        .groupBy("key", "at")
+        .agg(*(F.max(name).alias(name) for name in ("picked", "next", "is_target")))
+        .where("picked OR is_target")
+        .drop("is_target")
+    )

@@ -9,7 +9,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 # Where the frames that ``materialize`` has returned are stored.
 _MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("temporary_tables", default=None)
 
 
 class Folder:
@@ -108,8 +111,7 @@ class Publisher:
         draft = self._draft()
         rows.write.parquet(draft.path)
         if draft.read(rows.schema).isEmpty():
-            file_system, path = _locate(draft)
-            file_system.delete(path, True)
+            _discard(draft)
         else:
             self._reveal(draft, name)
 
@@ -127,8 +129,7 @@ class Publisher:
     def retain(self, names: set[str]) -> None:
         """Remove what this very object has published, except ``names``. Nothing else is touched."""
         for name in self._published - names:
-            file_system, path = _locate(self.folder / name)
-            file_system.delete(path, True)
+            _discard(self.folder / name)
         self._published &= names
 
     def _draft(self) -> Folder:
@@ -176,14 +177,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system.deleteOnExit(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _MATERIALIZED[stored] = folder
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
     return stored
 
 
 def release(*stored: DataFrame) -> None:
     """Remove the tables behind frames that ``materialize`` returned. Nothing may read them again."""
     for frame in stored:
-        file_system, path = _locate(_MATERIALIZED.pop(frame))
-        file_system.delete(path, True)
+        _discard(_MATERIALIZED.pop(frame))
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove at the end whatever this thread materializes within, as a stream must after every batch."""
+    made: list[Folder] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            _discard(folder)
+
+
+def _discard(folder: Folder) -> None:
+    file_system, path = _locate(folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.config import DEFAULT_POLICY, LOGIN_TOPIC, LOGON_CODE, PRIVILEGE_TOPIC, Policy
 from tripline.detections import without_future_events
 from tripline.functions.times import HOUR, interval, micros, micros_between, time_slot
-from tripline.operators.joins import lookup_table, union_all
+from tripline.operators.joins import lookup_table, prefilter, union_all
 from tripline.operators.ordered import join_as_of
+from tripline.sources.folders import materialize
 from tripline.sources.messages import parse_logins, parse_privileges
 from tripline.sources.tables import having, read_table, stream_table
 from tripline.sources.topics import ARRIVAL_ORDER
 from tripline.streaming.context import StreamContext, await_all
-from tripline.streaming.folds import Fold, start_fold
+from tripline.streaming.folds import Memory, start_remembering
 
 NEW_SOURCE_SCHEMA = (
     "computer_name string, src_ip string, record_id bigint, arrived_at timestamp, geo string, "
@@ -70,7 +71,7 @@ def new_source_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 @dataclass(frozen=True)
-class OrphanPrivileges(Fold):
+class OrphanPrivileges(Memory):
     """Reports privilege events with no logon on their host in the ``look_back`` before them.
 
     An event waits until both logs have moved more than ``lateness`` past it, since its logon may
@@ -90,32 +91,27 @@ class OrphanPrivileges(Fold):
         both_reached = seen.agg(F.when(logon.isNotNull() & privilege.isNotNull(), F.least(logon, privilege))).scalar()
         return (F.col("event_time") < both_reached - interval(self.lateness + margin)).eqNullSafe(True)
 
-    def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        """The logons that matter, and all undecided privilege events that did not come too late."""
-        events = union_all([batch.where(F.col("is_logon") | ~self._is_settled(state)), state])
-        logons = (
-            events.where("is_logon")
-            .groupBy("is_logon", "computer_name", time_slot("event_time", self.look_back))
-            .agg(F.array_distinct(F.array(F.min("event_time"), F.max("event_time"))).alias("ends"))
-            .select("is_logon", "computer_name", F.explode("ends").alias("event_time"))
-        )
-        return union_all([events.where("NOT is_logon"), logons])
-
-    def output(self, ledger: DataFrame) -> DataFrame:
-        """The orphans among the privilege events that can now be decided."""
-        decided = ledger.where(~F.col("is_logon") & self._is_settled(ledger))
-        logons = ledger.where("is_logon").select("computer_name", "event_time")
+    def output(self, batch: DataFrame, notes: DataFrame) -> DataFrame:
+        """The orphans among the privilege events that this batch settles. Those settled before came too late."""
+        events = union_all([batch, notes])
+        decided = materialize(events.where(~F.col("is_logon") & self._is_settled(events) & ~self._is_settled(notes)))
+        logons = prefilter(events.where("is_logon"), decided.select("computer_name").distinct())
         since_logon = micros_between("logon.event_time", "event_time")
         return (
-            join_as_of(decided, logons, ["computer_name"], "event_time", "logon")
+            join_as_of(decided, logons.select("computer_name", "event_time"), ["computer_name"], "event_time", "logon")
             .where(F.isnull("logon") | (since_logon > micros(self.look_back)))
             .selectExpr("record_id", "computer_name", "event_time AS priv_time", "privilege_name")
         )
 
-    def state(self, ledger: DataFrame) -> DataFrame:
+    def condense(self, notes: DataFrame) -> DataFrame:
         """The undecided privilege events, and the logons that could still explain one."""
-        expired, decided = self._is_settled(ledger, self.look_back), self._is_settled(ledger)
-        return ledger.where(~F.when(F.col("is_logon"), expired).otherwise(decided))
+        logons = (
+            notes.where(F.col("is_logon") & ~self._is_settled(notes, self.look_back))
+            .groupBy("is_logon", "computer_name", time_slot("event_time", self.look_back))
+            .agg(F.array_distinct(F.array(F.min("event_time"), F.max("event_time"))).alias("ends"))
+            .select("is_logon", "computer_name", F.explode("ends").alias("event_time"))
+        )
+        return union_all([notes.where(~F.col("is_logon") & ~self._is_settled(notes)), logons])
 
 
 def start_orphan_privileges(
@@ -130,7 +126,7 @@ def start_orphan_privileges(
     )
     events = without_future_events(union_all([privileges, logons]), policy)
     placed = having(events, "computer_name", "event_time").drop("arrived_at")
-    return start_fold(context, "orphan_privileges", placed, OrphanPrivileges(look_back, policy.lateness))
+    return start_remembering(context, "orphan_privileges", placed, OrphanPrivileges(look_back, policy.lateness))
 
 
 def orphan_privilege_stream(

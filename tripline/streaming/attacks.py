@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline import detections
 from tripline.config import DEFAULT_POLICY, LOGIN_TOPIC, Policy
 from tripline.functions.times import MINUTE, micros, micros_between, time_slot
-from tripline.operators.joins import join_null_safe, union_all
+from tripline.operators.joins import join_null_safe, lookup_table, union_all
 from tripline.operators.sessions import session_slots, spaced_instants
 from tripline.sources.messages import parse_logins
 from tripline.sources.tables import having
@@ -54,7 +54,7 @@ class Throttle(Fold):
         is_earlier, is_due = clock < F.col("due"), clock == F.col("due")
         # A slot as long as the wait holds one publication at most.
         slots = (
-            join_null_safe(violations.select("*", slot), due, ["src_ip", "slot"], "left")
+            join_null_safe(violations.select("*", slot), lookup_table(due), ["src_ip", "slot"], "left")
             .groupBy("src_ip", "slot")
             .agg(
                 F.sum(weight).alias("in_slot"),
@@ -196,8 +196,8 @@ def distributed_brute_force(
     failures = having(timed, "ComputerName", "src_ip").selectExpr(
         "ComputerName AS computer_name", "src_ip", "event_time"
     )
-    return (
-        detections.with_lateness(failures, policy.lateness)
+    attacks = (
+        detections.with_lateness(failures, policy)
         .groupBy("computer_name", "src_ip", detections.failure_window(policy))
         .count()
         .groupBy("computer_name", "window")
@@ -211,6 +211,7 @@ def distributed_brute_force(
             "failed_count",
         )
     )
+    return detections.with_true_times(attacks, policy, "start_time", "end_time")
 
 
 def start_distributed_attacks(

@@ -85,7 +85,7 @@ class StreamContext:
         return self.start(name, writer.partitionBy(*partition_by) if partition_by else writer)
 
     def batch_appender(self, name: str) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function that appends to a table and skips a batch it already has."""
+        """A ``foreachBatch`` function that appends a folder per batch with rows, and skips one it already has."""
         output = Publisher(self.outputs / name)
 
         def append(rows: DataFrame, batch_id: int) -> None:
@@ -94,7 +94,7 @@ class StreamContext:
                 # Stateful operators upstream save their state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
             else:
-                output.table(entry, rows)
+                output.table_unless_empty(entry, rows)
 
         return append
 

@@ -3,32 +3,30 @@
 Spark's per-key state operators hand all of a key's rows to one task, in no particular order, and
 their watermarks have millisecond precision. A fold suits jobs that need arrival order, exact
 boundaries, or a busy key spread over many tasks.
+
+A ``Fold`` writes its state anew after each batch, which suits a state that is small or changes
+throughout. A ``Memory`` only ever adds to it, so a batch writes no more than it brings.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripline.sources.folders import Publisher
+from tripline.sources.folders import Publisher, temporary_tables
+from tripline.sources.versioned import MergeTable
 from tripline.streaming.context import StreamContext
 
 
 class Fold(ABC):
-    """One step of a stateful stream.
-
-    Attributes:
-        state_schema: the columns of what is remembered between batches.
-        worth_caching: whether a batch and its ledger cost more to compute again than to keep.
-    """
+    """One step of a stateful stream; ``state_schema`` has the columns of what it remembers."""
 
     state_schema: ClassVar[str]
-    worth_caching: ClassVar[bool] = True
 
     @abstractmethod
     def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
@@ -43,6 +41,20 @@ class Fold(ABC):
         """The rows to remember; everything else is forgotten."""
 
 
+class Memory(ABC):
+    """A stateful stream whose state consists of notes, in ``state_schema``, that only expire."""
+
+    state_schema: ClassVar[str]
+
+    @abstractmethod
+    def output(self, batch: DataFrame, notes: DataFrame) -> DataFrame:
+        """The rows to append. The notes of earlier batches may or may not have been condensed."""
+
+    @abstractmethod
+    def condense(self, notes: DataFrame) -> DataFrame:
+        """What is worth remembering of a batch, or of any set of notes."""
+
+
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
@@ -59,15 +71,32 @@ def start_fold(context: StreamContext, name: str, rows: DataFrame, fold: Fold) -
     """
     append = context.batch_appender(name)
     states = Publisher(context.checkpoints / name / "fold")
-    held = _cached if fold.worth_caching else nullcontext
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         before, after = str(batch_id - 1), str(batch_id)
         earlier = [(states.folder / before).path] if batch_id else []
         state = batch.sparkSession.read.schema(fold.state_schema).parquet(*earlier)
-        with held(batch), held(fold.ledger(batch, state)) as ledger:
+        with temporary_tables(), _cached(batch), _cached(fold.ledger(batch, state)) as ledger:
             append(fold.output(ledger), batch_id)
             states.table(after, fold.state(ledger))
         states.retain({before, after})
 
     return context.start(name, rows.writeStream.foreachBatch(advance))
+
+
+def notes_table(context: StreamContext, name: str, memory: Memory) -> MergeTable:
+    """Where the stream of that name keeps its notes. Those that have expired go when it is compacted."""
+    return MergeTable(context.checkpoints / name / "notes", memory.state_schema, memory.condense)
+
+
+def start_remembering(context: StreamContext, name: str, rows: DataFrame, memory: Memory) -> StreamingQuery:
+    """Run a stream with a memory, exactly once: a batch is done when its notes are merged under its number."""
+    append, notes = context.batch_appender(name), notes_table(context, name, memory)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        if not notes.has_applied(batch_id):
+            with temporary_tables(), _cached(batch):
+                append(memory.output(batch, notes.read_uncombined()), batch_id)
+                notes.merge(memory.condense(batch), batch_id)
+
+    return context.start(name, rows.writeStream.foreachBatch(advance))

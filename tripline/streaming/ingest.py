@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripline import config
 from tripline.functions.payloads import json_elements
-from tripline.functions.times import MINUTE, micros, micros_between, time_slot, utc_day
-from tripline.operators.joins import union_all
+from tripline.functions.times import MINUTE, interval, micros, micros_between, time_slot, utc_day
+from tripline.operators.joins import prefilter, union_all
 from tripline.sources import messages
 from tripline.sources.tables import having
 from tripline.sources.topics import ARRIVAL_ORDER
 from tripline.streaming.context import StreamContext, await_all
-from tripline.streaming.folds import Fold, start_fold
+from tripline.streaming.folds import Memory, start_remembering
 
 LANDED_LOGIN_SCHEMA = (
     "record_id bigint, event_code string, time_text string, event_type string, "
@@ -83,7 +83,7 @@ def common_events(records: DataFrame) -> DataFrame:
         choices = {name: fields[position] for name, fields in _COMMON_FIELDS.items()}
         return F.coalesce(*(F.when(topic == name, F.col(f)) for name, f in choices.items() if f))
 
-    accounts, account_text = json_elements(F.col("AccountName")), F.col("AccountName").cast("string")
+    accounts, account_text = json_elements(F.col("AccountName")), F.col("AccountName.text")
     first_account = F.when(accounts.isNotNull(), F.get(accounts, 0)).otherwise(account_text)
     parsed = messages.parse_messages(
         records.where(topic.isin(*_COMMON_FIELDS)), messages.combined_schema(*_COMMON_FIELDS)
@@ -121,50 +121,49 @@ def normalize_all_events(
 
 
 @dataclass(frozen=True)
-class ResendFilter(Fold):
+class ResendFilter(Memory):
     """Drops a record if its topic had the very same payload at most ``horizon`` before it.
 
     A resend extends the horizon for the next one. Within a slot as long as the horizon only the
-    first copy can be kept, so a flood of one payload collapses on the map side.
+    first copy can be kept, so a flood of one payload collapses on the map side. Payloads are
+    remembered by their SHA-256, the ``digest``, which is null for a null payload.
     """
 
     horizon: timedelta = 5 * MINUTE
-    state_schema = "topic string, payload string, arrived_at timestamp"
-    worth_caching = False
+    state_schema = "topic string, digest binary, arrived_at timestamp"
 
-    def ledger(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        """New records together with remembered payloads, which have no record id."""
-        return union_all([batch, state])
+    def _recent(self, seen: DataFrame) -> DataFrame:
+        return seen.where(F.col("arrived_at") >= seen.agg(F.max("arrived_at") - interval(self.horizon)).scalar())
 
-    def output(self, ledger: DataFrame) -> DataFrame:
+    def output(self, batch: DataFrame, notes: DataFrame) -> DataFrame:
         """The new records that are no resends. A null payload never is one."""
-        # The hash leads the key only to make sorting cheap; the payload itself decides.
-        message = ["fingerprint", "topic", "payload"]
-        fingerprint = F.when(F.isnull("payload"), F.col("record_id")).otherwise(F.xxhash64("payload"))
+        message = ["digest", "topic", "blank"]
+        earlier = notes if notes.isEmpty() else prefilter(self._recent(notes), batch.select("digest"))
         previous = F.lag("last_arrival").over(Window.partitionBy(*message).orderBy("last_arrival"))
         return (
-            ledger.withColumn("fingerprint", fingerprint)
+            union_all([batch, earlier])
+            .withColumn("blank", F.when(F.isnull("digest"), F.col("record_id")))
             .groupBy(*message, time_slot("arrived_at", self.horizon))
             .agg(
-                F.min(F.struct(*ARRIVAL_ORDER)).alias("first"),
+                F.min(F.struct(*ARRIVAL_ORDER, "payload")).alias("first"),
                 F.max("arrived_at").alias("last_arrival"),
             )
             .withColumn("quiet", micros_between(previous, "first.arrived_at"))
             .where(F.isnull("quiet") | (F.col("quiet") > micros(self.horizon)))
-            .select("first.record_id", "topic", "first.arrived_at", "payload")
+            .select("first.record_id", "topic", "first.arrived_at", "first.payload")
             .where("record_id IS NOT NULL")
         )
 
-    def state(self, ledger: DataFrame) -> DataFrame:
+    def condense(self, notes: DataFrame) -> DataFrame:
         """The last arrival of each payload that is still within the horizon."""
-        age = micros_between("arrived_at", ledger.agg(F.max("arrived_at")).scalar())
-        recent = having(ledger, "payload").where(age <= micros(self.horizon))
-        return recent.groupBy("topic", "payload").agg(F.max("arrived_at").alias("arrived_at"))
+        recent = having(self._recent(notes), "digest")
+        return recent.groupBy("topic", "digest").agg(F.max("arrived_at").alias("arrived_at"))
 
 
 def start_resend_filter(context: StreamContext, horizon: timedelta = 5 * MINUTE) -> StreamingQuery:
     """Append the records of all topics, without resends, to the table ``kept_records``."""
-    return start_fold(context, "kept_records", context.subscribe(), ResendFilter(horizon))
+    records = context.subscribe().withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    return start_remembering(context, "kept_records", records, ResendFilter(horizon))
 
 
 def dedupe_resent_stream(
