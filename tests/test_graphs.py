@@ -76,7 +76,9 @@ def test_an_address_and_a_host_of_equal_text_are_different_nodes(spark):
     }
 
 
-def test_roots_of_a_deep_tree(spark):
+def test_roots_of_a_deep_tree(spark, monkeypatch):
+    # So few that early passes shuffle the unfinished nodes and later ones broadcast them.
+    monkeypatch.setattr("tripline.operators.graph._FEW_NODES", 100)
     chain = [(n, n - 1 if n else None, n == 71) for n in range(130)] + [(500, None, None)]
     traced = trace_roots(spark.createDataFrame(chain, "node int, parent int, parent_marked boolean"))
     expected = [(n, 0, n, n >= 71) for n in range(130)] + [(500, 500, 0, False)]
@@ -100,6 +102,7 @@ def test_pagerank_with_shared_outlets_dead_ends_and_a_closed_loop(spark):
     result = pagerank(
         spark.createDataFrame(list(outlets.items()), "node string, outlet string"),
         spark.createDataFrame([*links, *links], "outlet string, node string"),
+        links_per_task=2,
     )
     assert_is_pagerank(result, outlets, links)
 

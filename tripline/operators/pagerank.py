@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.joins import lookup_table
-from tripline.sources.folders import materialize, materialize_measured
+from tripline.sources.folders import materialize, materialize_measured, release
 
 _STEPS_PER_PASS = 6
-_LINKS_PER_TASK = 5_000_000
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-8, links_per_task: int = 2_000_000
 ) -> DataFrame:
     """``in_degree``, ``out_degree`` and converged ``score`` of every node; scores sum to 1.
 
@@ -23,7 +24,8 @@ def pagerank(
 
     Teleporting and dead ends feed all nodes alike, so the scores are proportional to the solution of
     ``x = 1 + damping * inflow(x)``. That needs no global sum per step, and is normalised at the end.
-    ``tolerance`` is relative and holds for each score, not just for their sum.
+    ``tolerance`` is relative and holds for each score, not just for their sum. Steps move only
+    the flows; an outlet with more than ``links_per_task`` links is dealt over several lanes.
     """
     owners = nodes.where("outlet IS NOT NULL").groupBy("outlet").agg(F.count("*").alias("owners"))
     links = materialize(
@@ -33,20 +35,28 @@ def pagerank(
         .withColumn("own", F.col("outlet").eqNullSafe(F.col("onward")).cast("bigint"))
         .where("owners > own")
     )
-    nodes, widest = materialize_measured(_degrees(nodes, links, damping), F.max("out_degree"))
-    senders = nodes.where("out_degree > 0")
-    own_flow = lookup_table(senders.groupBy("outlet").agg(F.sum("share").alias("own_flow")))
-    deliveries = materialize(
-        links.join(own_flow, "outlet")
-        .join(senders.select("node", (damping * F.col("share")).alias("share")), "node", "left")
-        .select("outlet", "own_flow", "node", "share", "onward")
+    nodes = materialize(_degrees(nodes, links, damping))
+    senders = nodes.where("out_degree > 0").withColumn("lanes", F.ceil(F.col("targets") / links_per_task))
+    pools = lookup_table(senders.groupBy("outlet", "lanes").agg(F.sum("share").alias("own_flow")))
+    relays = senders.select("node", (damping * F.col("share")).alias("share"), F.col("lanes").alias("onward_lanes"))
+    deliveries, n_links = materialize_measured(
+        links.join(pools, "outlet")
+        .join(relays, "node", "left")
+        .withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
+        .select("outlet", "lane", "own_flow", "node", "share", "onward", "onward_lanes")
     )
-    # Spark splits a skewed join only if it reads stored tables, so a vast hub needs single steps.
-    steps = _STEPS_PER_PASS if (widest or 0) <= _LINKS_PER_TASK else 1
-    # Changes fall geometrically, so all later passes add at most q / (1 - q) of the last one.
-    q = damping**steps
-    relayed = _settle(deliveries.where("share IS NOT NULL"), steps, tolerance * (1 - q) / q)
-    inflow = _with_flow(deliveries, relayed).groupBy("node").agg(F.sum("flow").alias("inflow"))
+    # Links are shuffled once and kept. A lost executor's share of them is read again from the stored table.
+    tasks = max(math.ceil(n_links / links_per_task), nodes.sparkSession.sparkContext.defaultParallelism)
+    placed = deliveries.repartition(tasks, "outlet", "lane").persist()
+    try:
+        placed.count()
+        # Changes fall geometrically, so all later passes add at most q / (1 - q) of the last one.
+        q = damping**_STEPS_PER_PASS
+        relayed = _settle(placed.where("share IS NOT NULL"), tolerance * (1 - q) / q)
+        inflow = materialize(_with_flow(placed, relayed).groupBy("node").agg(F.sum("flow").alias("inflow")))
+    finally:
+        placed.unpersist()
+    release(links, deliveries, relayed)
     weight = (1 + damping * F.zeroifnull("inflow")) / F.col("echo")
     weighted, total = materialize_measured(
         nodes.join(inflow, "node", "left").select(
@@ -75,27 +85,33 @@ def _degrees(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
         .withColumn("out_degree", F.zeroifnull("targets") - own)
         .withColumn("echo", 1 + damping * F.zeroifnull(F.try_divide(own, out_degree)))
         .withColumn("share", F.try_divide(F.lit(1), out_degree * F.col("echo")))
-        .drop("own", "targets")
+        .drop("own")
     )
 
 
 def _with_flow(deliveries: DataFrame, relayed: DataFrame) -> DataFrame:
     """Add the ``flow`` per edge of each outlet: what its owners send of their own, and pass on."""
-    # One row per outlet spreads evenly, so that side can be hashed and the links need no sorting.
-    joined = deliveries.join(relayed.hint("shuffle_hash"), "outlet", "left")
+    per_lane = relayed.select("outlet", "relayed", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+    # One row per lane spreads evenly, so that side can be hashed and the links need no sorting.
+    joined = deliveries.join(per_lane.hint("shuffle_hash"), ["outlet", "lane"], "left")
     return joined.withColumn("flow", F.col("own_flow") + F.zeroifnull("relayed"))
 
 
-def _settle(deliveries: DataFrame, steps: int, settled: float) -> DataFrame:
+def _relay(flows: DataFrame) -> DataFrame:
+    onward = flows.groupBy(F.col("onward").alias("outlet"), F.col("onward_lanes").alias("lanes"))
+    return onward.agg(F.expr("sum(flow * share) AS relayed"))
+
+
+def _settle(deliveries: DataFrame, settled: float) -> DataFrame:
     """The flow ``relayed`` by each outlet, once a pass changes none by more than the share ``settled``."""
-    relayed, change = deliveries.selectExpr("outlet", "0D AS relayed").limit(0), 1.0
+    stored, change = materialize(_relay(deliveries.withColumn("flow", F.col("own_flow")))), 1.0
     while change > settled:
-        before = relayed.toDF("outlet", "before").hint("shuffle_hash")
-        for _ in range(steps):
-            onward = _with_flow(deliveries, relayed).groupBy(F.col("onward").alias("outlet"))
-            relayed = onward.agg(F.expr("sum(flow * share) AS relayed"))
-        compared, change = materialize_measured(
-            relayed.join(before, "outlet", "left"), F.expr("zeroifnull(max(1 - zeroifnull(before) / relayed))")
+        relayed = superseded = stored
+        for _ in range(_STEPS_PER_PASS):
+            relayed = _relay(_with_flow(deliveries, relayed))
+        before = superseded.selectExpr("outlet", "relayed AS before").hint("shuffle_hash")
+        stored, change = materialize_measured(
+            relayed.join(before, "outlet"), F.expr("zeroifnull(max(1 - before / relayed))")
         )
-        relayed = compared.drop("before")
-    return relayed
+        release(superseded)
+    return stored
