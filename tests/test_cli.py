@@ -39,6 +39,8 @@ def test_streams_feed_the_alert_files_and_the_dashboard(spark, data_dir, capsys)
     assert "User Login Events|    2|" in capsys.readouterr().out
     cli.main(f"dashboard --outputs {data_dir}/out --topic login_logs".split())
     assert "Oskuria" in capsys.readouterr().out
+    cli.main(f"dashboard --outputs {data_dir}/out --topic geo_login".split())
+    assert "geo_violation" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

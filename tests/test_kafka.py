@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from tests.support import START, at, records, tuples
-from tripline import config
+from tripline import cli, config
 from tripline.sources.alert_sinks import KafkaAlerts
-from tripline.sources.folders import Folder
 from tripline.sources.topics import KafkaTopics, from_kafka_rows
-from tripline.streaming.context import StreamContext, await_all
-from tripline.streaming.service import start_detection
+from tripline.streaming import service
 
 CONNECTOR_SCHEMA = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
-def stand_in_connector(values_by_topic):
+def stand_in_connector(values_by_topic, reader_needs, writer_needs):
     """A data source with the connector's columns and options, whose "servers" are a folder to write to."""
 
     class Reader(SimpleDataSourceStreamReader):
@@ -49,21 +47,27 @@ def stand_in_connector(values_by_topic):
             return CONNECTOR_SCHEMA
 
         def simpleStreamReader(self, schema):
+            assert all(self.options.get(key) == value for key, value in reader_needs.items())
             return Reader(self.options["subscribe"])
 
         def streamWriter(self, schema, overwrite):
+            assert all(self.options.get(key) == value for key, value in writer_needs.items())
             return Writer(self.options)
 
     return Connector
 
 
-def test_a_detection_runs_from_topic_to_topic(spark, tmp_path, monkeypatch):
+def test_a_detection_runs_from_topic_to_topic_with_the_given_options(spark, tmp_path, monkeypatch):
     values = [b'{"geo": "USA"}', None, b"\xff", b'{"geo": "Oskuria"}']
-    spark.dataSource.register(stand_in_connector({config.LOGIN_TOPIC: values}))
+    options = {"kafka.security.protocol": "SSL", "startingOffsets": "earliest"}
+    connector = stand_in_connector({config.LOGIN_TOPIC: values}, options, options | {"startingOffsets": None})
+    spark.dataSource.register(connector)
     for module in ("topics", "alert_sinks"):
         monkeypatch.setattr(f"tripline.sources.{module}.KAFKA_FORMAT", "Connector")
-    context = StreamContext.in_folder(KafkaTopics(str(tmp_path)), Folder(spark, tmp_path))
-    await_all([start_detection(context, KafkaAlerts(str(tmp_path)), config.GEO_ALERTS)])
+    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(service, "DETECTIONS", {config.GEO_ALERTS: service.DETECTIONS[config.GEO_ALERTS]})
+    command = f"stream detections --kafka {tmp_path} --outputs {tmp_path}/out --checkpoints {tmp_path}/state"
+    cli.main([*command.split(), *(f"--kafka-option={key}={value}" for key, value in options.items())])
     assert [json.loads(message.read_text()) for message in tmp_path.glob("geo_login.*")] == [
         {"geo": "Oskuria", "alert_type": "geo_violation", "severity": "high"}
     ]

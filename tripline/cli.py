@@ -6,14 +6,16 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline import catalog, dashboard
-from tripline.config import DASHBOARD_TOPICS, DEFAULT_POLICY, RECENT_RECORDS, Policy
+from tripline.config import ALERT_TOPICS, DASHBOARD_TOPICS, DEFAULT_POLICY, RECENT_RECORDS, Policy
 from tripline.models import surprise
 from tripline.session import build_session
 from tripline.sources.alert_sinks import FileAlerts, KafkaAlerts
@@ -26,10 +28,16 @@ _Starter = Callable[[StreamContext, argparse.Namespace], Iterable[StreamingQuery
 
 
 def _start_detections(context: StreamContext, args: argparse.Namespace) -> Iterable[StreamingQuery]:
-    sink = KafkaAlerts(args.kafka) if args.kafka else FileAlerts(context.outputs.path)
+    client_options = {key: value for key, value in args.kafka_option if key.startswith("kafka.")}
+    sink = KafkaAlerts(args.kafka, client_options) if args.kafka else FileAlerts(context.outputs.path)
     return service.start_detections(context, sink, args.policy)
 
 
+def _alert_cache(outputs: Folder) -> live_tables.DashboardCache:
+    """Without a broker, alerts are files beside the recorded topics, and reach the dashboard this way."""
+    return live_tables.DashboardCache(outputs, name="dashboard_alerts")
+
+
 _STREAMS: dict[str, _Starter] = {
     "detections": _start_detections,
     "dashboard-cache": lambda context, _: [live_tables.DashboardCache(context.outputs).start(context)],
@@ -61,6 +69,13 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _option(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not (key and separator):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -82,21 +97,33 @@ def _run_job(args: argparse.Namespace) -> None:
     _emit(job(build_session(args.local), args.data_dir, **options), args)
 
 
+def _follow_alert_files(context: StreamContext, args: argparse.Namespace) -> Iterable[StreamingQuery]:
+    alerts_exist = all((context.outputs / topic).exists() for topic in ALERT_TOPICS)
+    if "dashboard-cache" in args.streams and not args.kafka and alerts_exist:
+        from_files = replace(context, source=FileAlerts(context.outputs.path))
+        yield _alert_cache(context.outputs).start(from_files, ALERT_TOPICS)
+
+
 def _run_streams(args: argparse.Namespace) -> None:
     if args.data_dir is None and (needy := _STREAMS_READING_THE_ARCHIVE.intersection(args.streams)):
         raise SystemExit(f"--data-dir is needed for {' and '.join(sorted(needy))}")
     spark = build_session(args.local)
     context = StreamContext(
-        KafkaTopics(args.kafka) if args.kafka else RecordedTopics(args.records),
+        KafkaTopics(args.kafka, dict(args.kafka_option)) if args.kafka else RecordedTopics(args.records),
         Folder(spark, args.outputs),
         Folder(spark, args.checkpoints),
         None if args.every is None else timedelta(seconds=args.every),
     )
-    await_all(query for name in dict.fromkeys(args.streams) for query in _STREAMS[name](context, args))
+    chosen = (query for name in dict.fromkeys(args.streams) for query in _STREAMS[name](context, args))
+    followers = _follow_alert_files(context, args)
+    # A stream that drains sees only what is there when it starts, so the followers then come second.
+    for queries in [chosen, followers] if context.interval is None else [chain(chosen, followers)]:
+        await_all(queries)
 
 
 def _show_dashboard(args: argparse.Namespace) -> None:
-    cached = live_tables.DashboardCache(Folder(build_session(args.local), args.outputs)).read()
+    outputs = Folder(build_session(args.local), args.outputs)
+    cached = live_tables.DashboardCache(outputs).read().unionByName(_alert_cache(outputs).read())
     _emit(dashboard.topic_feed(cached, args.topic) if args.topic else dashboard.overview_page(cached), args)
 
 
@@ -127,6 +154,14 @@ def _parser() -> argparse.ArgumentParser:
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="read topics from, and alert to, this cluster")
     source.add_argument("--records", help="read topic records from this Parquet file or folder")
+    stream.add_argument(
+        "--kafka-option",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option for the Kafka reader; one that starts with 'kafka.' also goes to the writer",
+    )
     stream.add_argument("--outputs", required=True, help="the folder for tables and alert files")
     stream.add_argument("--checkpoints", required=True, help="the folder for checkpoints")
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running; else drain and stop")

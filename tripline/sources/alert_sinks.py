@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripline.functions.payloads import MILLISECOND_TIMES, row_as_json
+from tripline.operators.joins import union_all
 from tripline.sources.topics import KAFKA_FORMAT
 
 
@@ -65,3 +66,21 @@ class FileAlerts:
     def published(self, spark: SparkSession, topic: str) -> DataFrame:
         """The committed messages of one output, as ``topic`` and ``value``."""
         return spark.read.text(f"{self.path}/{topic}").select(F.lit(topic).alias("topic"), "value")
+
+    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """Stream the committed messages as topic records, which arrive when their file was written.
+
+        Lines have no offsets, so a hash of file and message serves as both id and offset.
+        """
+        identity = F.xxhash64("_metadata.file_path", "value")
+        return union_all(
+            spark.readStream.text(f"{self.path}/{topic}").select(
+                identity.alias("record_id"),
+                F.lit(topic).alias("topic"),
+                F.lit(0).alias("partition_no"),
+                identity.alias("offset_no"),
+                F.col("_metadata.file_modification_time").alias("arrived_at"),
+                F.col("value").alias("payload"),
+            )
+            for topic in topics
+        )

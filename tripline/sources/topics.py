@@ -61,8 +61,10 @@ class KafkaTopics:
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Turn the Kafka connector's rows into topic records; broken UTF-8 is replaced, not fatal."""
+    # Exact within a topic, unlike a hash of the position; each topic has its own region of the ids.
+    position = F.shiftleft(F.col("partition").cast("bigint"), 48).bitwiseOR(F.col("offset"))
     return rows.select(
-        F.xxhash64("topic", "partition", "offset").alias("record_id"),
+        F.xxhash64("topic").bitwiseXOR(position).alias("record_id"),
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("offset_no"),

@@ -29,10 +29,11 @@ _HOST_COUNTERS = ("failed_logins", "process_starts", "privilege_count")
 class DashboardCache:
     """The newest ``size`` records of each topic, from which the dashboard's pages are computed."""
 
-    def __init__(self, outputs: Folder, size: int = config.RECENT_RECORDS) -> None:
+    def __init__(self, outputs: Folder, size: int = config.RECENT_RECORDS, name: str = "dashboard_cache") -> None:
         self._size = size
+        self._name = name
         schema = f"{RECORD_SCHEMA}, is_json boolean"
-        self._table = MergeTable(outputs / "dashboard_cache", schema, self._newest)
+        self._table = MergeTable(outputs / name, schema, self._newest)
 
     def _newest(self, records: DataFrame) -> DataFrame:
         return dashboard.recent_logs(records, self._size).drop("entry_no")
@@ -47,7 +48,7 @@ class DashboardCache:
             self._table.merge(decoded, batch_id)
 
         writer = context.subscribe(*topics).writeStream.foreachBatch(refresh)
-        return context.start("dashboard_cache", writer)
+        return context.start(self._name, writer)
 
     def read(self) -> DataFrame:
         """The cached topic records, with ``is_json``."""
