@@ -56,9 +56,16 @@ def sliced(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def company_logs():
+def sample_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def company_logs(sample_data):
     """Five weeks of logs of a few hundred hosts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

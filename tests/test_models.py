@@ -1,10 +1,8 @@
 """Learned jobs: accuracy on held-out data, no look into the future, and degenerate inputs."""
 
-import os
 import random
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +10,7 @@ import pytest
 from tests.support import dicts, events, record, table_rows, tuples, write_tables
 from tripline import config
 from tripline.config import DEFAULT_CUTOFF
+from tripline.functions.text import host_key
 from tripline.models import classifiers, forecast, host_activity, peers, templates
 from tripline.sources.folders import Folder, load_snapshot
 
@@ -23,8 +22,8 @@ COUNTS = "host int, successes bigint, failures bigint, process_starts bigint, pr
 
 
 @pytest.fixture(scope="module")
-def large_logs():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def large_logs(sample_data):
+    return str(sample_data / "sf0.1")
 
 
 def area_under_curve(positive, negative):
@@ -154,6 +153,7 @@ def test_templates_mask_what_varies_and_keep_what_does_not(spark, tmp_path):
         "sync.exe <URL> --retry=<NUM>": lambda: f"SYNC.exe  https://{word()}.example/a\t--retry={dice.randrange(9)}",
         "edit.exe <PATH>": lambda: f'"C:\\My Apps\\edit.exe" "D:\\{word()} 資料.doc"',
         "login.exe --user=<*> <IP>": lambda: f"C:\\bin\\login.exe --user={word()} 10.0.0.{dice.randrange(99)}",
+        "shell.exe -enc <BLOB>": lambda: f"shell.exe -enc {dice.choice(['QQA', '!!', 'QQA1' * 9])}",
         templates.EMPTY_TEMPLATE: lambda: dice.choice([None, "", " "]),
     }
     lines = [(template, make()) for template, make in patterns.items() for _ in range(30)]
@@ -177,6 +177,26 @@ def test_a_few_templates_cover_the_archive(spark, company_logs):
     assert 0 < sum(row["is_rare"] for row in rows) < len(rows) / 20
 
 
+def test_affinities_are_close_to_exact_cosines(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    uses = dice.integers(1, 4, (60, 40)) * (dice.random((60, 40)) < np.linspace(0.08, 0.3, 40))
+    uses[np.arange(60), np.arange(60) % 40] += 1
+    pairs = [(f"10.0.0.{address}", f"H{host}") for address, host in np.ndindex(uses.shape)]
+    past = [{"src_ip": ip, "computer_name": host, "success": True} for ip, host in np.repeat(pairs, uses.flat, axis=0)]
+    model = peers.AccessModel.learn(events(spark, "login_events", *past), Folder(spark, tmp_path))
+    asked = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, src_ip string, host string")
+    scored = model.score(asked.withColumn("host", host_key("host")), events(spark, "host_inventory"))
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    weights = np.log1p(uses) * -np.log((uses > 0).sum(axis=0) / 61)
+    exact = unit(weights) @ unit(weights.T @ unit(weights)).T
+    found = np.array([affinity for _, affinity in tuples(scored, "n", "affinity")])
+    errors = np.abs(found - exact[uses == 0])
+    assert found.min() >= 0 and errors.mean() < 0.03 and errors.max() < 0.13
+
+
 def test_held_out_accesses_within_a_team_score_below_those_across_teams(spark, tmp_path):
     dice = random.Random(2)
     past, held_out, intruding = [], [], []

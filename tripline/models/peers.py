@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.text import host_key, is_inside_address
@@ -20,8 +20,9 @@ from tripline.sources.messages import parse_logins
 from tripline.sources.tables import each_once, read_tables
 from tripline.sources.topics import ARRIVAL_ORDER
 
-# One sign per bit of a host's 64-bit hash.
-_DIMENSIONS = 64
+# A projection is computed in so many parts, each with one sign per bit of a 64-bit hash of the host.
+# With 1,024 signs in all, a cosine has a standard error of 0.03.
+_PARTS, _DIMENSIONS = 16, 64
 
 
 def _inside_entries(logins: DataFrame) -> DataFrame:
@@ -39,6 +40,11 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _whole(parts: DataFrame, vector: str, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("part", vector)))
+    return parts.groupBy(*keys).agg(F.flatten(in_order[vector]).alias(vector))
+
+
 @dataclass(frozen=True)
 class AccessModel:
     """Who uses what: the known ``links``, the addresses' ``profiles`` and the hosts' ``audiences``."""
@@ -62,21 +68,25 @@ class AccessModel:
             "weight", F.log1p("count") * -F.log("host_popularity")
         )
         sign = "(getbit(signature, {}) * 2 - 1)"
-        profiles = save_snapshot(
-            folder / "profiles",
-            weighted.withColumn("signature", F.xxhash64("host"))
-            .groupBy("src_ip")
+        profiles = materialize(
+            weighted.withColumn("part", F.explode(F.lit([*range(_PARTS)])))
+            .withColumn("signature", F.xxhash64("part", "host"))
+            .groupBy("src_ip", "part")
             .agg(_weighted_sum(sign).alias("profile")),
         )
         # Each user counts with a profile of length one, so that a busy one does not drown the rest.
-        lengths = profiles.withColumn("length", F.sqrt(_dot("profile", "profile")))
+        length = F.sqrt(F.sum(_dot("profile", "profile")).over(Window.partitionBy("src_ip")))
         audiences = (
-            weighted.join(lengths, "src_ip")
+            weighted.join(materialize(profiles.withColumn("length", length)), "src_ip")
             .withColumn("weight", F.try_divide("weight", "length"))
-            .groupBy("host", "host_popularity")
+            .groupBy("host", "host_popularity", "part")
             .agg(_weighted_sum("profile[{}]").alias("audience"))
         )
-        return cls(links, profiles, save_snapshot(folder / "audiences", audiences))
+        return cls(
+            links,
+            save_snapshot(folder / "profiles", _whole(profiles, "profile", "src_ip")),
+            save_snapshot(folder / "audiences", _whole(audiences, "audience", "host", "host_popularity")),
+        )
 
     def score(self, accesses: DataFrame, inventory: DataFrame) -> DataFrame:
         """Keep the ``(src_ip, host)`` rows that are no known link, and score them from 0 to 1.
@@ -89,16 +99,18 @@ class AccessModel:
             F.collect_set("ip_address").alias("addresses"), F.min("host_role").alias("host_role")
         )
         lengths = F.sqrt(_dot("profile", "profile") * _dot("audience", "audience"))
-        likeness = F.least(F.greatest("affinity", F.lit(0.0)), F.lit(1.0))
+        # True cosines are never negative here, so an estimate below zero is noise.
+        affinity = F.try_divide(F.least(F.greatest(_dot("profile", "audience"), F.lit(0.0)), "lengths"), "lengths")
         is_own = F.array_contains("addresses", F.col("src_ip"))
         return (
             accesses.join(self.links, ["src_ip", "host"], "left_anti")
             .join(self.profiles, "src_ip", "left")
             .join(materialize(self.audiences.join(machines, "host", "full")), "host", "left")
             .withColumn("host_popularity", F.zeroifnull("host_popularity"))
-            .withColumn("affinity", F.try_divide(_dot("profile", "audience"), lengths))
+            .withColumn("lengths", lengths)
+            .withColumn("affinity", affinity)
             .withColumn(
-                "score", F.when(is_own, 0.0).otherwise((1 - likeness) * (1 - F.col("host_popularity")))
+                "score", F.when(is_own, 0.0).otherwise((1 - F.zeroifnull("affinity")) * (1 - F.col("host_popularity")))
             )
             .select(*accesses.columns, "host_role", "host_popularity", "affinity", "score")
         )

@@ -19,6 +19,7 @@ _MASKS = (
     (r'\A\s*(?:"(?:[^"]*\\)?([^"\\]*)"|\S*\\([^\s\\]*))', "$1$2"),
     (r'\b[a-z]++://[^\s"]+', "<URL>"),
     (r'"(?:[a-z]:|\\)\\[^"]*+"|(?:\b[a-z]:|\\)\\\S*', "<PATH>"),
+    (r"(?<!\S)(-enc(?:odedcommand)?\s++)\S+", "$1<BLOB>"),
     (r"(?<!\S)\S{48,}|(?<!\S)(?=\S*\d)[a-z0-9+/]{24,}+=*", "<BLOB>"),
     (r"\b\d{1,3}(?:\.\d{1,3}){3}\b", "<IP>"),
     (r"\b(?:0x[0-9a-f]++|\d++)\b", "<NUM>"),

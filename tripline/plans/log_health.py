@@ -58,7 +58,8 @@ def wrong_clocks(logs: Mapping[str, DataFrame], reset_beyond: timedelta = 365 *
     """Hosts with events dated after their arrival, or so long before it that the clock was reset.
 
     Such events miss their correlations, and a clock that is ahead closes windows early for everyone.
-    ``max_lead_seconds`` shows what ``Policy.max_clock_lead`` has to allow.
+    ``max_lead_seconds`` shows what ``Policy.max_clock_lead`` has to allow. ``affected_share`` of all
+    the host's ``events`` tells a clock that is wrong from a single stray event.
     """
     events = union_all(
         on_hosts(log).select(F.lit(name).alias("log"), "event_id", "computer_name", "event_time", "arrived_at")
@@ -66,17 +67,20 @@ def wrong_clocks(logs: Mapping[str, DataFrame], reset_beyond: timedelta = 365 *
     )
     lead = seconds_between("arrived_at", "event_time")
     is_ahead, is_reset = lead > 0, lead < -reset_beyond.total_seconds()
+    is_wrong = is_ahead | is_reset
     return (
-        events.where(is_ahead | is_reset)
-        .distinct()
+        events.distinct()
         .groupBy("computer_name")
         .agg(
+            F.count("*").alias("events"),
+            (F.count_if(is_wrong) / F.count("*")).alias("affected_share"),
             F.count_if(is_ahead).alias("events_ahead"),
             F.max(F.when(is_ahead, lead)).alias("max_lead_seconds"),
             F.count_if(is_reset).alias("events_reset"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+            F.min(F.when(is_wrong, F.col("arrived_at"))).alias("first_seen"),
+            F.max(F.when(is_wrong, F.col("arrived_at"))).alias("last_seen"),
         )
+        .where("affected_share > 0")
     )
 
 
