@@ -165,9 +165,22 @@ def test_every_checked_record_is_either_quarantined_or_accepted(spark, dense_log
     assert sorted(quarantined + column(accepted, "record_id")) == sorted(row["record_id"] for row in checked)
 
 
+def place_of(stored):
+    return Path(stored.inputFiles()[0].removeprefix("file://")).parent
+
+
+def test_temporary_tables_go_with_their_scope_unless_spared(spark):
+    with folders.temporary_tables():
+        with folders.temporary_tables() as spare:
+            passing = place_of(folders.materialize(spark.range(1)))
+            spared = place_of(spare(folders.materialize(spark.range(1))))
+        assert (passing.exists(), spared.exists()) == (False, True)
+    assert not spared.exists()
+
+
 def test_only_materialized_tables_can_be_released(spark):
     stored = folders.materialize(spark.range(1))
-    place = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    place = place_of(stored)
     with pytest.raises(KeyError):
         folders.release(spark.read.parquet(str(place)))
     folders.release(stored)

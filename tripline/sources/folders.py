@@ -189,14 +189,24 @@ def release(*stored: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Remove at the end whatever this thread materializes within, as a stream must after every batch."""
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end whatever this thread materializes within, as a stream must after every batch.
+
+    Gives a function that spares a materialized frame, and returns it.
+    """
     made: list[Folder] = []
-    outer = _SCOPE.set(made)
+    enclosing, token = _SCOPE.get(), _SCOPE.set(made)
+
+    def spare(stored: DataFrame) -> DataFrame:
+        made.remove(_MATERIALIZED[stored])
+        if enclosing is not None:
+            enclosing.append(_MATERIALIZED[stored])
+        return stored
+
     try:
-        yield
+        yield spare
     finally:
-        _SCOPE.reset(outer)
+        _SCOPE.reset(token)
         for folder in made:
             _discard(folder)
 
