@@ -15,7 +15,7 @@ from tripline.llm.mixing import mix_sources
 from tripline.llm.quality import drop_low_quality, learn_quality_rules
 from tripline.llm.tables import read_corpus
 from tripline.llm.tokenization import encode_texts
-from tripline.sources.folders import release
+from tripline.sources.folders import release, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +56,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read back."""
     docs, superseded = read_corpus(spark, data_dir, "documents"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir))
+        with temporary_tables() as spare:
+            docs = spare(store(stage(spark, docs, data_dir)))
         release(*superseded)
         superseded = [docs]
     return docs
