@@ -38,9 +38,10 @@ def _over_groups(
     summaries: Mapping[str, Column],
     results: Callable[[WindowSpec, Mapping[str, Column]], dict[str, Column]],
     direction: Callable[[str], Column] = F.asc,
+    sample_every: int | None = None,
 ) -> DataFrame:
     """Add window ``results`` that need to know of earlier slices only what the ``summaries`` aggregate."""
-    slices = find_slices(rows, keys, order)
+    slices = find_slices(rows, keys, order, sample_every)
     if slices is None:
         whole = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return rows.withColumns(results(whole, dict.fromkeys(summaries, F.lit(None))))
@@ -89,6 +90,7 @@ def with_neighbour(
     name: str,
     columns: Sequence[str] = (),
     following: bool = False,
+    sample_every: int | None = None,
 ) -> DataFrame:
     """Add ``order`` and further ``columns`` of the previous or following row as a struct; null without one."""
     nearest, direction = (F.min, F.desc) if following else (F.max, F.asc)
@@ -99,6 +101,7 @@ def with_neighbour(
         {name: nearest(name)},
         lambda in_order, carried: {name: F.coalesce(F.lag(name).over(in_order), carried[name])},
         direction,
+        sample_every,
     )
 
 

@@ -44,12 +44,15 @@ class Slices:
         return rows.drop("_position")
 
 
-def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
+def find_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_every: int | None = None
+) -> Slices | None:
     """Cut every group that exceeds one task's fair share of the rows; None if there is no such group.
 
     The cuts come from a sample, so slices are of like size whether a group is spread over weeks or
     piled on a single instant. The sample decides only how work is divided, never a result. Drawing it
-    runs one job, whose filter Spark pushes below any deduplication.
+    runs one job, whose filter Spark pushes below any deduplication. A lower ``sample_every`` than
+    the default lets smaller groups be cut.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -59,7 +62,7 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     position = F.struct(group.alias("_group"), *order)
     spaced = F.filter("drawn", lambda _, index: (index + 1) % draws_per_slice == 0)
     cuts = (
-        rows.where(lot % SAMPLE_EVERY == 0)
+        rows.where(lot % (sample_every or SAMPLE_EVERY) == 0)
         .groupBy(F.pmod(F.hash(lot), F.lit(draws)))
         .agg(F.min_by(position, lot).alias("position"))
         .groupBy("position._group")
