@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import micros, round_down, time_slot
-from tripline.operators.joins import union_all
+from tripline.operators.joins import lookup_table, union_all
 from tripline.operators.ordered import join_as_of
 from tripline.sources.folders import materialize, materialize_measured, release
 
@@ -41,14 +41,22 @@ def spaced_instants(rows: DataFrame, keys: Sequence[str], time: str, spacing: ti
     """Per key, pick the first instant, then always the next one at least ``spacing`` later.
 
     Each pick depends on the one before, yet a busy key is not walked by a single task. An instant
-    after a quiet spell is picked for certain. Every instant points to the one that would be picked
-    after it, and each pass follows these pointers twice as far as the last, so passes grow with the
-    logarithm of the picks in the longest unbroken flood. Null keys form a group.
+    after a quiet spell is picked for certain, and one aggregate per time slot finds these. In the
+    slots that this leaves open, every instant points to the one that would be picked after it. Each
+    pass follows the pointers twice as far as the last, so passes grow with the logarithm of the
+    picks in the longest unbroken flood. Null keys form a group.
     """
+    gap, at = micros(spacing), F.unix_micros(time)
+    instants = rows.select(F.struct(*keys).alias("key"), round_down(at, gap).alias("slot"), at.alias("at"))
+    slots, remaining = materialize_measured(_judge_slots(instants, gap), F.count_if("is_open"))
+    walk = slots.where("picked").select("key", "at", "picked")
     unfinished = F.count_if(F.col("picked") & F.isnotnull("next"))
-    instants = materialize(rows.select(F.struct(*keys).alias("key"), F.unix_micros(time).alias("at")).distinct())
-    walk, remaining = materialize_measured(_pointers(instants, micros(spacing)), unfinished)
-    release(instants)
+    if remaining:
+        open_slots = lookup_table(slots.where("is_open").select("key", "slot"))
+        contenders = materialize(instants.join(open_slots, ["key", "slot"], "left_semi").drop("slot").distinct())
+        pointers = _pointers(union_all([walk, contenders.withColumn("picked", F.lit(False))]), gap)
+        walk, remaining = materialize_measured(pointers, unfinished)
+        release(contenders)
     while remaining:
         further, remaining = materialize_measured(_jump(walk), unfinished)
         release(walk)
@@ -56,22 +64,27 @@ def spaced_instants(rows: DataFrame, keys: Sequence[str], time: str, spacing: ti
     return walk.where("picked").select("key.*", F.timestamp_micros("at").alias(time))
 
 
-def _pointers(instants: DataFrame, gap: int) -> DataFrame:
-    """Whether each instant is ``picked`` for certain, and the ``next`` after it, unless that one is too."""
-    at = F.col("at")
-    slots = instants.groupBy("key", round_down(at, gap)).agg(F.min(at).alias("at"), F.max(at).alias("until"))
-    quiet = at - F.lag("until").over(Window.partitionBy("key").orderBy(at))
-    firsts = slots.select("key", "at", (quiet.isNull() | (quiet >= gap)).alias("picked"))
-    marked = union_all([instants.withColumn("picked", F.lit(False)), materialize(firsts.where("picked"))])
-    # With time running backwards, the as-of lookup finds the earliest later instant, and prefers its picked row.
-    asking, offered = marked.withColumn("ago", -at - gap), marked.withColumn("ago", -at)
+def _judge_slots(instants: DataFrame, gap: int) -> DataFrame:
+    """Whether the first instant of each slot is ``picked`` for certain, or the slot's pick ``is_open``."""
+    at, in_order = F.col("at"), Window.partitionBy("key").orderBy("slot")
+    follows_closely = (at - F.lag("until").over(in_order) < gap).eqNullSafe(True)
+    last_certain = F.max(F.when(F.col("picked"), at)).over(in_order)
     return (
-        join_as_of(asking, offered, ["key"], "ago", "successor")
-        .groupBy("key", "at")
-        .agg(F.max("picked").alias("picked"), F.expr("max(IF(successor.picked, NULL, successor.at)) AS next"))
+        instants.groupBy("key", "slot")
+        .agg(F.min(at).alias("at"), F.max(at).alias("until"))
+        .withColumn("picked", ~follows_closely)
+        .withColumn("is_open", F.col("until") - last_certain >= gap)
     )
 
 
+def _pointers(instants: DataFrame, gap: int) -> DataFrame:
+    """Add the ``next`` pick after each instant, unless that one is picked anyway."""
+    # With time running backwards, the as-of lookup finds the earliest later instant.
+    asking, offered = (instants.withColumn("ago", -F.col("at") - wait) for wait in (gap, 0))
+    matched = join_as_of(asking, offered, ["key"], "ago", "successor")
+    return matched.selectExpr("key", "at", "picked", "IF(successor.picked, NULL, successor.at) AS next")
+
+
 def _jump(walk: DataFrame) -> DataFrame:
     """Pick what the picks point to, and double all pointers. An instant that nothing points to is dropped."""
     targets = walk.where("next IS NOT NULL").selectExpr("key", "next AS at", "picked", "true AS is_target")
