@@ -2,9 +2,12 @@
 
 Equal texts are one set. Sets too much of which occurs nowhere else cannot have a partner and stop there.
 The others meet in the buckets of their PartEnum signatures. A bucket is never expanded into all pairs:
-a few pivots at a time are compared exactly with the members that are not yet in their group, and the
-bucket is closed once no link between different groups is possible. Thousands of near copies therefore
-cost about one comparison each.
+each set is compared exactly with the most promising set that it meets, so thousands of near copies cost
+one comparison each. That closes every bucket in which no link between different groups is left possible.
+
+What stays open is mostly a family of copies with relatives just under the threshold. Rather than comparing
+each relative with the whole family, these sets are split again by their rarest shingles, and there a few
+pivots at a time are compared with the members of other groups until all buckets are closed.
 """
 
 from __future__ import annotations
@@ -23,16 +26,18 @@ from tripline.llm.frames import digest_of, distinct_texts, one_row_each, or_empt
 from tripline.llm.partenum import signatures
 from tripline.llm.shingles import count_shingles, with_shingle_sets
 from tripline.operators.graph import connected_components
-from tripline.operators.joins import union_all
+from tripline.operators.joins import lookup_table, union_all
 from tripline.operators.ordered import top_per_group
-from tripline.sources.folders import release
+from tripline.sources.folders import release, temporary_tables
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
 # Pivots per bucket in successive passes; the last is as many as Spark selects on the map side.
-_PIVOTS = (16, 128, 1000)
+_PIVOTS = (32, 256, 1000)
 _LINKS_PER_TASK = 1_000_000
+# A set in a bucket, with a bound on the shingles that it has ``shared`` with a partner that it meets there.
+_MEMBER = ("bucket", "text_id", "size", "shared")
 
 
 class JaccardJoin(NamedTuple):
@@ -51,52 +56,73 @@ class JaccardJoin(NamedTuple):
 def _sign(sets: Iterator[tuple], percent: int) -> Iterator[tuple]:
     for text_id, shared, shingles in sets:
         for band, spare, found in signatures(np.array(shingles, np.int64).view(np.uint64), shared, percent):
-            yield text_id, band, spare, found.view(np.int64).tolist()
+            yield text_id, len(shingles), shared, band, spare, found.view(np.int64).tolist()
 
 
-def _buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows ``bucket, text_id`` such that any two similar sets share a bucket.
+def _ranked_buckets(keyed: DataFrame) -> DataFrame:
+    """Turn the column ``key`` into a ``bucket`` wherever another set has that key too.
 
-    Signatures with the very same sets make one bucket. Each set leaves the most crowded buckets that
-    it can spare, which are those of passages that many texts have.
+    Keys with the very same sets make one bucket. All sets rank buckets alike, the most crowded
+    first, and ``so_far`` counts a set's keys down to and including this bucket.
     """
-    layout = "text_id bigint, band int, spare int, signature array<bigint>"
-    signed = map_rows(sets.select("text_id", "shared", "shingles"), partial(_sign, percent=percent), layout)
-    signed = signed.withColumn("signature", F.explode("signature"))
-    crowds = store(
-        signed.groupBy("signature")
-        .agg(F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("text_id")).alias("bucket"))
-        .where("crowd > 1")
-    )
-    most_crowded_first = Window.partitionBy("text_id", "band").orderBy(F.desc("crowd"), "bucket")
-    buckets = store(
-        signed.join(crowds, "signature")
-        .groupBy("text_id", "band", "spare", "crowd", "bucket")
+    owner = keyed.drop("key").columns
+    crowds = keyed.groupBy("key").agg(F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("text_id")).alias("bucket"))
+    return (
+        keyed.join(store(crowds.where("crowd > 1")), "key")
+        .groupBy(*owner, "crowd", "bucket")
         .count()
-        .withColumn("dropped", F.sum("count").over(most_crowded_first))
-        .where("dropped > spare")
-        .select("bucket", "text_id")
-        .distinct()
+        .withColumn("so_far", F.sum("count").over(Window.partitionBy(*owner).orderBy(F.desc("crowd"), "bucket")))
     )
-    release(crowds)
-    return buckets
+
+
+def _signature_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets, such that any two similar sets share one.
+
+    Each set leaves the most crowded buckets that it can spare, which are those of common passages.
+    """
+    layout = "text_id bigint, size bigint, shared bigint, band int, spare int, key array<bigint>"
+    signed = map_rows(sets.select("text_id", "shared", "shingles"), partial(_sign, percent=percent), layout)
+    ranked = _ranked_buckets(signed.withColumn("key", F.explode("key")))
+    return ranked.where("so_far > spare").select(*_MEMBER)
+
+
+def _shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Members of buckets, such that any two similar sets share that of their rarest common shingle.
+
+    Two sets that meet there have nothing rarer in common, which bounds ``shared`` far more tightly.
+    """
+    ranked = _ranked_buckets(sets.select("text_id", "size", F.explode("shingles").alias("key")))
+    return ranked.withColumnRenamed("so_far", "shared").where(_may_have_partner(percent)).select(*_MEMBER)
+
+
+def _may_have_partner(percent: int) -> Column:
+    return 100 * F.col("shared") >= percent * F.col("size")
+
+
+def _suffices(overlap: Column, other_size: Column, percent: int) -> Column:
+    """Whether so many common shingles make a set of ``size`` similar to another."""
+    return (100 + percent) * overlap >= percent * (F.col("size") + other_size)
 
 
 def _slack(percent: int) -> Column:
-    """A set's allowance of differences less its private shingles, scaled. Similar sets have a sum of 0 or more."""
+    """A set's allowance of differences less its unshared shingles, scaled. Similar sets have a sum of 0 or more."""
     return (100 - percent) * F.col("size") - (100 + percent) * (F.col("size") - F.col("shared"))
 
 
-def _open_members(buckets: DataFrame, standing: DataFrame) -> tuple[DataFrame, int]:
-    """The members, with their ``standing``, of the buckets that may still hold a link between two groups."""
-    members = buckets.select("bucket", "text_id").join(standing, "text_id")
-    unsettled = store(
-        members.groupBy("bucket")
-        .agg(F.max("slack").alias("best_slack"), (F.min("component") < F.max("component")).alias("is_mixed"))
-        .where("is_mixed AND best_slack >= 0")
-    )
-    viable = members.join(unsettled, "bucket").where("slack + best_slack >= 0")
-    return store_measured(viable.select(*members.columns))
+def _viable(members: DataFrame, percent: int) -> DataFrame:
+    """The members, with their ``slack``, whose counts admit a partner in their bucket."""
+    members = store(members.select(*_MEMBER, _slack(percent).alias("slack")))
+    best = store(members.groupBy("bucket").agg(F.max("slack").alias("best_slack"), F.min("size").alias("least_size")))
+    is_viable = _suffices(F.col("shared"), F.col("least_size"), percent) & (F.col("slack") + F.col("best_slack") >= 0)
+    return members.join(best, "bucket").where(is_viable).select(*members.columns)
+
+
+def _open_members(members: DataFrame, standing: DataFrame) -> tuple[DataFrame, int]:
+    """The members, with their ``standing``, of the buckets that hold several groups, and the number of these."""
+    members = store(members.join(standing, "text_id"))
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    mixed, n_mixed = store_measured(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
+    return members.join(mixed, "bucket", "left_semi"), n_mixed
 
 
 def _pivots(members: DataFrame, count: int) -> DataFrame:
@@ -108,9 +134,8 @@ def _pivots(members: DataFrame, count: int) -> DataFrame:
 def _trials(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Each member with each ``pivot`` of its bucket from another group that the counts do not rule out."""
     described = F.struct("slack", "text_id", "component", "size", "shared").alias("pivot")
-    overlap, sizes = F.least("shared", "pivot.shared"), F.col("size") + F.col("pivot.size")
-    pairs = members.join(pivots.select("bucket", described), "bucket")
-    return pairs.where("component != pivot.component").where((100 + percent) * overlap >= percent * sizes)
+    pairs = members.join(pivots.select("bucket", described), "bucket").where("component != pivot.component")
+    return pairs.where(_suffices(F.least("shared", "pivot.shared"), F.col("pivot.size"), percent))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, int]:
@@ -131,35 +156,36 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame,
     )
 
 
-def _standing(sets: DataFrame, links: DataFrame, n_links: int, percent: int) -> DataFrame:
-    """Each set's counts and ``slack``, with its ``component`` under the links and the ``n_texts`` of that."""
+def _standing(sets: DataFrame, links: DataFrame, n_links: int) -> DataFrame:
+    """The ``component`` of each ``text_id`` under the links, and the ``n_texts`` of that."""
     labels = connected_components(links.coalesce(n_links // _LINKS_PER_TASK + 1)).toDF("text_id", "component")
     sizes = store(labels.groupBy("component").agg(F.count("*").alias("n_texts")))
     alone = {"component": F.coalesce("component", "text_id"), "n_texts": F.coalesce("n_texts", F.lit(1))}
-    counts = sets.select("text_id", "size", "shared", _slack(percent).alias("slack"))
-    return store(counts.join(labels.join(sizes, "component"), "text_id", "left").withColumns(alone))
+    return store(sets.select("text_id").join(labels.join(sizes, "component"), "text_id", "left").withColumns(alone))
 
 
 def _link_sets(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The ``component`` of each ``text_id``, and verified links that span the components."""
-    apart = {"slack": _slack(percent), "component": F.col("text_id"), "n_texts": F.lit(1)}
-    members, _ = _open_members(_buckets(sets, percent), sets.drop("shingles").withColumns(apart))
-    # At first each set tries only its most promising pivot, which settles most buckets.
-    first_trials = _trials(members, _pivots(members, 1), percent).groupBy("text_id").agg(F.max("pivot")["text_id"])
-    links, n_links = _verify(first_trials, sets, percent)
-    standing = _standing(sets, links, n_links, percent)
+    members = store(_viable(_signature_buckets(sets, percent), percent))
+    apart = members.withColumns({"component": F.col("text_id"), "n_texts": F.lit(1)})
+    best_trials = _trials(apart, _pivots(apart, 1), percent).groupBy("text_id").agg(F.max("pivot")["text_id"])
+    links, n_links = _verify(best_trials, sets, percent)
+    standing = _standing(sets, links, n_links)
+
+    unsettled = store(sets.join(_open_members(members, standing)[0].select("text_id").distinct(), "text_id"))
+    members = _shingle_buckets(unsettled, percent)
     for count in chain(_PIVOTS, repeat(_PIVOTS[-1])):
-        members, n_open = _open_members(members, standing)
+        members, n_open = _open_members(_viable(members, percent), standing)
         if not n_open:
             break
         pivots = _pivots(members, count)
         members = members.join(pivots.select("bucket", "text_id", "turn"), ["bucket", "text_id"], "left")
         trials = _trials(members, pivots, percent).where("turn IS NULL OR text_id < pivot.text_id")
-        found, n_found = _verify(trials.select("text_id", "pivot.text_id").toDF("a", "b").distinct(), sets, percent)
+        found, n_found = _verify(trials.selectExpr("text_id", "pivot.text_id AS other").distinct(), unsettled, percent)
         members = members.where("turn IS NULL")
         if n_found:
             links, n_links = union_all([links, found]), n_links + n_found
-            standing = _standing(sets, links, n_links, percent)
+            standing = _standing(sets, links, n_links)
     return standing.select("text_id", "component"), links
 
 
@@ -173,20 +199,20 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
-    texts, text_bytes = distinct_texts(docs)
-    counted = store(texts.drop("text").join(count_shingles(texts, text_bytes, width), "text_id"))
-    promising = counted.where(100 * F.col("shared") >= percent * F.col("size")).select("text_id", "size", "shared")
-    sets = store(with_shingle_sets(texts.select("text_id", "text").join(promising, "text_id"), width))
-    release(texts)
-    components, links = _link_sets(sets, percent)
-    release(sets)
+    with temporary_tables() as spare:
+        texts, text_bytes = distinct_texts(docs)
+        counted = spare(store(texts.drop("text").join(count_shingles(texts, text_bytes, width), "text_id")))
+        promising = lookup_table(counted.where(_may_have_partner(percent)).select("text_id", "size", "shared"))
+        sets = store(with_shingle_sets(texts.select("text_id", "text").join(promising, "text_id"), width))
+        release(texts)
+        components, links = (spare(store(found)) for found in _link_sets(sets, percent))
 
     placed = counted.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-    candidate = F.struct(F.isnull("first_id"), F.col("first_id").alias("doc_id"), "digest")
+    candidate = F.struct(F.isnull("first_id").alias("is_nameless"), F.col("first_id").alias("doc_id"), "digest")
     leaders = store(placed.groupBy("component").agg(F.min(candidate).alias("leader"), F.sum("copies").alias("n_rows")))
     key = F.struct("doc_id", digest_of(or_empty("text")).alias("digest"))
     members = docs.select(key.alias("key")).select("key.*").join(placed.join(leaders, "component"), "digest", "left")
-    leader = F.when(F.isnull("leader"), F.struct("doc_id", "digest")).otherwise(F.struct("leader.doc_id", "leader.digest"))
+    leader = F.coalesce(F.col("leader").dropFields("is_nameless"), F.struct("doc_id", "digest"))
     groups = members.select(
         "doc_id",
         F.coalesce("size", F.lit(0)).alias("n_shingles"),

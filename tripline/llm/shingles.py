@@ -19,7 +19,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1 << 20
 _TEXT_BYTES_PER_RANGE = 12 << 20
 
-_PARCELS = "hash_range bigint, owners binary, totals binary, lone binary, marks binary"
+_PARCELS = "hash_range int, owners binary, totals binary, lone binary, marks binary"
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -88,10 +88,13 @@ def count_shingles(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
 
     The bound is never too low; it is too high by about one in a thousand, where marks collide.
     """
-    n_ranges = max(math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE), texts.sparkSession.sparkContext.defaultParallelism)
+    spark = texts.sparkSession
+    n_ranges = max(math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE), spark.sparkContext.defaultParallelism)
+    n_tasks = min(n_ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pack = partial(_parcels, width=width, n_ranges=n_ranges)
     return (
         map_rows(texts.select("text_id", F.col("text").cast("binary")), pack, _PARCELS)
+        .repartitionById(n_tasks, "hash_range")
         .groupBy("hash_range")
         .applyInArrow(_tally_range, "text_id bigint, size int, private bigint")
         .groupBy("text_id")
