@@ -78,5 +78,13 @@ def test_crowded_buckets_of_dissimilar_sets_lose_no_link(spark):
     assert tally(jaccard_join(documents(spark, rows), width=1).groups) == plain_groups(rows, width=1)
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    rows = [(i, edited(prose(i % 3, 100), i, 1 + i % 4)) for i in range(90)]
+    sets = [plain_set(text, 5) for _, text in rows]
+    similar = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 4 * len(x & y) >= 3 * len(x | y)}
+    links = jaccard_join(documents(spark, rows + [(100, rows[0][1])]), every_link=True).links.collect()
+    assert sorted(tuple(sorted(link[:2])) for link in links) == sorted(similar) != []
+
+
 def test_no_documents(no_documents):
     assert [frame.count() for frame in jaccard_join(no_documents)] == [0, 0, 0]

@@ -15,6 +15,7 @@ T = TypeVar("T")
 
 CHUNK_BYTES = 4 << 20
 _ROWS_AT_ONCE = 256
+_ITEM_BYTES = {bytes: 1, str: 1, list: 40}
 
 
 def chunks(items: Iterable[T], weigh: Callable[[T], int], limit: int = CHUNK_BYTES) -> Iterator[list[T]]:
@@ -37,7 +38,9 @@ def values_of(array: pa.Array) -> Iterator[Any]:
 
 
 def _weight(row: Sequence[Any]) -> int:
-    return sum(32 + len(value) if isinstance(value, (bytes, str, list)) else 32 for value in row)
+    """About the bytes that a row takes in Python."""
+    sized = (len(value) * _ITEM_BYTES[type(value)] for value in row if type(value) in _ITEM_BYTES)
+    return _ITEM_BYTES[list] * len(row) + sum(sized)
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

@@ -44,7 +44,7 @@ class JaccardJoin(NamedTuple):
     """The outcome of a join.
 
     ``groups`` has ``doc_id, n_shingles, component_id`` and ``component_size`` for every input row.
-    ``links`` has ``doc_id, other_id, similarity``: enough verified pairs to connect each group, with
+    ``links`` has ``doc_id, other_id, similarity``: at least enough pairs to connect each group, with
     equal texts represented by their smallest id. ``kept`` is the input with one row of each group.
     """
 
@@ -164,38 +164,63 @@ def _standing(sets: DataFrame, links: DataFrame, n_links: int) -> DataFrame:
     return store(sets.select("text_id").join(labels.join(sizes, "component"), "text_id", "left").withColumns(alone))
 
 
-def _link_sets(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The ``component`` of each ``text_id``, and verified links that span the components."""
+def _apart(rows: DataFrame) -> DataFrame:
+    """The standing before any link: each set is a group of its own."""
+    return rows.withColumns({"component": F.col("text_id"), "n_texts": F.lit(1)})
+
+
+def _take_turn(members: DataFrame, standing: DataFrame, count: int, percent: int) -> tuple[DataFrame, DataFrame] | None:
+    """The pairs to verify for ``count`` pivots of each open bucket, and the members left. None if all are closed."""
+    members, n_open = _open_members(_viable(members, percent), standing)
+    if not n_open:
+        return None
+    pivots = _pivots(members, count)
+    members = members.join(pivots.select("bucket", "text_id", "turn"), ["bucket", "text_id"], "left")
+    trials = _trials(members, pivots, percent).where("turn IS NULL OR text_id < pivot.text_id")
+    return trials.selectExpr("text_id AS a", "pivot.text_id AS b").distinct(), members.where("turn IS NULL")
+
+
+def _spanning_links(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The standing of each set, and verified links that span the components."""
     members = store(_viable(_signature_buckets(sets, percent), percent))
-    apart = members.withColumns({"component": F.col("text_id"), "n_texts": F.lit(1)})
-    best_trials = _trials(apart, _pivots(apart, 1), percent).groupBy("text_id").agg(F.max("pivot")["text_id"])
-    links, n_links = _verify(best_trials, sets, percent)
+    trials = _trials(_apart(members), _pivots(_apart(members), 1), percent)
+    links, n_links = _verify(trials.groupBy("text_id").agg(F.max("pivot")["text_id"]), sets, percent)
     standing = _standing(sets, links, n_links)
 
     unsettled = store(sets.join(_open_members(members, standing)[0].select("text_id").distinct(), "text_id"))
-    members = _shingle_buckets(unsettled, percent)
-    for count in chain(_PIVOTS, repeat(_PIVOTS[-1])):
-        members, n_open = _open_members(_viable(members, percent), standing)
-        if not n_open:
-            break
-        pivots = _pivots(members, count)
-        members = members.join(pivots.select("bucket", "text_id", "turn"), ["bucket", "text_id"], "left")
-        trials = _trials(members, pivots, percent).where("turn IS NULL OR text_id < pivot.text_id")
-        found, n_found = _verify(trials.selectExpr("text_id", "pivot.text_id AS other").distinct(), unsettled, percent)
-        members = members.where("turn IS NULL")
+    members, counts = _shingle_buckets(unsettled, percent), chain(_PIVOTS, repeat(_PIVOTS[-1]))
+    while turn := _take_turn(members, standing, next(counts), percent):
+        pairs, members = turn
+        found, n_found = _verify(pairs, unsettled, percent)
         if n_found:
             links, n_links = union_all([links, found]), n_links + n_found
             standing = _standing(sets, links, n_links)
-    return standing.select("text_id", "component"), links
+    return standing, links
 
 
-def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> JaccardJoin:
+def _every_link(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The standing of each set, and all links. Groups are never merged on the way, so no pair is skipped."""
+    members, standing = _signature_buckets(sets, percent).distinct(), _apart(sets.select("text_id"))
+    candidates = [sets.selectExpr("text_id AS a", "text_id AS b").limit(0)]
+    while turn := _take_turn(members, standing, _PIVOTS[-1], percent):
+        pairs, members = turn
+        candidates.append(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
+    links, n_links = _verify(union_all(candidates).distinct(), sets, percent)
+    return _standing(sets, links, n_links), links
+
+
+def jaccard_join(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, every_link: bool = False
+) -> JaccardJoin:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words are compared with A-Z in lower case, and shingles by their 64-bit hashes. A text of fewer
     words is one shingle. A text that is null or has no words is linked with nothing, not even with
     its like. ``component_id`` is the smallest id that links lead to, and that row is the one kept; a
     null id comes last. Repeated rows are answered each and kept once. Other columns are ignored.
+
+    The groups are exact either way. ``every_link`` also lists each similar pair of different texts,
+    of which a family of n near copies has about n squared over two.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
@@ -205,7 +230,8 @@ def jaccard_join(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN
         promising = lookup_table(counted.where(_may_have_partner(percent)).select("text_id", "size", "shared"))
         sets = store(with_shingle_sets(texts.select("text_id", "text").join(promising, "text_id"), width))
         release(texts)
-        components, links = (spare(store(found)) for found in _link_sets(sets, percent))
+        standing, links = (_every_link if every_link else _spanning_links)(sets, percent)
+        components, links = spare(standing).drop("n_texts"), spare(store(links))
 
     placed = counted.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
     candidate = F.struct(F.isnull("first_id").alias("is_nameless"), F.col("first_id").alias("doc_id"), "digest")

@@ -56,7 +56,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             yield pa.StructArray.from_arrays([lists, restored], ["ids", "round_trip"])
 
     return unpack(
-        pack(docs, encoded=encode(or_empty("text"))),
+        pack(docs, encoded=encode(F.make_valid_utf8(or_empty("text")))),
         ids=F.col("encoded.ids"),
         n_tokens=F.size("encoded.ids").cast("long"),
         round_trip=F.col("encoded.round_trip"),
