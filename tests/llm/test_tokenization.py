@@ -58,6 +58,7 @@ def test_ids_of_unusual_texts_are_the_librarys(serialized):
     for _ in range(500):
         text = "".join(dice.choices(alphabet, k=dice.randint(0, 60)))
         assert model.encode(text).tolist() == library.encode(text)
+        assert model.decode(model.encode(text)) == library.decode(library.encode(text))
 
 
 def test_a_unigram_model_gives_the_librarys_ids(serialized):

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -17,7 +15,7 @@ SPACE = "▁"
 # Field numbers and values of the model file's protocol buffer.
 _PIECES, _TRAINER, _TYPE = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
-_NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 
 # Ways to cut a text into stretches, the finest first. If no piece spans a cut, all paths meet at every cut.
 _SIGNS = r"\x00-@\[-`{-\x7f"
@@ -52,8 +50,19 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def _packed(piece_id: int) -> bytes:
+    return np.int32(piece_id).tobytes()
+
+
+def _surface(name: str, kind: int) -> bytes:
+    """What a piece adds to a decoded text."""
+    if kind == _BYTE:
+        return bytes([int(name.strip("<>"), 16)])
+    return {_UNKNOWN: " ⁇ ", _CONTROL: ""}.get(kind, name.replace(SPACE, " ")).encode()
+
+
 class PieceModel:
-    """A unigram or BPE model. The library reads and normalises; the search for pieces is our own."""
+    """A unigram or BPE model. The SentencePiece library only lists its pieces and normalises texts."""
 
     def __init__(self, serialized: bytes) -> None:
         self._library = library = SentencePieceProcessor(model_proto=serialized)
@@ -63,29 +72,33 @@ class PieceModel:
         model_type = trainer.get(_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or _USER_DEFINED in kinds:
             raise ValueError("only unigram and BPE models without user-defined pieces are supported")
-        self._ids = {library.id_to_piece(i): (i,) for i, kind in enumerate(kinds) if kind == _NORMAL}
-        self._byte_ids = {int(library.id_to_piece(i)[1:-1], 16): i for i, kind in enumerate(kinds) if kind == _BYTE}
-        scores = {piece: library.get_score(i) for piece, (i,) in self._ids.items()}
+        names = library.id_to_piece([*range(len(kinds))])
+        self._ids = {names[i]: _packed(i) for i, kind in enumerate(kinds) if kind == _NORMAL}
+        self._byte_ids = {_surface(names[i], kind)[0]: _packed(i) for i, kind in enumerate(kinds) if kind == _BYTE}
+        self._surfaces = np.array([*map(_surface, names, kinds)], object)
+        self._leading_space = b" " if library.normalize("a").startswith(SPACE) else b""
+        scores = {names[i]: library.get_score(i) for i, kind in enumerate(kinds) if kind == _NORMAL}
         self._search = StreamingViterbi(scores, by_merges=model_type == _BPE)
         self._stretches = next(cut for cut in map(re.compile, _STRETCHES) if all(map(cut.fullmatch, scores)))
-        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._encode_stretch)
-        self.size = len(kinds)
+        self._remembered: dict[str, bytes] = {}
 
-    def _unknown_ids(self, character: str) -> list[int]:
-        return [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._library.unk_id()]
+    def _unknown_ids(self, character: str) -> bytes:
+        if self._byte_ids:
+            return b"".join([self._byte_ids[byte] for byte in character.encode()])
+        return _packed(self._library.unk_id())
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        ids = array("i")
-        for piece in self._search.pieces(stretch):
-            ids.extend(self._ids.get(piece) or self._unknown_ids(piece))
-        return ids.tobytes()
+        ids = b"".join([self._ids.get(piece) or self._unknown_ids(piece) for piece in self._search.pieces(stretch)])
+        if len(stretch) <= _LONGEST_REMEMBERED:
+            if len(self._remembered) == _REMEMBERED_STRETCHES:
+                self._remembered.clear()
+            self._remembered[stretch] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without marks for its start or end."""
-        short, long = self._remembered, self._encode_stretch
-        stretches = self._stretches.findall(self._library.normalize(text))
-        encoded = [short(stretch) if len(stretch) <= _LONGEST_REMEMBERED else long(stretch) for stretch in stretches]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
+        stretches, recall = self._stretches.findall(self._library.normalize(text)), self._remembered.get
+        ids = np.frombuffer(b"".join([recall(part) or self._encode_stretch(part) for part in stretches]), np.int32)
         if self._byte_ids:
             return ids
         # Without byte pieces, a run of unknown characters is one unknown piece.
@@ -93,5 +106,5 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. An id outside the vocabulary reads as the unknown piece."""
-        known = np.where((ids >= 0) & (ids < self.size), ids, self._library.unk_id())
-        return self._library.decode(known.tolist()) if len(ids) else ""
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._library.unk_id())
+        return b"".join(self._surfaces[known].tolist()).removeprefix(self._leading_space).decode(errors="replace")

@@ -10,34 +10,44 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from typing import Any
 
 # SentencePiece puts an unknown character this far below the least likely piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 18
+_MOST_REMEMBERED = 1 << 20
 
-# A path is its last step: a list of the piece, the path before it, its end in the text and its score.
-_PIECE, _BEFORE, _END, _SCORE = range(4)
 
+class _Answers(dict):
+    """Computes the value of a key when it is first asked for."""
 
-def _meeting_point(paths: list[list]) -> list:
-    """The latest step that all paths share."""
-    fronts = {path[_END]: path for path in paths}
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable[[Any], Any]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Any) -> Any:
+        value = self[key] = self._compute(key)
+        return value
+
+
+def _meeting_point(last_pieces: list[str], n_paths: int) -> int:
+    """The latest boundary on all the paths that end at the last ``n_paths`` boundaries."""
+    fronts = set(range(len(last_pieces) - n_paths, len(last_pieces)))
     while len(fronts) > 1:
-        before = fronts.pop(max(fronts))[_BEFORE]
-        fronts[before[_END]] = before
-    return fronts.popitem()[1]
+        latest = max(fronts)
+        fronts.remove(latest)
+        fronts.add(latest - len(last_pieces[latest]))
+    return fronts.pop()
 
 
-def _commit(path: list) -> list[str]:
-    """The pieces of a path that are not yet committed. The path forgets them."""
-    pieces, step = [], path
-    while step[_BEFORE] is not None:
-        pieces.append(step[_PIECE])
-        step = step[_BEFORE]
-    path[_BEFORE] = None
-    return pieces[::-1]
+def _path_to(last_pieces: list[str], boundary: int) -> list[str]:
+    path = []
+    while boundary:
+        path.append(last_pieces[boundary])
+        boundary -= len(path[-1])
+    return path[::-1]
 
 
 class StreamingViterbi:
@@ -48,17 +58,31 @@ class StreamingViterbi:
         self._by_merges = by_merges
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
-        self._advance = lru_cache(_REMEMBERED)(self._pieces_ending)
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
-        self.longest = max(map(len, scores))
-
-    def _pieces_ending(self, text: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of ``text`` that begins a piece, and the pieces that end it, longest first."""
+        self._longest = max(map(len, scores))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._n_remembered = 0
+        self._moves = _Answers(lambda unfinished: _Answers(partial(self._remember, self._move, unfinished)))
+        self._candidates = _Answers(
+            lambda piece: (piece, -len(piece), _Answers(partial(self._remember, self._may_follow, piece)))
+        )
+
+    def _remember(self, compute: Callable[[str, str], Any], *question: str) -> Any:
+        self._n_remembered += 1
+        if self._n_remembered > _MOST_REMEMBERED:
+            self._forget()
+        return compute(*question)
+
+    def _move(self, unfinished: str, character: str) -> tuple[_Answers, int, list[tuple]]:
+        """After a character: the next moves, how many characters may yet begin a piece, and the pieces that end."""
+        text = unfinished + character
         ends = [text[start:] for start in range(len(text) + 1)]
-        pieces = tuple(end for end in ends if end in self._scores or len(end) == 1)
-        return next(end for end in ends if end in self._prefixes), pieces
+        unfinished = next(end for end in ends if end in self._prefixes)
+        ending = [self._candidates[end] for end in ends if end in self._scores or len(end) == 1]
+        return self._moves[unfinished], len(unfinished), ending
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _may_follow(self, right: str, left: str) -> bool:
         """Whether merging by priority, leftmost first, turns the letters of two pieces into these pieces."""
         parts, priority, never = [*left, *right, None], self._scores.get, -math.inf
         offers = [priority(one + other, never) for one, other in zip(parts, parts[1:-1])] + [never]
@@ -74,30 +98,26 @@ class StreamingViterbi:
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the best pieces while reading. A character outside the vocabulary is a piece by itself."""
-        window = deque([["", None, 0, 0.0]], self.longest + 1)
-        advance, may_follow, by_merges = self._advance, self._may_follow, self._by_merges
-        unfinished, next_look = "", self.longest
-        for end, character in enumerate(characters, 1):
-            unfinished, candidates = advance(unfinished + character)
-            if by_merges:
-                for piece in candidates:
-                    before = window[-len(piece)]
-                    if may_follow(before[_PIECE], piece):
+        # The backpointers: the last piece of the best path to each boundary since the last commit.
+        last_pieces, next_look = [""], self._longest
+        totals = None if self._by_merges else deque([0.0], self._longest)
+        moves = self._moves[""]
+        for character in characters:
+            moves, n_unfinished, ending = moves[character]
+            if totals is None:
+                for piece, start, may_follow in ending:
+                    if may_follow[last_pieces[start]]:
                         break
-                window.append([piece, before, end, 0.0])
             else:
-                window.append(self._likeliest(window, candidates, end))
-            if end == next_look:
+                offers = [totals[start] + self._scores.get(piece, self._unknown_score) for piece, start, _ in ending]
+                totals.append(max(offers))
+                piece = ending[offers.index(totals[-1])][0]
+            last_pieces.append(piece)
+            if len(last_pieces) > next_look:
                 # Only paths that end where a piece may yet start survive.
-                agreed = _meeting_point([*window][-len(unfinished) - 1 :])
-                yield from _commit(agreed)
+                agreed = _meeting_point(last_pieces, n_unfinished + 1)
+                yield from _path_to(last_pieces, agreed)
+                del last_pieces[:agreed]
                 # Looking less often while paths stay apart keeps the whole search linear.
-                next_look = end + max(self.longest, end - agreed[_END])
-        yield from _commit(window[-1])
-
-    def _likeliest(self, window: deque, candidates: tuple[str, ...], end: int) -> list:
-        def extend(piece: str) -> list:
-            before = window[-len(piece)]
-            return [piece, before, end, before[_SCORE] + self._scores.get(piece, self._unknown_score)]
-
-        return max(map(extend, candidates), key=lambda path: path[_SCORE])
+                next_look = max(self._longest, 2 * len(last_pieces))
+        yield from _path_to(last_pieces, len(last_pieces) - 1)
