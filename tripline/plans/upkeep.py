@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
@@ -44,20 +43,19 @@ def new_loads(events: DataFrame, span: timedelta, bookmark: dict | None) -> Iter
     if bookmark["span"] != micros(span):
         raise ValueError(f"the table is fed in loads of {timedelta(microseconds=bookmark['span'])}, not {span}")
     merged = {start: (last, count) for start, last, count in bookmark["merged"]}
-    arrived, start = F.col("arrived_at"), time_slot("arrived_at", span)
-    last_merged = F.from_json(F.lit(json.dumps({at: last for at, (last, _) in merged.items()})), "map<string, bigint>")
-    is_merged = F.unix_micros(arrived) <= last_merged[start.cast("string")]
-    measures = F.unix_micros(F.max(arrived)), F.count("*"), F.count_if(is_merged)
-    spans = sorted(events.groupBy(start).agg(*measures).collect())
-    for at, _, _, n_merged in spans:
-        if at in merged and merged[at][1] != n_merged:
-            raise ValueError(f"merged rows of the load from {datetime.fromtimestamp(at / 1e6, UTC)} have changed")
-    for at, last, count, n_merged in spans:
-        if count > n_merged:
-            first = merged[at][0] + 1 if at in merged else at
-            merged[at] = last, count
-            load = events.where(arrived.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-            yield load, bookmark | {"merged": [[begin, *reached] for begin, reached in merged.items()]}
+
+    def arrived_between(first: int, last: int) -> DataFrame:
+        return events.where(F.col("arrived_at").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
+
+    by_span = events.groupBy(time_slot("arrived_at", span)).agg(F.unix_micros(F.max("arrived_at")), F.count("*"))
+    changed = sorted(row for row in by_span.collect() if merged.get(row[0]) != row[1:])
+    for start, _, _ in changed:
+        if start in merged and arrived_between(start, merged[start][0]).count() != merged[start][1]:
+            raise ValueError(f"merged rows of the load from {datetime.fromtimestamp(start / 1e6, UTC)} have changed")
+    for start, last, count in changed:
+        load = arrived_between(merged[start][0] + 1 if start in merged else start, last)
+        merged[start] = last, count
+        yield load, bookmark | {"merged": [[at, *reached] for at, reached in merged.items()]}
 
 
 def _merge_copies(logins: DataFrame) -> DataFrame:
