@@ -9,6 +9,7 @@ from tests.llm.corpora import documents, edited, odd_rows, prose, tally, with_cl
 from tripline.llm.jaccard_join import jaccard_join
 from tripline.llm.partenum import signatures
 from tripline.llm.queries import near_copies
+from tripline.llm.shingles import count_shingles
 
 
 def plain_set(text, width):
@@ -48,6 +49,16 @@ def test_sets_at_the_threshold_share_a_signature_that_neither_spares(percent):
         assert needed(elements[left:]) & needed(elements[: union - differences + left])
 
 
+def test_shared_shingles_are_counted_within_and_across_partitions(spark):
+    rows = [(i, f"{prose(i, i)} {prose(-1 - i % 25, 30)}") for i in range(60)]
+    sets = [plain_set(text, 5) for _, text in rows]
+    seen = Counter(shingle for shingles in sets for shingle in shingles)
+    texts = spark.createDataFrame(rows + [(99, " ")], "text_id bigint, text string").repartition(3)
+    assert tally(count_shingles(texts, 0, 5)) == Counter(
+        (i, len(shingles), sum(seen[shingle] > 1 for shingle in shingles)) for i, shingles in enumerate(sets)
+    )
+
+
 def test_the_corpus_matches_brute_force(spark, corpus_dir, corpus_rows):
     assert tally(near_copies(spark, corpus_dir)) == plain_groups(corpus_rows)
 

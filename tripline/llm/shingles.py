@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1 << 20
 _TEXT_BYTES_PER_RANGE = 12 << 20
 
-_PARCELS = "hash_range int, owners binary, totals binary, lone binary, marks binary"
+_PARCELS = "hash_range int, chunk bigint, roster binary, owners binary, marks binary"
+# The owner of a shingle that several texts of a chunk have. A chunk has fewer texts than this.
+_NOBODY = 0xFFFF
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -37,68 +40,67 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def _parcels(texts: Iterator[tuple], width: int, n_ranges: int) -> Iterator[tuple]:
-    """Pack the shingles of some texts into one row per range of hashes, at about four bytes each.
+    """Pack the distinct shingles of a chunk of texts into one row per range of hashes, at six bytes each.
 
-    ``marks`` holds 32 bits of each shingle: first those that one text alone has here, owner by
-    owner, then the others, once each however common they are.
+    A shingle is 32 bits of its hash, the mark, and the place in the chunk of its only owner there.
+    The first parcel of a chunk also carries the roster: ids, sizes and the shingles shared within it.
     """
-    sets = ((text_id, shingle_set(text, width)) for text_id, text in texts)
-    for chunk in chunks((entry for entry in sets if len(entry[1])), lambda entry: len(entry[1]), _SHINGLES_AT_ONCE):
+    sets = ((text_id, shingle_set(text, width)) for text_id, text in texts if text.strip())
+    for chunk in chunks(sets, lambda entry: len(entry[1]) + _SHINGLES_AT_ONCE // _NOBODY, _SHINGLES_AT_ONCE):
         text_ids, members = zip(*chunk)
-        text_ids, hashes = np.array(text_ids), np.concatenate(members)
-        owners = np.repeat(np.arange(len(chunk)), [*map(len, members)])
-        ranges = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.min_scalar_type(n_ranges))
-        order = np.argsort(ranges, kind="stable")
-        for places in np.split(order, np.flatnonzero(differs_from_previous(ranges[order]))[1:]):
-            marks, is_next_owner = hashes[places].astype(np.uint32), differs_from_previous(owners[places])
-            is_lone, owner = _occurs_once(marks), is_next_owner.cumsum() - 1
-            yield (
-                int(ranges[places[0]]),
-                text_ids[owners[places[is_next_owner]]].tobytes(),
-                np.bincount(owner).astype(np.int32).tobytes(),
-                np.bincount(owner, is_lone).astype(np.int32).tobytes(),
-                marks[is_lone].tobytes() + np.unique(marks[~is_lone]).tobytes(),
-            )
-
-
-def _occurs_once(marks: np.ndarray) -> np.ndarray:
-    numbered = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
-    once = np.zeros(len(marks), bool)
-    once[numbered[stands_alone(differs_from_previous(numbered >> 32))].astype(np.uint32)] = True
-    return once
-
-
-def _tally_range(parcels: pa.Table) -> pa.Table:
-    """How many shingles each text has in one range of hashes, and how many of them are its alone."""
-
-    def unpacked(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(packed, kind) for packed in parcels[name].to_pylist()]
-
-    marks, lone = unpacked("marks", np.uint32), unpacked("lone", np.int32)
-    owned, common = zip(*(np.split(part, [counts.sum()]) for part, counts in zip(marks, lone)))
-    owners = np.concatenate(unpacked("owners", np.int64))
-    owner = np.repeat(np.arange(len(owners)), np.concatenate(lone))
-    is_private = _occurs_once(np.concatenate([*owned, *common]))[: len(owner)]
-    private = np.bincount(owner[is_private], minlength=len(owners))
-    return pa.table({"text_id": owners, "size": np.concatenate(unpacked("totals", np.int32)), "private": private})
+        sizes, hashes = np.array([*map(len, members)]), np.concatenate(members)
+        order = np.argsort(hashes)
+        hashes, owners = hashes[order], np.repeat(np.arange(len(chunk), dtype=np.uint16), sizes)[order]
+        is_first = differs_from_previous(hashes)
+        is_shared = ~stands_alone(is_first)
+        roster = np.array([text_ids, sizes, np.bincount(owners[is_shared], minlength=len(chunk))]).tobytes()
+        owners[is_shared] = _NOBODY
+        hashes, owners = hashes[is_first], owners[is_first]
+        ranges, marks = (hashes >> 32) * np.uint64(n_ranges) >> 32, hashes.astype(np.uint32)
+        for start, end in pairwise([*np.flatnonzero(differs_from_previous(ranges)), len(ranges)]):
+            packed = owners[start:end].tobytes(), marks[start:end].tobytes()
+            yield int(ranges[start]), text_ids[0], None if start else roster, *packed
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(packed, kind) for packed in column.drop_null().to_pylist()]
+
+
+def _answer_parcels(parcels: pa.Table) -> pa.Table:
+    """Leave in each parcel of one range only the owners of shingles that another parcel has too."""
+    marks, owners = np.concatenate(_unpacked(parcels["marks"], np.uint32)), _unpacked(parcels["owners"], np.uint16)
+    order, recurs = np.argsort(marks), np.empty(len(marks), bool)
+    recurs[order] = ~stands_alone(differs_from_previous(marks[order]))
+    verdicts = np.split(recurs, np.cumsum([*map(len, owners)])[:-1])
+    sharing = [some[verdict & (some != _NOBODY)].tobytes() for some, verdict in zip(owners, verdicts)]
+    return parcels.select(["chunk", "roster"]).append_column("owners", pa.array(sharing))
+
+
+def _add_up_answers(answers: pa.Table) -> pa.Table:
+    text_ids, sizes, shared = _unpacked(answers["roster"], np.int64)[0].reshape(3, -1)
+    elsewhere = np.bincount(np.concatenate(_unpacked(answers["owners"], np.uint16)), minlength=len(text_ids))
+    return pa.table({"text_id": text_ids, "size": sizes, "shared": shared + elsewhere})
 
 
 def count_shingles(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
     """The ``size`` of the set of each ``text_id`` with words, and a bound on the shingles it has ``shared``.
 
-    The bound is never too low; it is too high by about one in a thousand, where marks collide.
+    The bound is never too low; it is too high by under one in a thousand, where marks collide.
     """
     spark = texts.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = max(math.ceil(text_bytes / _TEXT_BYTES_PER_RANGE), spark.sparkContext.defaultParallelism)
-    n_tasks = min(n_ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if n_ranges > n_tasks:
+        # Every task gets the same number of ranges.
+        n_ranges += -n_ranges % n_tasks
     pack = partial(_parcels, width=width, n_ranges=n_ranges)
     return (
         map_rows(texts.select("text_id", F.col("text").cast("binary")), pack, _PARCELS)
-        .repartitionById(n_tasks, "hash_range")
+        .repartitionById(min(n_ranges, n_tasks), "hash_range")
         .groupBy("hash_range")
-        .applyInArrow(_tally_range, "text_id bigint, size int, private bigint")
-        .groupBy("text_id")
-        .agg(F.sum("size").alias("size"), F.sum(F.col("size") - F.col("private")).alias("shared"))
+        .applyInArrow(_answer_parcels, "chunk bigint, roster binary, owners binary")
+        .groupBy("chunk")
+        .applyInArrow(_add_up_answers, "text_id bigint, size bigint, shared bigint")
     )
 
 
