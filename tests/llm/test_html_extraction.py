@@ -61,7 +61,7 @@ def test_lines_that_markup_leaves(html, lines):
     assert [line.text for line in read_lines(html) if line.role != FURNITURE] == lines
 
 
-def test_differencing_removes_the_template_of_the_nearest_section(spark, sliced):
+def test_differencing_removes_the_template_of_the_nearest_section(spark):
     rows, expected = [], Counter()
     for i in range(400):
         host, section = "big.example" if i % 10 else "small.example", ["news", "shop", "wiki"][i % 3]

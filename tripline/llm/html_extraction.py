@@ -11,6 +11,7 @@ Pairing and alignment work on hashes of lines, and a large host is sorted in sli
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from os.path import commonprefix
 
 import numpy as np
@@ -76,10 +77,11 @@ def _alignments(parsed: DataFrame) -> DataFrame:
     outlines = store(
         parsed.where("host != ''").groupBy("host", "key").agg(first.alias("first")).select("host", "key", "first.*")
     )
-    order, carried = ["path", "url", "key"], ["hashes"]
-    with_previous = store(with_neighbour(outlines, ["host"], order, "previous", carried))
+    # A page costs far more to align than to draw, so all take part in deciding where hosts are sliced.
+    beside = partial(with_neighbour, keys=["host"], order=["path", "key"], columns=["url", "hashes"], sample_every=1)
+    with_previous = store(beside(outlines, name="previous"))
     release(outlines)
-    with_both = with_neighbour(with_previous, ["host"], order, "next", carried, following=True)
+    with_both = beside(with_previous, name="next", following=True)
     pairs = with_both.select("key", "path", "hashes", "sizes", "previous", "next")
     aligned = store(map_rows(pairs, _align, "key binary, neighbour_url string, n_shared_lines int, shared array<int>"))
     release(with_previous)
@@ -100,7 +102,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Repeated rows are answered each, and other columns are ignored.
     """
     parse = F.arrow_udf(_parse, _PARSED)
-    parsed = pages.select("page_id", "url", host_of("url").alias("host"), parse(or_empty("html")).alias("page"))
+    page = parse(F.make_valid_utf8(or_empty("html")))
+    parsed = pages.select("page_id", "url", host_of("url").alias("host"), page.alias("page"))
     parsed = parsed.withColumn("key", digest_of(F.concat(digest_of(F.col("host")), "page.hashes", "page.sizes")))
     texts = parsed.select("page_id", "url", "key", F.array_join("page.lines", "\n").alias("text"), "page.undecided")
     own_lines = _without(F.col("lines"), F.array_intersect("undecided", "shared"))
