@@ -43,6 +43,13 @@ def test_streams_feed_the_alert_files_and_the_dashboard(spark, data_dir, capsys)
     assert "geo_violation" in capsys.readouterr().out
 
 
+def test_the_platform_serves_live_pages(data_dir, capsys):
+    places = f"--outputs {data_dir}/out --checkpoints {data_dir}/state"
+    cli.main(f"serve --records {data_dir}/topic_records.parquet {places}".split())
+    cli.main(f"dashboard --outputs {data_dir}/out --live --topic geo_login".split())
+    assert "geo_violation" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, column, events, run_sql, table_rows, tuples, write_tables
 from tripline import catalog, config
-from tripline.plans import alerts, landing, upkeep
+from tripline.plans import alerts, landing, retention, upkeep
 from tripline.sources import folders
 from tripline.sources.folders import Folder, Publisher
 from tripline.sources.versioned import MergeTable, Partitioning
@@ -127,6 +127,28 @@ def test_changes_to_merged_rows_or_to_the_load_span_are_refused(spark, tmp_path)
     assert column(archive.table.read(), "event_id") == [0, 1]
 
 
+def test_retention_keeps_evidence_whole_and_survives_a_crash_and_a_rerun(spark, tmp_path, monkeypatch):
+    def login(second, host="A", arrived=0):
+        return {"event_time": at(second), "computer_name": host, "arrived_at": at(arrived), "geo": "Peru"}
+
+    def crash(*_):
+        raise OSError("simulated crash")
+
+    logins = [login(0, arrived=100), login(-600), login(600), login(600.000001), login(0, "a"), login(0, None)]
+    verdict = {"verdict_id": 1, "event_kind": "login", "event_id": 1, "malicious": True, "decided_at": at(0)}
+    logs, verdicts = {"login": events(spark, "login_events", *logins)}, events(spark, "analyst_verdicts", verdict)
+    archive = retention.RetainedArchive(Folder(spark, tmp_path))
+    archive.catch_up(logs)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Publisher, "text", crash)
+        archive.enforce(at(100), verdicts)
+    for _ in range(2):
+        archive.catch_up(logs)
+        archive.enforce(at(100), verdicts)
+        assert [row[2:] for row in tuples(archive.summary())] == [(None, 1, 0, 0), ("A", 1, 2, 1), ("a", 1, 0, 0)]
+    assert tuples(archive.table.read().where("held"), "event_id", "geo") == [(2, "Peru"), (3, "Peru")]
+
+
 def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     table = MergeTable(Folder(spark, tmp_path), SCHEMA, add_up, compact_after=3)
     table.replace(spark.range(100_000).selectExpr("id AS key", "1L AS total"))

@@ -32,7 +32,7 @@ from tripline.sources.alert_sinks import FileAlerts
 from tripline.sources.folders import Folder, Publisher, work_folder
 from tripline.sources.tables import table_path
 from tripline.sources.topics import ARRIVAL_ORDER, RecordedTopics
-from tripline.streaming import access, attacks, ingest, live_tables, service
+from tripline.streaming import access, attacks, ingest, live_tables, platform, service
 from tripline.streaming.context import StreamContext, await_all
 from tripline.streaming.folds import notes_table
 
@@ -169,6 +169,24 @@ def test_every_alert_becomes_one_message(spark, request, logs, job, windows):
     assert Counter(tuples(job(spark, data_dir))) == expected
 
 
+def test_live_pages_show_the_logs_and_every_published_alert_across_restarts(spark, dense_logs, tmp_path):
+    rows = table_rows(dense_logs, "topic_records")
+    for delivery in (rows[:900], rows[900:], []):
+        deliver(tmp_path, delivery)
+        pages = tuples(platform.live_dashboard_service(spark, str(tmp_path), str(tmp_path / "work")))
+    sink = FileAlerts(str(tmp_path / "work" / "outputs"))
+    for topic in config.DASHBOARD_TOPICS:
+        page = [row for row in pages if row[0] == topic]
+        if topic in config.ALERT_TOPICS:
+            sent = column(sink.published(spark, topic), "value")
+            assert Counter(row[2:5] for row in page) <= Counter((None, message, True) for message in sent)
+        else:
+            sent = sorted([row[c] for c in (*ARRIVAL_ORDER, "payload")] for row in rows if row["topic"] == topic)
+            assert [[*row[2:4]] for row in page] == [row[-2:] for row in reversed(sent[-100:])]
+        assert [row[1] for row in page] == [*range(1, min(len(sent), 100) + 1)]
+        assert {row[5:] for row in page} == {(len(sent), len(page), sum(row[4] for row in page))}
+
+
 def continuous_context(spark, tmp_path):
     source = RecordedTopics(table_path(tmp_path, "topic_records"))
     folders = (Folder(spark, str(tmp_path / name)) for name in ("outputs", "checkpoints"))

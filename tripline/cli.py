@@ -18,19 +18,28 @@ from tripline import catalog, dashboard
 from tripline.config import ALERT_TOPICS, DASHBOARD_TOPICS, DEFAULT_POLICY, RECENT_RECORDS, Policy
 from tripline.models import surprise
 from tripline.session import build_session
-from tripline.sources.alert_sinks import FileAlerts, KafkaAlerts
+from tripline.sources.alert_sinks import AlertSink, FileAlerts, KafkaAlerts
 from tripline.sources.folders import Folder
 from tripline.sources.topics import KafkaTopics, RecordedTopics
-from tripline.streaming import access, attacks, ingest, live_tables, service
+from tripline.streaming import access, attacks, ingest, live_tables, platform, service
 from tripline.streaming.context import StreamContext, await_all
 
 _Starter = Callable[[StreamContext, argparse.Namespace], Iterable[StreamingQuery]]
 
 
-def _start_detections(context: StreamContext, args: argparse.Namespace) -> Iterable[StreamingQuery]:
+def _context(args: argparse.Namespace) -> StreamContext:
+    spark = build_session(args.local)
+    return StreamContext(
+        KafkaTopics(args.kafka, dict(args.kafka_option)) if args.kafka else RecordedTopics(args.records),
+        Folder(spark, args.outputs),
+        Folder(spark, args.checkpoints),
+        None if args.every is None else timedelta(seconds=args.every),
+    )
+
+
+def _sink(context: StreamContext, args: argparse.Namespace) -> AlertSink:
     client_options = {key: value for key, value in args.kafka_option if key.startswith("kafka.")}
-    sink = KafkaAlerts(args.kafka, client_options) if args.kafka else FileAlerts(context.outputs.path)
-    return service.start_detections(context, sink, args.policy)
+    return KafkaAlerts(args.kafka, client_options) if args.kafka else FileAlerts(context.outputs.path)
 
 
 def _alert_cache(outputs: Folder) -> live_tables.DashboardCache:
@@ -39,7 +48,7 @@ def _alert_cache(outputs: Folder) -> live_tables.DashboardCache:
 
 
 _STREAMS: dict[str, _Starter] = {
-    "detections": _start_detections,
+    "detections": lambda context, args: service.start_detections(context, _sink(context, args), args.policy),
     "dashboard-cache": lambda context, _: [live_tables.DashboardCache(context.outputs).start(context)],
     "topic-counters": lambda context, _: [live_tables.TopicCounters(context.outputs).start(context)],
     "host-states": lambda context, _: [live_tables.HostStates(context.outputs).start(context)],
@@ -54,7 +63,7 @@ _STREAMS: dict[str, _Starter] = {
     "process-surprise": lambda context, args: [surprise.start_surprise_scoring(context, args.data_dir)],
 }
 _STREAMS_READING_THE_ARCHIVE = {"new-sources", "process-surprise"}
-_JOB_OPTIONS = ("work_dir", "policy", "topic", "day", "cutoff")
+_JOB_OPTIONS = ("work_dir", "policy", "topic", "day", "cutoff", "searches")
 
 
 def _policy(path: str) -> Policy:
@@ -107,13 +116,7 @@ def _follow_alert_files(context: StreamContext, args: argparse.Namespace) -> Ite
 def _run_streams(args: argparse.Namespace) -> None:
     if args.data_dir is None and (needy := _STREAMS_READING_THE_ARCHIVE.intersection(args.streams)):
         raise SystemExit(f"--data-dir is needed for {' and '.join(sorted(needy))}")
-    spark = build_session(args.local)
-    context = StreamContext(
-        KafkaTopics(args.kafka, dict(args.kafka_option)) if args.kafka else RecordedTopics(args.records),
-        Folder(spark, args.outputs),
-        Folder(spark, args.checkpoints),
-        None if args.every is None else timedelta(seconds=args.every),
-    )
+    context = _context(args)
     chosen = (query for name in dict.fromkeys(args.streams) for query in _STREAMS[name](context, args))
     followers = _follow_alert_files(context, args)
     # A stream that drains sees only what is there when it starts, so the followers then come second.
@@ -121,8 +124,17 @@ def _run_streams(args: argparse.Namespace) -> None:
         await_all(queries)
 
 
+def _serve(args: argparse.Namespace) -> None:
+    context = _context(args)
+    platform.run_platform(context, _sink(context, args), args.policy)
+
+
 def _show_dashboard(args: argparse.Namespace) -> None:
     outputs = Folder(build_session(args.local), args.outputs)
+    if args.live:
+        pages = platform.LivePages(outputs).read().orderBy("topic", "entry_no")
+        _emit(pages.where(pages.topic == args.topic) if args.topic else pages, args)
+        return
     cached = live_tables.DashboardCache(outputs).read().unionByName(_alert_cache(outputs).read())
     _emit(dashboard.topic_feed(cached, args.topic) if args.topic else dashboard.overview_page(cached), args)
 
@@ -146,15 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--policy", type=_policy, help="a JSON file of detection settings")
     run.add_argument("--topic", choices=DASHBOARD_TOPICS, help="the topic of a dashboard page")
     run.add_argument("--day", type=date.fromisoformat, help="the one day to backfill")
-    run.add_argument("--cutoff", type=_instant, help="learn only from what arrived before this time")
+    run.add_argument("--cutoff", type=_instant, help="learn from, or expire, what arrived before this time")
+    run.add_argument("--search", dest="searches", action="append", nargs="+", metavar="PHRASE", help="one log search")
 
-    stream = commands.add_parser("stream", parents=[session], help="run streams side by side")
-    stream.set_defaults(action=_run_streams)
-    stream.add_argument("streams", nargs="+", choices=_STREAMS, metavar="STREAM", help=", ".join(_STREAMS))
-    source = stream.add_mutually_exclusive_group(required=True)
+    flow = argparse.ArgumentParser(add_help=False, parents=[session])
+    source = flow.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="read topics from, and alert to, this cluster")
     source.add_argument("--records", help="read topic records from this Parquet file or folder")
-    stream.add_argument(
+    flow.add_argument(
         "--kafka-option",
         type=_option,
         action="append",
@@ -162,16 +173,22 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="an option for the Kafka reader; one that starts with 'kafka.' also goes to the writer",
     )
-    stream.add_argument("--outputs", required=True, help="the folder for tables and alert files")
-    stream.add_argument("--checkpoints", required=True, help="the folder for checkpoints")
-    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running; else drain and stop")
-    stream.add_argument("--policy", type=_policy, default=DEFAULT_POLICY, help="a JSON file of settings")
+    flow.add_argument("--outputs", required=True, help="the folder for tables and alert files")
+    flow.add_argument("--checkpoints", required=True, help="the folder for checkpoints")
+    flow.add_argument("--every", type=float, metavar="SECONDS", help="keep running; else drain and stop")
+    flow.add_argument("--policy", type=_policy, default=DEFAULT_POLICY, help="a JSON file of settings")
+
+    stream = commands.add_parser("stream", parents=[flow], help="run streams side by side")
+    stream.set_defaults(action=_run_streams)
+    stream.add_argument("streams", nargs="+", choices=_STREAMS, metavar="STREAM", help=", ".join(_STREAMS))
     stream.add_argument("--data-dir", help="the folder that holds the archive, for streams that learn")
+    commands.add_parser("serve", parents=[flow], help="run the detections with live pages").set_defaults(action=_serve)
 
     pages = commands.add_parser("dashboard", parents=[session, result], help="print a page of the cache")
     pages.set_defaults(action=_show_dashboard)
     pages.add_argument("--outputs", required=True, help="the folder that dashboard-cache writes to")
     pages.add_argument("--topic", choices=DASHBOARD_TOPICS, help="this topic's page, not the front page")
+    pages.add_argument("--live", action="store_true", help="the pages that serve keeps, instead of the cache")
     return parser
 
 

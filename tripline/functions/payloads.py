@@ -105,8 +105,8 @@ def json_elements(value: Column) -> Column:
     return F.when(is_array, F.from_json(value["text"], ArrayType(StringType()), _STRICT))
 
 
-def explode_fields(rows: DataFrame, payload: Column) -> DataFrame:
-    """One row per top-level ``field_name`` of each JSON object, with its ``json_type``.
+def _with_marked_entries(rows: DataFrame, payload: Column) -> DataFrame:
+    """Add the top-level ``_entries`` of a JSON object as text; null for any other payload.
 
     Read as text, ``4624`` and ``"4624"`` look alike, so every string literal is first marked with
     a leading ``s``. The first character of a value then tells its type. Of a name given twice, the
@@ -121,6 +121,24 @@ def explode_fields(rows: DataFrame, payload: Column) -> DataFrame:
             lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry.key),
         )
     )
+    return parsed.select(*rows.columns, final_entries.alias("_entries"))
+
+
+def with_texts(rows: DataFrame, payload: Column) -> DataFrame:
+    """Add ``texts``: the strings and integers of a JSON object at any depth, or else the payload itself."""
+
+    def leaves(value: Column) -> Column:
+        tokens = F.regexp_extract_all(value, F.lit(rf"{_STRING_LITERAL}\s*+:?|[-+.\w]++"), 0)
+        wanted = F.filter(tokens, lambda token: token.rlike(r'\A-?\d+\z|\A"s(?s:.*)"\s*\z'))
+        nested = F.from_json(F.concat(F.lit("["), F.array_join(wanted, ","), F.lit("]")), "array<string>", _STRICT)
+        return F.when(value.startswith("s"), F.array(value)).otherwise(F.ifnull(nested, F.array()))
+
+    found = F.transform(F.flatten(F.transform("_entries.value", leaves)), lambda text: F.regexp_replace(text, "^s", ""))
+    return _with_marked_entries(rows, payload).select(*rows.columns, F.ifnull(found, F.array(payload)).alias("texts"))
+
+
+def explode_fields(rows: DataFrame, payload: Column) -> DataFrame:
+    """One row per top-level ``field_name`` of each JSON object, with its ``json_type``."""
     lead = F.substring("_entry.value", 1, 1)
     json_type = (
         F.when(lead.isNull(), "null")
@@ -130,7 +148,7 @@ def explode_fields(rows: DataFrame, payload: Column) -> DataFrame:
         .when(lead.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return parsed.withColumn("_entry", F.explode(final_entries)).select(
+    return _with_marked_entries(rows, payload).withColumn("_entry", F.explode("_entries")).select(
         *rows.columns,
         F.substr("_entry.key", F.lit(2)).alias("field_name"),
         json_type.alias("json_type"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import detections
@@ -17,10 +17,18 @@ TIMED_TABLES = {
     "account": "account_events",
     "install": "install_events",
 }
+ARCHIVE_TABLES = TIMED_TABLES | {"registry": "registry_events"}
 # The tables that the four detections read.
 DETECTION_TABLES = ("login_events", "process_events", "privilege_events")
 
 
+def event_host(kind: str) -> Column:
+    """The host of an archive event: installs name it as their account, and registry events have none."""
+    if kind == "registry":
+        return F.lit(None).cast("string")
+    return F.col("account_name" if kind == "install" else "computer_name")
+
+
 def unique_failures(logins: DataFrame, *columns: str) -> DataFrame:
     """Each failed login once, with ``src_ip``, ``event_time`` and the further columns."""
     return each_once(detections.timed_failures(logins), "src_ip", "event_time", *columns)
@@ -46,8 +54,12 @@ def rule_hits(processes: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return detections.above_harmless(graded_processes(processes, policy))
 
 
-def event_labels(verdicts: DataFrame, event_kind: str) -> DataFrame:
-    """``event_id`` and ``label``, the latest decided verdict on each event of that kind."""
-    decided = verdicts.where((F.col("event_kind") == event_kind) & F.col("malicious").isNotNull())
+def latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """``event_kind``, ``event_id`` and ``label``, the latest decided verdict on each event."""
     latest = F.max_by("malicious", F.struct("decided_at", "verdict_id"))
-    return decided.groupBy("event_id").agg(latest.alias("label"))
+    return verdicts.where("malicious IS NOT NULL").groupBy("event_kind", "event_id").agg(latest.alias("label"))
+
+
+def event_labels(verdicts: DataFrame, event_kind: str) -> DataFrame:
+    """``event_id`` and ``label`` for the events of one kind."""
+    return latest_verdicts(verdicts).where(F.col("event_kind") == event_kind).drop("event_kind")
