@@ -4,10 +4,12 @@ from collections import Counter
 from itertools import cycle, islice
 from pathlib import Path
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import documents, odd_rows, prose, tally, with_clashing_columns
+from tripline.llm.lockstep import LockstepViterbi
 from tripline.llm.piece_model import PieceModel
 from tripline.llm.queries import token_ids
 from tripline.llm.tokenization import DEFAULT_MODEL, decode_ids, encode_texts
@@ -46,6 +48,16 @@ def test_the_search_finds_what_merging_gives():
         assert [*StreamingViterbi(scores, by_merges=True).pieces(text)] == parts
 
 
+@pytest.mark.parametrize("by_merges", [False, True])
+def test_stretches_side_by_side_give_what_one_stream_does(by_merges):
+    dice = random.Random(3)
+    for _ in range(20):
+        search = StreamingViterbi(random_vocabulary(dice), by_merges)
+        text = "".join(dice.choices("abc", [20, 20, 1], k=2000))
+        _, places = LockstepViterbi(search).pieces(text, np.array([0]))
+        assert np.diff(places, prepend=-1).tolist() == [*map(len, search.pieces(text))]
+
+
 @pytest.mark.parametrize("by_merges", [False, True])
 def test_pieces_come_before_an_endless_text_ends(by_merges):
     search = StreamingViterbi({"a": -2.0, "b": -2.0, "c": -2.0, "ab": -1.0}, by_merges)
@@ -55,18 +67,19 @@ def test_pieces_come_before_an_endless_text_ends(by_merges):
 def test_ids_of_unusual_texts_are_the_librarys(serialized):
     model, library, dice = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized), random.Random(2)
     alphabet = [*"aaeeinst  .,-=\n\t09éßжд中文😀\x00▁", "    ", "<s>", "<unk>", "the", "....."]
-    for _ in range(500):
-        text = "".join(dice.choices(alphabet, k=dice.randint(0, 60)))
-        assert model.encode(text).tolist() == library.encode(text)
-        assert model.decode(model.encode(text)) == library.decode(library.encode(text))
+    texts = ["".join(dice.choices(alphabet, k=dice.randint(0, 60))) for _ in range(500)]
+    texts += ["".join(dice.choices("aeinst", k=300)), " " * 333, "=" * 1001, prose(0, 200_000)]
+    encoded = model.encode(texts)
+    assert [ids.tolist() for ids in encoded] == library.encode(texts)
+    assert [*map(model.decode, encoded)] == [library.decode(ids) for ids in library.encode(texts)]
 
 
 def test_a_unigram_model_gives_the_librarys_ids(serialized):
     # One more field makes the file say that its scores are those of a unigram model.
     as_unigram = serialized + b"\x12\x02\x18\x01"
     model, library = PieceModel(as_unigram), SentencePieceProcessor(model_proto=as_unigram)
-    for text in (prose(seed, 30) for seed in range(50)):
-        assert model.encode(text).tolist() == library.encode(text)
+    texts = [prose(seed, 30) for seed in range(50)]
+    assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
 
 
 def test_the_corpus_gets_the_librarys_ids(spark, corpus_dir, corpus_rows, serialized):

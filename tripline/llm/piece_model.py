@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
+from tripline.llm.batches import differs_from_previous
+from tripline.llm.lockstep import LockstepViterbi
 from tripline.llm.viterbi import StreamingViterbi
 
 SPACE = "▁"
@@ -17,16 +18,6 @@ _PIECES, _TRAINER, _TYPE = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 
-# Ways to cut a text into stretches, the finest first. If no piece spans a cut, all paths meet at every cut.
-_SIGNS = r"\x00-@\[-`{-\x7f"
-_STRETCHES = (
-    f"{SPACE}*+[^{SPACE}{_SIGNS}]+|{SPACE}*+[{_SIGNS}]+|{SPACE}+",
-    f"{SPACE}*+[^{SPACE}]+|{SPACE}+",
-    "(?s).+",
-)
-_REMEMBERED_STRETCHES = 1 << 18
-_LONGEST_REMEMBERED = 48
-
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and raw values of the fields of a protocol buffer message."""
@@ -50,10 +41,6 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
-def _packed(piece_id: int) -> bytes:
-    return np.int32(piece_id).tobytes()
-
-
 def _surface(name: str, kind: int) -> bytes:
     """What a piece adds to a decoded text."""
     if kind == _BYTE:
@@ -73,36 +60,32 @@ class PieceModel:
         if model_type not in (_UNIGRAM, _BPE) or _USER_DEFINED in kinds:
             raise ValueError("only unigram and BPE models without user-defined pieces are supported")
         names = library.id_to_piece([*range(len(kinds))])
-        self._ids = {names[i]: _packed(i) for i, kind in enumerate(kinds) if kind == _NORMAL}
-        self._byte_ids = {_surface(names[i], kind)[0]: _packed(i) for i, kind in enumerate(kinds) if kind == _BYTE}
+        normal = [i for i, kind in enumerate(kinds) if kind == _NORMAL]
+        self._ids = np.array([-1, *normal, library.unk_id()], np.int32)
+        self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256) if _BYTE in kinds])
         self._surfaces = np.array([*map(_surface, names, kinds)], object)
         self._leading_space = b" " if library.normalize("a").startswith(SPACE) else b""
-        scores = {names[i]: library.get_score(i) for i, kind in enumerate(kinds) if kind == _NORMAL}
-        self._search = StreamingViterbi(scores, by_merges=model_type == _BPE)
-        self._stretches = next(cut for cut in map(re.compile, _STRETCHES) if all(map(cut.fullmatch, scores)))
-        self._remembered: dict[str, bytes] = {}
-
-    def _unknown_ids(self, character: str) -> bytes:
-        if self._byte_ids:
-            return b"".join([self._byte_ids[byte] for byte in character.encode()])
-        return _packed(self._library.unk_id())
-
-    def _encode_stretch(self, stretch: str) -> bytes:
-        ids = b"".join([self._ids.get(piece) or self._unknown_ids(piece) for piece in self._search.pieces(stretch)])
-        if len(stretch) <= _LONGEST_REMEMBERED:
-            if len(self._remembered) == _REMEMBERED_STRETCHES:
-                self._remembered.clear()
-            self._remembered[stretch] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, without marks for its start or end."""
-        stretches, recall = self._stretches.findall(self._library.normalize(text)), self._remembered.get
-        ids = np.frombuffer(b"".join([recall(part) or self._encode_stretch(part) for part in stretches]), np.int32)
-        if self._byte_ids:
-            return ids
-        # Without byte pieces, a run of unknown characters is one unknown piece.
-        return ids[(ids != self._library.unk_id()) | (np.diff(ids, prepend=-1) != 0)]
+        scores = {names[i]: library.get_score(i) for i in normal}
+        self._search = LockstepViterbi(StreamingViterbi(scores, by_merges=model_type == _BPE))
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, without marks for its start or end."""
+        normalised = [self._library.normalize(text) for text in texts]
+        joined, text_ends = "".join(normalised), np.cumsum([*map(len, normalised)], dtype=np.int64)
+        symbols, places = self._search.pieces(joined, text_ends)
+        ids = self._ids.take(symbols, mode="clip")
+        unknown = ids == self._library.unk_id()
+        if len(self._byte_ids):
+            spelt = [joined[place].encode() for place in places[unknown].tolist()]
+            counts = np.ones(len(ids), np.int64)
+            counts[unknown] = [*map(len, spelt)]
+            ids, places, unknown = (np.repeat(values, counts) for values in (ids, places, unknown))
+            ids[unknown] = self._byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
+        else:
+            # Without byte pieces, a run of unknown characters in a text is one unknown piece.
+            counted = ~unknown | differs_from_previous(ids) | np.isin(places, text_ends)
+            ids, places = ids[counted], places[counted]
+        return np.split(ids, np.searchsorted(places, text_ends))[:-1]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. An id outside the vocabulary reads as the unknown piece."""

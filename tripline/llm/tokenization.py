@@ -18,6 +18,7 @@ from tripline.llm.piece_model import PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
+_CHARACTERS_AT_ONCE = 1 << 19
 
 
 def _share_model(spark: SparkSession, model_path: str | None) -> Broadcast:
@@ -48,8 +49,8 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _load_model(shared)
-        for texts in (chunk for batch in batches for chunk in chunks(values_of(batch), len)):
-            ids = [model.encode(text) for text in texts]
+        for texts in (chunk for batch in batches for chunk in chunks(values_of(batch), len, _CHARACTERS_AT_ONCE)):
+            ids = model.encode(texts)
             offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
             restored = pa.array([model.decode(one) == text for one, text in zip(ids, texts)])
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))

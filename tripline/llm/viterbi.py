@@ -10,26 +10,12 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
-from typing import Any
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
 
 # SentencePiece puts an unknown character this far below the least likely piece.
 _UNKNOWN_PENALTY = 10.0
-_MOST_REMEMBERED = 1 << 20
-
-
-class _Answers(dict):
-    """Computes the value of a key when it is first asked for."""
-
-    __slots__ = ("_compute",)
-
-    def __init__(self, compute: Callable[[Any], Any]) -> None:
-        self._compute = compute
-
-    def __missing__(self, key: Any) -> Any:
-        value = self[key] = self._compute(key)
-        return value
+_REMEMBERED = 1 << 17
 
 
 def _meeting_point(last_pieces: list[str], n_paths: int) -> int:
@@ -54,37 +40,28 @@ class StreamingViterbi:
     """The search for one vocabulary of ``scores``: log probabilities, or priorities if ``by_merges``."""
 
     def __init__(self, scores: Mapping[str, float], by_merges: bool) -> None:
-        self._scores = scores
-        self._by_merges = by_merges
-        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
+        self.scores = scores
+        self.by_merges = by_merges
+        self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self.prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         self._longest = max(map(len, scores))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._n_remembered = 0
-        self._moves = _Answers(lambda unfinished: _Answers(partial(self._remember, self._move, unfinished)))
-        self._candidates = _Answers(
-            lambda piece: (piece, -len(piece), _Answers(partial(self._remember, self._may_follow, piece)))
-        )
+        remembering = lru_cache(_REMEMBERED)
+        self.unfinished_end = remembering(self._unfinished_end)
+        self.pieces_ending = remembering(self._pieces_ending)
+        self.may_follow = remembering(self._may_follow)
 
-    def _remember(self, compute: Callable[[str, str], Any], *question: str) -> Any:
-        self._n_remembered += 1
-        if self._n_remembered > _MOST_REMEMBERED:
-            self._forget()
-        return compute(*question)
+    def _unfinished_end(self, text: str) -> str:
+        """The longest end of a text that begins a piece."""
+        return next(text[start:] for start in range(len(text) + 1) if text[start:] in self.prefixes)
 
-    def _move(self, unfinished: str, character: str) -> tuple[_Answers, int, list[tuple]]:
-        """After a character: the next moves, how many characters may yet begin a piece, and the pieces that end."""
-        text = unfinished + character
-        ends = [text[start:] for start in range(len(text) + 1)]
-        unfinished = next(end for end in ends if end in self._prefixes)
-        ending = [self._candidates[end] for end in ends if end in self._scores or len(end) == 1]
-        return self._moves[unfinished], len(unfinished), ending
+    def _pieces_ending(self, text: str) -> tuple[str, ...]:
+        """The pieces that a text ends with, longest first."""
+        ends = (text[start:] for start in range(len(text)))
+        return tuple(end for end in ends if end in self.scores or len(end) == 1)
 
     def _may_follow(self, right: str, left: str) -> bool:
         """Whether merging by priority, leftmost first, turns the letters of two pieces into these pieces."""
-        parts, priority, never = [*left, *right, None], self._scores.get, -math.inf
+        parts, priority, never = [*left, *right, None], self.scores.get, -math.inf
         offers = [priority(one + other, never) for one, other in zip(parts, parts[1:-1])] + [never]
         while (best := max(offers)) > never:
             at = offers.index(best)
@@ -100,22 +77,19 @@ class StreamingViterbi:
         """Yield the best pieces while reading. A character outside the vocabulary is a piece by itself."""
         # The backpointers: the last piece of the best path to each boundary since the last commit.
         last_pieces, next_look = [""], self._longest
-        totals = None if self._by_merges else deque([0.0], self._longest)
-        moves = self._moves[""]
+        totals, unfinished = deque([0.0], self._longest), ""
         for character in characters:
-            moves, n_unfinished, ending = moves[character]
-            if totals is None:
-                for piece, start, may_follow in ending:
-                    if may_follow[last_pieces[start]]:
-                        break
+            ending, unfinished = self.pieces_ending(unfinished + character), self.unfinished_end(unfinished + character)
+            if self.by_merges:
+                piece = next(piece for piece in ending if self.may_follow(piece, last_pieces[-len(piece)]))
             else:
-                offers = [totals[start] + self._scores.get(piece, self._unknown_score) for piece, start, _ in ending]
+                offers = [totals[-len(piece)] + self.scores.get(piece, self.unknown_score) for piece in ending]
                 totals.append(max(offers))
-                piece = ending[offers.index(totals[-1])][0]
+                piece = ending[offers.index(totals[-1])]
             last_pieces.append(piece)
             if len(last_pieces) > next_look:
                 # Only paths that end where a piece may yet start survive.
-                agreed = _meeting_point(last_pieces, n_unfinished + 1)
+                agreed = _meeting_point(last_pieces, len(unfinished) + 1)
                 yield from _path_to(last_pieces, agreed)
                 del last_pieces[:agreed]
                 # Looking less often while paths stay apart keeps the whole search linear.
