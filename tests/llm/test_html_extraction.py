@@ -55,6 +55,9 @@ def test_alignment_is_a_longest_common_subsequence():
         ('out<article><header><h1>t</h1></header><p>a<div id="comments"><article>c</article></div>', ["t", "a"]),
         ('<body class="nav-open"><div class="has-sidebar"><ul><li>a<li>b</ul></span></div>', ["a", "b"]),
         ("<form><p>x</p><main><table><tr><td>a<td>b<tr><td>c</table></main></form>", ["a", "b", "c"]),
+        ("<div><a>Home</a> | <a>Shop</a></div><h1><a>t</a></h1><p><a>see</a> this<p>-", ["t", "see this", "-"]),
+        ('<div class="sidebar-left"><nav>n</nav><article class="tag-ads"><p>a<aside>s</aside></article>', ["a"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="endless references"),
     ],
 )
 def test_lines_that_markup_leaves(html, lines):

@@ -36,13 +36,19 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already name no character, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Words by which classes, ids and roles commonly name page furniture.
+_FURNITURE_WORDS = (
+    "ad advert advertisement alert banner breadcrumb comment complementary consent contentinfo cookie dialog footer "
+    "masthead menu nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
+    "social sponsor sponsored subscribe topbar"
+).split()
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert|advertisement|alert|banner|breadcrumb|comment|complementary"
-    r"|consent|contentinfo|cookie|dialog|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup"
-    r"|promo|related|replies|share|sidebar|social|sponsor|sponsored|subscribe)s?(?![a-z])"
+    rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?:{'|'.join(_FURNITURE_WORDS)})s?(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
+_LINK_SEPARATORS = " \t\r\n|/·»>-"
 
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
 
@@ -79,14 +85,19 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
 
 
 class _Reader:
-    """Follows the open elements, and collects the text of each block with the element it began in."""
+    """Follows the open elements, and collects the text of each block with the element it began in.
 
-    def __init__(self) -> None:
+    An element with one of the ``content_tags`` is not furniture merely because it stands in some.
+    """
+
+    def __init__(self, content_tags: tuple[str, ...]) -> None:
+        self._content_tags = content_tags
         self.blocks: list[tuple[str, _Element]] = []
         self._open = [_Element("", "", _OUTSIDE, False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._begun_in = self._open[0]
+        self._is_all_links = False
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -99,12 +110,16 @@ class _Reader:
             if text.isspace():
                 return
             self._begun_in = element
-        self._pieces.append(unescape(text))
+            self._is_all_links = self._open_tags["a"] > 0
+        self._is_all_links &= self._open_tags["a"] > 0 or not text.strip(_LINK_SEPARATORS)
+        self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
 
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((text, self._begun_in))
+                element = self._begun_in
+                is_menu = self._is_all_links and element.region == _OUTSIDE and element.block != "h1"
+                self.blocks.append((text, element._replace(is_furniture=True) if is_menu else element))
             self._pieces.clear()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -113,7 +128,8 @@ class _Reader:
             while tag in _ENDED_BY.get(self._open[-1].block, ()):
                 self.close(self._open[-1].block)
         if tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
-            self._open.append(_child(self._open[-1], tag, attributes))
+            parent = self._open[-1]._replace(is_furniture=False) if tag in self._content_tags else self._open[-1]
+            self._open.append(_child(parent, tag, attributes))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -124,12 +140,8 @@ class _Reader:
             self._open_tags[self._open.pop().tag] -= 1
 
 
-def read_lines(html: str) -> list[Line]:
-    """The lines of a page in order, with references decoded and white space made single spaces.
-
-    Where a page marks an article, or else a main part, whatever lies outside it is furniture.
-    """
-    reader, done = _Reader(), 0
+def _read_blocks(html: str, content_tags: tuple[str, ...] = ()) -> list[tuple[str, _Element]]:
+    reader, done = _Reader(content_tags), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             reader.add_text(html[done : markup.start()])
@@ -141,11 +153,23 @@ def read_lines(html: str) -> list[Line]:
     if done < len(html):
         reader.add_text(html[done:])
     reader.end_block()
-    region = max((element.region for _, element in reader.blocks if not element.is_furniture), default=_OUTSIDE)
+    return reader.blocks
+
+
+def read_lines(html: str) -> list[Line]:
+    """The lines of a page in order, with references decoded and white space made single spaces.
+
+    Where a page marks an article, or else a main part, whatever lies outside it is furniture. So are
+    unmarked lines of nothing but links. If that leaves nothing, articles count wherever they stand.
+    """
+    blocks = _read_blocks(html)
+    if all(element.is_furniture for _, element in blocks):
+        blocks = _read_blocks(html, ("article",))
+    region = max((element.region for _, element in blocks if not element.is_furniture), default=_OUTSIDE)
 
     def role(element: _Element) -> int:
         if element.is_furniture or element.region < region:
             return FURNITURE
         return PROSE if element.is_prose and region != _OUTSIDE else UNDECIDED
 
-    return [Line(text, role(element)) for text, element in reader.blocks]
+    return [Line(text, role(element)) for text, element in blocks]
