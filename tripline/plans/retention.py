@@ -38,7 +38,10 @@ class RetainedArchive:
         self.table = MergeTable(folder, _SCHEMA, lambda rows: rows, Partitioning("arrival_day", self._day))
 
     def catch_up(self, logs: Mapping[str, DataFrame]) -> None:
-        """Store each event once that has arrived since the last call. The logs are given by kind."""
+        """Store each event once that has arrived since the last call. The logs are given by kind.
+
+        They must still hold all that was stored before; otherwise this raises an error.
+        """
         events = union_all(
             log.withColumns({"event_kind": F.lit(kind), "host": event_host(kind)}) for kind, log in logs.items()
         )
