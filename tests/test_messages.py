@@ -90,6 +90,11 @@ def test_a_declared_field_nested_beyond_what_spark_can_copy_is_quarantined(spark
     assert tuples(checked, "record_id", "reason") == [(0, "bad_code"), (1, "not_json")]
 
 
+def test_a_name_longer_than_spark_reads_is_quarantined(spark):
+    checked = validate_records(records(spark, config.LOGIN_TOPIC, [{"n" * length: 1} for length in (50_000, 50_001)]))
+    assert tuples(checked, "record_id", "reason") == [(0, "bad_code"), (1, "not_json")]
+
+
 def test_strings_are_told_from_booleans_however_they_are_spelt(spark):
     cases = {
         '{"succ\\u0065ss" :\n"true"}': (None, None),
