@@ -37,6 +37,11 @@ def values_of(array: pa.Array) -> Iterator[Any]:
         yield from array.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
+def return_free_memory() -> None:
+    """Call this at the end of a task. Its worker lives on, and would otherwise hold on to Arrow's freed buffers."""
+    pa.default_memory_pool().release_unused()
+
+
 def _weight(row: Sequence[Any]) -> int:
     """About the bytes that a row takes in Python."""
     sized = (len(value) * _ITEM_BYTES[type(value)] for value in row if type(value) in _ITEM_BYTES)
@@ -51,6 +56,7 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
         given = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
         for chunk in chunks(transform(given), _weight):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=layout)
+        return_free_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.batches import chunks, values_of
+from tripline.llm.batches import chunks, return_free_memory, values_of
 from tripline.llm.frames import or_empty, pack, unpack
 from tripline.llm.piece_model import PieceModel
 
@@ -30,7 +30,7 @@ def _share_model(spark: SparkSession, model_path: str | None) -> Broadcast:
 
 
 def _load_model(shared: Broadcast) -> PieceModel:
-    """The model stays with the worker's copy of the file, so later tasks profit from the words it has seen."""
+    """The model stays with the worker's copy of the file, so later tasks profit from its caches."""
     if "model" not in shared.value:
         shared.value["model"] = PieceModel(shared.value["serialized"])
     return shared.value["model"]
@@ -55,6 +55,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
             restored = pa.array([model.decode(one) == text for one, text in zip(ids, texts)])
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
             yield pa.StructArray.from_arrays([lists, restored], ["ids", "round_trip"])
+        return_free_memory()
 
     return unpack(
         pack(docs, encoded=encode(F.make_valid_utf8(or_empty("text")))),

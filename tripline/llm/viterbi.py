@@ -15,7 +15,7 @@ from functools import lru_cache
 
 # SentencePiece puts an unknown character this far below the least likely piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 17
+_REMEMBERED = 1 << 15
 
 
 def _meeting_point(last_pieces: list[str], n_paths: int) -> int:
