@@ -16,6 +16,11 @@ COMMON_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site makes each column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and loops run the same plans again and again. With one class loader for all of them, and
+    # no stage number in class names, their generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 CLUSTER_SETTINGS = {
     # Stream state grows with the number of hosts, so it is kept off the heap and saved by increments.
@@ -31,6 +36,10 @@ LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # The local file system already keeps a checksum beside every file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # By default a large heap makes every sort and aggregation begin by clearing 64 MB.
+    "spark.buffer.pageSize": "2m",
 }
 
 
