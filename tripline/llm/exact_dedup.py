@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripline.llm.batches import map_rows
 from tripline.llm.frames import WHITE_SPACE, digest_of, one_row_each, or_empty, store, store_measured
 from tripline.llm.patricia import PatriciaTrie
+from tripline.llm.salting import join_groups
 from tripline.operators.joins import union_all
 
 TRIE_BYTES = 64 << 20
@@ -106,12 +107,13 @@ def mark_exact_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFram
     members = store(docs.select(_row_key().alias("key"), F.monotonically_increasing_id().alias("number")))
     first_numbers = members.groupBy(F.col("key").alias("owner")).agg(F.min("number").alias("owner_number"))
     owners = _owners(docs, trie_bytes).join(first_numbers, "owner")
-    return members.join(owners, F.col("key.digest") == F.col("owner.digest")).select(
-        F.col("key.doc_id").alias("doc_id"),
-        F.col("owner.doc_id").alias("keep_id"),
+    groups = owners.select("owner.digest", F.col("owner.doc_id").alias("keep_id"), "group_size", "owner_number")
+    return join_groups(members.select("key.*", "number"), groups, "digest", "group_size", ["number"]).select(
+        "doc_id",
+        "keep_id",
         "group_size",
         (F.col("number") == F.col("owner_number")).alias("kept"),
-        F.lower(F.hex("key.digest")).alias("text_sha256"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
