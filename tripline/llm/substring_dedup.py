@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tripline.llm.batches import chunks, map_rows, stands_alone, values_of
 from tripline.llm.frames import digest_of, distinct_texts, or_empty, pack, store, unpack
 from tripline.llm.prefix_free import Parser, sorted_suffixes
+from tripline.llm.salting import join_groups
 from tripline.operators.joins import union_all
 from tripline.sources.folders import release
 
@@ -98,7 +99,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _repeated_spans(docs: DataFrame, parser: Parser, shard_contexts: int) -> DataFrame:
-    """The ``digest`` of each text that has repeats, and ``spans`` that together cover them."""
+    """The ``digest`` and ``copies`` of each text that has repeats or copies, and ``spans`` that cover the repeats."""
     stored_texts, _ = distinct_texts(docs)
     long_texts = stored_texts.where(F.octet_length("text") >= parser.depth)
     texts = long_texts.select("text_id", F.col("text").cast("binary"))
@@ -125,8 +126,9 @@ def _repeated_spans(docs: DataFrame, parser: Parser, shard_contexts: int) -> Dat
         union_all([findings.where("suffix IS NULL"), across_shards, whole_copies])
         .groupBy("text_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .join(stored_texts, "text_id")
-        .select("digest", "spans")
+        .join(stored_texts, "text_id", "right")
+        .where("spans IS NOT NULL OR copies > 1")
+        .select("digest", "copies", "spans")
     )
     release(stored_texts, wanted, findings)
     return spans
@@ -158,6 +160,6 @@ def remove_repeated_passages(
     """
     spans = _repeated_spans(docs, Parser(min_bytes), shard_contexts)
     cut_out = F.arrow_udf(_cut_out, "removed array<struct<start int, end int>>, kept binary")
-    joined = pack(docs, digest=digest_of(or_empty("text"))).join(spans, "digest", "left")
+    joined = join_groups(pack(docs, digest=digest_of(or_empty("text"))), spans, "digest", "copies", ["row.doc_id"])
     outcome = joined.withColumn("cut", cut_out(or_empty("row.text").cast("binary"), "spans.start", "spans.end"))
     return unpack(outcome, removed_spans=F.col("cut.removed"), kept_bytes=F.col("cut.kept"))
