@@ -24,6 +24,7 @@ from tripline.llm.alignment import common_subsequence
 from tripline.llm.batches import chunks, map_rows, values_of
 from tripline.llm.frames import digest_of, or_empty, store
 from tripline.llm.html_lines import FURNITURE, UNDECIDED, read_lines
+from tripline.llm.salting import join_groups
 from tripline.llm.urls import host_of, path_of
 from tripline.operators.ordered import with_neighbour
 from tripline.sources.folders import release
@@ -32,6 +33,7 @@ from tripline.sources.folders import release
 COPY_SHARE = 0.9
 
 _PARSED = "hashes binary, sizes binary, lines array<string>, undecided array<int>"
+_ALIGNED = "key binary, copies bigint, neighbour_url string, n_shared_lines int, shared array<int>"
 
 
 def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,30 +62,31 @@ def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _align(outlines: Iterator[tuple]) -> Iterator[tuple]:
     """Align each page with the adjacent one whose path is nearer, or with the other if that is a copy."""
-    for key, path, hashes, sizes, *adjacent in outlines:
+    for key, copies, path, hashes, sizes, *adjacent in outlines:
         own, sizes = np.frombuffer(hashes, np.int64).tolist(), np.frombuffer(sizes, np.int32)
         for other in sorted(filter(None, adjacent), key=lambda other: -len(commonprefix([path, other["path"]]))):
             shared = np.array(common_subsequence(own, np.frombuffer(other["hashes"], np.int64).tolist()), int)
             if sizes[shared].sum() <= COPY_SHARE * sizes.sum():
                 places = np.cumsum(sizes > 0)[shared[sizes[shared] > 0]] - 1
-                yield key, other["url"], len(shared), places.tolist()
+                yield key, copies, other["url"], len(shared), places.tolist()
                 break
+        else:
+            yield key, copies, None, 0, []
 
 
 def _alignments(parsed: DataFrame) -> DataFrame:
-    """For each ``key`` with a neighbour, its URL, how many lines align, and the ``shared`` places in ``lines``."""
+    """For each ``key``, its ``copies``, its neighbour, how many lines align, and their places in ``lines``."""
     # Copies of a page count once, at their first path, so that they do not hide its true neighbours.
     first = F.min(F.struct(path_of("url").alias("path"), "url", "page.hashes", "page.sizes"))
-    outlines = store(
-        parsed.where("host != ''").groupBy("host", "key").agg(first.alias("first")).select("host", "key", "first.*")
-    )
+    distinct = parsed.groupBy("host", "key").agg(F.count("*").alias("copies"), first.alias("first"))
+    outlines = store(distinct.select("host", "key", "copies", "first.*"))
     # A page costs far more to align than to draw, so all take part in deciding where hosts are sliced.
     beside = partial(with_neighbour, keys=["host"], order=["path", "key"], columns=["url", "hashes"], sample_every=1)
     with_previous = store(beside(outlines, name="previous"))
     release(outlines)
     with_both = beside(with_previous, name="next", following=True)
-    pairs = with_both.select("key", "path", "hashes", "sizes", "previous", "next")
-    aligned = store(map_rows(pairs, _align, "key binary, neighbour_url string, n_shared_lines int, shared array<int>"))
+    adjacent = (F.when(F.col("host") != "", F.col(side)).alias(side) for side in ("previous", "next"))
+    aligned = store(map_rows(with_both.select("key", "copies", "path", "hashes", "sizes", *adjacent), _align, _ALIGNED))
     release(with_previous)
     return aligned
 
@@ -108,13 +111,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     texts = parsed.select("page_id", "url", "key", F.array_join("page.lines", "\n").alias("text"), "page.undecided")
     own_lines = _without(F.col("lines"), F.array_intersect("undecided", "shared"))
     return (
-        texts.join(_alignments(parsed), "key", "left")
+        join_groups(texts, _alignments(parsed), "key", "copies", ["page_id", "url"])
         .withColumn("lines", F.split("text", "\n"))
-        .select(
-            "page_id",
-            "url",
-            F.array_join(own_lines, "\n").alias("text"),
-            "neighbour_url",
-            F.coalesce("n_shared_lines", F.lit(0)).alias("n_shared_lines"),
-        )
+        .select("page_id", "url", F.array_join(own_lines, "\n").alias("text"), "neighbour_url", "n_shared_lines")
     )
