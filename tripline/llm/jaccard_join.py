@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripline.llm.batches import map_rows
 from tripline.llm.frames import digest_of, distinct_texts, one_row_each, or_empty, store, store_measured
 from tripline.llm.partenum import signatures
+from tripline.llm.salting import join_groups
 from tripline.llm.shingles import count_shingles, with_shingle_sets
 from tripline.operators.graph import connected_components
 from tripline.operators.joins import lookup_table, union_all
@@ -68,7 +69,7 @@ def _ranked_buckets(keyed: DataFrame) -> DataFrame:
     owner = keyed.drop("key").columns
     crowds = keyed.groupBy("key").agg(F.count("*").alias("crowd"), F.bit_xor(F.xxhash64("text_id")).alias("bucket"))
     return (
-        keyed.join(store(crowds.where("crowd > 1")), "key")
+        join_groups(keyed, crowds.where("crowd > 1"), "key", "crowd", ["text_id"], "inner")
         .groupBy(*owner, "crowd", "bucket")
         .count()
         .withColumn("so_far", F.sum("count").over(Window.partitionBy(*owner).orderBy(F.desc("crowd"), "bucket")))
@@ -112,9 +113,11 @@ def _slack(percent: int) -> Column:
 def _viable(members: DataFrame, percent: int) -> DataFrame:
     """The members, with their ``slack``, whose counts admit a partner in their bucket."""
     members = store(members.select(*_MEMBER, _slack(percent).alias("slack")))
-    best = store(members.groupBy("bucket").agg(F.max("slack").alias("best_slack"), F.min("size").alias("least_size")))
+    best = members.groupBy("bucket").agg(
+        F.max("slack").alias("best_slack"), F.min("size").alias("least_size"), F.count("*").alias("crowd")
+    )
     is_viable = _suffices(F.col("shared"), F.col("least_size"), percent) & (F.col("slack") + F.col("best_slack") >= 0)
-    return members.join(best, "bucket").where(is_viable).select(*members.columns)
+    return join_groups(members, best, "bucket", "crowd", ["text_id"]).where(is_viable).select(*members.columns)
 
 
 def _open_members(members: DataFrame, standing: DataFrame) -> tuple[DataFrame, int]:
@@ -146,10 +149,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame,
         (F.size("of_a").cast("long") + F.size("of_b")).alias("sizes"),
     )
     union = F.col("sizes") - F.col("common")
+    # A whole family of copies is compared with one pivot, ``b``.
+    pairs = store(pairs.toDF("a", "b"))
+    pivots = pairs.groupBy("b").count().join(shingles.toDF("b", "of_b"), "b")
     return store_measured(
-        pairs.toDF("a", "b")
-        .join(shingles.toDF("a", "of_a"), "a")
-        .join(shingles.toDF("b", "of_b"), "b")
+        join_groups(pairs.join(shingles.toDF("a", "of_a"), "a"), pivots, "b", "count", ["a"], "inner")
         .select("a", "b", F.inline(F.array(counts)))
         .where(100 * F.col("common") >= percent * union)
         .select("a", "b", (F.col("common") / union).alias("similarity"))
@@ -226,7 +230,7 @@ def jaccard_join(
         raise ValueError("width must be positive, and percent from 1 to 100")
     with temporary_tables() as spare:
         texts, text_bytes = distinct_texts(docs)
-        counted = spare(store(texts.drop("text").join(count_shingles(texts, text_bytes, width), "text_id")))
+        counted = spare(store(texts.drop("text").join(count_shingles(texts, text_bytes, width), "text_id", "left")))
         promising = lookup_table(counted.where(_may_have_partner(percent)).select("text_id", "size", "shared"))
         sets = store(with_shingle_sets(texts.select("text_id", "text").join(promising, "text_id"), width))
         release(texts)
@@ -235,9 +239,11 @@ def jaccard_join(
 
     placed = counted.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
     candidate = F.struct(F.isnull("first_id").alias("is_nameless"), F.col("first_id").alias("doc_id"), "digest")
-    leaders = store(placed.groupBy("component").agg(F.min(candidate).alias("leader"), F.sum("copies").alias("n_rows")))
+    summary = F.min(candidate).alias("leader"), F.sum("copies").alias("n_rows"), F.count("*").alias("n_texts")
+    leaders = placed.where("size > 0").groupBy("component").agg(*summary)
+    led = join_groups(placed, leaders, "component", "n_texts", ["text_id"])
     key = F.struct("doc_id", digest_of(or_empty("text")).alias("digest"))
-    members = docs.select(key.alias("key")).select("key.*").join(placed.join(leaders, "component"), "digest", "left")
+    members = join_groups(docs.select(key.alias("key")).select("key.*"), led, "digest", "copies", ["doc_id"])
     leader = F.coalesce(F.col("leader").dropFields("is_nameless"), F.struct("doc_id", "digest"))
     groups = members.select(
         "doc_id",
