@@ -93,8 +93,12 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     rows = [(i, edited(prose(i % 3, 100), i, 1 + i % 4)) for i in range(90)]
     sets = [plain_set(text, 5) for _, text in rows]
     similar = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 4 * len(x & y) >= 3 * len(x | y)}
-    links = jaccard_join(documents(spark, rows + [(100, rows[0][1])]), every_link=True).links.collect()
-    assert sorted(tuple(sorted(link[:2])) for link in links) == sorted(similar) != []
+    rows += [(100, rows[0][1]), (101, None), (102, "")]
+    joined = jaccard_join(documents(spark, rows), every_link=True)
+    assert sorted(tuple(sorted(link[:2])) for link in joined.links.collect()) == sorted(similar) != []
+    of_copy = {(100, 0)} | {(100, b) for a, b in similar if a == 0}
+    n_links = Counter(end for link in similar | of_copy for end in link)
+    assert tally(joined.groups, "doc_id", "n_links") == Counter((doc_id, n_links[doc_id]) for doc_id, _ in rows)
 
 
 def test_no_documents(no_documents):

@@ -210,6 +210,15 @@ def _every_link(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     return _standing(sets, links, n_links), links
 
 
+def _with_link_counts(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``: how many other rows a row with this text is similar to, its own copies included."""
+    ends = union_all([links.selectExpr("a AS text_id", "b AS other"), links.selectExpr("b AS text_id", "a AS other")])
+    partners = ends.join(texts.selectExpr("text_id AS other", "copies"), "other")
+    linked = partners.groupBy("text_id").agg(F.sum("copies").alias("n_links"))
+    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).otherwise(0)
+    return texts.join(linked, "text_id", "left").withColumn("n_links", n_links)
+
+
 def jaccard_join(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, every_link: bool = False
 ) -> JaccardJoin:
@@ -221,7 +230,8 @@ def jaccard_join(
     null id comes last. Repeated rows are answered each and kept once. Other columns are ignored.
 
     The groups are exact either way. ``every_link`` also lists each similar pair of different texts,
-    of which a family of n near copies has about n squared over two.
+    of which a family of n near copies has about n squared over two, and adds to the groups ``n_links``,
+    the number of other rows that each row is similar to.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
@@ -234,6 +244,8 @@ def jaccard_join(
         standing, links = (_every_link if every_link else _spanning_links)(sets, percent)
         components, links = spare(standing).drop("n_texts"), spare(store(links))
 
+    if every_link:
+        counted = _with_link_counts(counted, links)
     placed = counted.join(components, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
     candidate = F.struct(F.isnull("first_id").alias("is_nameless"), F.col("first_id").alias("doc_id"), "digest")
     summary = F.min(candidate).alias("leader"), F.sum("copies").alias("n_rows"), F.count("*").alias("n_texts")
@@ -247,6 +259,7 @@ def jaccard_join(
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
         F.coalesce("n_rows", F.lit(1)).alias("component_size"),
+        *(["n_links"] if every_link else []),
     )
     ids = counted.select("text_id", "first_id")
     links = links.join(ids.toDF("a", "doc_id"), "a").join(ids.toDF("b", "other_id"), "b")
