@@ -17,10 +17,7 @@ def spark(tmp_path_factory):
         # The tests are thousands of tiny jobs, which spend their time compiling code and opening files.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # Far from UTC and with a clock change during the data's weeks: results must not depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -87,6 +87,16 @@ def test_clusters_explain_most_of_the_variance(spark, company_logs, tmp_path):
     assert stored == {cluster: pytest.approx(list(mean)) for cluster, mean in means.items()}
 
 
+def test_fits_that_fall_short_say_so(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(classifiers, "_ITERATIONS", 1)
+    monkeypatch.setattr(host_activity, "_SEEDS", 1)
+    examples = spark.createDataFrame([(["a"], True), (["b"], False)], "tokens array<string>, label boolean")
+    classifiers.TokenClassifier(Folder(spark, tmp_path)).train(examples)
+    corners = [(host, *(100 * (host >> bit & 1) for bit in range(4))) for host in range(16)]
+    host_activity.peer_groups(spark.createDataFrame(corners, COUNTS), clusters=2)
+    assert "may not have converged" in caplog.text and "percent of the variance" in caplog.text
+
+
 def test_identical_hosts_form_one_cluster(spark):
     hosts, _ = host_activity.peer_groups(spark.createDataFrame([(n, 2, 0, 5, 1) for n in range(3)], COUNTS))
     assert tuples(hosts, "cluster_no", "distance") == [(0, pytest.approx(0))] * 3

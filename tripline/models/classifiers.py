@@ -6,6 +6,7 @@ vocabulary is kept, so unseen and missing values need no special care and the mo
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -31,7 +32,10 @@ from tripline.sources.folders import (
 )
 from tripline.sources.tables import each_once, literal_table, read_tables
 
+_LOG = logging.getLogger(__name__)
+
 _FEATURES = 2**14
+_ITERATIONS = 30
 _REGULARISATION = 0.001
 _LOOK_BACK = 30 * MINUTE
 
@@ -56,9 +60,11 @@ class TokenClassifier:
             .count()
         )
         learner = LogisticRegression(
-            weightCol="count", regParam=_REGULARISATION, standardization=False, maxIter=30, tol=1e-4
+            weightCol="count", regParam=_REGULARISATION, standardization=False, maxIter=_ITERATIONS, tol=1e-4
         )
         model = learner.fit(self._hashing.transform(materialize(weighted)))
+        if model.summary.totalIterations >= _ITERATIONS:
+            _LOG.warning("the model in %s may not have converged in %d iterations", self._folder.path, _ITERATIONS)
         Publisher(self._folder).entry(next_version(self._folder), model.save)
 
     def score(self, events: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ A row's *point* is the logarithm of one plus each of its four activity counts.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -17,6 +19,8 @@ from tripline.plans.archive import DETECTION_TABLES
 from tripline.sources.folders import materialize, materialize_measured, save_snapshot, work_folder
 from tripline.sources.tables import having, literal_table, on_hosts, read_table, read_tables
 
+_LOG = logging.getLogger(__name__)
+
 ACTIVITIES = ("successes", "failures", "process_starts", "privilege_count")
 CENTRE_SCHEMA = "cluster_no int, hosts bigint, centre array<double>"
 
@@ -67,6 +71,7 @@ def peer_groups(hosts: DataFrame, clusters: int = 8) -> tuple[DataFrame, DataFra
     """Cluster activity counts by k-means.
 
     Returns the hosts with their ``cluster_no`` and ``distance`` to its mean, and the centres.
+    If no seed fits well, the best one is taken and a warning is logged.
     """
     hosts, count = materialize_measured(hosts)
     assigned, summary, best = hosts.withColumn("cluster_no", F.lit(0)), [], np.inf
@@ -76,6 +81,8 @@ def peer_groups(hosts: DataFrame, clusters: int = 8) -> tuple[DataFrame, DataFra
             (assigned, summary), best = attempt, share
         if best <= _GOOD_FIT:
             break
+    if count and best > _GOOD_FIT:
+        _LOG.warning("the best of %d clusterings leaves %.0f percent of the variance", _SEEDS, 100 * best)
     centres = literal_table(hosts.sparkSession, [row[:3] for row in summary], CENTRE_SCHEMA)
     squares = sum((value - F.col("centre")[at]) ** 2 for at, value in enumerate(_point()))
     placed = assigned.join(F.broadcast(centres), "cluster_no")
