@@ -4,12 +4,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, odd_rows, prose, tally, with_clashing_columns
-from tripline.llm.jaccard_join import jaccard_join
+from tests.support import shuffled_bytes
+from tripline.llm import overlaps
+from tripline.llm.jaccard_join import _verify, jaccard_join
 from tripline.llm.partenum import signatures
 from tripline.llm.queries import near_copies
-from tripline.llm.shingles import count_shingles
+from tripline.llm.shingles import count_shingles, with_shingle_sets
 
 
 def plain_set(text, width):
@@ -101,5 +104,21 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert tally(joined.groups, "doc_id", "n_links") == Counter((doc_id, n_links[doc_id]) for doc_id, _ in rows)
 
 
+@pytest.mark.parametrize("block_shingles", [20_000, overlaps._BLOCK_SHINGLES])
+def test_pairs_of_a_large_family_are_checked_without_a_set_for_each(spark, configure, monkeypatch, block_shingles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(overlaps, "_BLOCK_SHINGLES", block_shingles)
+    rows = [(i, edited(prose("family", 400), i, i % 16)) for i in range(1500)]
+    sets = with_shingle_sets(spark.createDataFrame(rows, "text_id bigint, text string"), 5)
+    pairs = spark.range(100, 1500).crossJoin(spark.range(100))
+    before = shuffled_bytes(spark)
+    links, _ = _verify(pairs, sets.withColumn("size", F.size("shingles")), 75)
+    assert shuffled_bytes(spark) - before < 200 * 1400 * 100
+    plain = [{*map(hash, plain_set(text, 5))} for _, text in rows]
+    common = ((a, b, len(plain[a] & plain[b])) for a in range(100, 1500) for b in range(100))
+    exact = ((a, b, n / (len(plain[a]) + len(plain[b]) - n)) for a, b, n in common)
+    assert tally(links) == Counter(link for link in exact if link[2] >= 0.75) != {}
+
+
 def test_no_documents(no_documents):
     assert [frame.count() for frame in jaccard_join(no_documents)] == [0, 0, 0]

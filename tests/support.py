@@ -123,3 +123,10 @@ def assert_same_rows(frame, expected):
     for found_row, wanted_row in zip(found, wanted):
         assert all(map(_agree, found_row, wanted_row)), f"found {found_row}, wanted {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
+
+
+def shuffled_bytes(spark):
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
