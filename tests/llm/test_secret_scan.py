@@ -21,7 +21,7 @@ FRAGMENTS = [
 
 def plain_spans(text):
     found = (
-        (*match.span(rule.group), number)
+        (*match.span(0 if rule.kind == "assign" else rule.group), number)
         for number, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -79,6 +79,22 @@ def test_the_corpus_matches_a_full_scan_without_python(spark, corpus_dir, corpus
     assert "Python" not in scanned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_assignment_spans_its_name_and_value_and_only_the_value_must_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "password=abcdef": (1, 0, 0, "assign:0:15"),
+        "password=abcde": (0, 0, 0, ""),
+        "secret=token : abcdef": (0, 0, 0, ""),
+        f'😀 "Api_Key" : "{"0a" * 12}"': (1, 0, 1, "assign:3:39,hex:15:39"),
+        f"token=AKIA{'Q' * 16} passwd:made-up": (2, 1, 0, "assign:0:26,access:6:26,assign:27:41"),
+    }
+    documents(spark, [*enumerate(cases)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tally(document_secrets(spark, str(tmp_path))) == Counter(
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    )
+
+
 def test_postings_rules_without_trigrams_and_empty_tables(spark, no_documents):
     docs = documents(spark, [(1, "é ABCd 12"), (2, None)])
     assert tally(trigram_postings(docs, {"abc", "bcd", "xyz"}), "trigram") == {("abc",): 1, ("bcd",): 1}
