@@ -6,8 +6,9 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import dicts, events, record, table_rows, tuples, write_tables
+from tests.support import dicts, events, record, shuffled_bytes, table_rows, tuples, write_tables
 from tripline import config
 from tripline.config import DEFAULT_CUTOFF
 from tripline.functions.text import host_key
@@ -187,6 +188,39 @@ def test_a_few_templates_cover_the_archive(spark, company_logs):
     assert 0 < sum(row["is_rare"] for row in rows) < len(rows) / 20
 
 
+def test_an_access_model_shuffles_and_stores_far_less_than_a_projection_per_link(spark, tmp_path):
+    n_links = 10_000
+    logins = spark.range(n_links).selectExpr(
+        "id AS event_id",
+        "concat('10.0.', id % 2000 div 200, '.', id % 200) AS src_ip",
+        "concat('H', pmod(hash(id), 2000)) AS computer_name",
+        "true AS success",
+    )
+    before = shuffled_bytes(spark)
+    peers.AccessModel.learn(logins, Folder(spark, tmp_path))
+    assert shuffled_bytes(spark) - before + Folder(spark, tmp_path).size() < 1000 * n_links
+
+
+def test_affinities_are_those_of_plain_projections_for_small_and_large_sums(spark, tmp_path):
+    uses = np.int64(np.random.default_rng(1).random((100, 2500)) < 0.01)
+    uses[0, 5:], uses[1:, :3], uses[1:4, 3:5] = 1, 2, 1
+    known = [(f"10.0.0.{a}", f"h{h}") for a, h in np.argwhere(uses) for _ in range(uses[a, h])]
+    past = [(number, *link, True) for number, link in enumerate(known)]
+    logins = spark.createDataFrame(past, "event_id bigint, src_ip string, computer_name string, success boolean")
+    asked = [(a, h, f"10.0.0.{a}", f"h{h}") for a, h in np.ndindex(100, 12)]
+    accesses = spark.createDataFrame(asked, "a int, h int, src_ip string, host string")
+    scored = peers.AccessModel.learn(logins, Folder(spark, tmp_path)).score(accesses, events(spark, "host_inventory"))
+
+    hashes = spark.range(2500).select(*(F.xxhash64(F.lit(part), F.concat(F.lit("h"), "id")) for part in range(16)))
+    signs = (np.array(hashes.collect())[:, :, None] >> np.arange(64) & 1).reshape(2500, -1) * 2.0 - 1
+    weights = np.log1p(uses) * -np.log((uses > 0).sum(axis=0) / 101)
+    profiles = weights @ signs / np.linalg.norm(weights @ signs, axis=1, keepdims=True)
+    audiences = weights.T @ profiles
+    cosines = (profiles @ audiences.T / np.linalg.norm(audiences, axis=1)).clip(0)
+    found = {(a, h): affinity for a, h, affinity in tuples(scored, "a", "h", "affinity")}
+    assert found == pytest.approx({at: cosines[at] for at in np.ndindex(100, 12) if not uses[at]}, abs=1e-6)
+
+
 def test_affinities_are_close_to_exact_cosines(spark, tmp_path):
     dice = np.random.default_rng(0)
     uses = dice.integers(1, 4, (60, 40)) * (dice.random((60, 40)) < np.linspace(0.08, 0.3, 40))

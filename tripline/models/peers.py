@@ -1,7 +1,7 @@
 """Score first-time accesses by how little the address has in common with the host's usual users.
 
 An address's *profile* is the weighted set of hosts it uses, and a host's *audience* is the sum of
-its users' profiles. Both are held as random projections of fixed length, which keep their cosines.
+its users' profiles. Both are compared as random projections of fixed length, which keep their cosines.
 They are plain sums, so a gateway that everyone uses costs no more than its links, and addresses
 are never compared pair by pair.
 """
@@ -10,41 +10,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.text import host_key, is_inside_address
+from tripline.models.projections import cosine_of, length_of, stored_size, sum_hosts, sum_vectors
 from tripline.operators.joins import lookup_table
 from tripline.sources.folders import Folder, materialize, save_snapshot, work_folder
 from tripline.sources.messages import parse_logins
 from tripline.sources.tables import each_once, read_tables
 from tripline.sources.topics import ARRIVAL_ORDER
 
-# A projection is computed in so many parts, each with one sign per bit of a 64-bit hash of the host.
-# With 1,024 signs in all, a cosine has a standard error of 0.03.
-_PARTS, _DIMENSIONS = 16, 64
-
 
 def _inside_entries(logins: DataFrame) -> DataFrame:
     entries = logins.where(F.col("success") & is_inside_address(F.col("src_ip")))
     return entries.withColumn("host", host_key("computer_name")).where("host != ''")
 
 
-def _weighted_sum(element: str) -> Column:
-    sums = (f"sum(weight * {element.format(at)})" for at in range(_DIMENSIONS))
-    return F.expr(f"array({', '.join(sums)})").cast("array<float>")
-
-
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _whole(parts: DataFrame, vector: str, *keys: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("part", vector)))
-    return parts.groupBy(*keys).agg(F.flatten(in_order[vector]).alias(vector))
-
-
 @dataclass(frozen=True)
 class AccessModel:
     """Who uses what: the known ``links``, the addresses' ``profiles`` and the hosts' ``audiences``."""
@@ -62,31 +44,19 @@ class AccessModel:
         entries = each_once(_inside_entries(logins), "src_ip", "host")
         links = save_snapshot(folder / "links", entries.groupBy("src_ip", "host").count())
         addresses = links.agg(F.count_distinct("src_ip") + 1).scalar()
-        users = links.groupBy("host").agg(F.count("*").alias("users"))
+        reach = materialize(links.groupBy("src_ip").agg(F.count("*").alias("n_hosts")))
+        sized = materialize(links.join(reach, "src_ip"))
+        users = sized.groupBy("host").agg(F.count("*").alias("users"), F.sum(stored_size("n_hosts")).alias("size"))
         hosts = lookup_table(users.withColumn("host_popularity", F.col("users") / addresses))
-        weighted = links.join(hosts, "host").withColumn(
-            "weight", F.log1p("count") * -F.log("host_popularity")
-        )
-        sign = "(getbit(signature, {}) * 2 - 1)"
-        profiles = materialize(
-            weighted.withColumn("part", F.explode(F.lit([*range(_PARTS)])))
-            .withColumn("signature", F.xxhash64("part", "host"))
-            .groupBy("src_ip", "part")
-            .agg(_weighted_sum(sign).alias("profile")),
-        )
+        weight = (F.log1p("count") * -F.log("host_popularity")).alias("weight")
+        weighted = materialize(sized.join(hosts, "host").select("src_ip", "host", "n_hosts", "size", weight))
+        profiles = sum_hosts(weighted.withColumn("size", F.col("n_hosts")), "src_ip").toDF("src_ip", "profile")
+        profiles = save_snapshot(folder / "profiles", profiles.withColumn("length", length_of("profile")))
         # Each user counts with a profile of length one, so that a busy one does not drown the rest.
-        length = F.sqrt(F.sum(_dot("profile", "profile")).over(Window.partitionBy("src_ip")))
-        audiences = (
-            weighted.join(materialize(profiles.withColumn("length", length)), "src_ip")
-            .withColumn("weight", F.try_divide("weight", "length"))
-            .groupBy("host", "host_popularity", "part")
-            .agg(_weighted_sum("profile[{}]").alias("audience"))
-        )
-        return cls(
-            links,
-            save_snapshot(folder / "profiles", _whole(profiles, "profile", "src_ip")),
-            save_snapshot(folder / "audiences", _whole(audiences, "audience", "host", "host_popularity")),
-        )
+        shares = weighted.join(profiles.withColumnRenamed("profile", "vector").hint("merge"), "src_ip")
+        audiences = sum_vectors(shares.withColumn("weight", F.try_divide("weight", "length")), "host", "src_ip")
+        audiences = audiences.toDF("host", "audience").join(hosts.select("host", "host_popularity"), "host")
+        return cls(links, profiles, save_snapshot(folder / "audiences", audiences))
 
     def score(self, accesses: DataFrame, inventory: DataFrame) -> DataFrame:
         """Keep the ``(src_ip, host)`` rows that are no known link, and score them from 0 to 1.
@@ -98,17 +68,13 @@ class AccessModel:
         machines = inventory.groupBy(host_key("computer_name").alias("host")).agg(
             F.collect_set("ip_address").alias("addresses"), F.min("host_role").alias("host_role")
         )
-        lengths = F.sqrt(_dot("profile", "profile") * _dot("audience", "audience"))
-        # True cosines are never negative here, so an estimate below zero is noise.
-        affinity = F.try_divide(F.least(F.greatest(_dot("profile", "audience"), F.lit(0.0)), "lengths"), "lengths")
         is_own = F.array_contains("addresses", F.col("src_ip"))
         return (
             accesses.join(self.links, ["src_ip", "host"], "left_anti")
             .join(self.profiles, "src_ip", "left")
             .join(materialize(self.audiences.join(machines, "host", "full")), "host", "left")
             .withColumn("host_popularity", F.zeroifnull("host_popularity"))
-            .withColumn("lengths", lengths)
-            .withColumn("affinity", affinity)
+            .withColumn("affinity", cosine_of("profile", "audience"))
             .withColumn(
                 "score", F.when(is_own, 0.0).otherwise((1 - F.zeroifnull("affinity")) * (1 - F.col("host_popularity")))
             )
