@@ -7,8 +7,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, column, events, run_sql, table_rows, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    events,
+    run_sql,
+    shuffled_bytes,
+    table_rows,
+    tuples,
+    write_tables,
+)
 from tripline import catalog, config
+from tripline.operators.joins import lookup_table
 from tripline.plans import alerts, landing, retention, upkeep
 from tripline.sources import folders
 from tripline.sources.folders import Folder, Publisher
@@ -149,6 +160,41 @@ def test_retention_keeps_evidence_whole_and_survives_a_crash_and_a_rerun(spark,
     assert tuples(archive.table.read().where("held"), "event_id", "geo") == [(2, "Peru"), (3, "Peru")]
 
 
+def bulky_processes(spark, count):
+    """One process start every 20 seconds on ten hosts in turn, with a made-up command of 512 characters."""
+    time = F.lit(at(0)) + F.make_dt_interval(secs=F.col("id") * 20)
+    command = F.concat(*(F.sha2((F.col("id") * 4 + part).cast("string"), 512) for part in range(4)))
+    columns = "event_id", "arrived_at", "event_time", "computer_name", "process_command_line"
+    return spark.range(count).select("id", time, time, F.expr("concat('H', id % 10)"), command).toDF(*columns)
+
+
+def retention_totals(archive):
+    return tuple(archive.summary().groupBy().sum("expired", "held", "recent").first())
+
+
+def test_retention_stores_events_once_and_does_not_shuffle_those_that_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retention, "lookup_table", lambda rows: lookup_table(rows, limit=0))
+    verdict = {"verdict_id": 1, "event_kind": "process", "event_id": 500, "malicious": True, "decided_at": at(0)}
+    archive = retention.RetainedArchive(Folder(spark, tmp_path))
+    archive.catch_up({"process": bulky_processes(spark, 20_000)})
+    assert len([*tmp_path.rglob("*.parquet")]) == len(archive.table.read().inputFiles())
+    before = shuffled_bytes(spark)
+    archive.enforce(at(20 * 20_000), events(spark, "analyst_verdicts", verdict))
+    assert shuffled_bytes(spark) - before < 20 * 20_000
+    assert retention_totals(archive) == (19_993, 7, 0)
+
+
+def test_retention_takes_a_flood_of_copies_and_a_day_that_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(retention, "_EVENTS_PER_TASK", 10_000)
+    flood = spark.range(50_000).crossJoin(bulky_processes(spark, 1)).drop("id")
+    archive, before = retention.RetainedArchive(Folder(spark, tmp_path)), shuffled_bytes(spark)
+    archive.catch_up({"process": bulky_processes(spark, 20).union(flood)})
+    assert shuffled_bytes(spark) - before < 100_000
+    assert retention_totals(archive) == (0, 0, 20)
+    archive.catch_up({"process": bulky_processes(spark, 5000).union(flood)})
+    assert retention_totals(archive) == (0, 0, 5000)
+
+
 def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
     table = MergeTable(Folder(spark, tmp_path), SCHEMA, add_up, compact_after=3)
     table.replace(spark.range(100_000).selectExpr("id AS key", "1L AS total"))

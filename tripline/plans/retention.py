@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import DAY, MINUTE, WEEK, interval, micros, time_slot, utc_day
-from tripline.operators.joins import lookup_table, union_all
+from tripline.operators.joins import lookup_table, mark_possible, union_all
 from tripline.plans.archive import ARCHIVE_TABLES, event_host, latest_verdicts
 from tripline.plans.upkeep import new_loads
-from tripline.sources.folders import Folder, work_folder
+from tripline.sources.folders import Folder, materialize_measured, work_folder
 from tripline.sources.tables import TABLE_SCHEMAS, having, read_table
 from tripline.sources.versioned import MergeTable, Partitioning
 
@@ -23,6 +23,30 @@ _EVENT_COLUMNS = (column for table in ARCHIVE_TABLES.values() for column in TABL
 _SCHEMA = ", ".join([*dict.fromkeys(_EVENT_COLUMNS), "event_kind string, host string, held boolean, expired bigint"])
 # Longer than any archive, so that all new events make one load.
 _ONE_LOAD = 100_000 * DAY
+# A task gets no more events than it can tell from their copies in memory.
+_EVENTS_PER_TASK = 400_000
+# An event of which so many copies turn up in a sample of this share of the rows counts as a flood.
+_FLOOD_SAMPLE, _FLOOD_COPIES = 0.001, 10
+
+
+def _once_by_arrival(log: DataFrame, n_rows: int, n_tasks: int) -> DataFrame:
+    """Each row once, in tasks that each hold one stretch of arrivals. One shuffle does both.
+
+    The copies of an event meet in one task, so floods of them collapse beforehand. Which events
+    the sample takes for floods never affects the result.
+    """
+    if n_rows > _EVENTS_PER_TASK:
+        sampled = log.select("event_id").sample(_FLOOD_SAMPLE, seed=0).groupBy("event_id").count()
+        floods, n_floods = materialize_measured(sampled.where(F.col("count") >= _FLOOD_COPIES))
+        if n_floods:
+            usual, flooding = (log.join(F.broadcast(floods), "event_id", how) for how in ("left_anti", "left_semi"))
+            log = union_all([usual, flooding.distinct()])
+    return log.repartitionByRange(max(n_tasks, n_rows // _EVENTS_PER_TASK + 1), "arrived_at", "event_id").distinct()
+
+
+def _as_one_log(logs: Mapping[str, DataFrame]) -> DataFrame:
+    named = (log.withColumns({"event_kind": F.lit(kind), "host": event_host(kind)}) for kind, log in logs.items())
+    return union_all(named)
 
 
 class RetainedArchive:
@@ -42,11 +66,14 @@ class RetainedArchive:
 
         They must still hold all that was stored before; otherwise this raises an error.
         """
-        events = union_all(
-            log.withColumns({"event_kind": F.lit(kind), "host": event_host(kind)}) for kind, log in logs.items()
-        )
-        for load, bookmark in new_loads(events, _ONE_LOAD, self.table.bookmark()):
-            self.table.merge_up_to(load.distinct(), bookmark)
+        for load, bookmark in new_loads(_as_one_log(logs), _ONE_LOAD, self.table.bookmark()):
+            sizes, arranged = dict(load.groupBy("event_kind").count().collect()), {}
+            n_cores = load.sparkSession.sparkContext.defaultParallelism
+            for kind, n_rows in sizes.items():
+                # Each log is shuffled with its own columns, which are fewer than half of the table's.
+                log = load.where(F.col("event_kind") == kind).select(*logs[kind].columns)
+                arranged[kind] = _once_by_arrival(log, n_rows, n_cores * n_rows // sum(sizes.values()) + 1)
+            self.table.place_up_to(_as_one_log(arranged), bookmark)
         self.table.compact()
 
     def enforce(self, cutoff: datetime, verdicts: DataFrame) -> None:
@@ -73,7 +100,8 @@ class RetainedArchive:
         slot, step = time_slot(time, self._reach), F.col("step")
         # A confirmed event covers the end of the slot before its own, all of that, and the start of the next.
         covers = lookup_table(
-            having(self.table.read(), "host", "event_time")
+            mark_possible(having(self.table.read(), "host", "event_time"), confirmed.select(*event), "may_be_confirmed")
+            .where("may_be_confirmed")
             .join(confirmed, event, "left_semi")
             .withColumn("step", F.explode(F.lit([-1, 0, 1]).cast("array<bigint>")))
             .groupBy("host", (slot + step * micros(self._reach)).alias("slot"))
@@ -83,12 +111,17 @@ class RetainedArchive:
             )
         )
         is_evidence = F.col("label") | (time <= F.col("until")) | (time >= F.col("since"))
-        return (
-            events.withColumn("slot", slot)
+        # Most events are certainly no evidence, and are spared the joins, which shuffle once the lists are long.
+        events = mark_possible(events.withColumn("slot", slot), covers.select("host", "slot"), "may_be_covered")
+        events = mark_possible(events, confirmed.select(*event), "may_be_confirmed")
+        is_doubtful = F.col("may_be_covered") | F.col("may_be_confirmed")
+        examined = (
+            events.where(is_doubtful)
             .join(confirmed, event, "left")
             .join(covers, ["host", "slot"], "left")
             .withColumn("is_evidence", is_evidence.eqNullSafe(True))
         )
+        return union_all([examined, events.where(~is_doubtful).withColumn("is_evidence", F.lit(False))])
 
     def summary(self) -> DataFrame:
         """Per kind, day and host: the events that have ``expired``, are ``held`` as evidence, or are ``recent``."""

@@ -80,14 +80,15 @@ class VersionedTable:
         unused = [data / name for name in data.names() if name not in commit.entries]
         return [entry.path for entry in unused + [log / name for name in log.names() if name < commit.file_name]]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, is_arranged: bool = False) -> dict[str, str]:
         entry = f"rows-{uuid.uuid4().hex}"
         if self._partitioning is None:
             self._data.table(entry, rows)
             return {"all": entry}
         name = self._partitioning.name
+        rows = rows.withColumn(name, self._partitioning.value)
         # Rebalancing gathers small partitions into few files and splits large ones among tasks.
-        self._data.table(entry, rows.withColumn(name, self._partitioning.value).hint("rebalance", name), name)
+        self._data.table(entry, rows if is_arranged else rows.hint("rebalance", name), name)
         return {part.removeprefix(f"{name}="): f"{entry}/{part}" for part in (self._data.folder / entry).names()}
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -161,6 +162,15 @@ class MergeTable(VersionedTable):
         """Merge a load and store a new bookmark, any JSON value, both or neither."""
         self._add_load(rows, replace(self._latest(), bookmark=bookmark))
 
+    def place_up_to(self, rows: DataFrame, bookmark: Any) -> None:
+        """As ``merge_up_to``, for a load that has each key once and only a few partitions in each task.
+
+        It is written once and not shuffled. Only what falls into existing partitions is left pending.
+        """
+        commit, written = self._latest(), self._write(rows, is_arranged=True)
+        pending = commit.pending_loads + [path for value, path in written.items() if value in commit.partitions]
+        self._commit(replace(commit, partitions=written | commit.partitions, pending_loads=pending, bookmark=bookmark))
+
     def compact(self) -> None:
         """Fold the pending loads in, so that the files hold each key once."""
         commit = self._latest()
