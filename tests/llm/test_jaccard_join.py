@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, edited, odd_rows, prose, tally, with_clashing_columns
 from tests.support import shuffled_bytes
 from tripline.llm import overlaps
-from tripline.llm.jaccard_join import _verify, jaccard_join
+from tripline.llm.jaccard_join import _open_members, _signed, _unsettled_ids, _verify, jaccard_join
 from tripline.llm.partenum import signatures
 from tripline.llm.queries import near_copies
 from tripline.llm.shingles import count_shingles, with_shingle_sets
@@ -120,5 +120,45 @@ def test_pairs_of_a_large_family_are_checked_without_a_set_for_each(spark, confi
     assert tally(links) == Counter(link for link in exact if link[2] >= 0.75) != {}
 
 
+def test_a_large_family_does_not_fill_the_open_buckets_with_its_members(spark, monkeypatch):
+    n_open_members = []
+
+    def counted(*arguments):
+        members, n_buckets = _open_members(*arguments)
+        n_open_members.append(members.count())
+        return members, n_buckets
+
+    monkeypatch.setattr("tripline.llm.jaccard_join._open_members", counted)
+    original = prose("family", 200)
+    family = [edited(original, seed, 1) for seed in range(250)]
+    relatives = [edited(edited(original, "relative", 7), seed, 1) for seed in range(250, 255)]
+    rows = [*enumerate(family + relatives)]
+    expected = plain_groups(rows)
+    assert {size for *_, size in expected} == {250, 5}
+    assert tally(jaccard_join(documents(spark, rows)).groups) == expected
+    assert 0 < sum(n_open_members) < 5 * len(rows)
+
+
+@pytest.mark.parametrize("n_texts", [1, 3, 100])
+def test_groups_stay_unsettled_if_one_set_of_each_is_just_similar(spark, n_texts):
+    dice, rows = np.random.default_rng(n_texts), []
+
+    def drawn(count):
+        return dice.integers(-(2**63), 2**63, count).tolist()
+
+    common_passage = drawn(30)
+    for pair in range(12):
+        union = common_passage + drawn(10 + 8 * pair)
+        dice.shuffle(union)
+        for bridge in union[len(union) // 8 :], union[: -len(union) // 8]:
+            sets = [common_passage + drawn(dice.integers(1, 90)) for _ in range(n_texts - 1)] + [bridge]
+            rows += [(len(rows) + i, len(some), len(some), some, len(rows), n_texts) for i, some in enumerate(sets)]
+    loner = (-1, 50, 50, drawn(50), -1, 1)
+    layout = "text_id bigint, size bigint, shared bigint, shingles array<bigint>, component bigint, n_texts bigint"
+    sets = spark.createDataFrame([*rows, loner], layout)
+    unsettled = _unsettled_ids(_signed(sets, 75), sets.select("text_id", "component", "n_texts"), 75)
+    assert tally(unsettled) == Counter(row[:1] for row in rows)
+
+
 def test_no_documents(no_documents):
     assert [frame.count() for frame in jaccard_join(no_documents)] == [0, 0, 0]
