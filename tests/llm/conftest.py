@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import documents
+from tripline.llm.jaccard_join import _open_members
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +21,17 @@ def corpus_rows(corpus_dir):
 @pytest.fixture
 def no_documents(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def n_open_members(monkeypatch):
+    """How many members the open buckets have, for each pass that the Jaccard join makes during the test."""
+    n_open_members = []
+
+    def counted(*arguments):
+        members, n_buckets = _open_members(*arguments)
+        n_open_members.append(members.count())
+        return members, n_buckets
+
+    monkeypatch.setattr("tripline.llm.jaccard_join._open_members", counted)
+    return n_open_members

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, edited, odd_rows, prose, tally, with_clashing_columns
 from tests.support import shuffled_bytes
 from tripline.llm import overlaps
-from tripline.llm.jaccard_join import _open_members, _signed, _unsettled_ids, _verify, jaccard_join
+from tripline.llm.jaccard_join import _signed, _unsettled_ids, _verify, jaccard_join
 from tripline.llm.partenum import signatures
 from tripline.llm.queries import near_copies
 from tripline.llm.shingles import count_shingles, with_shingle_sets
@@ -120,15 +120,7 @@ def test_pairs_of_a_large_family_are_checked_without_a_set_for_each(spark, confi
     assert tally(links) == Counter(link for link in exact if link[2] >= 0.75) != {}
 
 
-def test_a_large_family_does_not_fill_the_open_buckets_with_its_members(spark, monkeypatch):
-    n_open_members = []
-
-    def counted(*arguments):
-        members, n_buckets = _open_members(*arguments)
-        n_open_members.append(members.count())
-        return members, n_buckets
-
-    monkeypatch.setattr("tripline.llm.jaccard_join._open_members", counted)
+def test_a_large_family_does_not_fill_the_open_buckets_with_its_members(spark, n_open_members):
     original = prose("family", 200)
     family = [edited(original, seed, 1) for seed in range(250)]
     relatives = [edited(edited(original, "relative", 7), seed, 1) for seed in range(250, 255)]

@@ -32,6 +32,15 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert ids[4] == ids[3] and set(tally(docs, "round_trip")) == {(True,)}
 
 
+def test_a_large_family_and_its_relative_keep_one_document_each_at_little_cost(spark, tmp_path, n_open_members):
+    original = prose("family", 200)
+    rows = [(i, edited(original, i, 1)) for i in range(400)] + [(400, edited(original, "relative", 7))]
+    rows.append((401, edited(rows[-1][1], 401, 1)))
+    kept = corpus_pipeline.remove_near_copies(spark, documents(spark, rows), str(tmp_path))
+    assert tally(kept, "doc_id") == {(0,): 1, (400,): 1}
+    assert 0 < sum(n_open_members) < 5 * len(rows)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path, no_documents):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, no_documents, []))
     assert result.count() == 0 and {"doc_id", "ids", "n_tokens"} <= set(result.columns)
